@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.frames import constant, union_all, zero_if_null
+from jobloom.operators.joins import look_up
 from jobloom.sources.scratch import Scratch
 
 
@@ -33,7 +34,7 @@ def frequent_itemsets(baskets: DataFrame, least_weight: int, sums: Sequence[str]
         )
         totals = extended.groupBy("itemset").agg(*[F.sum(name).alias(name) for name in measures])
         levels.append(scratch.keep(totals.where(F.col("weight") >= least_weight)))
-        growing = extended.join(levels[-1], "itemset", "left_semi")
+        growing = look_up(extended, levels[-1].select("itemset"), "itemset", "left_semi", spread_by="later")
     return union_all(levels)
 
 

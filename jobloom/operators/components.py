@@ -3,7 +3,7 @@
 In every pass each node merges into the neighbour, or itself, with the lowest hash. A new hash per pass shrinks
 any graph, long chains included, by a constant share, so the number of passes grows with the logarithm of the
 largest component. Finished components leave the edge list. A node with very many neighbours is only ever
-aggregated or joined, never gathered.
+aggregated or joined with a salt, never gathered.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.operators.joins import look_up
 from jobloom.sources.scratch import Scratch
 
 
@@ -29,9 +30,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     roots = merges.pop()
     while merges:
-        roots = _follow(merges.pop(), "leader", roots)
+        roots = scratch.keep(_follow(merges.pop(), "leader", roots))
     lowest = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return roots.join(lowest, "leader").select("node", "component")
+    return look_up(roots, lowest, "leader", spread_by="node").select("node", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return _follow(leaders, "leader", leaders)
 
 
-def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    joined = frame.join(leaders.toDF("_node", "_leader"), F.col(column) == F.col("_node"), "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_node", "_leader")
+def _follow(pairs: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in one of two columns by their leaders, where they have one."""
+    (other,) = set(pairs.columns) - {column}
+    joined = look_up(pairs, leaders.select("node", "leader").toDF(column, "_leader"), column, "left", spread_by=other)
+    return joined.withColumn(column, F.coalesce("_leader", column)).select(*pairs.columns)

@@ -53,12 +53,5 @@ def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on grouping keys, where null equals null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
-
-
 def count_by(frame: DataFrame, *keys: Column | str, name: str = "postings") -> DataFrame:
     return frame.groupBy(*keys).agg(F.count("*").alias(name))

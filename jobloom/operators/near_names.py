@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.frames import count_by
+from jobloom.operators.joins import look_up
 
 MOST_EDITS = 2
 
@@ -31,8 +32,10 @@ def near_name_pairs(names: DataFrame, group: str, name: str, node: str, small_gr
     ``names`` holds one row per group and non-empty name, identified by ``node``. ``distance`` is the edit distance.
     """
     sizes = count_by(names, group, name="size").where(F.col("size") > 1)
-    members = names.join(sizes, group).select(
-        group, F.col(name).alias("name"), F.col(node).alias("node"), (F.col("size") <= small_group).alias("small")
+    members = (
+        look_up(names, sizes, group, spread_by=node)
+        .select(group, F.col(name).alias("name"), F.col(node).alias("node"), (F.col("size") <= small_group).alias("small"))
+        .repartition("node")
     )
     filed = _with_keys(members, group, F.array(F.xxhash64("name")), "b")
     asking = _with_keys(members, group, _beginnings(F.col("name")), "a")

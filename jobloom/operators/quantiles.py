@@ -1,8 +1,9 @@
 """Exact quantiles that never bring a whole group into one task.
 
-Spark's own ``percentile`` and ``median`` merge all values of a group in one task's memory. Here equal values
-are counted first, the counts are summed per narrow band of values, and only the bands that hold a wanted rank
-are sorted. The number of bands is bounded by the range of a double, whatever the number of rows.
+Spark's own ``percentile`` and ``median`` merge all values of a group in one task's memory. Here a first pass
+counts the rows per narrow band of values, which shows the bands that hold a wanted rank. A second pass keeps
+only the rows of those bands, merges equal values and sorts them. The number of bands is bounded by the range of
+a double, so neither pass shuffles more than a sliver of the data.
 """
 
 from __future__ import annotations
@@ -14,39 +15,44 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.operators.frames import join_groups
+from jobloom.operators.joins import look_up
+from jobloom.sources.scratch import keep
 
-# Bands per factor of e; one band spans about 0.4% of its values.
-BANDS_PER_LOG_UNIT = 256
+# Bands per factor of e; one band spans about 0.8% of its values.
+BANDS_PER_LOG_UNIT = 128
 
 
-def exact_quantiles(
-    frame: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], weight: str | None = None
-) -> DataFrame:
+def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row per group that has a non-null ``value``, with a column for each entry of ``fractions``.
 
     The quantile ``p`` is interpolated linearly at position ``(n - 1) * p`` of the sorted values. Null keys form
-    groups of their own. ``weight`` says how many times a row counts. Without keys there is always one row.
+    groups of their own. Without keys there is always one row.
     """
-    counts = (
-        frame.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.sum(weight or F.lit(1)).alias("_rows"))
-        .withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT))
-    )
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).alias("_band")
+    rows = F.count("*").alias("_rows")
     positions = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
     holds_a_position = reduce(or_, [_covers(F.floor(at)) | _covers(F.ceil(at)) for at in positions.values()])
+    # Structs are equal where their fields are both null, so one serves as the join key.
+    place = F.struct(*keys, "_band").alias("_place")
 
-    group = Window.partitionBy(*keys)
-    wanted_bands = (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum("_rows").alias("_rows"))
+    values, group = frame.where(F.col(value).isNotNull()).select("*", band), Window.partitionBy(*keys)
+    wanted = (
+        values.groupBy(*keys, "_band")
+        .agg(rows)
         .withColumns({"_total": F.sum("_rows").over(group), "_end": F.sum("_rows").over(group.orderBy("_band"))})
         .where(holds_a_position)
-        .select(*keys, "_band", "_total", (F.col("_end") - F.col("_rows")).alias("_before_band"))
+        .select(place, "_total", (F.col("_end") - F.col("_rows")).alias("_before_band"))
     )
-    ranked = join_groups(counts, wanted_bands, [*keys, "_band"]).withColumn(
-        "_end", F.col("_before_band") + F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    if keys:
+        candidates = look_up(values.select("*", place), keep(wanted), "_place", spread_by=value)
+    else:
+        # A single group wants at most two bands per fraction.
+        candidates = values.select("*", place).join(F.broadcast(wanted), "_place")
+    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
+    ranked = (
+        candidates.groupBy(*keys, "_band", "_total", "_before_band", value)
+        .agg(rows)
+        .withColumn("_end", F.col("_before_band") + F.sum("_rows").over(in_band))
     )
     return ranked.groupBy(*keys).agg(*[_interpolated(value, at).alias(name) for name, at in positions.items()])
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.frames import count_by, union_all
+from jobloom.operators.joins import look_up
 from jobloom.sources.scratch import Scratch
 
 TOKENS_PER_KEY = 3
@@ -33,7 +34,7 @@ def similar_sets(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFra
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and at most at 1, not {threshold}")
     least = Fraction(str(threshold))
-    ordered = scratch.keep(_rarest_first(sets))
+    ordered = scratch.keep(_rarest_first(sets, scratch))
     size_a, size_b = F.col("size_a"), F.col("size_b")
 
     smaller = _keyed(ordered, least, "a", as_larger=False)
@@ -65,7 +66,7 @@ def similar_sets(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFra
     )
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+def _rarest_first(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The sets with their tokens in one global order of frequency, and a sketch with one bit per token."""
     members = sets.select("set_id", F.explode("tokens").alias("token"))
     bit = F.pmod(F.hash("token"), F.lit(64 * SKETCH_WORDS))
@@ -75,7 +76,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
         for word in range(SKETCH_WORDS)
     ]
     return (
-        members.join(count_by(members, "token", name="frequency"), "token")
+        look_up(members, scratch.keep(count_by(members, "token", name="frequency")), "token", spread_by="set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"), *sketch)
     )

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.frames import count_by, join_groups
+from jobloom.operators.frames import count_by
+from jobloom.operators.joins import join_groups
 from jobloom.operators.quantiles import exact_quantiles
 from jobloom.operators.ranking import top_k_per_group
 from jobloom.plans.analytics.demand import by_postings
 from jobloom.plans.warehouse.model import LOCATION, Warehouse
+from jobloom.sources.scratch import keep
 from jobloom.vocabulary import PAY, REMOTE
 
 FILTERS = ["experience_level", "work_setup", "country"]
@@ -21,27 +23,25 @@ FILTERS = ["experience_level", "work_setup", "country"]
 
 def headline_figures(warehouse: Warehouse) -> DataFrame:
     """Jobs, employers, pay and remote share under every filter that selects a job."""
-    jobs = _jobs_by_country(warehouse)
-    per_company = jobs.groupBy(*FILTERS, "company_id").agg(
+    jobs = keep(_jobs_by_country(warehouse).select(*FILTERS, "company_id", PAY))
+    cells = jobs.groupBy(*FILTERS).agg(
         F.count("*").alias("jobs"),
         F.count(PAY).alias("salaried"),
         F.sum(PAY).alias("total_pay"),
         F.count_if(F.col("work_setup") == REMOTE).alias("remote"),
     )
     totals = (
-        _rolled_up(per_company)
+        _rolled_up(cells)
         .groupBy(*FILTERS)
         .agg(
             F.sum("jobs").alias("total_jobs"),
-            F.count_distinct("company_id").alias("total_companies"),
             F.try_divide(F.sum("total_pay"), F.sum("salaried")).alias("avg_salary_usd"),
             (F.sum("salaried") / F.sum("jobs")).alias("salary_coverage"),
             (F.sum("remote") / F.sum("jobs")).alias("remote_share"),
         )
     )
-    amounts = _rolled_up(count_by(jobs, *FILTERS, PAY))
-    medians = exact_quantiles(amounts, FILTERS, PAY, {"median_salary_usd": 0.5}, weight="postings")
-    return join_groups(totals, medians, FILTERS, "left").select(
+    medians = exact_quantiles(_rolled_up(jobs), FILTERS, PAY, {"median_salary_usd": 0.5})
+    return join_groups(join_groups(totals, _employers(jobs), FILTERS), medians, FILTERS, "left").select(
         *FILTERS, "total_jobs", "total_companies", "avg_salary_usd", "median_salary_usd", "salary_coverage", "remote_share"
     )
 
@@ -63,16 +63,24 @@ def top_skills(warehouse: Warehouse, k: int = 10) -> DataFrame:
 def _jobs_by_country(warehouse: Warehouse) -> DataFrame:
     """Each job once with a null ``country``, and once more for each country that it is open to."""
     countries = warehouse.links(LOCATION).select("job_id", F.col("country_name").alias("country"))
-    return warehouse.jobs.join(countries, "job_id").unionByName(warehouse.jobs, allowMissingColumns=True)
+    places = countries.unionByName(warehouse.jobs.select("job_id"), allowMissingColumns=True)
+    # One partitioning serves this join and a following one with the skills, and spreads the rows they multiply.
+    return places.repartition("job_id").join(warehouse.jobs, "job_id")
 
 
 def _rolled_up(cells: DataFrame) -> DataFrame:
     """Repeat each row for every level and setup filter that selects it. A row's own null cannot be chosen."""
     for name in ("experience_level", "work_setup"):
-        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+        cells = cells.withColumn(name, F.explode(F.nvl2(name, F.array(name, F.lit(None)), F.array(name))))
     return cells
 
 
 def _counts_per_filter(jobs: DataFrame, *keys: str) -> DataFrame:
     cells = _rolled_up(count_by(jobs, *FILTERS, *keys))
     return cells.groupBy(*FILTERS, *keys).agg(F.sum("postings").alias("postings"))
+
+
+def _employers(jobs: DataFrame) -> DataFrame:
+    """Distinct employers per filter. All cells of an employer meet in one task, so the roll-up is not shuffled."""
+    cells = jobs.select(*FILTERS, "company_id").distinct().repartition("company_id", "country")
+    return _rolled_up(cells).groupBy(*FILTERS).agg(F.count_distinct("company_id").alias("total_companies"))

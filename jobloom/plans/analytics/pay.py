@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.classification import level_number
 from jobloom.functions.pay import implausibility, is_plausible
-from jobloom.operators.frames import count_by, join_groups, overall, union_all
+from jobloom.operators.frames import count_by, overall, union_all
+from jobloom.operators.joins import join_groups, look_up
 from jobloom.operators.quantiles import exact_quantiles, overall_quantiles
 from jobloom.plans.analytics.demand import pay_figures
 from jobloom.plans.warehouse.model import Warehouse
@@ -74,19 +75,18 @@ def pay_of_known_levels(warehouse: Warehouse) -> DataFrame:
 
 def boxes_by_level(warehouse: Warehouse) -> DataFrame:
     """Box-and-whisker figures per level. Whiskers end at the last pay within 1.5 box lengths of the box."""
-    amounts = count_by(warehouse.salaried_jobs.where(F.col(LEVEL).isNotNull()), LEVEL, PAY, name="jobs")
-    # Stored, the few boxes have a known size and are broadcast; otherwise all amounts would be shuffled by level.
-    boxes = keep(exact_quantiles(amounts, [LEVEL], PAY, {"q1": 0.25, "median": 0.5, "q3": 0.75}, weight="jobs"))
+    jobs = warehouse.salaried_jobs.where(F.col(LEVEL).isNotNull())
+    boxes = keep(exact_quantiles(jobs, [LEVEL], PAY, {"q1": 0.25, "median": 0.5, "q3": 0.75}))
     reach = (F.col("q3") - F.col("q1")) * WHISKER_REACH
     inside = F.col(PAY).between(F.col("q1") - reach, F.col("q3") + reach)
     figures = (
-        amounts.join(boxes, LEVEL)
+        look_up(jobs, boxes, LEVEL)
         .groupBy(*boxes.columns)
         .agg(
-            F.sum("jobs").alias("n_salaried"),
+            F.count("*").alias("n_salaried"),
             F.min(F.when(inside, F.col(PAY))).alias("whisker_low"),
             F.max(F.when(inside, F.col(PAY))).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(F.col("jobs"))).alias("n_outliers"),
+            F.count_if(~inside).alias("n_outliers"),
         )
     )
     return figures.select(LEVEL, "n_salaried", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")

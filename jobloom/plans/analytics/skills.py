@@ -112,8 +112,7 @@ def stack_uplift(
 
 def skill_sets(warehouse: Warehouse) -> DataFrame:
     """``(job_id, items)``: the sorted ids of each job's known skills, so never more than the vocabulary."""
-    known = warehouse.job_skills.join(warehouse.skills, "skill_id", "left_semi")
-    return known.groupBy("job_id").agg(F.sort_array(F.collect_list("skill_id")).alias("items"))
+    return warehouse.links(SKILL).groupBy("job_id").agg(F.sort_array(F.collect_list("skill_id")).alias("items"))
 
 
 def skill_baskets(warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.pay import in_usd, midpoint, yearly
 from jobloom.operators.frames import constant_rows
+from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import first_per_key
 from jobloom.vocabulary import PAY
 
@@ -45,7 +46,7 @@ def has_salary() -> Column:
 def with_rate(postings: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``units_per_usd`` for the exact ``salary_currency``; null if it has no rate."""
     by_currency = rates.select(F.col("currency").alias("salary_currency"), "units_per_usd")
-    return postings.join(by_currency, "salary_currency", "left")
+    return look_up(postings, by_currency, "salary_currency", "left", spread_by="job_url")
 
 
 def with_usd_pay(postings: DataFrame, rates: DataFrame) -> DataFrame:
@@ -63,19 +64,15 @@ def revalued_pay(jobs: DataFrame, fx_rates: DataFrame) -> DataFrame:
     latest = latest_rates(fx_rates).toDF("salary_currency", "latest_rate", "latest_date")
     by_day = daily_rates(fx_rates).withColumnRenamed("currency", "salary_currency")
     amount = yearly(midpoint(F.col("salary_min"), F.col("salary_max")), "salary_period")
-    return (
-        jobs.where((F.col("salary_currency") != USD) & has_salary())
-        .join(latest, "salary_currency", "left")
-        .withColumn("day", F.when(F.col("posting_date").isNotNull(), F.least("posting_date", "latest_date")))
-        .join(by_day, ["salary_currency", "day"], "left")
-        .select(
-            "job_id",
-            "salary_currency",
-            (amount / F.col("latest_rate")).alias("usd_latest"),
-            (amount / F.col("units_per_usd")).alias("usd_at_posting"),
-            "rate_date",
-            F.try_divide(amount / F.col("latest_rate"), PAY).alias("drift"),
-        )
+    foreign = look_up(jobs.where((F.col("salary_currency") != USD) & has_salary()), latest, "salary_currency", "left")
+    dated = foreign.withColumn("day", F.when(F.col("posting_date").isNotNull(), F.least("posting_date", "latest_date")))
+    return look_up(dated, by_day, ["salary_currency", "day"], "left").select(
+        "job_id",
+        "salary_currency",
+        (amount / F.col("latest_rate")).alias("usd_latest"),
+        (amount / F.col("units_per_usd")).alias("usd_at_posting"),
+        "rate_date",
+        F.try_divide(amount / F.col("latest_rate"), PAY).alias("drift"),
     )
 
 

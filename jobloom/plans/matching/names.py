@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import name_stem
+from jobloom.operators.frames import computed_once
+from jobloom.operators.joins import look_up
 from jobloom.operators.set_similarity import similar_sets
 from jobloom.sources.scratch import Scratch
 
@@ -17,21 +19,18 @@ def similar_companies(companies: DataFrame, threshold: float = 0.7) -> DataFrame
     """
     scratch = Scratch(companies.sparkSession)
     trigrams = F.sort_array(F.array_distinct(F.regexp_extract_all(name_stem("company_name"), F.lit("(?=(...))."), 1)))
-    members = scratch.keep(
-        companies.select("company_id", trigrams.alias("tokens")).withColumn(
-            "set_id", F.unhex(F.md5(F.array_join("tokens", "")))
-        )
-    ).where(F.array_size("tokens") > 0)
+    spelled = computed_once(companies, spelling=F.array_join(trigrams, " ")).where(F.col("spelling") != "")
+    members = scratch.keep(spelled.select("company_id", "spelling"))
+    sets = scratch.keep(members.groupBy("spelling").agg(F.min("company_id").alias("set_id"), F.count("*").alias("size")))
+    shared_sets = sets.where(F.col("size") > 1)
+    twins = look_up(members, shared_sets, "spelling", spread_by="company_id").select("set_id", "company_id")
 
-    sets = members.groupBy("set_id", "tokens").agg(F.min("company_id").alias("first"), F.count("*").alias("companies"))
-    sets = scratch.keep(sets)
-    different = similar_sets(sets.select(F.col("first").alias("set_id"), "tokens"), threshold, scratch)
-    equal = sets.where(F.col("companies") > 1).select("first", "first", F.lit(1.0))
-    by_set = members.select("set_id", "company_id").join(sets, "set_id").select("first", "company_id")
+    different = similar_sets(sets.select("set_id", F.split("spelling", " ").alias("tokens")), threshold, scratch)
+    a, b = F.coalesce("twin_a", "set_a"), F.coalesce("twin_b", "set_b")
     return (
-        different.union(equal)
-        .join(by_set.toDF("set_a", "a"), "set_a")
-        .join(by_set.toDF("set_b", "b"), "set_b")
-        .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("company_id_a"), F.greatest("a", "b").alias("company_id_b"), "similarity")
+        different.union(shared_sets.select("set_id", "set_id", F.lit(1.0)))
+        .join(twins.toDF("set_a", "twin_a"), "set_a", "left")
+        .join(twins.toDF("set_b", "twin_b"), "set_b", "left")
+        .where((F.col("set_a") != F.col("set_b")) | (a < b))
+        .select(F.least(a, b).alias("company_id_a"), F.greatest(a, b).alias("company_id_b"), "similarity")
     )

@@ -25,4 +25,4 @@ def employer_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_employer_names(spark: SparkSession, folder: str) -> DataFrame:
     """Company rows whose names are so alike that they may be one employer."""
-    return names.similar_companies(open_warehouse(spark, folder).companies)
+    return names.similar_companies(open_warehouse(spark, folder, for_parsing="companies").companies)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import name_stem
 from jobloom.operators.components import connected_components
 from jobloom.operators.frames import count_by, zero_if_null
+from jobloom.operators.joins import look_up
 from jobloom.operators.near_names import near_name_pairs
 from jobloom.plans.cleaning.rates import has_salary
 from jobloom.plans.warehouse.model import COMPANY, Warehouse
@@ -23,9 +24,10 @@ from jobloom.sources.scratch import Scratch
 
 @dataclass(frozen=True)
 class _Offers:
-    """``listings``: the jobs with an offer and a company, by ``variant``. ``near``: variants with near names."""
+    """The jobs that have an offer and a company, the companies of each variant, and the variants with near names."""
 
     listings: DataFrame
+    posters: DataFrame
     near: DataFrame
     scratch: Scratch
 
@@ -33,29 +35,31 @@ class _Offers:
 def repost_pairs(warehouse: Warehouse) -> DataFrame:
     """Each two jobs with the same offer whose companies are different but have near names.
 
-    Companies are paired first and jobs are attached last, so every row that is made is a row of the result.
+    Companies are paired first and jobs are attached last, so every row that is made is a row of the result. The
+    company with more jobs comes second: its jobs stay spread over the tasks and the other's are brought to them.
     """
     offers = _match_offers(warehouse)
-    posters = offers.listings.select("variant", "company_id").distinct()
-    same_stem = count_by(posters, "variant", name="companies").where(F.col("companies") > 1)
-    variants = offers.near.union(same_stem.select("variant", "variant", F.lit(0)))
-    companies = (
-        variants.join(posters.toDF("node_a", "company_id_a"), "node_a")
-        .join(posters.toDF("node_b", "company_id_b"), "node_b")
-        .where((F.col("node_a") != F.col("node_b")) | (F.col("company_id_a") < F.col("company_id_b")))
+    same_stem = count_by(offers.posters, "variant", name="companies").where(F.col("companies") > 1)
+    posters = offers.posters.select("variant", F.struct("postings", "variant", "company_id"))
+    pairs = offers.scratch.keep(
+        offers.near.union(same_stem.select("variant", "variant", F.lit(0)))
+        .join(posters.toDF("node_a", "a"), "node_a")
+        .join(posters.toDF("node_b", "b"), "node_b")
+        .where((F.col("node_a") != F.col("node_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
     )
-    jobs = offers.listings.select("variant", "company_id", F.struct("job_id", "company_name"))
+    poster = ["variant", "company_id"]
+    for side in "ab":
+        jobs = offers.listings.select(*poster, F.struct("job_id", "company_name").alias(f"job_{side}"))
+        wanted = pairs.withColumns({name: F.col(side)[name] for name in poster})
+        pairs = look_up(jobs, wanted, poster, spread_by=f"job_{side}")
     lower, higher = F.least("job_a", "job_b"), F.greatest("job_a", "job_b")
-    return (
-        companies.join(jobs.toDF("node_a", "company_id_a", "job_a"), ["node_a", "company_id_a"])
-        .join(jobs.toDF("node_b", "company_id_b", "job_b"), ["node_b", "company_id_b"])
-        .select(
-            lower["job_id"].alias("job_id_a"),
-            higher["job_id"].alias("job_id_b"),
-            lower["company_name"].alias("company_a"),
-            higher["company_name"].alias("company_b"),
-            F.col("distance").alias("name_distance"),
-        )
+    return pairs.select(
+        lower["job_id"].alias("job_id_a"),
+        higher["job_id"].alias("job_id_b"),
+        lower["company_name"].alias("company_a"),
+        higher["company_name"].alias("company_b"),
+        F.col("distance").alias("name_distance"),
     )
 
 
@@ -63,15 +67,13 @@ def repost_clusters(warehouse: Warehouse) -> DataFrame:
     """Every job with its cluster of reposts, linked through chains of near names. The lowest id is the one to keep."""
     offers = _match_offers(warehouse)
     chains = connected_components(offers.near.select("node_a", "node_b"), offers.scratch).toDF("variant", "chain")
-    variants = (
-        offers.listings.groupBy("variant")
-        .agg(F.min("job_id").alias("first_job"), F.count("*").alias("jobs"))
-        .join(chains, "variant", "left")
-        .withColumn("chain", F.coalesce("chain", "variant"))
+    chained = offers.scratch.keep(
+        look_up(offers.listings, offers.scratch.keep(chains), "variant", "left").select(
+            "job_id", F.coalesce("chain", "variant").alias("chain")
+        )
     )
-    variants = offers.scratch.keep(variants)
-    clusters = variants.groupBy("chain").agg(F.min("first_job").alias("cluster_id"), F.sum("jobs").alias("cluster_size"))
-    reposts = offers.listings.join(variants.join(clusters.where(F.col("cluster_size") > 1), "chain"), "variant")
+    clusters = chained.groupBy("chain").agg(F.min("job_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    reposts = look_up(chained, clusters.where(F.col("cluster_size") > 1), "chain")
     cluster_id = F.coalesce("cluster_id", "job_id")
     return warehouse.jobs.join(reposts, "job_id", "left").select(
         "job_id",
@@ -84,10 +86,9 @@ def repost_clusters(warehouse: Warehouse) -> DataFrame:
 def employer_groups(warehouse: Warehouse) -> DataFrame:
     """Every company with the employer that reposts show it to be, named after the group's lowest company id."""
     offers = _match_offers(warehouse)
-    posters = offers.listings.select("variant", "company_id").distinct()
     # Each variant's companies link to its lowest one, which keeps the graph as small as the list of posters.
-    hubs = posters.groupBy("variant").agg(F.min("company_id").alias("hub"))
-    within = posters.join(hubs, "variant").select("company_id", "hub")
+    hubs = offers.posters.groupBy("variant").agg(F.min("company_id").alias("hub"))
+    within = look_up(offers.posters, hubs, "variant", spread_by="company_id").select("company_id", "hub")
     between = offers.near.join(hubs.toDF("node_a", "hub_a"), "node_a").join(hubs.toDF("node_b", "hub_b"), "node_b")
     groups = connected_components(within.union(between.select("hub_a", "hub_b")), offers.scratch)
 
@@ -102,7 +103,7 @@ def employer_groups(warehouse: Warehouse) -> DataFrame:
         F.count("*").alias("group_size"),
         zero_if_null(F.sum("postings")).alias("group_postings"),
     )
-    return members.join(employers, "employer_id").select("company_id", *employers.columns)
+    return look_up(members, employers, "employer_id", spread_by="company_id").select("company_id", *employers.columns)
 
 
 def _match_offers(warehouse: Warehouse) -> _Offers:
@@ -118,13 +119,15 @@ def _match_offers(warehouse: Warehouse) -> _Offers:
     stem = F.col("stem")
     # A name without letters or digits resembles no other, so such a company is a variant of its own.
     variant = _digest(**terms, stem=stem, company=F.when(stem == "", F.col("company_id")))
+    with_offer = warehouse.jobs.where(F.col("primary_location_id").isNotNull() & has_salary())
     listings = scratch.keep(
-        warehouse.jobs.where(F.col("primary_location_id").isNotNull() & has_salary())
-        .join(warehouse.names(COMPANY).withColumn("stem", name_stem("company_name")), "company_id")
+        look_up(with_offer, warehouse.names(COMPANY), "company_id")
+        .withColumn("stem", name_stem("company_name"))
         .select("job_id", "company_id", "company_name", stem, _digest(**terms).alias("offer"), variant.alias("variant"))
     )
-    names = listings.where(stem != "").select("offer", "stem", "variant").distinct()
-    return _Offers(listings, near_name_pairs(names, "offer", "stem", "variant"), scratch)
+    named = listings.where(stem != "")
+    near = near_name_pairs(named.select("offer", "stem", "variant").distinct(), "offer", "stem", "variant")
+    return _Offers(listings, count_by(named, "variant", "company_id"), near, scratch)
 
 
 def _digest(**values: Column) -> Column:

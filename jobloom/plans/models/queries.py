@@ -21,14 +21,14 @@ def estimate_undisclosed_pay(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_experience_level(spark: SparkSession, folder: str) -> DataFrame:
     """The level that every job's wording implies. The accuracy on held-out jobs is logged."""
-    return _reported("level", seniority.infer_levels(open_warehouse(spark, folder, for_parsing=True).jobs))
+    return _reported("level", seniority.infer_levels(open_warehouse(spark, folder, for_parsing="jobs").jobs))
 
 
 def model_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """How both predictive models do on held-out jobs, beside a naive guess."""
     evaluations = {
         "pay_mean_absolute_error": pay.estimate_pay(open_warehouse(spark, folder)).evaluation,
-        "level_accuracy": seniority.infer_levels(open_warehouse(spark, folder, for_parsing=True).jobs).evaluation,
+        "level_accuracy": seniority.infer_levels(open_warehouse(spark, folder, for_parsing="jobs").jobs).evaluation,
     }
     return labelled_union({name: row.toDF("test_jobs", "model", "naive_guess") for name, row in evaluations.items()}, "measure")
 

@@ -7,6 +7,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import numbered
 from jobloom.plans.analytics.skills import skill_sets
 from jobloom.plans.warehouse.model import Warehouse
@@ -33,8 +34,10 @@ def skill_segments(warehouse: Warehouse, segments: int = 5) -> DataFrame:
     else:
         clustered = _k_means(profiles, segments, scratch)
     sizes = clustered.groupBy("cluster").agg(F.sum("weight").alias("jobs"), F.min("first_job").alias("lowest_job"))
-    labelled = clustered.join(numbered(sizes, [F.desc("jobs"), "lowest_job"], "segment"), "cluster")
-    return jobs.join(labelled, "items").select("job_id", F.array_size("items").alias("n_skills"), "segment")
+    # One row per segment.
+    numbers = F.broadcast(numbered(sizes, [F.desc("jobs"), "lowest_job"], "segment"))
+    assigned = look_up(jobs, clustered.select("items", "cluster"), "items").join(numbers, "cluster")
+    return assigned.select("job_id", F.array_size("items").alias("n_skills"), "segment")
 
 
 def _k_means(profiles: DataFrame, k: int, scratch: Scratch) -> DataFrame:

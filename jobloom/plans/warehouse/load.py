@@ -28,15 +28,15 @@ def load(
 ) -> Version:
     """Publish the next version of ``warehouse``, with the ``loaded_jobs``, the ``rejected`` ones and statistics.
 
-    ``cleaned`` is the location of the three cleaned CSV tables, or cleaned postings as :class:`Merge` takes them.
+    ``cleaned`` is the location of the three cleaned CSV tables, or a stored table as :class:`Merge` takes it.
     A warehouse that does not exist yet starts from the one at ``seed``, or empty. An ``incremental`` load writes
     only its changes, so it costs what the batch costs; such versions are read through ``open_warehouse``.
     """
     versions = VersionedFolder(spark, warehouse)
-    postings = cleaned if isinstance(cleaned, DataFrame) else read_cleaned(spark, cleaned)
     increment = incremental and versions.accepts_increment()
     with Scratch(spark) as scratch, versions.publish(increment=increment, **facts) as version:
-        merge = Merge.plan(starting_state(spark, warehouse, seed), scratch.keep(postings), scratch)
+        postings = cleaned if isinstance(cleaned, DataFrame) else scratch.keep(read_cleaned(spark, cleaned))
+        merge = Merge.plan(starting_state(spark, warehouse, seed), postings, scratch)
         change = F.when(F.col("is_new"), "inserted").otherwise("updated")
         records = {
             "loaded_jobs": merge.keys.select("job_id", change.alias("change")),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import distinct_names, is_missing, null_if_empty
 from jobloom.operators.frames import overall, row_count, union_all, zero_if_null
 from jobloom.operators.identifiers import fill_ids
+from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import first_per_key
 from jobloom.plans.warehouse.model import BRIDGED, COMPANY, DIMENSIONS, LOCATION, SKILL, Dimension, Warehouse
 from jobloom.sources.schemas import WAREHOUSE
@@ -132,17 +133,13 @@ class Merge:
 
     def _links(self, dimension: Dimension) -> DataFrame:
         named = self.keys.select("job_id", F.explode(dimension.list_column).alias(dimension.name))
-        return named.join(self._all_names(dimension), dimension.name).select("job_id", dimension.id)
+        return look_up(named, self._all_names(dimension), dimension.name).select("job_id", dimension.id)
 
     def _jobs(self) -> DataFrame:
-        return (
-            accepted(self.cleaned)
-            .withColumn("job_title", F.col("job_title_clean"))
-            .join(self._all_names(COMPANY).toDF("company_id", "company_clean"), "company_clean", "left")
-            .join(self._all_names(LOCATION).toDF("primary_location_id", "primary_country"), "primary_country", "left")
-            .join(self.keys.select("job_url", "job_id"), "job_url")
-            .select(*WAREHOUSE["jobs"].names)
-        )
+        jobs = accepted(self.cleaned).withColumn("job_title", F.col("job_title_clean"))
+        for dimension, name in ((COMPANY, "company_clean"), (LOCATION, "primary_country")):
+            jobs = look_up(jobs, self._all_names(dimension).toDF(dimension.job_column, name), name, "left", "job_url")
+        return jobs.join(self.keys.select("job_url", "job_id"), "job_url").select(*WAREHOUSE["jobs"].names)
 
 
 def _highest_id(references: list[DataFrame]) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import or_no_names
 from jobloom.operators.frames import union_all
+from jobloom.operators.joins import look_up
 from jobloom.operators.layers import overlay
 from jobloom.sources.schemas import WAREHOUSE
 from jobloom.vocabulary import PAY
@@ -107,16 +108,16 @@ class Warehouse:
 
     def links(self, dimension: Dimension) -> DataFrame:
         """A bridge's rows with their names. Rows whose skill or country is missing are left out."""
-        return self.table(dimension.bridge).join(self.names(dimension), dimension.id)
+        return look_up(self.table(dimension.bridge), self.names(dimension), dimension.id)
 
     def with_company_name(self, jobs: DataFrame) -> DataFrame:
         """Add ``company_name`` to some of the jobs; null where the id refers to nothing."""
-        return jobs.join(self.names(COMPANY), "company_id", "left")
+        return look_up(jobs, self.names(COMPANY), "company_id", "left")
 
     def with_primary_country(self, jobs: DataFrame) -> DataFrame:
         """Add ``primary_country`` to some of the jobs; null where the id refers to nothing."""
         countries = self.names(LOCATION).toDF("primary_location_id", "primary_country")
-        return jobs.join(countries, "primary_location_id", "left")
+        return look_up(jobs, countries, "primary_location_id", "left")
 
     def with_name_lists(self, jobs: DataFrame, *dimensions: Dimension) -> DataFrame:
         """Add each job's sorted ``skills`` or ``countries``. A list is never longer than its dimension."""

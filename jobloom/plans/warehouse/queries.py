@@ -23,7 +23,8 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and load the raw postings, and show every job afterwards as inserted, updated or kept."""
     rates = latest_rates(read_table(spark, folder, "fx_rates"))
     output = Scratch(spark).folder
-    version = load(spark, clean_records(_first_records(spark, folder), rates), output, seed=folder)
+    with Scratch(spark) as scratch:
+        version = load(spark, scratch.keep(clean_records(_first_records(spark, folder), rates)), output, seed=folder)
     loaded = spark.read.parquet(table_location(version.folder, "loaded_jobs"))
     jobs = open_warehouse(spark, output).named_jobs().join(loaded, "job_id", "left").fillna({"change": "kept"})
     return jobs.select(
@@ -84,7 +85,7 @@ def load_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def retag_skills_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Detect skills again in all stored jobs, write the corrected tables, and list the tags that change."""
     scratch = Scratch(spark)
-    stored = open_warehouse(spark, folder, for_parsing=True)
+    stored = open_warehouse(spark, folder, for_parsing="jobs")
     retagging = plan_retagging(stored, read_table(spark, folder, "skill_keywords"), scratch)
     write_tables(spark, output or scratch.location("retagged"), retagging.tables)
     return retagging.changes

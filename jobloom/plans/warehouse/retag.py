@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import empty_if_null
 from jobloom.operators.frames import count_by
+from jobloom.operators.joins import look_up
 from jobloom.operators.keywords import tag_keywords
 from jobloom.plans.warehouse.merge import missing_rows
 from jobloom.plans.warehouse.model import SKILL, Warehouse
@@ -38,7 +39,7 @@ def plan_retagging(stored: Warehouse, keywords: DataFrame, scratch: Scratch) ->
     by_change = F.create_map(*[item for change, names in differences.items() for item in (F.lit(change), names)])
     changes = compared.select("job_id", F.explode(by_change).alias("change", "names"))
     return Retagging(
-        tables={"skills": skills, "job_skills": tags.join(skills, SKILL.name).select("job_id", "skill_id")},
+        tables={"skills": skills, "job_skills": look_up(tags, skills, SKILL.name).select("job_id", "skill_id")},
         changes=changes.select("job_id", F.explode("names").alias("skill"), "change"),
     )
 

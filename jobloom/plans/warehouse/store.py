@@ -12,14 +12,14 @@ from jobloom.sources.tables import empty_table, has_table, read_for_parsing, rea
 from jobloom.sources.versions import Version, VersionedFolder
 
 
-def open_warehouse(spark: SparkSession, location: str, for_parsing: bool = False) -> Warehouse:
+def open_warehouse(spark: SparkSession, location: str, for_parsing: str | None = None) -> Warehouse:
     """The current state of the warehouse at ``location``. Later loads do not affect the returned value.
 
-    Set ``for_parsing`` if the descriptions of all jobs are about to be read.
+    ``for_parsing`` names a table whose texts are all about to be parsed.
     """
 
     def read(folder: str, name: str) -> DataFrame:
-        return (read_for_parsing if for_parsing and name == "jobs" else read_table)(spark, folder, name)
+        return (read_for_parsing if name == for_parsing else read_table)(spark, folder, name)
 
     folders = [version.folder for version in VersionedFolder(spark, location).since_last_full()] or [location]
     base, *increments = [Warehouse(spark, partial(read, folder)) for folder in folders]

@@ -12,7 +12,9 @@ from jobloom.session import run_together
 from jobloom.sources import schemas
 from jobloom.sources.files import FileStore, child
 
-SMALLEST_FILE_TO_SPREAD = 256 * 1024
+# A smaller file is not worth a shuffle, and one with more than this per core has row groups for all of them.
+SMALLEST_FILE_TO_SPREAD = 128 * 1024
+BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def table_location(folder: str, name: str) -> str:
@@ -41,9 +43,8 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     table = read_table(spark, folder, name)
     size = FileStore(spark, folder).file_size(table_location(folder, name))
-    if size is None or size < SMALLEST_FILE_TO_SPREAD:
-        return table
-    return table.repartition(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if size and SMALLEST_FILE_TO_SPREAD <= size < cores * BYTES_PER_CORE else table
 
 
 def write_table(folder: str, name: str, table: DataFrame) -> DataFrame:

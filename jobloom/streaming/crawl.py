@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import iso_text, utc_hour_start
+from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import first_per_key
 from jobloom.plans.cleaning.postings import clean_records
 from jobloom.plans.crawl.links import HTTP_NOT_FOUND, link_of, link_sightings, succeeded
@@ -116,8 +117,8 @@ def warehouse_job(
 
     def apply_batch(records: DataFrame, batch_id: int) -> None:
         with Scratch(records.sparkSession) as scratch:
-            cleaned = clean_records(records, rates).join(finished, "job_url", "left")
-            fetches = scratch.keep(cleaned.withColumns({"reason": reason, "arrival": F.struct("scraped_at", "fetch_id")}))
+            cleaned = scratch.keep(clean_records(records, rates).withColumn("arrival", F.struct("scraped_at", "fetch_id")))
+            fetches = look_up(cleaned, finished, "job_url", "left", spread_by="fetch_id").withColumn("reason", reason)
             skipped = fetches.where(F.col("reason").isNotNull()).select("fetch_id", "job_url", "reason").distinct()
             actions = {
                 "skipped": partial(_skipped_table(output).upsert, skipped, batch_id),
