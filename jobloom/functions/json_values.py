@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_END_MARKER = "end of document"
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last value count where a JSON object repeats a name; by default Spark refuses such a document."""
@@ -17,9 +19,14 @@ def allow_repeated_names(spark: SparkSession) -> None:
 
 def parse_document(text: Column) -> Column:
     """The JSON value that is the whole of ``text``; null if it is broken."""
-    # Spark stops reading after the first value. Inside an object, whatever follows that value is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"outer":[{"inner":'), text, F.lit("}]}")))
-    return value_at(wrapped, "outer[0].inner")
+    # Spark ignores whatever follows the first value, so the text must be shown to reach a marker placed after it.
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+
+    def if_complete(pair: Column) -> Column:
+        reached_end = F.try_variant_get(pair, "$[1]", "string") == _END_MARKER
+        return F.when(reached_end, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.transform(F.array(marked), if_complete)[0]
 
 
 def value_at(document: Column | str, path: str) -> Column:

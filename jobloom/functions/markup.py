@@ -40,7 +40,9 @@ _ANCHOR = _up_to_value("a", "href")
 _HREF = rf"""{_next_element(_ANCHOR)}{_ANCHOR}["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+{_TAG_END}"""
 
 _JSON_LD = _up_to_value("script", "type") + r"""(?:"{0}"|'{0}'|{0}(?=[\s>]))""".format(r"application/ld\+json")
-_JSON_LD_BLOCK = rf"{_next_element(_JSON_LD)}{_JSON_LD}{_TAG_END}({_content_of('script')})"
+# The blocks usually stand in the head. A quick look ahead saves walking the body after the last one.
+_JSON_AHEAD = r"\G(?=(?:[^+]++|\+(?!json))*+\+)"
+_JSON_LD_BLOCK = rf"{_JSON_AHEAD}{_next_element(_JSON_LD)}{_JSON_LD}{_TAG_END}({_content_of('script')})"
 
 # Spark searches a map from its start, so the long-established references come first.
 _NAMED_REFERENCES = {f"&{name}": html5[name] for name in sorted(html5, key=lambda n: (n[:-1] not in name2codepoint, len(n)))}

@@ -37,27 +37,25 @@ def near_name_pairs(names: DataFrame, group: str, name: str, node: str, small_gr
         .select(group, F.col(name).alias("name"), F.col(node).alias("node"), (F.col("size") <= small_group).alias("small"))
         .repartition("node")
     )
-    filed = _with_keys(members, group, F.array(F.xxhash64("name")), "b")
-    asking = _with_keys(members, group, _beginnings(F.col("name")), "a")
+    text, large = F.col("name"), members.where(~F.col("small"))
+    by_remainder = _filed(members, group, F.when(F.col("small"), F.array(F.lit(0))).otherwise(_remainders(text)))
+    whole, begun = _filed(large, group, F.array(F.xxhash64(text))), _filed(large, group, _beginnings(text))
+    return _verified(by_remainder, by_remainder).union(_verified(whole, begun)).distinct()
 
-    a, b = F.col("name_a"), F.col("name_b")
-    near = ((a != b) & a.startswith(b)) | ((a < b) & (F.levenshtein(a, b, MOST_EDITS) >= 0))
-    return (
-        asking.join(filed, [group, "key"])
-        .where(near)
-        .select(
-            F.least("node_a", "node_b").alias("node_a"),
-            F.greatest("node_a", "node_b").alias("node_b"),
-            F.levenshtein(a, b).alias("distance"),
-        )
-        .distinct()
-    )
 
+def _filed(members: DataFrame, group: str, hashes: Column) -> DataFrame:
+    return members.withColumn("hash", F.explode(hashes)).select(F.xxhash64(group, "hash").alias("key"), "name", "node")
 
-def _with_keys(members: DataFrame, group: str, further_keys: Column, side: str) -> DataFrame:
-    keys = F.when(F.col("small"), F.array(F.lit(0))).otherwise(F.array_union(_remainders(F.col("name")), further_keys))
-    return members.select(
-        group, F.explode(keys).alias("key"), F.col("name").alias(f"name_{side}"), F.col("node").alias(f"node_{side}")
+
+def _verified(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The near pairs among names that share a key."""
+    a, b = F.col("name_a"), F.col("name_b")
+    # Size estimates ignore how many keys a name has, so the optimizer must not be left to choose a broadcast.
+    met = left.toDF("key", "name_a", "node_a").hint("merge").join(right.toDF("key", "name_b", "node_b"), "key")
+    return met.where((a < b) & (b.startswith(a) | (F.levenshtein(a, b, MOST_EDITS) >= 0))).select(
+        F.least("node_a", "node_b").alias("node_a"),
+        F.greatest("node_a", "node_b").alias("node_b"),
+        F.levenshtein(a, b).alias("distance"),
     )
 
 
@@ -72,7 +70,7 @@ def _remainders(name: Column) -> Column:
         later = F.sequence(first, F.length(text) + 1)
         return F.transform(later, lambda second: F.xxhash64(without(without(text, first), second)))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), after_deleting))
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), after_deleting)))
 
 
 def _beginnings(name: Column) -> Column:

@@ -44,8 +44,10 @@ def similar_sets(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFra
         F.bit_count(F.col(f"sketch{word}_a").bitwiseXOR(F.col(f"sketch{word}_b"))) for word in range(SKETCH_WORDS)
     )
     most_differences = size_a + size_b - 2 * _ceil_share(size_a + size_b, least / (1 + least))
+    # Size estimates ignore how many keys a set has, so the optimizer must not be left to choose a broadcast.
     candidates = (
-        smaller.join(larger, "key")
+        smaller.hint("merge")
+        .join(larger, "key")
         .where(in_order & (differing_bits <= most_differences))
         .select("set_a", "set_b")
         .distinct()

@@ -17,7 +17,7 @@ from jobloom.plans.cleaning.postings import (
     quality_counters,
     skills_long,
 )
-from jobloom.plans.cleaning.rates import fallback_rates, latest_rates
+from jobloom.plans.cleaning.rates import applicable_rates
 from jobloom.session import run_together
 from jobloom.sources.csv_tables import read_csv, write_csv_tables
 from jobloom.sources.dumps import read_dumps
@@ -50,7 +50,7 @@ def clean(
     ``raw`` is a table of raw records or a location for :func:`read_raw`. Without ``fx_rates`` the fixed rates are
     used. Nothing is written, and None is returned, if there is no record.
     """
-    rates = fallback_rates(spark) if fx_rates is None else latest_rates(fx_rates)
+    rates = applicable_rates(spark, fx_rates)
     with Scratch(spark) as scratch:
         records = raw if isinstance(raw, DataFrame) else read_raw(spark, raw, scratch)
         if records.isEmpty():

@@ -9,6 +9,7 @@ from jobloom.functions.pay import in_usd, midpoint, yearly
 from jobloom.operators.frames import constant_rows
 from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import first_per_key
+from jobloom.sources.tables import has_table, read_table
 from jobloom.vocabulary import PAY
 
 USD = "USD"
@@ -28,6 +29,16 @@ def fallback_rates(spark: SparkSession) -> DataFrame:
     return _undated(spark, FALLBACK_RATES)
 
 
+def published_rates(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The folder's ``fx_rates`` table, if it has one."""
+    return read_table(spark, folder, "fx_rates") if has_table(spark, folder, "fx_rates") else None
+
+
+def applicable_rates(spark: SparkSession, fx_rates: DataFrame | None) -> DataFrame:
+    """The latest published rates. The fixed ones apply only without a table, never to fill its gaps."""
+    return fallback_rates(spark) if fx_rates is None else latest_rates(fx_rates)
+
+
 def daily_rates(fx_rates: DataFrame) -> DataFrame:
     """The quote in force on every ``day`` from a currency's first quote to its last.
 

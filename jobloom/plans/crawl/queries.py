@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.plans.crawl import links, pages, scrape
+from jobloom.sources.keywords import read_keywords
 from jobloom.sources.scratch import Scratch
 from jobloom.sources.tables import read_for_parsing, read_table
 
@@ -31,7 +32,7 @@ def classify_page_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_posting_records(spark: SparkSession, folder: str) -> DataFrame:
     """The flat posting record of every readable page."""
-    return pages.posting_records(_detail_pages(spark, folder), read_table(spark, folder, "skill_keywords"))
+    return pages.posting_records(_detail_pages(spark, folder), read_keywords(spark, folder))
 
 
 def description_plain_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def description_plain_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_required_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The skill keywords that every posting names."""
-    return pages.required_skills(_detail_pages(spark, folder), read_table(spark, folder, "skill_keywords"))
+    return pages.required_skills(_detail_pages(spark, folder), read_keywords(spark, folder))
 
 
 def classify_level_and_setup(spark: SparkSession, folder: str) -> DataFrame:

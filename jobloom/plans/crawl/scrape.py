@@ -21,6 +21,7 @@ from jobloom.session import run_together
 from jobloom.sources.dumps import read_records, write_dumps
 from jobloom.sources.files import FileStore, child
 from jobloom.sources.json_files import ELEMENTS_PER_FILE, read_json_arrays, sharded_name, write_empty_array
+from jobloom.sources.keywords import read_keywords
 from jobloom.sources.schemas import POSTING_RECORD, TABLES, TEXT
 from jobloom.sources.scratch import Scratch
 from jobloom.sources.tables import empty_table, has_table, read_for_parsing, read_table, table_location, write_tables
@@ -77,7 +78,7 @@ def scrape(
         last_run = runs.current()
         ledger = read_ledger(spark, last_run.folder if last_run else source)
         pages = [read_for_parsing(spark, source, name) for name in ("search_pages", "detail_pages")]
-        decided = scratch.keep(decide_links(*pages, ledger, read_table(spark, source, "skill_keywords"), board))
+        decided = scratch.keep(decide_links(*pages, ledger, read_keywords(spark, source), board))
         counts = version.facts["outcomes"] = outcome_counts(decided)
         tables = {
             "seen_urls": ledger.unionByName(decided.where(F.col("outcome").isin(*FINAL_OUTCOMES)).select("link")),

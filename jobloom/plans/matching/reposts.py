@@ -131,5 +131,6 @@ def _match_offers(warehouse: Warehouse) -> _Offers:
 
 
 def _digest(**values: Column) -> Column:
-    """A fixed-size key that is equal exactly when all values are, nulls included."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[value.alias(name) for name, value in values.items()])), 256))
+    """A 128-bit key that is equal when all values are, nulls included."""
+    text = F.to_json(F.struct(*[value.alias(name) for name, value in values.items()]))
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.plans.cleaning.jobs import clean
+from jobloom.plans.cleaning.jobs import clean, read_raw
+from jobloom.plans.cleaning.rates import published_rates
 from jobloom.plans.crawl.scrape import scrape
 from jobloom.plans.publishing.dashboard import export_dashboard
 from jobloom.plans.publishing.star import export_star
@@ -23,7 +24,6 @@ from jobloom.plans.warehouse.store import starting_state
 from jobloom.sources.dumps import read_dumps
 from jobloom.sources.files import child
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import has_table, read_table
 from jobloom.sources.versions import Version, VersionedFolder
 from jobloom.vocabulary import BOARD_ADDRESS
 
@@ -63,16 +63,14 @@ def refresh(spark: SparkSession, source: str, output: str, board: str = BOARD_AD
 
 
 def _clean_all_records(spark: SparkSession, source: str, crawls: str, output: str, refresh: int) -> Version | None:
-    fx_rates = read_table(spark, source, "fx_rates") if has_table(spark, source, "fx_rates") else None
     with Scratch(spark) as scratch:
-        return clean(spark, _all_records(spark, source, crawls, scratch), output, fx_rates, refresh=refresh)
+        records = _all_records(spark, source, crawls, scratch)
+        return clean(spark, records, output, published_rates(spark, source), refresh=refresh)
 
 
 def _all_records(spark: SparkSession, source: str, crawls: str, scratch: Scratch) -> DataFrame:
     """The source's raw records followed by those of every crawl, in an order that no clock can upset."""
     runs = [run.folder for run in VersionedFolder(spark, crawls).history()]
     crawled = read_dumps(spark, runs, scratch).withColumn("dump_file", F.concat(F.lit("2/"), "dump_path"))
-    if not has_table(spark, source, "raw_postings"):
-        return crawled.drop("dump_path")
-    earlier = read_table(spark, source, "raw_postings").withColumn("dump_file", F.concat(F.lit("1/"), "dump_file"))
+    earlier = read_raw(spark, source, scratch).withColumn("dump_file", F.concat(F.lit("1/"), "dump_file"))
     return earlier.unionByName(crawled.drop("dump_path"))

@@ -11,7 +11,14 @@ from pyspark.sql.types import StructType
 from jobloom.session import run_together
 from jobloom.sources.files import child
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled and nothing is trimmed. Without the second escape setting, NUL characters would be dropped.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Files with quoted line breaks cannot be split for reading, so each one is kept to a size that suits one task.
 RECORDS_PER_FILE = 500_000

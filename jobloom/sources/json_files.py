@@ -8,6 +8,7 @@ in any other layout is still read correctly, by one task.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -23,7 +24,7 @@ ELEMENTS_PER_FILE = 250_000
 
 def sharded_name(stem: str, key: Column | str, elements: int, per_file: int = ELEMENTS_PER_FILE) -> Column:
     """The file for each element of a long array: ``STEM.json`` if one file is enough, else ``STEM_00000.json``, ..."""
-    shards = -(-elements // per_file)
+    shards = math.ceil(elements / per_file)
     if shards <= 1:
         return F.lit(f"{stem}.json")
     return F.format_string(f"{stem}_%05d.json", F.pmod(F.xxhash64(key), F.lit(shards)))

@@ -15,7 +15,6 @@ from jobloom.plans.crawl.links import HTTP_NOT_FOUND, link_of, link_sightings, s
 from jobloom.plans.crawl.pages import SCRAPED, parse_pages, with_record
 from jobloom.plans.warehouse.load import load
 from jobloom.plans.warehouse.merge import rejection_reason
-from jobloom.plans.warehouse.model import Warehouse
 from jobloom.plans.warehouse.store import starting_state
 from jobloom.session import run_together
 from jobloom.sources.files import child
@@ -23,7 +22,7 @@ from jobloom.sources.schemas import POSTING_RECORD
 from jobloom.sources.scratch import Scratch
 from jobloom.streaming.feeds import StreamingJob
 from jobloom.streaming.keyed_tables import KeyedTable, has_batch
-from jobloom.vocabulary import BOARD_ADDRESS
+from jobloom.vocabulary import BOARD_ADDRESS, PAY
 
 
 def health_job(detail_pages: DataFrame, output: str) -> StreamingJob:
@@ -131,8 +130,11 @@ def warehouse_job(
     return StreamingJob(detail_pages.sparkSession, writer, output)
 
 
-def read_warehouse(spark: SparkSession, output: str) -> Warehouse:
-    return starting_state(spark, child(output, "warehouse"))
+def read_jobs(spark: SparkSession, output: str) -> DataFrame:
+    """The loaded jobs with their names. ``OUTPUT/warehouse`` is an ordinary warehouse that every report can read."""
+    jobs = starting_state(spark, child(output, "warehouse")).named_jobs()
+    names = ("job_url", "job_title", "company_name", "primary_country", "experience_level", "work_setup")
+    return jobs.select(*names, PAY, "posting_date", "scraped_at", "skills", "countries")
 
 
 def read_skipped(spark: SparkSession, output: str) -> DataFrame:

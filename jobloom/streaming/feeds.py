@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,31 +26,24 @@ STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Feed:
-    """A folder into which files of one of the known tables arrive."""
-
-    folder: str
-    table: str
-    files_per_batch: int = FILES_PER_BATCH
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(TABLES[self.table])
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.folder)
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The stream of files of one of the known tables that arrive anywhere below ``folder``."""
+    reader = spark.readStream.schema(TABLES[table])
+    # By default Spark skips files that are a week older than the newest one, as copied or late files may be.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True).parquet(folder)
 
 
-def replay(spark: SparkSession, source: str, table: str, folder: str, batches: int = REPLAY_BATCHES) -> Feed:
+def replay(spark: SparkSession, source: str, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Lay out all rows of a stored table as a feed of several batches, to backfill a streaming job from history.
 
-    Rows are dealt by a hash, not by time, so the batches are even and full of late and repeated keys.
+    Rows are dealt by a hash, not by time, so the batches are even, and each holds rows older than the one before.
     """
     rows = read_for_parsing(spark, source, table)
-    rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns[:2], *rows.columns[-2:]), F.lit(batches))).write.partitionBy(
-        "batch"
-    ).parquet(folder)
+    dealt = rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
+    dealt.write.partitionBy("batch").parquet(folder)
     store = FileStore(spark, folder)
     files = sum(len(store.names(child(folder, f"batch={batch}"))) for batch in range(batches))
-    return Feed(folder, table, max(1, -(-files // batches)))
+    return read_feed(spark, folder, table, max(1, math.ceil(files / batches)))
 
 
 @dataclass(frozen=True)

@@ -6,35 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.plans.cleaning.rates import latest_rates
 from jobloom.plans.crawl.scrape import read_ledger
+from jobloom.sources.keywords import read_keywords
 from jobloom.sources.scratch import Scratch
 from jobloom.sources.tables import read_table
 from jobloom.streaming import crawl, dumps
 from jobloom.streaming.feeds import replay
-from jobloom.vocabulary import PAY
 
 
 def stream_pages_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The jobs of a warehouse that started empty and was fed the fetched pages as a stream."""
     output = Scratch(spark).folder
-    pages, keywords = _replayed(spark, folder, "detail_pages"), read_table(spark, folder, "skill_keywords")
+    pages, keywords = _replayed(spark, folder, "detail_pages"), read_keywords(spark, folder)
     crawl.warehouse_job(pages, read_ledger(spark, folder), keywords, _rates(spark, folder), output).catch_up()
-    return (
-        crawl.read_warehouse(spark, output)
-        .named_jobs()
-        .select(
-            "job_url",
-            "job_title",
-            "company_name",
-            "primary_country",
-            "experience_level",
-            "work_setup",
-            PAY,
-            "posting_date",
-            "scraped_at",
-            "skills",
-            "countries",
-        )
-    )
+    return crawl.read_jobs(spark, output)
 
 
 def stream_crawl_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +58,7 @@ def stream_pay_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return replay(spark, folder, table, Scratch(spark).folder).read(spark)
+    return replay(spark, folder, table, Scratch(spark).folder)
 
 
 def _rates(spark: SparkSession, folder: str) -> DataFrame:
