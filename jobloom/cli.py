@@ -31,7 +31,7 @@ from jobloom.sources.files import child
 from jobloom.sources.keywords import read_keywords
 from jobloom.sources.tables import read_for_parsing, read_table
 from jobloom.sources.versions import Version, VersionedFolder, publish_table
-from jobloom.streaming import crawl, dumps
+from jobloom.streaming import crawl, dumps, ingest
 from jobloom.streaming.feeds import FILES_PER_BATCH, StreamingJob, read_feed
 from jobloom.vocabulary import BOARD_ADDRESS
 
@@ -128,10 +128,12 @@ def _stream(spark: SparkSession, given: Namespace) -> Outcome:
     output, ledger = given.output, read_ledger(spark, given.source)
     rates = applicable_rates(spark, published_rates(spark, given.source))
     jobs: dict[str, Callable[[], StreamingJob]] = {
-        "pages-to-warehouse": lambda: crawl.warehouse_job(
+        "pages-to-warehouse": lambda: ingest.warehouse_job(
             feed("detail_pages"), ledger, read_keywords(spark, given.source), rates, output, given.board
         ),
-        "crawl-backlog": lambda: crawl.backlog_job(feed("search_pages"), feed("detail_pages"), ledger, output, given.board),
+        "crawl-backlog": lambda: crawl.backlog_job(
+            feed("search_pages"), feed("detail_pages"), ledger, output, given.board
+        ),
         "crawl-health": lambda: crawl.health_job(feed("detail_pages"), output),
         "first-postings": lambda: dumps.first_postings_job(feed("raw_postings"), output),
         "skill-demand": lambda: dumps.skill_demand_job(feed("raw_postings"), output),

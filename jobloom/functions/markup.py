@@ -45,7 +45,9 @@ _JSON_AHEAD = r"\G(?=(?:[^+]++|\+(?!json))*+\+)"
 _JSON_LD_BLOCK = rf"{_JSON_AHEAD}{_next_element(_JSON_LD)}{_JSON_LD}{_TAG_END}({_content_of('script')})"
 
 # Spark searches a map from its start, so the long-established references come first.
-_NAMED_REFERENCES = {f"&{name}": html5[name] for name in sorted(html5, key=lambda n: (n[:-1] not in name2codepoint, len(n)))}
+_NAMED_REFERENCES = {
+    f"&{name}": html5[name] for name in sorted(html5, key=lambda n: (n[:-1] not in name2codepoint, len(n)))
+}
 _BARE_REFERENCE = "^&(?:{})".format("|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True)))
 
 # HTML reads the numbers 128 to 159 as Windows-1252 and replaces numbers that are no character.

@@ -34,8 +34,19 @@ def look_up(
     return salted_join(rows, table, keys, how, spread_by)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A large ``table`` without the rows that a join with a small ``batch`` cannot match; otherwise all of it.
+
+    An outer or anti join from the batch would shuffle the whole table. Narrowed first, the table is only scanned.
+    """
+    keys = batch.select(key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, which is the file size for a stored table, is within the session's limit."""
+    """Whether the optimizer's size estimate, the file size for a stored table, is within the session's limit."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimate <= max(limit, ALWAYS_SMALL)
@@ -54,7 +65,8 @@ def salted_join(
     hot_keys = overall(frequent.orderBy(F.desc("rows"), "key_hash").limit(MOST_HOT_KEYS), F.collect_list("key_hash"))
     copies = F.when(F.array_contains(hot_keys, key_hash), salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
-    copied = table.withColumn("_copies", copies).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    copied = table.withColumn("_copies", copies).withColumn("_salt", every_salt)
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt", "_copies")
 
 

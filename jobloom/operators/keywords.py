@@ -43,7 +43,9 @@ def _match_inline(upper_text: Column, listed: Sequence[Row]) -> Column:
     places = defaultdict(list)
     for place, row in enumerate(listed):
         places[row.term].append(place)
-    implied = {term: [place for start in _whole_word_starts(term) for place in places.get(start, [])] for term in places}
+    implied = {
+        term: [place for start in _whole_word_starts(term) for place in places.get(start, [])] for term in places
+    }
 
     pattern = f"{_NOT_WORD}(?=({_longest_first(places)})(?!{_WORD}))"
     found = F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), upper_text), F.lit(pattern), 1))

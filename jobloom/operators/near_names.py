@@ -34,7 +34,8 @@ def near_name_pairs(names: DataFrame, group: str, name: str, node: str, small_gr
     sizes = count_by(names, group, name="size").where(F.col("size") > 1)
     members = (
         look_up(names, sizes, group, spread_by=node)
-        .select(group, F.col(name).alias("name"), F.col(node).alias("node"), (F.col("size") <= small_group).alias("small"))
+        .select(group, name, node, F.col("size") <= small_group)
+        .toDF(group, "name", "node", "small")
         .repartition("node")
     )
     text, large = F.col("name"), members.where(~F.col("small"))

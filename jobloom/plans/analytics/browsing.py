@@ -22,7 +22,9 @@ def summary(warehouse: Warehouse) -> DataFrame:
     """One row of headline figures. Amounts and percentages round halves to even."""
     used = {
         dimension: overall(
-            postings_by(warehouse, dimension), F.struct(F.count("*").alias("names"), leader(dimension.name).alias("top"))
+            postings_by(warehouse, dimension), F.struct(
+                F.count("*").alias("names"), leader(dimension.name).alias("top")
+            )
         )
         for dimension in DIMENSIONS
     }
@@ -101,7 +103,8 @@ def filter_choices(warehouse: Warehouse) -> DataFrame:
 
 def _every_name(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     counts = count_by(warehouse.table(dimension.bridge or "jobs"), dimension.id)
-    return warehouse.names(dimension).join(counts, dimension.id, "left").select(dimension.name, zero_if_null("postings"))
+    counted = warehouse.names(dimension).join(counts, dimension.id, "left")
+    return counted.select(dimension.name, zero_if_null("postings"))
 
 
 def _percent_of_rows(condition: Column) -> Column:

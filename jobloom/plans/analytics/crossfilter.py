@@ -41,15 +41,17 @@ def headline_figures(warehouse: Warehouse) -> DataFrame:
         )
     )
     medians = exact_quantiles(_rolled_up(jobs), FILTERS, PAY, {"median_salary_usd": 0.5})
-    return join_groups(join_groups(totals, _employers(jobs), FILTERS), medians, FILTERS, "left").select(
-        *FILTERS, "total_jobs", "total_companies", "avg_salary_usd", "median_salary_usd", "salary_coverage", "remote_share"
-    )
+    figures = ("total_jobs", "total_companies", "avg_salary_usd", "median_salary_usd", "salary_coverage")
+    joined = join_groups(join_groups(totals, _employers(jobs), FILTERS), medians, FILTERS, "left")
+    return joined.select(*FILTERS, *figures, "remote_share")
 
 
 def top_skills(warehouse: Warehouse, k: int = 10) -> DataFrame:
     """The most wanted skills under every filter, with their share of the selected jobs."""
     jobs = _jobs_by_country(warehouse)
-    wanted = _counts_per_filter(jobs.join(warehouse.job_skills, "job_id"), "skill_id").join(warehouse.skills, "skill_id")
+    wanted = _counts_per_filter(jobs.join(warehouse.job_skills, "job_id"), "skill_id").join(
+        warehouse.skills, "skill_id"
+    )
     selected = _counts_per_filter(jobs).withColumnRenamed("postings", "selected")
     return join_groups(top_k_per_group(wanted, FILTERS, k, by_postings("skill_name")), selected, FILTERS).select(
         *FILTERS,

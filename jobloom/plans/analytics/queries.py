@@ -250,7 +250,9 @@ def approx_frequent_titles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.frequent_titles(open_warehouse(spark, folder))
 
 
-def job_search(spark: SparkSession, folder: str, text: str = "Analy", selection: Selection = SENIOR_REMOTE) -> DataFrame:
+def job_search(
+    spark: SparkSession, folder: str, text: str = "Analy", selection: Selection = SENIOR_REMOTE
+) -> DataFrame:
     """The first 300 selected jobs whose title or company holds the text, with the totals."""
     return browsing.search(open_warehouse(spark, folder), text, selection)
 

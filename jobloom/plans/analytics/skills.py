@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.operators.baskets import frequent_itemsets, greedy_cover
@@ -73,46 +73,32 @@ def stack_uplift(
     fewest_jobs: int = FEWEST_JOBS,
 ) -> DataFrame:
     """Among salaried jobs with the baseline stack, the mean pay with and without each further skill."""
-    name = F.col("skill_name")
-    in_stack = name.isin(required, *one_of)
-    has_stack = (
-        warehouse.links(SKILL)
-        .where(in_stack)
-        .groupBy("job_id")
-        .agg((F.bool_or(name == required) & F.bool_or(name.isin(*one_of))).alias("complete"))
-        .where("complete")
-    )
-    baseline = warehouse.salaried_jobs.join(has_stack, "job_id", "left_semi")
+    stacks = warehouse.restricted_to(warehouse.salaried_jobs).with_name_lists(warehouse.salaried_jobs, SKILL)
+    baseline = stacks.where(F.array_contains("skills", required) & F.arrays_overlap("skills", F.lit(list(one_of))))
     per_skill = (
-        warehouse.job_skills.join(baseline, "job_id")
-        .groupBy("skill_id")
+        baseline.select(F.explode("skills").alias("skill"), PAY)
+        .groupBy("skill")
         .agg(F.count("*").alias("n_with"), F.sum(PAY).alias("pay_with"))
-        .join(warehouse.skills, "skill_id")
-    )
-    # Every baseline job has the required skill, so that skill's row holds the totals.
-    rest = {
-        f"{figure}_without": F.sum(F.when(name == required, F.col(f"{figure}_with"))).over(Window.partitionBy())
-        - F.col(f"{figure}_with")
-        for figure in ("n", "pay")
-    }
-    avg_with, avg_without = F.col("pay_with") / F.col("n_with"), F.try_divide("pay_without", "n_without")
-    return (
-        per_skill.withColumns(rest)
-        .where(~in_stack & (F.col("n_with") >= fewest_jobs))
-        .select(
-            name.alias("skill"),
-            "n_with",
-            avg_with.alias("avg_with"),
-            "n_without",
-            avg_without.alias("avg_without"),
-            F.try_divide(avg_with, avg_without).alias("pay_ratio"),
-        )
     )
 
+    def rest(figure: str) -> Column:
+        """Every baseline job has the required skill, so that skill's row holds the totals."""
+        return F.sum(F.when(F.col("skill") == required, F.col(figure))).over(Window.partitionBy()) - F.col(figure)
+
+    avg_with, avg_without = F.col("pay_with") / F.col("n_with"), F.try_divide(rest("pay_with"), rest("n_with"))
+    return per_skill.select(
+        "skill",
+        "n_with",
+        avg_with.alias("avg_with"),
+        rest("n_with").alias("n_without"),
+        avg_without.alias("avg_without"),
+        F.try_divide(avg_with, avg_without).alias("pay_ratio"),
+    ).where(~F.col("skill").isin(required, *one_of) & (F.col("n_with") >= fewest_jobs))
+
 
 def skill_sets(warehouse: Warehouse) -> DataFrame:
     """``(job_id, items)``: the sorted ids of each job's known skills, so never more than the vocabulary."""
-    return warehouse.links(SKILL).groupBy("job_id").agg(F.sort_array(F.collect_list("skill_id")).alias("items"))
+    return warehouse.links(SKILL).groupBy("job_id").agg(F.sort_array(F.collect_set("skill_id")).alias("items"))
 
 
 def skill_baskets(warehouse: Warehouse) -> DataFrame:
@@ -160,7 +146,9 @@ def cooccurrence_matrix(warehouse: Warehouse) -> DataFrame:
     """Every off-diagonal cell of the skill heat map, empty ones included. Its size depends on the vocabulary alone."""
     vocabulary = overall(warehouse.skills, F.collect_list("skill_name"))
     rows = warehouse.skills.join(postings_by(warehouse, SKILL), "skill_name", "left").select(
-        F.col("skill_name").alias("skill_a"), "postings", F.array_remove(vocabulary, F.col("skill_name")).alias("others")
+        F.col("skill_name").alias("skill_a"), "postings", F.array_remove(vocabulary, F.col("skill_name")).alias(
+            "others"
+        )
     )
     cells = rows.withColumn("skill_b", F.explode("others")).withColumns(
         {"first": F.least("skill_a", "skill_b"), "second": F.greatest("skill_a", "skill_b")}

@@ -42,7 +42,9 @@ def repeated_urls(raw: DataFrame) -> DataFrame:
         if name != "scraped_at"
     ]
     record = F.struct(*RECORD_ORDER, F.struct(*SALARY_FIELDS).alias("salary"))
-    versioned = raw.select("job_url", record.alias("record"), F.sha2(F.to_json(F.struct(*content)), 256).alias("version"))
+    versioned = raw.select(
+        "job_url", record.alias("record"), F.sha2(F.to_json(F.struct(*content)), 256).alias("version")
+    )
     urls = versioned.groupBy("job_url").agg(
         F.count("*").alias("records"),
         F.count_distinct("record.dump_file").alias("files"),

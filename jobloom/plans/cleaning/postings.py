@@ -70,7 +70,9 @@ def clean_records(records: DataFrame, rates: DataFrame) -> DataFrame:
 
 def countries_long(records: DataFrame) -> DataFrame:
     """One row per record and country; the primary one is the very first piece of the list."""
-    pairs = records.select("job_url", first_piece("country").alias("first"), F.explode(country_names()).alias("country"))
+    pairs = records.select(
+        "job_url", first_piece("country").alias("first"), F.explode(country_names()).alias("country")
+    )
     return pairs.select("job_url", "country", F.col("country").eqNullSafe(F.col("first")).alias("is_primary"))
 
 

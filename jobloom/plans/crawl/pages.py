@@ -153,7 +153,7 @@ def field_shapes(detail_pages: DataFrame) -> DataFrame:
     fields = F.col("posting").cast("map<string,variant>")
     shape = F.map_entries(F.transform_values(fields, lambda _, value: json_type(value)))
     shapes = _postings(detail_pages).select("fetch_id", shape.alias("shape")).distinct()
-    present = keep(count_by(shapes.select(F.inline("shape").alias("field", "json_type")), "field", "json_type"))
+    present = keep(count_by(shapes.select(F.inline_outer("shape").alias("field", "json_type")), "field", "json_type"))
     # Every posting has a type, so the postings with that field are all of them.
     total = overall(present.where(F.col("field") == "@type"), F.sum("postings"))
     absent = (

@@ -21,7 +21,9 @@ def similar_companies(companies: DataFrame, threshold: float = 0.7) -> DataFrame
     trigrams = F.sort_array(F.array_distinct(F.regexp_extract_all(name_stem("company_name"), F.lit("(?=(...))."), 1)))
     spelled = computed_once(companies, spelling=F.array_join(trigrams, " ")).where(F.col("spelling") != "")
     members = scratch.keep(spelled.select("company_id", "spelling"))
-    sets = scratch.keep(members.groupBy("spelling").agg(F.min("company_id").alias("set_id"), F.count("*").alias("size")))
+    sets = scratch.keep(
+        members.groupBy("spelling").agg(F.min("company_id").alias("set_id"), F.count("*").alias("size"))
+    )
     shared_sets = sets.where(F.col("size") > 1)
     twins = look_up(members, shared_sets, "spelling", spread_by="company_id").select("set_id", "company_id")
 

@@ -35,14 +35,18 @@ ESTIMATOR_FEATURES = 512
 
 def adjusted_premiums(warehouse: Warehouse, fewest_jobs: int = FEWEST_JOBS) -> DataFrame:
     """The factor by which each skill changes pay when level, primary country and the other skills stay equal."""
-    features = F.concat(features_of_list("skill", "items"), features_of_columns("experience_level", "primary_location_id"))
+    features = F.concat(
+        features_of_list("skill", "items"), features_of_columns("experience_level", "primary_location_id")
+    )
     examples = keep(
         warehouse.jobs.where(is_plausible(F.col(PAY)))
         .join(skill_sets(warehouse), "job_id", "left")
         .select(F.log(PAY).alias("label"), features.alias("features"), "items")
     )
     factors = [
-        {"feature": name, "pay_factor": math.exp(weight)} for name, weight in fit_ridge(examples, PENALTY).weights().items()
+        {"feature": name, "pay_factor": math.exp(weight)} for name, weight in fit_ridge(
+            examples, PENALTY
+        ).weights().items()
     ]
     return (
         count_by(examples.select(F.explode("items").alias("skill_id")), "skill_id", name="n_jobs")

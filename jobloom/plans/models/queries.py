@@ -30,7 +30,8 @@ def model_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
         "pay_mean_absolute_error": pay.estimate_pay(open_warehouse(spark, folder)).evaluation,
         "level_accuracy": seniority.infer_levels(open_warehouse(spark, folder, for_parsing="jobs").jobs).evaluation,
     }
-    return labelled_union({name: row.toDF("test_jobs", "model", "naive_guess") for name, row in evaluations.items()}, "measure")
+    rows = {name: row.toDF("test_jobs", "model", "naive_guess") for name, row in evaluations.items()}
+    return labelled_union(rows, "measure")
 
 
 def adjusted_skill_premiums(spark: SparkSession, folder: str) -> DataFrame:

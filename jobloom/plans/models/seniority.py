@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from jobloom.functions.classification import level_number
 from jobloom.operators.frames import count_by
 from jobloom.plans.analytics.demand import by_postings
-from jobloom.plans.models.holdout import HOLDOUT_START, TEST, TRAIN, Predictions, features_of_list, has_role, role, words
+from jobloom.plans.models.holdout import (
+    HOLDOUT_START,
+    TEST,
+    TRAIN,
+    Predictions,
+    features_of_list,
+    has_role,
+    role,
+    words,
+)
 from jobloom.sources.scratch import keep
 from jobloom.vocabulary import SENIORITY_LEVELS
 

@@ -91,7 +91,9 @@ def _objects(warehouse: Warehouse) -> DataFrame:
     values = demand.category_distributions(warehouse).where(F.col("value").isNotNull())
     distributions = values.agg(*[_most_frequent_first(attribute).alias(attribute) for attribute in demand.CATEGORIES])
     documents = {"summary.json": summary, "distributions.json": distributions}
-    lines = {name: row.select(as_json("*").alias("line"), F.lit(0).alias("position")) for name, row in documents.items()}
+    lines = {
+        name: row.select(as_json("*").alias("line"), F.lit(0).alias("position")) for name, row in documents.items()
+    }
     return labelled_union(lines, "file")
 
 

@@ -69,7 +69,7 @@ def _about_jobs(warehouse: Warehouse) -> DataFrame:
             CAVEAT,
             "survivorship",
             "fresh",
-            f"%s of postings were at most {FRESH_DAYS} days old when scraped; months without scrapes are under-counted.",
+            f"%s of postings were at most {FRESH_DAYS} days old when scraped; unscraped months are under-counted.",
             _percent("fresh"),
         ),
     )

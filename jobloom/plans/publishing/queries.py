@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.plans.analytics.queries import CORE_MARKET
 from jobloom.plans.analytics.slicers import Selection
 from jobloom.plans.publishing import dashboard, exploration, insights, refresh, report, star, views
 from jobloom.plans.warehouse.audits import table_sizes
 from jobloom.plans.warehouse.store import open_warehouse
 from jobloom.sources.scratch import Scratch
+from jobloom.vocabulary import HYBRID, REMOTE
 
 log = logging.getLogger(__name__)
 
+# The selection with which the BI report opens: recent jobs that can be done from home.
+OPENING_SELECTION = Selection(setups=[REMOTE, HYBRID], posted_from=date(2025, 1, 1))
+
 
 def create_analytic_views(spark: SparkSession, folder: str) -> DataFrame:
     """Create the eleven SQL views in the session and report what each holds."""
@@ -42,7 +46,7 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.ranked_sections(warehouse)
 
 
-def bi_report_datasets(spark: SparkSession, folder: str, selection: Selection = CORE_MARKET) -> DataFrame:
+def bi_report_datasets(spark: SparkSession, folder: str, selection: Selection = OPENING_SELECTION) -> DataFrame:
     """Write the data of every visual of the BI report under one selection and list what was written."""
     written = report.write_report(open_warehouse(spark, folder), selection, Scratch(spark).folder)
     return report.report_contents(spark, written)

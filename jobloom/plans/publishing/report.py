@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -12,7 +13,7 @@ from jobloom.operators.frames import count_by, overall, row_count, union_all
 from jobloom.operators.ranking import top_k
 from jobloom.plans.analytics import demand, employers, pay, skills, slicers, trends
 from jobloom.plans.analytics.slicers import Selection
-from jobloom.plans.warehouse.model import BRIDGED, Warehouse
+from jobloom.plans.warehouse.model import BRIDGED, LOCATION, SKILL, Dimension, Warehouse
 from jobloom.session import run_together
 from jobloom.sources.scratch import Scratch
 from jobloom.sources.tables import table_location, write_tables
@@ -60,13 +61,22 @@ def _sliced(warehouse: Warehouse, selection: Selection, scratch: Scratch) -> War
     return sliced.replacing(**scratch.keep_all({d.bridge: sliced.table(d.bridge) for d in BRIDGED}))
 
 
+def _chosen(warehouse: Warehouse, dimension: Dimension, names: Sequence[str]) -> DataFrame:
+    table = warehouse.table(dimension.table)
+    return table.where(F.col(dimension.name).isin(*names)) if names else table
+
+
 def _visuals(warehouse: Warehouse, selection: Selection, scratch: Scratch) -> dict[str, DataFrame]:
     sliced = _sliced(warehouse, selection, scratch)
+    # The skill and country slicers also decide which skills and countries the visuals list.
+    listed = sliced.replacing(
+        skills=_chosen(warehouse, SKILL, selection.skills), locations=_chosen(warehouse, LOCATION, selection.countries)
+    )
     aggregates = {
         "cards": partial(slicers.measures, sliced, {"report": Selection()}),
         "skill_shares": partial(slicers.skill_shares, warehouse, selection),
-        "skill_pay": partial(skills.demand_versus_pay, sliced),
-        "countries": partial(demand.country_demand, sliced),
+        "skill_pay": partial(skills.demand_versus_pay, listed),
+        "countries": partial(demand.country_demand, listed),
         "months": partial(trends.month_over_month, sliced),
         "companies": partial(employers.scorecards, sliced),
     }
@@ -79,7 +89,7 @@ def _visuals(warehouse: Warehouse, selection: Selection, scratch: Scratch) -> di
             "total_companies",
             "avg_salary",
             "remote_share",
-            row_count(shared["countries"]).alias("countries_covered"),
+            row_count(listed.locations).alias("countries_covered"),
         ),
         "executive_summary/work_setups": count_by(sliced.jobs, "work_setup"),
         "executive_summary/top_skills": top_k(shares, 10, by_demand),
@@ -101,12 +111,12 @@ def _visuals(warehouse: Warehouse, selection: Selection, scratch: Scratch) -> di
         .select("skill", "avg_salary", "n_salaried"),
         "salaries/boxes_by_level": pay.boxes_by_level(sliced),
         "skills/cards": cards.select(
-            row_count(shared["skill_pay"]).alias("skills_tracked"),
+            row_count(listed.skills).alias("skills_tracked"),
             "avg_skills",
             overall(shared["skill_pay"], demand.leader("skill")).alias("top_skill"),
         ),
         "skills/demand": shares,
-        "skills/heat_map": skills.cooccurrence_matrix(sliced),
+        "skills/heat_map": skills.cooccurrence_matrix(listed),
         "skills/demand_versus_pay": shared["skill_pay"],
         "geography/cards": cards.select("multi_country_share"),
         "geography/countries": shared["countries"],

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.frames import count_by, labelled_union, zero_if_null
-from jobloom.plans.warehouse.model import Warehouse
+from jobloom.operators.frames import count_by, labelled_union, union_all, zero_if_null
+from jobloom.plans.warehouse.model import BRIDGED, DIMENSIONS, Warehouse
 
 
 def integrity_checks(warehouse: Warehouse) -> DataFrame:
@@ -26,6 +26,25 @@ def integrity_checks(warehouse: Warehouse) -> DataFrame:
     return labelled_union(checks, "check_name")
 
 
+def repeated_keys(warehouse: Warehouse) -> DataFrame:
+    """For each key that should be unique, how many of its values repeat and how many rows are too many.
+
+    Parquet enforces no key, and the reports take every bridge row for one job.
+    """
+    keys = [("jobs", ["job_id"]), ("jobs", ["job_url"])]
+    keys += [(dimension.table, [column]) for dimension in DIMENSIONS for column in (dimension.id, dimension.name)]
+    keys += [(dimension.bridge, ["job_id", dimension.id]) for dimension in BRIDGED]
+    return union_all(
+        count_by(warehouse.table(table), *key, name="rows").agg(
+            F.lit(table).alias("table_name"),
+            F.lit(", ".join(key)).alias("key"),
+            F.count_if(F.col("rows") > 1).alias("repeated_values"),
+            zero_if_null(F.sum(F.col("rows") - 1)).alias("surplus_rows"),
+        )
+        for table, key in keys
+    )
+
+
 def column_profile(warehouse: Warehouse) -> DataFrame:
     """Every column of every table with the table's size and the share of rows in which it is not null."""
     return labelled_union({name: _filled(table) for name, table in warehouse.tables().items()}, "table_name")

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import distinct_names, is_missing, null_if_empty
 from jobloom.operators.frames import overall, row_count, union_all, zero_if_null
 from jobloom.operators.identifiers import fill_ids
-from jobloom.operators.joins import look_up
+from jobloom.operators.joins import look_up, narrowed_to
 from jobloom.operators.ranking import first_per_key
 from jobloom.plans.warehouse.model import BRIDGED, COMPANY, DIMENSIONS, LOCATION, SKILL, Dimension, Warehouse
 from jobloom.sources.schemas import WAREHOUSE
 from jobloom.sources.scratch import Scratch
 
+# Posted fields that are stored as null when they are empty.
+OPTIONAL_TEXTS = ("city", "salary_currency", "salary_period", "employment_type")
+
 
 def rejection_reason() -> Column:
     """Why the warehouse refuses a cleaned posting; null if it does not."""
@@ -69,7 +72,7 @@ def job_keys(stored: Warehouse, incoming: DataFrame) -> DataFrame:
     references = [table.select("job_id") for table in (stored.jobs, stored.job_skills, stored.job_locations)]
     looked_up = (
         incoming.select("job_url", "skills", "countries")
-        .join(stored.jobs.select("job_url", "job_id"), "job_url", "left")
+        .join(narrowed_to(stored.jobs.select("job_url", "job_id"), incoming, "job_url"), "job_url", "left")
         .withColumn("is_new", F.col("job_id").isNull())
     )
     return fill_ids(looked_up, "job_id", "job_url", _highest_id(references))
@@ -136,7 +139,8 @@ class Merge:
         return look_up(named, self._all_names(dimension), dimension.name).select("job_id", dimension.id)
 
     def _jobs(self) -> DataFrame:
-        jobs = accepted(self.cleaned).withColumn("job_title", F.col("job_title_clean"))
+        blanks = {name: null_if_empty(name) for name in OPTIONAL_TEXTS}
+        jobs = accepted(self.cleaned).withColumns({"job_title": F.col("job_title_clean"), **blanks})
         for dimension, name in ((COMPANY, "company_clean"), (LOCATION, "primary_country")):
             jobs = look_up(jobs, self._all_names(dimension).toDF(dimension.job_column, name), name, "left", "job_url")
         return jobs.join(self.keys.select("job_url", "job_id"), "job_url").select(*WAREHOUSE["jobs"].names)

@@ -11,11 +11,12 @@ from jobloom.plans.cleaning.rates import latest_rates
 from jobloom.plans.warehouse import audits
 from jobloom.plans.warehouse.load import load
 from jobloom.plans.warehouse.merge import Merge, accepted, new_dimension_rows
-from jobloom.plans.warehouse.model import BRIDGED, COMPANY, DIMENSIONS, Warehouse
+from jobloom.plans.warehouse.model import BRIDGED, COMPANY, DIMENSIONS, Dimension, Warehouse
 from jobloom.plans.warehouse.retag import plan_retagging
 from jobloom.plans.warehouse.store import open_warehouse
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import read_table, table_location, write_tables
+from jobloom.sources.tables import read_table, table_location
+from jobloom.sources.versions import publish_tables
 from jobloom.vocabulary import PAY
 
 
@@ -45,21 +46,20 @@ def merge_dimensions(spark: SparkSession, folder: str, output: str | None = None
     """Write the three dimensions with the names that the raw postings add, and list all their rows."""
     scratch, stored = Scratch(spark), open_warehouse(spark, folder)
     new_rows = new_dimension_rows(stored, accepted(_incoming_names(spark, folder, scratch)))
-    flagged = {
-        name: stored.table(name).withColumn("created", F.lit(False)).unionByName(rows.withColumn("created", F.lit(True)))
-        for name, rows in new_rows.items()
-    }
-    merged = write_tables(spark, output or scratch.location("merged"), flagged)
-    listed = {
-        dimension.label: merged[dimension.table].select(
+    tables = {name: stored.table(name).unionByName(rows) for name, rows in new_rows.items()}
+    merged = publish_tables(spark, output or scratch.location("merged"), tables)
+
+    def listed(dimension: Dimension) -> DataFrame:
+        earlier = stored.table(dimension.table).select(dimension.id, F.lit(True).alias("stored"))
+        rows = merged[dimension.table].join(earlier, dimension.id, "left")
+        return rows.select(
             F.col(dimension.name).alias("name"),
             F.col(dimension.id).alias("id"),
             (F.col("company_url") if dimension is COMPANY else F.lit(None)).alias("company_url"),
-            "created",
+            F.col("stored").isNull().alias("created"),
         )
-        for dimension in DIMENSIONS
-    }
-    return labelled_union(listed, "dimension")
+
+    return labelled_union({dimension.label: listed(dimension) for dimension in DIMENSIONS}, "dimension")
 
 
 def replace_bridge_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def replace_bridge_rows(spark: SparkSession, folder: str, output: str | None = N
     scratch = Scratch(spark)
     merge = Merge.plan(open_warehouse(spark, folder), _incoming_names(spark, folder, scratch), scratch)
     merged = _names_and_links_after(merge)
-    write_tables(spark, output or scratch.location("merged"), {d.bridge: merged.table(d.bridge) for d in BRIDGED})
+    publish_tables(spark, output or scratch.location("merged"), {d.bridge: merged.table(d.bridge) for d in BRIDGED})
     return merge.link_changes()
 
 
@@ -87,7 +87,7 @@ def retag_skills_backfill(spark: SparkSession, folder: str, output: str | None =
     scratch = Scratch(spark)
     stored = open_warehouse(spark, folder, for_parsing="jobs")
     retagging = plan_retagging(stored, read_table(spark, folder, "skill_keywords"), scratch)
-    write_tables(spark, output or scratch.location("retagged"), retagging.tables)
+    publish_tables(spark, output or scratch.location("retagged"), retagging.tables)
     return retagging.changes
 
 
@@ -96,6 +96,11 @@ def warehouse_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.integrity_checks(open_warehouse(spark, folder))
 
 
+def warehouse_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often ids, names, URLs and bridge pairs repeat although they should be unique."""
+    return audits.repeated_keys(open_warehouse(spark, folder))
+
+
 def warehouse_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each table and how well each of its columns is filled."""
     return audits.column_profile(open_warehouse(spark, folder))

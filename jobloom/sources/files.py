@@ -30,7 +30,12 @@ class FileStore:
         """Sorted names of the folder's entries; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
+        if not paths:
+            return []
+        # A call per entry is slow for a long listing, so it crosses from the JVM as one text: "{path,path,...}".
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{child(paths[0].getParent().toString(), '')}")[1:])
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

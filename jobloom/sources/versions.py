@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.sources.files import FileStore, child
-from jobloom.sources.tables import write_table
+from jobloom.sources.tables import write_tables
 
 log = logging.getLogger(__name__)
 
@@ -110,10 +110,14 @@ class VersionedFolder:
         return child(self.root, _version_name(number))
 
 
+def publish_tables(spark: SparkSession, output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish tables as the new version of ``output`` and return them as stored."""
+    with VersionedFolder(spark, output).publish() as version:
+        return write_tables(spark, version.folder, tables)
+
+
 def publish_table(output: str, name: str, table: DataFrame) -> DataFrame:
-    """Publish one table as the new version of ``output`` and return it as stored."""
-    with VersionedFolder(table.sparkSession, output).publish() as version:
-        return write_table(version.folder, name, table)
+    return publish_tables(table.sparkSession, output, {name: table})[name]
 
 
 def _version_name(number: int) -> str:

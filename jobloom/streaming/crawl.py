@@ -1,28 +1,19 @@
-"""Streams over arriving page fetches."""
+"""Streams that watch a running crawl."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.dates import iso_text, utc_hour_start
-from jobloom.operators.joins import look_up
-from jobloom.operators.ranking import first_per_key
-from jobloom.plans.cleaning.postings import clean_records
+from jobloom.functions.dates import utc_hour_start
+from jobloom.operators.joins import narrowed_to
 from jobloom.plans.crawl.links import HTTP_NOT_FOUND, link_of, link_sightings, succeeded
-from jobloom.plans.crawl.pages import SCRAPED, parse_pages, with_record
-from jobloom.plans.warehouse.load import load
-from jobloom.plans.warehouse.merge import rejection_reason
-from jobloom.plans.warehouse.store import starting_state
-from jobloom.session import run_together
+from jobloom.plans.crawl.pages import parse_pages
 from jobloom.sources.files import child
-from jobloom.sources.schemas import POSTING_RECORD
 from jobloom.sources.scratch import Scratch
 from jobloom.streaming.feeds import StreamingJob
-from jobloom.streaming.keyed_tables import KeyedTable, has_batch
-from jobloom.vocabulary import BOARD_ADDRESS, PAY
+from jobloom.streaming.keyed_tables import KeyedTable
+from jobloom.vocabulary import BOARD_ADDRESS
 
 
 def health_job(detail_pages: DataFrame, output: str) -> StreamingJob:
@@ -70,7 +61,9 @@ def backlog_job(
     )
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        _links_table(output).upsert(changed.join(ledger, "link", "left_anti"), batch_id)
+        with Scratch(changed.sparkSession) as scratch:
+            batch = scratch.keep(changed)
+            _links_table(output).upsert(batch.join(narrowed_to(ledger, batch, "link"), "link", "left_anti"), batch_id)
 
     writer = links.writeStream.outputMode("update").foreachBatch(apply_batch)
     return StreamingJob(search_pages.sparkSession, writer, output)
@@ -83,64 +76,6 @@ def read_backlog(spark: SparkSession, output: str) -> DataFrame:
     return discovered.withColumns({"lag_seconds": waited, "pending": F.col("first_fetched_at").isNull()})
 
 
-def warehouse_job(
-    detail_pages: DataFrame,
-    ledger: DataFrame,
-    keywords: DataFrame,
-    rates: DataFrame,
-    output: str,
-    board: str = BOARD_ADDRESS,
-) -> StreamingJob:
-    """Parse, clean and load pages as they arrive. Each URL's job comes from its earliest usable fetch.
-
-    ``origins`` remembers that fetch, so one that arrives late but was made earlier replaces the job. Fetches that
-    cannot be used go to ``skipped`` with their reason. Each batch is loaded as an increment of the warehouse.
-    """
-    origins, warehouse = _origins_table(output), child(output, "warehouse")
-    finished = ledger.select(F.concat(F.lit(board), "link").alias("job_url"), F.lit(True).alias("in_ledger"))
-    reason = (
-        F.when(F.col("outcome") != SCRAPED, F.col("outcome"))
-        .when(F.col("in_ledger"), "already_seen")
-        .otherwise(rejection_reason())
-    )
-
-    def load_earliest(usable: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        spark = usable.sparkSession
-        known = origins.read(spark).toDF("known_url", "known_arrival")
-        beaten = (F.col("job_url") == F.col("known_url")) & (F.col("known_arrival") <= F.col("arrival"))
-        winners = scratch.keep(first_per_key(usable, "job_url", ["arrival"]).join(known, beaten, "left_anti"))
-        # The warehouse comes first: once the origins hold this batch, a replay finds no winners.
-        if not has_batch(spark, warehouse, batch_id):
-            load(spark, winners, warehouse, incremental=True, batch=batch_id)
-        origins.upsert(winners.select("job_url", "arrival"), batch_id)
-
-    def apply_batch(records: DataFrame, batch_id: int) -> None:
-        with Scratch(records.sparkSession) as scratch:
-            cleaned = scratch.keep(clean_records(records, rates).withColumn("arrival", F.struct("scraped_at", "fetch_id")))
-            fetches = look_up(cleaned, finished, "job_url", "left", spread_by="fetch_id").withColumn("reason", reason)
-            skipped = fetches.where(F.col("reason").isNotNull()).select("fetch_id", "job_url", "reason").distinct()
-            actions = {
-                "skipped": partial(_skipped_table(output).upsert, skipped, batch_id),
-                "usable": partial(load_earliest, fetches.where(F.col("reason").isNull()), batch_id, scratch),
-            }
-            run_together(records.sparkSession, actions)
-
-    parsed = with_record(parse_pages(detail_pages), keywords).withColumn("scraped_at", iso_text("scraped_at"))
-    writer = parsed.select("fetch_id", "outcome", *POSTING_RECORD.names).writeStream.foreachBatch(apply_batch)
-    return StreamingJob(detail_pages.sparkSession, writer, output)
-
-
-def read_jobs(spark: SparkSession, output: str) -> DataFrame:
-    """The loaded jobs with their names. ``OUTPUT/warehouse`` is an ordinary warehouse that every report can read."""
-    jobs = starting_state(spark, child(output, "warehouse")).named_jobs()
-    names = ("job_url", "job_title", "company_name", "primary_country", "experience_level", "work_setup")
-    return jobs.select(*names, PAY, "posting_date", "scraped_at", "skills", "countries")
-
-
-def read_skipped(spark: SparkSession, output: str) -> DataFrame:
-    return _skipped_table(output).read(spark)
-
-
 def _hours_table(output: str) -> KeyedTable:
     counters = ("fetches", "with_posting", "without_posting", "not_found", "other_failures")
     columns = ", ".join(["hour_start timestamp", *[f"{name} bigint" for name in counters]])
@@ -148,13 +83,5 @@ def _hours_table(output: str) -> KeyedTable:
 
 
 def _links_table(output: str) -> KeyedTable:
-    return KeyedTable(child(output, "links"), "link", "link string, first_seen_at timestamp, first_fetched_at timestamp")
-
-
-def _origins_table(output: str) -> KeyedTable:
-    columns = "job_url string, arrival struct<scraped_at: timestamp, fetch_id: bigint>"
-    return KeyedTable(child(output, "origins"), "job_url", columns)
-
-
-def _skipped_table(output: str) -> KeyedTable:
-    return KeyedTable(child(output, "skipped"), "fetch_id", "fetch_id bigint, job_url string, reason string")
+    columns = "link string, first_seen_at timestamp, first_fetched_at timestamp"
+    return KeyedTable(child(output, "links"), "link", columns)

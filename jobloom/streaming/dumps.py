@@ -9,6 +9,7 @@ from jobloom.functions.dates import iso_date, year_month
 from jobloom.functions.pay import implausibility
 from jobloom.functions.text import collapse_spaces
 from jobloom.operators.frames import union_all
+from jobloom.operators.joins import join_groups
 from jobloom.plans.cleaning.postings import RECORD_ORDER, first_records, skill_names
 from jobloom.plans.cleaning.rates import with_usd_pay
 from jobloom.sources.files import child
@@ -44,9 +45,7 @@ def skill_demand_job(raw: DataFrame, output: str) -> StreamingJob:
         spark = firsts.sparkSession
         with Scratch(spark) as scratch:
             current = scratch.keep(firsts.drop(*RECORD_ORDER))
-            outdated = contributions.read(spark).join(
-                current.select(F.col("job_url").alias("changed")), F.col("job_url").eqNullSafe(F.col("changed")), "left_semi"
-            )
+            outdated = join_groups(contributions.read(spark), current.select("job_url"), ["job_url"], "left_semi")
             terms = union_all([counts.read(spark), _mentions(outdated, -1), _mentions(current, 1)])
             # The counts come first: a replay can skip them, but could not rebuild them from newer contributions.
             counts.upsert(terms.groupBy("cell").agg(F.sum("postings").alias("postings")), batch_id)
@@ -85,11 +84,8 @@ def _mentions(contributions: DataFrame, sign: int) -> DataFrame:
 
 
 def _postings_table(output: str) -> KeyedTable:
-    return KeyedTable(
-        child(output, "postings"),
-        "job_url",
-        "job_url string, dump_file string, dump_pos bigint, job_title_clean string, company_clean string, records bigint",
-    )
+    columns = "dump_file string, dump_pos bigint, job_title_clean string, company_clean string, records bigint"
+    return KeyedTable(child(output, "postings"), "job_url", f"job_url string, {columns}")
 
 
 def _contributions_table(output: str) -> KeyedTable:

@@ -28,9 +28,9 @@ STATE_SETTINGS = {
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The stream of files of one of the known tables that arrive anywhere below ``folder``."""
-    reader = spark.readStream.schema(TABLES[table])
     # By default Spark skips files that are a week older than the newest one, as copied or late files may be.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True).parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
 
 
 def replay(spark: SparkSession, source: str, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -61,8 +61,9 @@ class StreamingJob:
         """
         partitions = state_partitions or self.spark.sparkContext.defaultParallelism
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.writer.option("checkpointLocation", child(self.output, "_checkpoint")).trigger(**trigger)
         with overridden(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
-            return self.writer.option("checkpointLocation", child(self.output, "_checkpoint")).trigger(**trigger).start()
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process every file that has arrived and return."""

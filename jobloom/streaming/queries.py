@@ -9,7 +9,7 @@ from jobloom.plans.crawl.scrape import read_ledger
 from jobloom.sources.keywords import read_keywords
 from jobloom.sources.scratch import Scratch
 from jobloom.sources.tables import read_table
-from jobloom.streaming import crawl, dumps
+from jobloom.streaming import crawl, dumps, ingest
 from jobloom.streaming.feeds import replay
 
 
@@ -17,8 +17,8 @@ def stream_pages_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The jobs of a warehouse that started empty and was fed the fetched pages as a stream."""
     output = Scratch(spark).folder
     pages, keywords = _replayed(spark, folder, "detail_pages"), read_keywords(spark, folder)
-    crawl.warehouse_job(pages, read_ledger(spark, folder), keywords, _rates(spark, folder), output).catch_up()
-    return crawl.read_jobs(spark, output)
+    ingest.warehouse_job(pages, read_ledger(spark, folder), keywords, _rates(spark, folder), output).catch_up()
+    return ingest.read_jobs(spark, output)
 
 
 def stream_crawl_backlog(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,16 @@ COMPANIES = [
     "NA",
     "Idle Holdings",
 ]
-TITLES = ["Data Analyst", "DATA ANALYST", "Analyst, \"BI\"", " Lead\r\nEngineer ", "#1 back\\slash\\", "", "null", "a\rb"]
+TITLES = [
+    "Data Analyst",
+    "DATA ANALYST",
+    "Analyst, \"BI\"",
+    " Lead\r\nEngineer ",
+    "#1 back\\slash\\",
+    "",
+    "null",
+    "a\rb",
+]
 TEXTS = [
     None,
     "",
@@ -160,7 +169,9 @@ def _raw_postings(draw: random.Random) -> list[dict]:
             "posting_date": draw.choice(DATES),
             "valid_through": draw.choice(DATES),
             "scraped_at": draw.choice(DATES),
-            "dump_file": draw.choice(["jobs_20260701_000000.json", "jobs_20260702_000000.json", "jobs_29990101_0.json"]),
+            "dump_file": draw.choice(
+                ["jobs_20260701_000000.json", "jobs_20260702_000000.json", "jobs_29990101_0.json"]
+            ),
             "dump_pos": position,
         }
         for position in draw.sample(range(1_000), 160)
@@ -202,7 +213,9 @@ def _detail_pages(draw: random.Random, links: list[str]) -> list[dict]:
     fetches = [
         {
             "fetch_id": fetch_id,
-            "url": draw.choice([BOARD_ADDRESS] * 20 + ["https://other.example"]) + draw.choice(links[:1] * 9 + links[:50]),
+            "url": draw.choice([BOARD_ADDRESS] * 20 + ["https://other.example"]) + draw.choice(
+                links[:1] * 9 + links[:50]
+            ),
             "fetched_at": START + timedelta(seconds=draw.randint(0, 12) * 900.5),
             "http_status": draw.choice([200] * 8 + [404, 503, None]),
             "html": None if fetch_id % 25 == 0 else "<p>".join(_block(draw) for _ in range(draw.randint(0, 4))),
@@ -214,7 +227,14 @@ def _detail_pages(draw: random.Random, links: list[str]) -> list[dict]:
 
 def _block(draw: random.Random) -> str:
     text = json.dumps(_posting(draw), ensure_ascii=draw.random() < 0.5, indent=draw.choice([None, 1]))
-    spoiled = ["", text[:-9], f"[{text}]", text + text, f'{{"@graph": {text}}}', text.replace('"JobPosting"', '["JobPosting"]')]
+    spoiled = [
+        "",
+        text[:-9],
+        f"[{text}]",
+        text + text,
+        f'{{"@graph": {text}}}',
+        text.replace('"JobPosting"', '["JobPosting"]'),
+    ]
     content = draw.choice([text] * 8 + ['{"title": 1, ' + text[1:]] + spoiled)
     scripts = ['<script type="application/ld+json">{}</script>'] * 5 + [
         "<SCRIPT id=a TYPE='application/ld+json' defer>\n{}\n</SCRIPT >",
@@ -244,7 +264,9 @@ def _posting(draw: random.Random) -> dict:
         "validThrough": usually(*DATES),
         "employmentType": usually("FULL_TIME", ""),
         "jobLocationType": usually("TELECOMMUTE", "TELECOMMUTE", "ONSITE", "IN_OFFICE", "état-major 2nd", ""),
-        "hiringOrganization": usually({"name": usually(*COMPANIES, " ", "Fresh Co"), "url": usually("https://d.example")}),
+        "hiringOrganization": usually(
+            {"name": usually(*COMPANIES, " ", "Fresh Co"), "url": usually("https://d.example")}
+        ),
         "applicantLocationRequirements": usually(
             [{"name": "Veloria"}, "Caldovia", {"name": ""}, None, {"name": 3}, {"name": "Veloria"}],
             [{"name": " Far; Away"}],

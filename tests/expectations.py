@@ -15,7 +15,6 @@ from pathlib import Path
 
 import numpy as np
 
-from jobloom.plans.analytics.queries import CORE_MARKET
 from jobloom.sources.schemas import POSTING_RECORD, TABLES
 from jobloom.vocabulary import BOARD_ADDRESS, PAY, SENIORITY_LEVELS
 from tests.page_model import as_dump, named_keywords, page_records
@@ -75,6 +74,17 @@ def merge_dimensions(rows, folder):
     assert_same_rows(without_new_ids, run_sql(folder, "dimensions_after_load"))
 
 
+@_check
+def warehouse_key_audit(rows, folder):
+    assert len(rows) == 10
+    for row in rows:
+        counts = Counter(
+            tuple(map(stored.get, row["key"].split(", "))) for stored in read_rows(folder, row["table_name"])
+        )
+        assert row["repeated_values"] == sum(count > 1 for count in counts.values())
+        assert row["surplus_rows"] == counts.total() - len(counts)
+
+
 @_check
 def retag_skills_backfill(rows, folder):
     keywords = [row["keyword"] for row in read_rows(folder, "skill_keywords")]
@@ -82,13 +92,15 @@ def retag_skills_backfill(rows, folder):
     for job in run_sql(folder, "named_jobs"):
         detected = set(named_keywords(f"{job['job_title']} {job['job_description'] or ''}", keywords))
         for skill in detected ^ set(job["skills"]):
-            expected.append({"job_id": job["job_id"], "skill": skill, "change": "added" if skill in detected else "removed"})
+            expected.append(
+                {"job_id": job["job_id"], "skill": skill, "change": "added" if skill in detected else "removed"}
+            )
     assert_same_rows(rows, expected)
 
 
 @_check
 def bi_report_datasets(rows, folder):
-    selected = [job for job in run_sql(folder, "named_jobs") if _in_core_market(job)]
+    selected = [job for job in run_sql(folder, "named_jobs") if _in_opening_selection(job)]
     sizes = {(row["page"], row["visual"]): row["row_count"] for row in rows}
     assert len({page for page, _ in sizes}) == 7
     assert sizes["companies", "drill_through"] == len(selected)
@@ -117,7 +129,9 @@ def executive_insights(rows, folder):
 def full_refresh(rows, folder):
     dumped = {link["fetch_id"] for link in run_sql(folder, "scrape_new_postings") if link["in_dump"]}
     tables = {name: read_rows(folder, name) for name in TABLES}
-    tables["raw_postings"] += as_dump([record for record in page_records(folder) if record["fetch_id"] in dumped], "new")
+    tables["raw_postings"] += as_dump(
+        [record for record in page_records(folder) if record["fetch_id"] in dumped], "new"
+    )
     jobs, names = _after_load(tables, "jobs_after_load", "dimensions_after_load")
 
     loaded = [job for job in jobs if job["change"] != "kept"]
@@ -146,7 +160,9 @@ def stream_pages_to_warehouse(rows, folder):
     usable = [
         record
         for record in page_records(folder)
-        if record["readable"] and record["job_url"] not in seen and record["job_title"].strip() and record["company"].strip()
+        if record["readable"] and record["job_url"] not in seen and record["job_title"].strip() and record[
+            "company"
+        ].strip()
     ]
     tables = {"raw_postings": as_dump(usable, "stream"), "fx_rates": read_rows(folder, "fx_rates")}
     jobs, cleaned = _after_load(tables, "jobs_after_load", "clean_postings")
@@ -167,7 +183,9 @@ def skill_learning_order(rows, folder):
         gain, covered = reach[best] - covered, reach[best]
         learnt.add(best)
         share = covered / len(wanted)
-        expected.append({"step": step, "skill": best, "newly_covered": gain, "covered_jobs": covered, "covered_share": share})
+        expected.append(
+            {"step": step, "skill": best, "newly_covered": gain, "covered_jobs": covered, "covered_share": share}
+        )
     assert_same_rows(rows, expected)
 
 
@@ -230,7 +248,9 @@ def infer_experience_level(rows, folder):
     train, test = _split(rows, folder, lambda job: job["experience_level"] in SENIORITY_LEVELS)
     inferred = {row["job_id"]: row["inferred_level"] for row in rows}
     assert set(inferred.values()) <= (set(SENIORITY_LEVELS) if train else {None})
-    verdicts = {(job["job_title"], job["job_description"] or "", inferred[job["job_id"]]) for job in read_rows(folder, "jobs")}
+    verdicts = {
+        (job["job_title"], job["job_description"] or "", inferred[job["job_id"]]) for job in read_rows(folder, "jobs")
+    }
     assert len(verdicts) == len({verdict[:2] for verdict in verdicts})
     if min(len(train), len(test)) >= ENOUGH_TO_JUDGE:
         commonest = statistics.mode(job["experience_level"] for job in train)
@@ -263,7 +283,9 @@ def adjusted_skill_premiums(rows, folder):
 @_check
 def skill_profile_segments(rows, folder):
     skills = {job["job_id"]: job["skills"] for job in run_sql(folder, "named_jobs") if job["skills"]}
-    assert sorted((row["job_id"], row["n_skills"]) for row in rows) == sorted((job, len(s)) for job, s in skills.items())
+    assert sorted((row["job_id"], row["n_skills"]) for row in rows) == sorted(
+        (job, len(s)) for job, s in skills.items()
+    )
     members = defaultdict(list)
     for row in rows:
         members[row["segment"]].append(row["job_id"])
@@ -293,14 +315,8 @@ def _after_load(tables: dict[str, Rows], *statements: str) -> list[Rows]:
         return [run_sql(folder, statement) for statement in statements]
 
 
-def _in_core_market(job: dict) -> bool:
-    return bool(
-        set(job["countries"]) & set(CORE_MARKET.countries)
-        and set(job["skills"]) & set(CORE_MARKET.skills)
-        and job["experience_level"] in CORE_MARKET.levels
-        and job["work_setup"] in CORE_MARKET.setups
-        and CORE_MARKET.posted_from <= (job["posting_date"] or date.min) <= CORE_MARKET.posted_to
-    )
+def _in_opening_selection(job: dict) -> bool:
+    return job["work_setup"] in ("Remote", "Hybrid") and (job["posting_date"] or date.min) >= date(2025, 1, 1)
 
 
 def _has_plausible_pay(job: dict) -> bool:

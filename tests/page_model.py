@@ -48,7 +48,9 @@ def named_keywords(text: str, keywords: list[str]) -> list[str]:
 
 def page_records(folder: str) -> Rows:
     """One record per successful fetch that holds a posting, with ``fetch_id`` and whether it is ``readable``."""
-    keywords = [row["keyword"] for row in sorted(read_rows(folder, "skill_keywords"), key=lambda row: row["keyword_no"])]
+    keywords = [
+        row["keyword"] for row in sorted(read_rows(folder, "skill_keywords"), key=lambda row: row["keyword_no"])
+    ]
     fetches = {row["fetch_id"]: row for row in read_rows(folder, "detail_pages") if row["http_status"] == 200}
     postings = ((fetch, _first_posting(fetch["html"] or "")) for fetch in fetches.values())
     return [_record(fetch, posting, keywords) for fetch, posting in postings if posting]
@@ -127,5 +129,9 @@ def _level(months: Any) -> str:
 
 
 def _setup(stated: Any, description: str) -> str | None:
-    known = {None: "On-site", "ONSITE": "On-site", "TELECOMMUTE": "Hybrid" if "hybrid" in description.lower() else "Remote"}
+    known = {
+        None: "On-site",
+        "ONSITE": "On-site",
+        "TELECOMMUTE": "Hybrid" if "hybrid" in description.lower() else "Remote",
+    }
     return known.get(stated) or stated.title() if isinstance(stated, str | None) else None

@@ -34,7 +34,9 @@ def test_lists_keep_their_empty_pieces(spark):
 
 
 def test_title_case_restarts_after_every_non_letter(spark):
-    assert_maps(spark, text.title_case, {value: value.title() for value in ("IN_OFFICE", "état-major 2nd", "", "o'neil")})
+    assert_maps(
+        spark, text.title_case, {value: value.title() for value in ("IN_OFFICE", "état-major 2nd", "", "o'neil")}
+    )
 
 
 def test_a_date_is_taken_as_written(spark):
@@ -56,7 +58,16 @@ def test_instants_ignore_the_session_time_zone(spark):
 
 
 def test_pay_is_annualised_by_period(spark):
-    cases = {"hour": 20_800, "DAY": 2_600, "Week": 520, "MONTH": 120, "YEAR": 10, "FORTNIGHT": 10, " HOUR": 10, None: 10}
+    cases = {
+        "hour": 20_800,
+        "DAY": 2_600,
+        "Week": 520,
+        "MONTH": 120,
+        "YEAR": 10,
+        "FORTNIGHT": 10,
+        " HOUR": 10,
+        None: 10,
+    }
     assert_maps(spark, lambda period: pay.yearly(F.lit(10), period), cases)
 
 
@@ -66,13 +77,18 @@ def test_the_limits_of_plausible_pay_are_plausible(spark):
 
 
 def test_tags_go_before_references_are_decoded(spark):
-    cases = {"a<b>&lt;i&gt;</b>&nbsp;c": "a <i> c", "&amp;amp; &#38;lt;": "&amp; &lt;", "<style>p{}</style>1<>2<": "p{} 1<>2<"}
+    cases = {
+        "a<b>&lt;i&gt;</b>&nbsp;c": "a <i> c",
+        "&amp;amp; &#38;lt;": "&amp; &lt;",
+        "<style>p{}</style>1<>2<": "p{} 1<>2<",
+    }
     assert_maps(spark, markup.plain_text, cases)
 
 
 def test_every_character_reference_is_decoded(spark):
-    numbered = "&#233 &#x1F642; &#X41x &#0; &#128; &#129; &#xD800; &#x110000; &#99999999999999999999; &#0000065; &#xFEFF;"
-    texts = [f"a&{name}b" for name in html5] + [numbered, "& &; &#; &#x; &zzq; &notit; &&amp", ""]
+    numbered = "&#233 &#x1F642; &#X41x &#0; &#128; &#129; &#0000065; &#xFEFF;"
+    no_characters = "&#xD800; &#x110000; &#99999999999999999999;"
+    texts = [f"a&{name}b" for name in html5] + [numbered, no_characters, "& &; &#; &#x; &zzq; &notit; &&amp", ""]
     assert_maps(spark, markup.decode_references, {value: html.unescape(value) for value in texts})
 
 
@@ -108,7 +124,9 @@ def test_a_very_long_page_is_read_to_its_end(spark):
     filler = '<p class="x">1 + 2 < 4</p><!-- - -->' * 50_000
     page = f'{filler}<script type="application/ld+json">{filler}</script><a href="/last"'
     frame = spark.createDataFrame([(page,)], "page string")
-    assert tuple(frame.select(markup.json_ld_blocks("page"), markup.anchor_hrefs("page")).first()) == ([filler], ["/last"])
+    assert tuple(frame.select(markup.json_ld_blocks("page"), markup.anchor_hrefs("page")).first()) == (
+        [filler], ["/last"]
+    )
 
 
 def test_only_whole_json_documents_parse(spark):

@@ -50,7 +50,9 @@ def as_exported(rows):
 
 @pytest.fixture(scope="module")
 def cleaned(spark, awkward_folder, tmp_path_factory):
-    return clean(spark, awkward_folder, str(tmp_path_factory.mktemp("cleaned")), read_table(spark, awkward_folder, "fx_rates"))
+    return clean(
+        spark, awkward_folder, str(tmp_path_factory.mktemp("cleaned")), read_table(spark, awkward_folder, "fx_rates")
+    )
 
 
 def test_a_crawl_dumps_each_record_once_and_retries_failures(spark, awkward_folder, tmp_path, monkeypatch):
@@ -98,10 +100,14 @@ def test_a_load_from_csv_is_complete_and_a_second_one_changes_no_row(spark, awkw
     second = load(spark, cleaned.folder, str(tmp_path), seed=awkward_folder)
     assert_same_warehouse(open_warehouse(spark, str(tmp_path)), loaded)
 
-    columns = ("job_url", "job_title", "company_name", "primary_country", "salary_avg_usd_annual", "skills", "countries")
+    columns = (
+        "job_url", "job_title", "company_name", "primary_country", "salary_avg_usd_annual", "skills", "countries"
+    )
     assert_same_rows(loaded.named_jobs().select(*columns), only(run_sql(awkward_folder, "jobs_after_load"), *columns))
     companies = [row for row in run_sql(awkward_folder, "dimensions_after_load") if row["dimension"] == "company"]
-    assert_same_rows(loaded.companies.toDF("id", "name", "company_url").drop("id"), only(companies, "name", "company_url"))
+    assert_same_rows(
+        loaded.companies.toDF("id", "name", "company_url").drop("id"), only(companies, "name", "company_url")
+    )
     reported = [{"load_no": no} | version.facts["statistics"] for no, version in enumerate((first, second), start=1)]
     assert_same_rows(reported, run_sql(awkward_folder, "load_statistics"))
     reasons = [row["reason"] for row in read_rows(first.folder, "rejected")]
@@ -115,10 +121,19 @@ def test_increments_add_up_to_a_full_load_and_a_stop_leaves_the_old_state(spark,
     batches = [{"a": ["SQL"], "b": ["R"]}, {"a": [], "c": ["SQL", "dbt"]}, {"c": ["R"]}]
     for number, batch in enumerate(batches):
         records = [
-            {"job_url": url, "job_title": "T", "company": f"C{number}", "required_skills": skills, "dump_file": "f", "dump_pos": 0}
+            {
+                "job_url": url,
+                "job_title": "T",
+                "company": f"C{number}",
+                "required_skills": skills,
+                "dump_file": "f",
+                "dump_pos": 0,
+            }
             for url, skills in batch.items()
         ]
-        batch_folder = clean(spark, write_folder(tmp_path / str(number), raw_postings=records), str(tmp_path / "csv")).folder
+        batch_folder = clean(
+            spark, write_folder(tmp_path / str(number), raw_postings=records), str(tmp_path / "csv")
+        ).folder
         load(spark, batch_folder, whole)
         assert load(spark, batch_folder, layered, incremental=True).is_increment == (number == 1)
         assert_same_warehouse(open_warehouse(spark, layered), open_warehouse(spark, whole))
@@ -209,7 +224,9 @@ def test_a_refresh_stopped_at_every_stage_runs_each_stage_once(spark, awkward_fo
     stages = {"clean": "cleaned", "load": "warehouse", "export_star": "star", "export_dashboard": "dashboard"}
 
     def published():
-        return [len(list(VersionedFolder(spark, str(tmp_path / name)).history())) for name in ("crawl", *stages.values())]
+        return [
+            len(list(VersionedFolder(spark, str(tmp_path / name)).history())) for name in ("crawl", *stages.values())
+        ]
 
     for finished, stage in enumerate(stages, start=1):
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):

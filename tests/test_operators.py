@@ -81,7 +81,9 @@ def test_quantiles_are_exact(spark):
 
 
 def test_new_ids_are_distinct_and_independent_of_partitioning(spark):
-    keys = spark.range(50_000).select(F.col("id").cast("string").alias("key"), F.expr("IF(id < 100, id, NULL)").alias("id"))
+    keys = spark.range(50_000).select(
+        F.col("id").cast("string").alias("key"), F.expr("IF(id < 100, id, NULL)").alias("id")
+    )
     first, second = (dict(fill_ids(keys.repartition(n), "id", "key", F.lit(500)).collect()) for n in (3, 7))
     assert first == second and len(set(first.values())) == 50_000
     assert all(id_ == int(key) if int(key) < 100 else id_ > 500 for key, id_ in first.items())
@@ -156,7 +158,9 @@ def test_frequent_itemsets_have_no_size_limit(spark, scratch):
     for items, weight, pay in baskets:
         for subset in (subset for size in range(1, 8) for subset in combinations(items, size)):
             totals[subset] = [totals[subset][0] + weight, totals[subset][1] + (pay or 0.0)]
-    expected = [{"itemset": list(s), "weight": weight, "pay": pay} for s, (weight, pay) in totals.items() if weight >= 2]
+    expected = [
+        {"itemset": list(s), "weight": weight, "pay": pay} for s, (weight, pay) in totals.items() if weight >= 2
+    ]
     frame = spark.createDataFrame(baskets, "items array<bigint>, weight bigint, pay double")
     assert_same_rows(frequent_itemsets(scratch.keep(frame), 2, ["pay"], scratch), expected)
 

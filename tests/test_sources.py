@@ -28,7 +28,23 @@ def landed(spark, folder):
 
 def test_any_text_survives_csv(spark, tmp_path):
     draw = random.Random(8)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "é🙂", "null", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    pieces = [
+        '"',
+        '""',
+        ",",
+        "\n",
+        "\r",
+        "\r\n",
+        "\\",
+        " ",
+        "\t",
+        "#",
+        "a",
+        "é🙂",
+        "null",
+        "\0",
+        "\N{ZERO WIDTH NO-BREAK SPACE}",
+    ]
     texts = [None, *["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(400)]]
     table = spark.createDataFrame([(a, draw.choice(texts)) for a in texts * 3], "a string, b string")
     write_csv(table, csv_location(tmp_path, "texts"))
@@ -63,13 +79,17 @@ def test_dumps_of_any_layout_keep_their_order_across_splits(spark, awkward_folde
     }
     for name, content in {**layouts, "jobs_none.json": "[\n]", "seen_urls.json": '["/a"]', "notes.txt": "{"}.items():
         (tmp_path / name).write_bytes(content.encode())
-    expected = [record | {"dump_file": name, "dump_pos": place} for name in layouts for place, record in enumerate(records)]
+    expected = [
+        record | {"dump_file": name, "dump_pos": place} for name in layouts for place, record in enumerate(records)
+    ]
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "9973"}):
         assert_same_rows(landed(spark, tmp_path), expected)
 
 
 def test_a_mistyped_field_costs_only_that_field(spark, tmp_path):
-    (tmp_path / "jobs_1.json").write_text('[{"job_url": "a", "salary_min": "negotiable", "city": "b"}, {"job_url": "c"}]')
+    (tmp_path / "jobs_1.json").write_text(
+        '[{"job_url": "a", "salary_min": "negotiable", "city": "b"}, {"job_url": "c"}]'
+    )
     expected = [{"job_url": "a", "salary_min": None, "city": "b"}, {"job_url": "c", "salary_min": None, "city": None}]
     assert_same_rows(only(landed(spark, tmp_path), "job_url", "salary_min", "city"), expected)
 
@@ -95,7 +115,9 @@ def test_the_ledger_may_be_missing_or_a_json_list(spark, tmp_path):
 
 
 def test_default_keywords_apply_without_a_table(spark, tmp_path):
-    assert tuple(row.keyword for row in read_keywords(spark, str(tmp_path)).orderBy("keyword_no").collect()) == DEFAULT_KEYWORDS
+    assert tuple(
+        row.keyword for row in read_keywords(spark, str(tmp_path)).orderBy("keyword_no").collect()
+    ) == DEFAULT_KEYWORDS
 
 
 def test_a_stopped_run_leaves_the_earlier_version_current(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from jobloom.plans.cleaning.rates import latest_rates
 from jobloom.sources import versions
 from jobloom.sources.tables import read_table
-from jobloom.streaming import crawl, dumps
+from jobloom.streaming import crawl, dumps, ingest
 from jobloom.streaming.feeds import read_feed
 from jobloom.streaming.keyed_tables import KeyedTable
 from tests.expectations import check_result
@@ -26,9 +26,9 @@ JOBS = {
     "stream_crawl_health": (crawl.health_job, ["detail_pages"], crawl.read_health),
     "stream_crawl_backlog": (crawl.backlog_job, ["search_pages", "detail_pages", "seen_urls"], crawl.read_backlog),
     "stream_pages_to_warehouse": (
-        crawl.warehouse_job,
+        ingest.warehouse_job,
         ["detail_pages", "seen_urls", "skill_keywords", "fx_rates"],
-        crawl.read_jobs,
+        ingest.read_jobs,
     ),
 }
 
@@ -81,7 +81,9 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, awkward_folder, tmp
 @pytest.mark.parametrize(
     "name, last_table", [("stream_monthly_skill_demand", "contributions"), ("stream_pages_to_warehouse", "origins")]
 )
-def test_a_crash_between_the_writes_of_one_batch_is_made_good(spark, awkward_folder, tmp_path, monkeypatch, name, last_table):
+def test_a_crash_between_the_writes_of_one_batch_is_made_good(
+    spark, awkward_folder, tmp_path, monkeypatch, name, last_table
+):
     upsert = KeyedTable.upsert
 
     def crash_in_second_batch(table, rows, batch_id):
@@ -98,7 +100,13 @@ def test_a_crash_between_the_writes_of_one_batch_is_made_good(spark, awkward_fol
     job.run()
     job.check()
     if name == "stream_pages_to_warehouse":
-        reasons = {row.fetch_id: row.reason for row in crawl.read_skipped(spark, job.output).collect()}
+        reasons = {row.fetch_id: row.reason for row in ingest.read_skipped(spark, job.output).collect()}
         for fetch in run_sql(awkward_folder, "classify_page_fetches"):
             assert fetch["outcome"] in ("scraped", reasons.get(fetch["fetch_id"]))
-        assert {"already_seen", "missing_title", "missing_company"} <= set(reasons.values())
+        assert set(reasons.values()) == {
+            "fetch_failed",
+            "no_posting",
+            "parse_failed",
+            "missing_title",
+            "missing_company",
+        }
