@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.frames import constant, union_all, zero_if_null
+from jobloom.operators.frames import computed_once, constant, union_all
 from jobloom.operators.joins import look_up
 from jobloom.sources.scratch import Scratch
 
@@ -42,34 +42,29 @@ def frequent_itemsets(baskets: DataFrame, least_weight: int, sums: Sequence[str]
 class CoverStep:
     """An item chosen by :func:`greedy_cover` and the weight of the baskets that it completes."""
 
-    item: int
-    label: str
+    item: str
     gain: int
 
 
-def greedy_cover(baskets: DataFrame, candidates: DataFrame, steps: int) -> list[CoverStep]:
-    """Choose up to ``steps`` items, each time the one that completes the most basket weight.
+def greedy_cover(baskets: DataFrame, steps: int) -> list[CoverStep]:
+    """Choose up to ``steps`` named items, each time the one that completes the most basket weight.
 
-    ``candidates`` has ``item``, ``label`` and ``popularity``; ties go to the more popular item, then to the first
-    label. Each step is one aggregation, of which only the winning row is fetched.
+    Ties go to the item with more weight overall, then to the first name. Each step is one aggregation, of which
+    only the winning row is fetched.
     """
     chosen: list[CoverStep] = []
-    for step in range(1, steps + 1):
-        taken = constant([choice.item for choice in chosen], "array<bigint>")
-        lacking = F.array_except("items", taken)
-        gains = (
-            baskets.where((F.array_size("items") <= step) & (F.array_size(lacking) == 1))
-            .groupBy(F.get(lacking, 0).alias("item"))
-            .agg(F.sum("weight").alias("gain"))
-        )
+    for _ in range(steps):
+        taken = constant([choice.item for choice in chosen], "array<string>")
+        gain = F.when(F.array_size("lacking") == 1, F.col("weight")).otherwise(0)
         best = (
-            candidates.where(~F.array_contains(taken, F.col("item")))
-            .join(gains, "item", "left")
-            .withColumn("gain", zero_if_null("gain"))
-            .orderBy(F.desc("gain"), F.desc("popularity"), "label")
+            computed_once(baskets, lacking=F.array_except("items", taken))
+            .select(F.explode("lacking").alias("item"), "weight", gain.alias("gain"))
+            .groupBy("item")
+            .agg(F.sum("gain").alias("gain"), F.sum("weight").alias("popularity"))
+            .orderBy(F.desc("gain"), F.desc("popularity"), "item")
             .first()
         )
         if best is None:
             break
-        chosen.append(CoverStep(best.item, best.label, best.gain))
+        chosen.append(CoverStep(best.item, best.gain))
     return chosen

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.operators.baskets import frequent_itemsets, greedy_cover
-from jobloom.operators.frames import constant_rows, count_by, overall, zero_if_null
+from jobloom.operators.frames import computed_once, constant_rows, count_by, overall, zero_if_null
 from jobloom.operators.ranking import top_k
 from jobloom.plans.analytics.demand import by_postings, pay_by, pay_figures, postings_by, share_of_jobs
 from jobloom.plans.warehouse.model import SKILL, Warehouse
@@ -73,12 +73,12 @@ def stack_uplift(
     fewest_jobs: int = FEWEST_JOBS,
 ) -> DataFrame:
     """Among salaried jobs with the baseline stack, the mean pay with and without each further skill."""
-    stacks = warehouse.restricted_to(warehouse.salaried_jobs).with_name_lists(warehouse.salaried_jobs, SKILL)
-    baseline = stacks.where(F.array_contains("skills", required) & F.arrays_overlap("skills", F.lit(list(one_of))))
+    baskets = skill_baskets(warehouse.replacing(jobs=warehouse.salaried_jobs))
     per_skill = (
-        baseline.select(F.explode("skills").alias("skill"), PAY)
+        baskets.where(F.array_contains("items", required) & F.arrays_overlap("items", F.lit(list(one_of))))
+        .withColumn("skill", F.explode("items"))
         .groupBy("skill")
-        .agg(F.count("*").alias("n_with"), F.sum(PAY).alias("pay_with"))
+        .agg(F.sum("weight").alias("n_with"), F.sum("total_pay").alias("pay_with"))
     )
 
     def rest(figure: str) -> Column:
@@ -96,39 +96,31 @@ def stack_uplift(
     ).where(~F.col("skill").isin(required, *one_of) & (F.col("n_with") >= fewest_jobs))
 
 
-def skill_sets(warehouse: Warehouse) -> DataFrame:
-    """``(job_id, items)``: the sorted ids of each job's known skills, so never more than the vocabulary."""
-    return warehouse.links(SKILL).groupBy("job_id").agg(F.sort_array(F.collect_set("skill_id")).alias("items"))
-
-
 def skill_baskets(warehouse: Warehouse) -> DataFrame:
-    """Each distinct skill set of existing jobs with its ``weight`` in jobs, ``n_salaried`` and ``total_pay``."""
-    return (
-        skill_sets(warehouse)
-        .join(warehouse.jobs, "job_id")
-        .groupBy("items")
+    """Each distinct set of skills (``items``) of existing jobs with its ``weight`` in jobs and their pay."""
+    sets = warehouse.name_sets(SKILL)
+    totals = (
+        sets.rows.join(warehouse.jobs, "job_id")
+        .groupBy("packed")
         .agg(F.count("*").alias("weight"), F.count(PAY).alias("n_salaried"), F.sum(PAY).alias("total_pay"))
     )
+    return computed_once(totals, items=sets.names).drop("packed")
 
 
 def cooccurrence(warehouse: Warehouse) -> DataFrame:
     """How many jobs ask for each two skills, with the names in code point order.
 
-    The bridge is shuffled once, into one short list per job. Tasks count the combinations in their lists, so
-    the second shuffle carries one counter per pair of the vocabulary.
+    The bridge is not joined with itself. Jobs with equal skills merge into one weighted set, tasks add up the
+    combinations within those sets, and the last shuffle carries one counter per pair of the vocabulary.
     """
+    sets = warehouse.name_sets(SKILL)
     later = F.slice("items", F.col("place") + 2, F.array_size("items"))
-    firsts = skill_sets(warehouse).select("items", F.posexplode("items").alias("place", "id_a"))
-    names = warehouse.names(SKILL)
     return (
-        count_by(firsts.select("id_a", F.explode(later).alias("id_b")), "id_a", "id_b", name="co_occurrences")
-        .join(names.toDF("id_a", "name_a"), "id_a")
-        .join(names.toDF("id_b", "name_b"), "id_b")
-        .select(
-            F.least("name_a", "name_b").alias("skill_a"),
-            F.greatest("name_a", "name_b").alias("skill_b"),
-            "co_occurrences",
-        )
+        computed_once(count_by(sets.rows, "packed"), items=sets.names)
+        .select("*", F.posexplode("items").alias("place", "skill_a"))
+        .withColumn("skill_b", F.explode(later))
+        .groupBy("skill_a", "skill_b")
+        .agg(F.sum("postings").alias("co_occurrences"))
     )
 
 
@@ -164,19 +156,12 @@ def frequent_stacks(warehouse: Warehouse, least_support: float = 0.01, fewest_jo
     scratch, total_jobs = Scratch(warehouse.spark), warehouse.jobs.count()
     least_jobs = max(fewest_jobs, math.ceil(total_jobs * Fraction(str(least_support))))
     stacks = frequent_itemsets(scratch.keep(skill_baskets(warehouse)), least_jobs, ["n_salaried", "total_pay"], scratch)
-    return (
-        stacks.where(F.array_size("itemset") > 1)
-        .withColumn("skill_id", F.explode("itemset"))
-        .join(warehouse.skills, "skill_id")
-        .groupBy(*stacks.columns)
-        .agg(F.array_join(F.sort_array(F.collect_list("skill_name")), " + ").alias("skill_set"))
-        .select(
-            "skill_set",
-            F.array_size("itemset").alias("n_skills"),
-            F.col("weight").alias("postings"),
-            (F.col("weight") / total_jobs).alias("support"),
-            F.try_divide("total_pay", "n_salaried").alias("avg_salary_usd"),
-        )
+    return stacks.where(F.array_size("itemset") > 1).select(
+        F.array_join("itemset", " + ").alias("skill_set"),
+        F.array_size("itemset").alias("n_skills"),
+        F.col("weight").alias("postings"),
+        (F.col("weight") / total_jobs).alias("support"),
+        F.try_divide("total_pay", "n_salaried").alias("avg_salary_usd"),
     )
 
 
@@ -184,18 +169,12 @@ def learning_order(warehouse: Warehouse, steps: int = 10) -> DataFrame:
     """The order in which to learn skills so that each one opens up the most further jobs."""
     with Scratch(warehouse.spark) as scratch:
         baskets = scratch.keep(skill_baskets(warehouse).select("items", "weight"))
-        popularity = (
-            baskets.select(F.explode("items").alias("item"), "weight")
-            .groupBy("item")
-            .agg(F.sum("weight").alias("popularity"))
-        )
-        candidates = scratch.keep(popularity.join(warehouse.names(SKILL).toDF("item", "label"), "item"))
-        chosen = greedy_cover(baskets, candidates, steps)
+        chosen = greedy_cover(baskets, steps)
         jobs_with_skills = baskets.agg(F.sum("weight")).first()[0]
     rows = [
         {
             "step": step,
-            "skill": choice.label,
+            "skill": choice.item,
             "newly_covered": choice.gain,
             "covered_jobs": covered,
             "covered_share": covered / jobs_with_skills,

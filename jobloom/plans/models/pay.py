@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from jobloom.functions.pay import is_plausible
 from jobloom.operators.frames import constant_rows, count_by
 from jobloom.operators.quantiles import overall_quantiles
 from jobloom.operators.regression import fit_ridge
-from jobloom.plans.analytics.skills import FEWEST_JOBS, skill_sets
+from jobloom.plans.analytics.skills import FEWEST_JOBS
 from jobloom.plans.models.holdout import (
     HOLDOUT_START,
     TEST,
@@ -25,7 +24,7 @@ from jobloom.plans.models.holdout import (
     role,
     words,
 )
-from jobloom.plans.warehouse.model import Warehouse
+from jobloom.plans.warehouse.model import SKILL, Warehouse
 from jobloom.sources.scratch import Scratch, keep
 from jobloom.vocabulary import HIGHEST_PLAUSIBLE_PAY, LOWEST_PLAUSIBLE_PAY, PAY
 
@@ -35,26 +34,17 @@ ESTIMATOR_FEATURES = 512
 
 def adjusted_premiums(warehouse: Warehouse, fewest_jobs: int = FEWEST_JOBS) -> DataFrame:
     """The factor by which each skill changes pay when level, primary country and the other skills stay equal."""
-    features = F.concat(
-        features_of_list("skill", "items"), features_of_columns("experience_level", "primary_location_id")
-    )
-    examples = keep(
-        warehouse.jobs.where(is_plausible(F.col(PAY)))
-        .join(skill_sets(warehouse), "job_id", "left")
-        .select(F.log(PAY).alias("label"), features.alias("features"), "items")
-    )
-    factors = [
-        {"feature": name, "pay_factor": math.exp(weight)} for name, weight in fit_ridge(
-            examples, PENALTY
-        ).weights().items()
-    ]
+    controls = features_of_columns("experience_level", "primary_location_id")
+    features = F.concat(features_of_list("skill", "skills"), controls)
+    jobs = warehouse.with_name_lists(warehouse.jobs.where(is_plausible(F.col(PAY))), SKILL)
+    examples = keep(jobs.select(F.log(PAY).alias("label"), features.alias("features"), "skills"))
+    weights = [{"feature": name, "weight": weight} for name, weight in fit_ridge(examples, PENALTY).weights().items()]
     return (
-        count_by(examples.select(F.explode("items").alias("skill_id")), "skill_id", name="n_jobs")
+        count_by(examples.select(F.explode("skills").alias("skill")), "skill", name="n_jobs")
         .where(F.col("n_jobs") >= fewest_jobs)
-        .join(warehouse.skills, "skill_id")
-        .withColumn("feature", feature("skill", F.col("skill_id")))
-        .join(constant_rows(warehouse.spark, factors, "feature: string, pay_factor: double"), "feature")
-        .select(F.col("skill_name").alias("skill"), "n_jobs", "pay_factor")
+        .withColumn("feature", feature("skill", F.col("skill")))
+        .join(constant_rows(warehouse.spark, weights, "feature: string, weight: double"), "feature")
+        .select("skill", "n_jobs", F.exp("weight").alias("pay_factor"))
     )
 
 
@@ -65,14 +55,13 @@ def estimate_pay(warehouse: Warehouse, holdout_start: date = HOLDOUT_START) -> P
     absolute error on the later ones, beside that of always guessing the median.
     """
     scratch = Scratch(warehouse.spark)
-    skills = warehouse.job_skills.groupBy("job_id").agg(F.collect_list("skill_id").alias("skills"))
     features = F.concat(
         features_of_columns("experience_level", "primary_location_id", "employment_type", "work_setup"),
         features_of_list("skill", "skills"),
         features_of_list("title", words("job_title")),
     )
     jobs = scratch.keep(
-        warehouse.jobs.join(skills, "job_id", "left").select(
+        warehouse.with_name_lists(warehouse.jobs, SKILL).select(
             "job_id", PAY, role(is_plausible(F.col(PAY)), holdout_start).alias("role"), features.alias("features")
         )
     )

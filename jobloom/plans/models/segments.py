@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import numbered
-from jobloom.plans.analytics.skills import skill_sets
-from jobloom.plans.warehouse.model import Warehouse
+from jobloom.plans.warehouse.model import SKILL, Warehouse
 from jobloom.sources.scratch import Scratch
 
 MOST_ITERATIONS = 50
@@ -27,8 +26,10 @@ def skill_segments(warehouse: Warehouse, segments: int = 5) -> DataFrame:
     the jobs, on far fewer rows, and equal sets always share a segment.
     """
     scratch = Scratch(warehouse.spark)
-    jobs = scratch.keep(skill_sets(warehouse).join(warehouse.jobs, "job_id", "left_semi"))
-    profiles = scratch.keep(jobs.groupBy("items").agg(F.count("*").alias("weight"), F.min("job_id").alias("first_job")))
+    sets = warehouse.name_sets(SKILL)
+    jobs = scratch.keep(sets.rows.join(warehouse.jobs, "job_id", "left_semi"))
+    distinct = jobs.groupBy("packed").agg(F.count("*").alias("weight"), F.min("job_id").alias("first_job"))
+    profiles = scratch.keep(distinct.withColumn("skills", sets.names))
     if profiles.count() <= segments:
         clustered = profiles.withColumn("cluster", F.col("first_job"))
     else:
@@ -36,14 +37,13 @@ def skill_segments(warehouse: Warehouse, segments: int = 5) -> DataFrame:
     sizes = clustered.groupBy("cluster").agg(F.sum("weight").alias("jobs"), F.min("first_job").alias("lowest_job"))
     # One row per segment.
     numbers = F.broadcast(numbered(sizes, [F.desc("jobs"), "lowest_job"], "segment"))
-    assigned = look_up(jobs, clustered.select("items", "cluster"), "items").join(numbers, "cluster")
-    return assigned.select("job_id", F.array_size("items").alias("n_skills"), "segment")
+    by_profile = clustered.select("packed", "cluster", F.array_size("skills").alias("n_skills"))
+    return look_up(jobs, by_profile, "packed").join(numbers, "cluster").select("job_id", "n_skills", "segment")
 
 
 def _k_means(profiles: DataFrame, k: int, scratch: Scratch) -> DataFrame:
     """Add ``cluster``. A start that leaves a cluster empty, which is rare, is followed by another."""
-    named = profiles.withColumn("skills", F.col("items").cast("array<string>"))
-    vectors = CountVectorizer(inputCol="skills", outputCol="features", binary=True).fit(named).transform(named)
+    vectors = CountVectorizer(inputCol="skills", outputCol="features", binary=True).fit(profiles).transform(profiles)
     for seed in range(MOST_STARTS):
         k_means = KMeans(
             k=k, weightCol="weight", predictionCol="cluster", maxIter=MOST_ITERATIONS, tol=SETTLED_DISTANCE, seed=seed

@@ -9,10 +9,10 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import or_no_names
 from jobloom.operators.frames import union_all
 from jobloom.operators.joins import look_up
 from jobloom.operators.layers import overlay
+from jobloom.operators.name_sets import NameSets, name_sets
 from jobloom.sources.schemas import WAREHOUSE
 from jobloom.vocabulary import PAY
 
@@ -110,6 +110,10 @@ class Warehouse:
         """A bridge's rows with their names. Rows whose skill or country is missing are left out."""
         return look_up(self.table(dimension.bridge), self.names(dimension), dimension.id)
 
+    def name_sets(self, dimension: Dimension) -> NameSets:
+        """The set of skills or countries of every job id that has any."""
+        return name_sets(self.table(dimension.bridge), self.names(dimension), "job_id")
+
     def with_company_name(self, jobs: DataFrame) -> DataFrame:
         """Add ``company_name`` to some of the jobs; null where the id refers to nothing."""
         return look_up(jobs, self.names(COMPANY), "company_id", "left")
@@ -120,11 +124,10 @@ class Warehouse:
         return look_up(jobs, countries, "primary_location_id", "left")
 
     def with_name_lists(self, jobs: DataFrame, *dimensions: Dimension) -> DataFrame:
-        """Add each job's sorted ``skills`` or ``countries``. A list is never longer than its dimension."""
+        """Add each job's sorted ``skills`` or ``countries``."""
         for dimension in dimensions:
-            names = F.sort_array(F.collect_set(dimension.name)).alias(dimension.list_column)
-            listed = jobs.join(self.links(dimension).groupBy("job_id").agg(names), "job_id", "left")
-            jobs = listed.withColumn(dimension.list_column, or_no_names(dimension.list_column))
+            sets = self.name_sets(dimension)
+            jobs = jobs.join(sets.rows, "job_id", "left").withColumn(dimension.list_column, sets.names).drop("packed")
         return jobs
 
     def restricted_to(self, jobs: DataFrame) -> Warehouse:

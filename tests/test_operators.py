@@ -17,6 +17,7 @@ from jobloom.operators.identifiers import fill_ids
 from jobloom.operators.joins import look_up, salted_join
 from jobloom.operators.keywords import tag_keywords
 from jobloom.operators.layers import overlay
+from jobloom.operators.name_sets import name_sets
 from jobloom.operators.near_names import near_name_pairs
 from jobloom.operators.quantiles import exact_quantiles
 from jobloom.operators.set_similarity import similar_sets
@@ -89,6 +90,22 @@ def test_new_ids_are_distinct_and_independent_of_partitioning(spark):
     assert all(id_ == int(key) if int(key) < 100 else id_ > 500 for key, id_ in first.items())
 
 
+@pytest.mark.parametrize("size", [0, 64, 65], ids=["no names", "packed", "arrays"])
+def test_name_sets_are_sorted_and_free_of_repeats_and_unknown_ids(spark, size):
+    draw = random.Random(10)
+    vocabulary = {1_000 - 7 * number: f"{draw.choice('aZé🙂')}{number}" for number in range(size)}
+    links = [(0, id_) for id_ in vocabulary] + [
+        (draw.randint(1, 30), draw.choice([*vocabulary, 5])) for _ in range(300)
+    ]
+    sets = name_sets(
+        spark.createDataFrame(links, "id bigint, tag_id bigint"),
+        spark.createDataFrame(list(vocabulary.items()), "tag_id bigint, tag string"),
+        "id",
+    )
+    expected = {job: sorted({vocabulary[id_] for key, id_ in links if key == job and id_ != 5}) for job in range(32)}
+    assert dict(spark.range(32).join(sets.rows, "id", "left").select("id", sets.names).collect()) == expected
+
+
 def test_later_layers_replace_earlier_ones(spark):
     layers = [[("a", 0), ("b", 0), (None, 0), ("c", 0)], [("a", 1), (None, 1)], [("a", 2), ("b", 2)]]
     merged = overlay([spark.createDataFrame(rows, "key string, layer int") for rows in layers], "key")
