@@ -83,6 +83,17 @@ def _counts_per_filter(jobs: DataFrame, *keys: str) -> DataFrame:
 
 
 def _employers(jobs: DataFrame) -> DataFrame:
-    """Distinct employers per filter. All cells of an employer meet in one task, so the roll-up is not shuffled."""
-    cells = jobs.select(*FILTERS, "company_id").distinct().repartition("company_id", "country")
-    return _rolled_up(cells).groupBy(*FILTERS).agg(F.count_distinct("company_id").alias("total_companies"))
+    """Distinct employers per filter.
+
+    In each country an employer hires for some set of levels and setups. Few such patterns exist, so employers are
+    counted per pattern, and only the patterns are rolled up.
+    """
+    pattern = F.sort_array(F.collect_set(F.struct("experience_level", "work_setup"))).alias("pattern")
+    patterns = (
+        jobs.groupBy("country", "company_id")
+        .agg(pattern)
+        .groupBy("country", "pattern")
+        .agg(F.count("company_id").alias("employers"))
+    )
+    selected = _rolled_up(patterns.select("*", F.inline("pattern"))).distinct()
+    return selected.groupBy(*FILTERS).agg(F.sum("employers").alias("total_companies"))
