@@ -96,8 +96,7 @@ def _export_dashboard(spark: SparkSession, given: Namespace) -> Outcome:
 
 def _report(spark: SparkSession, given: Namespace) -> Outcome:
     """Write the data of every visual of the BI report under one slicer selection."""
-    selection = Selection(**{slicer.name: getattr(given, slicer.name) for slicer in fields(Selection)})
-    return write_report(open_warehouse(spark, given.warehouse), selection, given.output)
+    return write_report(open_warehouse(spark, given.warehouse), _selection(given), given.output)
 
 
 def _refresh(spark: SparkSession, given: Namespace) -> Outcome:
@@ -106,8 +105,8 @@ def _refresh(spark: SparkSession, given: Namespace) -> Outcome:
 
 
 def _sql(spark: SparkSession, given: Namespace) -> Outcome:
-    """Run a SQL statement over the six tables and the eleven views."""
-    warehouse = open_warehouse(spark, given.warehouse)
+    """Run a SQL statement over the six tables and the eleven views, optionally under slicers."""
+    warehouse = _selection(given).apply(open_warehouse(spark, given.warehouse))
     create_views(warehouse)
     for name, table in warehouse.tables().items():
         table.createOrReplaceTempView(name)
@@ -143,6 +142,10 @@ def _stream(spark: SparkSession, given: Namespace) -> Outcome:
     return None
 
 
+def _selection(given: Namespace) -> Selection:
+    return Selection(**{slicer.name: getattr(given, slicer.name) for slicer in fields(Selection)})
+
+
 def _delivered(result: DataFrame, name: str, given: Namespace) -> Outcome:
     if not given.output:
         return result
@@ -168,6 +171,11 @@ def _parser() -> ArgumentParser:
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="publish the whole result here instead of showing it")
     result.add_argument("--rows", type=int, default=50, help="rows to show")
+    slicers = ArgumentParser(add_help=False)
+    for slicer in ("countries", "companies", "skills", "levels", "setups"):
+        slicers.add_argument(f"--{slicer}", nargs="+", default=())
+    for bound in ("--posted-from", "--posted-to"):
+        slicers.add_argument(bound, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     command(_scrape, "source", "output", options=[board])
     command(_audit_fetches, "source", "output")
@@ -179,13 +187,9 @@ def _parser() -> ArgumentParser:
     command(_retag, "source", "warehouse")
     command(_export_star, "warehouse", "output")
     command(_export_dashboard, "warehouse", "output")
-    reporting = command(_report, "warehouse", "output")
-    for slicer in ("countries", "companies", "skills", "levels", "setups"):
-        reporting.add_argument(f"--{slicer}", nargs="+", default=())
-    for bound in ("--posted-from", "--posted-to"):
-        reporting.add_argument(bound, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command(_report, "warehouse", "output", options=[slicers])
     command(_refresh, "source", "output", options=[board])
-    command(_sql, "warehouse", "statement", options=[result])
+    command(_sql, "warehouse", "statement", options=[slicers, result])
 
     querying = command(_query, options=[result])
     querying.add_argument("name", choices=QUERIES, metavar="name")

@@ -67,11 +67,12 @@ def _remainders(name: Column) -> Column:
     def without(rest: Column, place: Column) -> Column:
         return F.overlay(rest, F.lit(""), place, F.lit(1))
 
-    def after_deleting(first: Column) -> Column:
-        later = F.sequence(first, F.length(text) + 1)
-        return F.transform(later, lambda second: F.xxhash64(without(without(text, first), second)))
+    def deleting_one_more(rest: Column, kept_before: Column) -> Column:
+        later = F.sequence(kept_before + 1, F.length(rest) + 1)
+        return F.transform(later, lambda place: F.xxhash64(without(rest, place)))
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), after_deleting)))
+    one_deleted = F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: without(text, place))
+    return F.array_distinct(F.flatten(F.transform(one_deleted, deleting_one_more)))
 
 
 def _beginnings(name: Column) -> Column:

@@ -14,6 +14,7 @@ from jobloom.operators.joins import look_up
 from jobloom.operators.layers import overlay
 from jobloom.operators.name_sets import NameSets, name_sets
 from jobloom.sources.schemas import WAREHOUSE
+from jobloom.sources.tables import empty_table
 from jobloom.vocabulary import PAY
 
 
@@ -87,6 +88,10 @@ class Warehouse:
         """This state with other frames in place of some tables."""
         return Warehouse(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
+    def emptying(self, *names: str) -> Warehouse:
+        """This state without the rows of some tables, which are then never opened."""
+        return self.replacing(**{name: empty_table(self.spark, WAREHOUSE[name]) for name in names})
+
     def after(self, *changes: Warehouse) -> Warehouse:
         """This state after sets of changes, oldest first.
 

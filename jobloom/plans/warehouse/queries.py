@@ -15,8 +15,8 @@ from jobloom.plans.warehouse.model import BRIDGED, COMPANY, DIMENSIONS, Dimensio
 from jobloom.plans.warehouse.retag import plan_retagging
 from jobloom.plans.warehouse.store import open_warehouse
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import read_table, table_location
-from jobloom.sources.versions import publish_tables
+from jobloom.sources.tables import has_table, read_table, table_location
+from jobloom.sources.versions import VersionedFolder, publish_tables
 from jobloom.vocabulary import PAY
 
 
@@ -44,7 +44,10 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_dimensions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the three dimensions with the names that the raw postings add, and list all their rows."""
-    scratch, stored = Scratch(spark), open_warehouse(spark, folder)
+    # Jobs and links are read, where the folder has them, only to keep new ids clear of their references.
+    current = VersionedFolder(spark, folder).current_folder()
+    absent = [name for name in ("jobs", "job_skills", "job_locations") if not has_table(spark, current, name)]
+    scratch, stored = Scratch(spark), open_warehouse(spark, folder).emptying(*absent)
     new_rows = new_dimension_rows(stored, accepted(_incoming_names(spark, folder, scratch)))
     tables = {name: stored.table(name).unionByName(rows) for name, rows in new_rows.items()}
     merged = publish_tables(spark, output or scratch.location("merged"), tables)
@@ -74,7 +77,9 @@ def replace_bridge_rows(spark: SparkSession, folder: str, output: str | None = N
 def load_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: what loading the raw postings would insert, update, reject and create, and then a second time."""
     scratch = Scratch(spark)
-    first = Merge.plan(open_warehouse(spark, folder), _incoming_names(spark, folder, scratch), scratch)
+    # Links have no bearing on the counts.
+    stored = open_warehouse(spark, folder).emptying("job_skills", "job_locations")
+    first = Merge.plan(stored, _incoming_names(spark, folder, scratch), scratch)
     second = Merge.plan(_names_and_links_after(first), first.cleaned, scratch)
     return union_all(
         merge.statistics().select(F.lit(load_no).alias("load_no"), "*")

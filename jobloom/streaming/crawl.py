@@ -11,32 +11,40 @@ from jobloom.plans.crawl.links import HTTP_NOT_FOUND, link_of, link_sightings, s
 from jobloom.plans.crawl.pages import parse_pages
 from jobloom.sources.files import child
 from jobloom.sources.scratch import Scratch
-from jobloom.streaming.feeds import StreamingJob
+from jobloom.streaming.feeds import StreamingJob, batch_stamp
 from jobloom.streaming.keyed_tables import KeyedTable
 from jobloom.vocabulary import BOARD_ADDRESS
 
 
 def health_job(detail_pages: DataFrame, output: str) -> StreamingJob:
-    """Keep, per UTC hour, how many fetches brought a posting, brought none, or failed. Copies count once."""
-    fetches = parse_pages(detail_pages).select(
-        "fetch_id",
-        "http_status",
-        utc_hour_start("fetched_at").alias("hour_start"),
-        F.col("posting_block").isNotNull().alias("has_posting"),
-    )
-    not_found = F.col("http_status").eqNullSafe(HTTP_NOT_FOUND)
-    hours = (
-        fetches.dropDuplicates(["fetch_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("fetches"),
-            F.count_if("has_posting").alias("with_posting"),
-            F.count_if(succeeded() & ~F.col("has_posting")).alias("without_posting"),
-            F.count_if(not_found).alias("not_found"),
-            F.count_if(~succeeded() & ~not_found).alias("other_failures"),
-        )
+    """Keep, per UTC hour, how many fetches brought a posting, brought none, or failed.
+
+    Copies of a fetch count once. They are merged by an aggregate, which unlike ``dropDuplicates`` on a stream
+    works before the shuffle too.
+    """
+    not_found, has_posting = F.col("http_status").eqNullSafe(HTTP_NOT_FOUND), F.col("posting_block").isNotNull()
+    counters = {
+        "fetches": F.lit(True),
+        "with_posting": has_posting,
+        "without_posting": succeeded() & ~has_posting,
+        "not_found": not_found,
+        "other_failures": ~succeeded() & ~not_found,
+    }
+
+    def apply_batch(new_fetches: DataFrame, batch_id: int) -> None:
+        hours = new_fetches.groupBy(utc_hour_start("fetched_at").alias("hour_start"))
+        with Scratch(new_fetches.sparkSession) as scratch:
+            terms = scratch.keep(hours.agg(*[F.count_if(applies).alias(name) for name, applies in counters.items()]))
+            _hours_table(output).add(terms, batch_id)
+
+    first_sightings = (
+        parse_pages(detail_pages)
+        .withColumn("stamp", batch_stamp())
+        .groupBy("fetch_id", "fetched_at", "http_status", "posting_block")
+        .agg((F.min("stamp") == F.max("stamp")).alias("is_new"))
+        .where("is_new")
     )
-    writer = hours.writeStream.outputMode("update").foreachBatch(_hours_table(output).upsert)
+    writer = first_sightings.writeStream.outputMode("update").foreachBatch(apply_batch)
     return StreamingJob(detail_pages.sparkSession, writer, output)
 
 

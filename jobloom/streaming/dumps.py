@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from jobloom.functions.dates import iso_date, year_month
 from jobloom.functions.pay import implausibility
 from jobloom.functions.text import collapse_spaces
-from jobloom.operators.frames import union_all
 from jobloom.operators.joins import join_groups
 from jobloom.plans.cleaning.postings import RECORD_ORDER, first_records, skill_names
 from jobloom.plans.cleaning.rates import with_usd_pay
 from jobloom.sources.files import child
 from jobloom.sources.scratch import Scratch
-from jobloom.streaming.feeds import StreamingJob
+from jobloom.streaming.feeds import StreamingJob, batch_stamp
 from jobloom.streaming.keyed_tables import KeyedTable
 from jobloom.vocabulary import PAY
 
@@ -36,23 +35,26 @@ def read_first_postings(spark: SparkSession, output: str) -> DataFrame:
 def skill_demand_job(raw: DataFrame, output: str) -> StreamingJob:
     """Keep postings per month and skill, counting each URL once, by its first record.
 
-    A batch takes back what its URLs contributed so far and adds what they contribute now. That also covers a
-    record being displaced by an earlier one that arrives late.
+    A batch adds the records that have just become first. Where one displaces a record that had arrived before it,
+    that record's contribution is looked up and taken back; other batches do not read the history at all.
     """
     contributions, counts = _contributions_table(output), _counts_table(output)
 
-    def apply_batch(firsts: DataFrame, batch_id: int) -> None:
-        spark = firsts.sparkSession
+    def apply_batch(new_firsts: DataFrame, batch_id: int) -> None:
+        spark = new_firsts.sparkSession
         with Scratch(spark) as scratch:
-            current = scratch.keep(firsts.drop(*RECORD_ORDER))
-            outdated = join_groups(contributions.read(spark), current.select("job_url"), ["job_url"], "left_semi")
-            terms = union_all([counts.read(spark), _mentions(outdated, -1), _mentions(current, 1)])
+            current = scratch.keep(new_firsts.select("job_url", "posting_month", "skills", "displaces"))
+            displaced = scratch.keep(current.where("displaces").select("job_url"))
+            outdated = join_groups(contributions.read(spark), displaced, ["job_url"], "left_semi")
             # The counts come first: a replay can skip them, but could not rebuild them from newer contributions.
-            counts.upsert(terms.groupBy("cell").agg(F.sum("postings").alias("postings")), batch_id)
-            contributions.upsert(current, batch_id)
+            counts.add(_mentions(outdated, -1).union(_mentions(current, 1)), batch_id)
+            contributions.upsert(current.drop("displaces"), batch_id)
 
-    described = raw.withColumns({"posting_month": year_month(iso_date("posting_date")), "skills": skill_names()})
-    writer = first_records(described, "posting_month", "skills").writeStream.outputMode("update")
+    described = raw.withColumns(
+        {"posting_month": year_month(iso_date("posting_date")), "skills": skill_names(), "stamp": batch_stamp()}
+    )
+    firsts = first_records(described, "posting_month", "skills", "stamp", displaces=F.min("stamp") != F.max("stamp"))
+    writer = firsts.where(F.col("stamp") == batch_stamp()).writeStream.outputMode("update")
     return StreamingJob(raw.sparkSession, writer.foreachBatch(apply_batch), output)
 
 

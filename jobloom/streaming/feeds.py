@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -33,6 +33,14 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
 
 
+def batch_stamp() -> Column:
+    """A value that all rows of one batch share and that no other batch has. A replayed batch gets the same one.
+
+    Kept in an aggregate, it tells whether a key, or its winning row, is new in this batch.
+    """
+    return F.current_timestamp()
+
+
 def replay(spark: SparkSession, source: str, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Lay out all rows of a stored table as a feed of several batches, to backfill a streaming job from history.
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobloom.operators.joins import join_groups
 from jobloom.operators.layers import overlay
 from jobloom.sources.tables import empty_table, table_location, write_table
 from jobloom.sources.versions import VersionedFolder
@@ -42,6 +44,12 @@ class KeyedTable:
                 rows = overlay([*earlier, write_table(version.folder, "batch", rows)], self.key)
             write_table(version.folder, "rows", rows)
 
+    def add(self, terms: DataFrame, batch_id: int) -> None:
+        """Add ``terms`` to a table of counters. Only the keys that they touch are written."""
+        touched = join_groups(self.read(terms.sparkSession), terms.select(self.key).distinct(), [self.key], "left_semi")
+        sums = [F.sum(name).alias(name) for name in touched.columns if name != self.key]
+        self.upsert(touched.unionByName(terms).groupBy(self.key).agg(*sums), batch_id)
+
     def _layers(self, spark: SparkSession) -> list[DataFrame]:
         versions = VersionedFolder(spark, self.location).since_last_full()
         return [spark.read.schema(self.columns).parquet(table_location(version.folder, "rows")) for version in versions]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from jobloom.plans.warehouse.audits import integrity_checks
 from jobloom.plans.warehouse.load import load
 from jobloom.plans.warehouse.retag import retag
 from jobloom.plans.warehouse.store import open_warehouse
+from jobloom.session import run_together
 from jobloom.sources import versions
 from jobloom.sources.tables import read_table
 from jobloom.sources.versions import VersionedFolder
@@ -35,8 +37,10 @@ def stop(*args, **kwargs):
 
 
 def assert_same_warehouse(actual, expected):
-    for name, table in actual.tables().items():
-        assert_same_rows(table, expected.table(name))
+    comparisons = {
+        name: partial(assert_same_rows, table, expected.table(name)) for name, table in actual.tables().items()
+    }
+    run_together(actual.spark, comparisons)
 
 
 def read_json(folder, pattern):
