@@ -19,7 +19,7 @@ from jobloom.plans.cleaning.rates import applicable_rates, published_rates
 from jobloom.plans.crawl.pages import audit_fetches
 from jobloom.plans.crawl.scrape import read_ledger, scrape
 from jobloom.plans.publishing.dashboard import export_dashboard
-from jobloom.plans.publishing.refresh import refresh
+from jobloom.plans.publishing.refresh import Refresh, refresh
 from jobloom.plans.publishing.report import write_report
 from jobloom.plans.publishing.star import export_star
 from jobloom.plans.publishing.views import create_views
@@ -35,21 +35,22 @@ from jobloom.streaming import crawl, dumps, ingest
 from jobloom.streaming.feeds import FILES_PER_BATCH, StreamingJob, read_feed
 from jobloom.vocabulary import BOARD_ADDRESS
 
-Outcome = Version | DataFrame | None
+Outcome = Version | Refresh | DataFrame | None
 
 STREAMS = ("pages-to-warehouse", "crawl-backlog", "crawl-health", "first-postings", "skill-demand", "pay-alerts")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A published version is reported as a line of JSON, a table is shown."""
+    """Run one command. Each published version is reported as a line of JSON, a table is shown."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("jobloom").setLevel(logging.INFO)
     outcome = arguments.run(build_session(arguments.master), arguments)
-    if isinstance(outcome, Version):
-        print(json.dumps({"folder": outcome.folder, **outcome.facts}, default=str))
-    elif isinstance(outcome, DataFrame):
+    if isinstance(outcome, DataFrame):
         outcome.show(arguments.rows, truncate=False)
+        return
+    for version in filter(None, vars(outcome).values() if isinstance(outcome, Refresh) else [outcome]):
+        print(json.dumps({"folder": version.folder, **version.facts}, default=str))
 
 
 def _scrape(spark: SparkSession, given: Namespace) -> Outcome:
@@ -101,7 +102,7 @@ def _report(spark: SparkSession, given: Namespace) -> Outcome:
 
 def _refresh(spark: SparkSession, given: Namespace) -> Outcome:
     """Run or resume scrape, clean, load, views and both exports."""
-    return refresh(spark, given.source, given.output, given.board).star
+    return refresh(spark, given.source, given.output, given.board)
 
 
 def _sql(spark: SparkSession, given: Namespace) -> Outcome:

@@ -1,9 +1,10 @@
-"""Ridge regression on indicator features, given as an array of names per row."""
+"""Ridge and logistic regression on indicator features, given as an array of names per row."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ MOST_FEATURES_SOLVED_DIRECTLY = 2_048
 # The model lives in one process, so its size is checked before it is built.
 MOST_FEATURES = 1_000_000
 
+CLASSIFIER_ITERATIONS = 25
+
 
 @dataclass(frozen=True)
 class Ridge:
@@ -43,11 +46,7 @@ def fit_ridge(examples: DataFrame, penalty: float, commonest: int | None = None)
     The intercept is free and nothing is rescaled. ``commonest`` keeps only that many of the most frequent
     features. ``examples`` is read several times, so it should be a stored table.
     """
-    frequencies = count_by(examples.select(F.explode("features").alias("feature")), "feature", name="rows")
-    ranked = frequencies.orderBy(F.desc("rows"), "feature").limit(commonest or MOST_FEATURES + 1)
-    features = [row.feature for row in ranked.collect()]
-    if len(features) > MOST_FEATURES:
-        raise ValueError(f"more than {MOST_FEATURES} features; choose the commonest")
+    features = _commonest_features(examples, commonest)
     rows, mean, spread, sample_spread, varies = examples.agg(
         F.count("*"), F.avg("label"), F.stddev_pop("label"), F.stddev_samp("label"), F.min("label") < F.max("label")
     ).first()
@@ -67,5 +66,43 @@ def fit_ridge(examples: DataFrame, penalty: float, commonest: int | None = None)
     return Ridge(features, mean, regression.fit(_vectorised(examples, features)))
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted multinomial logistic regression."""
+
+    features: list[str]
+    fit: LogisticRegressionModel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, the number of the likeliest class. Unknown features add nothing."""
+        return self.fit.transform(_vectorised(rows, self.features)).select(*rows.columns, "prediction")
+
+
+def fit_classifier(examples: DataFrame, penalty: float, commonest: int) -> Classifier:
+    """Learn ``label``, a class number from 0, from the ``commonest`` of the ``features`` of a stored table.
+
+    The fit minimises the summed log loss plus half of ``penalty`` times the squared weights.
+    """
+    # Without any feature only the intercepts are fitted, but Spark still wants a vocabulary.
+    features = _commonest_features(examples, commonest) or [""]
+    regression = LogisticRegression(
+        featuresCol="vector",
+        family="multinomial",
+        regParam=penalty / examples.count(),
+        standardization=False,
+        maxIter=CLASSIFIER_ITERATIONS,
+    )
+    return Classifier(features, regression.fit(_vectorised(examples, features)))
+
+
+def _commonest_features(examples: DataFrame, commonest: int | None) -> list[str]:
+    frequencies = count_by(examples.select(F.explode("features").alias("feature")), "feature", name="rows")
+    ranked = frequencies.orderBy(F.desc("rows"), "feature").limit(commonest or MOST_FEATURES + 1)
+    features = [row.feature for row in ranked.collect()]
+    if len(features) > MOST_FEATURES:
+        raise ValueError(f"more than {MOST_FEATURES} features; choose the commonest")
+    return features
+
+
 def _vectorised(rows: DataFrame, features: list[str]) -> DataFrame:
     return CountVectorizerModel.from_vocabulary(features, "features", "vector", binary=True).transform(rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from typing import Any
 
@@ -26,6 +27,8 @@ from jobloom.sources.scratch import Scratch
 from jobloom.sources.tables import has_table, read_table
 from jobloom.sources.versions import Version, VersionedFolder, publish_table
 
+log = logging.getLogger(__name__)
+
 
 def read_raw(spark: SparkSession, source: str, scratch: Scratch) -> DataFrame:
     """The raw records in ``source``: its ``raw_postings`` table if it has one, else its ``jobs_*.json`` dumps."""
@@ -54,6 +57,7 @@ def clean(
     with Scratch(spark) as scratch:
         records = raw if isinstance(raw, DataFrame) else read_raw(spark, raw, scratch)
         if records.isEmpty():
+            log.warning("there is no raw record, so nothing is written to %s", output)
             return None
         cleaned = scratch.keep(clean_records(first_records(records), rates))
         tables = {

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.classification import level_number
 from jobloom.operators.frames import count_by
+from jobloom.operators.regression import fit_classifier
 from jobloom.plans.analytics.demand import by_postings
 from jobloom.plans.models.holdout import (
     HOLDOUT_START,
@@ -22,29 +21,28 @@ from jobloom.plans.models.holdout import (
     role,
     words,
 )
-from jobloom.sources.scratch import keep
+from jobloom.sources.scratch import Scratch, keep
 from jobloom.vocabulary import SENIORITY_LEVELS
 
-# Words are hashed into this many slots, which fixes the model's size whatever the vocabulary.
-WORD_SLOTS = 2**16
-
-# Added to each slot's count. Most slots stay empty, so a full count would drown the evidence of rare levels.
-SMOOTHING = 0.01
+# The model knows this many of the commonest words. Rarer ones are mostly names, from which it would only learn noise.
+KNOWN_WORDS = 1_000
+PENALTY = 10.0
 
 
 def infer_levels(jobs: DataFrame, holdout_start: date = HOLDOUT_START) -> Predictions:
-    """Infer one of the four levels for every job from its title and whole description, with naive Bayes.
+    """Infer one of the four levels for every job from the words of its title and whole description.
 
-    Training is one counting pass over the jobs that state a level and were posted before ``holdout_start``. The
-    evaluation gives the accuracy on the later ones, beside that of always guessing the commonest level.
+    Only jobs that state a level and were posted before ``holdout_start`` are learnt from. The evaluation gives
+    the accuracy on the later ones, beside that of always guessing the commonest level.
     """
     level = F.col("experience_level")
-    assigned = jobs.withColumn("role", role(level.isin(*SENIORITY_LEVELS), holdout_start))
-    counts = count_by(assigned.where(has_role(TRAIN)), level).orderBy(*by_postings("experience_level"))
-    levels = [row.experience_level for row in counts.take(len(SENIORITY_LEVELS))]
-
-    classified = _classified(assigned, levels) if levels else assigned.withColumn("inferred_level", F.lit(None))
-    inferred = keep(classified.select("job_id", "role", F.col("inferred_level").cast("string"), level))
+    assigned = role(level.isin(*SENIORITY_LEVELS), holdout_start).alias("role")
+    wording = F.concat(features_of_list("title", words("job_title")), words("job_description")).alias("features")
+    with Scratch(jobs.sparkSession) as scratch:
+        worded = scratch.keep(jobs.select("job_id", assigned, level, wording))
+        counts = count_by(worded.where(has_role(TRAIN)), level).orderBy(*by_postings("experience_level"))
+        levels = [row.experience_level for row in counts.take(len(SENIORITY_LEVELS))]
+        inferred = keep(_with_inferred_level(worded, levels).select("job_id", "role", "inferred_level", level))
     evaluation = inferred.where(has_role(TEST)).agg(
         F.count("*").alias("test_jobs"),
         F.avg((level == F.col("inferred_level")).cast("int")).alias("model_accuracy"),
@@ -53,10 +51,10 @@ def infer_levels(jobs: DataFrame, holdout_start: date = HOLDOUT_START) -> Predic
     return Predictions(inferred.drop("experience_level"), evaluation)
 
 
-def _classified(jobs: DataFrame, levels: list[str]) -> DataFrame:
-    wording = F.concat(features_of_list("title", words("job_title")), words("job_description"))
-    hashing = HashingTF(inputCol="wording", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
-    vectors = hashing.transform(jobs.withColumn("wording", wording))
-    examples = vectors.where(has_role(TRAIN)).withColumn("label", level_number(F.col("experience_level"), levels) - 1)
-    predicted = NaiveBayes(smoothing=SMOOTHING).fit(examples).transform(vectors)
+def _with_inferred_level(jobs: DataFrame, levels: list[str]) -> DataFrame:
+    """``levels`` are those that the training jobs have; with fewer than two there is nothing to learn."""
+    if len(levels) < 2:
+        return jobs.withColumn("inferred_level", F.lit(levels[0] if levels else None).cast("string"))
+    examples = jobs.where(has_role(TRAIN)).withColumn("label", level_number(F.col("experience_level"), levels) - 1)
+    predicted = fit_classifier(examples, PENALTY, KNOWN_WORDS).predict(jobs)
     return predicted.withColumn("inferred_level", F.lit(levels)[F.col("prediction").cast("int")])

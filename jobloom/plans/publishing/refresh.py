@@ -20,7 +20,7 @@ from jobloom.plans.publishing.dashboard import export_dashboard
 from jobloom.plans.publishing.star import export_star
 from jobloom.plans.publishing.views import create_views
 from jobloom.plans.warehouse.load import load
-from jobloom.plans.warehouse.store import starting_state
+from jobloom.plans.warehouse.store import has_warehouse, starting_state
 from jobloom.sources.dumps import read_dumps
 from jobloom.sources.files import child
 from jobloom.sources.scratch import Scratch
@@ -51,10 +51,11 @@ def refresh(spark: SparkSession, source: str, output: str, board: str = BOARD_AD
             return published
         return run(child(output, name), refresh=number)
 
+    seed = source if has_warehouse(spark, source) else None
     crawl = stage("crawl", partial(scrape, spark, source, board=board))
     cleaned = stage("cleaned", partial(_clean_all_records, spark, source, child(output, "crawl")))
-    loaded = stage("warehouse", partial(load, spark, cleaned.folder, seed=source)) if cleaned else None
-    warehouse = starting_state(spark, child(output, "warehouse"), seed=source)
+    loaded = stage("warehouse", partial(load, spark, cleaned.folder, seed=seed)) if cleaned else None
+    warehouse = starting_state(spark, child(output, "warehouse"), seed=seed)
     create_views(warehouse)
     star = stage("star", partial(export_star, warehouse))
     dashboard = stage("dashboard", partial(export_dashboard, warehouse))

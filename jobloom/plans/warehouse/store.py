@@ -26,12 +26,15 @@ def open_warehouse(spark: SparkSession, location: str, for_parsing: str | None =
     return base.after(*increments)
 
 
+def has_warehouse(spark: SparkSession, location: str) -> bool:
+    return VersionedFolder(spark, location).current() is not None or has_table(spark, location, "jobs")
+
+
 def starting_state(spark: SparkSession, location: str, seed: str | None = None) -> Warehouse:
     """What a load starts from: the warehouse at ``location``, failing that the one at ``seed``, else empty tables."""
-    for place in filter(None, (location, seed)):
-        if VersionedFolder(spark, place).current() or has_table(spark, place, "jobs"):
-            return open_warehouse(spark, place)
-    return Warehouse(spark, lambda name: empty_table(spark, WAREHOUSE[name]))
+    if has_warehouse(spark, location):
+        return open_warehouse(spark, location)
+    return open_warehouse(spark, seed) if seed else Warehouse(spark, lambda name: empty_table(spark, WAREHOUSE[name]))
 
 
 def write_state(version: Version, stored: Warehouse, changes: Warehouse) -> None:

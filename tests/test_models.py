@@ -54,3 +54,10 @@ def test_few_profiles_fill_as_many_segments_as_they_can(spark, tmp_path, profile
         job_skills=[{"job_id": job, "skill_id": skill} for job, skill in enumerate(skill_of_job)],
     )
     check_result("skill_profile_segments", rows_of(skill_segments(open_warehouse(spark, folder))), folder)
+
+
+def test_wordless_jobs_get_the_commonest_level(spark, tmp_path):
+    levels = ["Entry Level", "Senior Level", "Senior Level"]
+    jobs = [{"job_id": id_, "job_title": "?", "experience_level": level} for id_, level in enumerate(levels)]
+    inferred = infer_levels(open_warehouse(spark, write_folder(tmp_path, jobs=jobs)).jobs).jobs
+    assert {row.inferred_level for row in inferred.collect()} == {"Senior Level"}
