@@ -75,7 +75,7 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the number of the likeliest class. Unknown features add nothing."""
-        return self.fit.transform(_vectorised(rows, self.features)).select(*rows.columns, "prediction")
+        return self.fit.transform(_vectorised(rows, self.features)).drop("vector")
 
 
 def fit_classifier(examples: DataFrame, penalty: float, commonest: int) -> Classifier:
@@ -87,6 +87,8 @@ def fit_classifier(examples: DataFrame, penalty: float, commonest: int) -> Class
     features = _commonest_features(examples, commonest) or [""]
     regression = LogisticRegression(
         featuresCol="vector",
+        rawPredictionCol="",
+        probabilityCol="",
         family="multinomial",
         regParam=penalty / examples.count(),
         standardization=False,

@@ -8,10 +8,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.plans.analytics import browsing, crossfilter, demand, employers, pay, sketches, skills, slicers, trends
+from jobloom.plans.analytics import (
+    browsing,
+    caveats,
+    crossfilter,
+    demand,
+    employers,
+    pay,
+    sketches,
+    skills,
+    slicers,
+    trends,
+)
 from jobloom.plans.analytics.slicers import Selection
+from jobloom.plans.cleaning.rates import latest_rates
 from jobloom.plans.warehouse.store import open_warehouse
 from jobloom.sources.scratch import Scratch
+from jobloom.sources.tables import read_table
 from jobloom.sources.versions import publish_table
 from jobloom.vocabulary import HYBRID, REMOTE
 
@@ -278,3 +291,19 @@ def implausible_pay_review(spark: SparkSession, folder: str, output: str | None
     """Write the jobs with implausible pay to a review table and return it."""
     flagged = pay.implausible_jobs(open_warehouse(spark, folder))
     return publish_table(output or Scratch(spark).folder, "implausible_pay", flagged)
+
+
+def suspected_currency_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs whose implausible pay looks like a local amount under the wrong currency."""
+    rates = latest_rates(read_table(spark, folder, "fx_rates"))
+    return caveats.suspected_currency_errors(open_warehouse(spark, folder), rates)
+
+
+def corrected_headline_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """How much reposts and implausible pay move the number of jobs and their mean and median pay."""
+    return caveats.corrected_figures(open_warehouse(spark, folder))
+
+
+def monthly_trend_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which months of the trend were scraped soon enough to be trusted."""
+    return caveats.trend_coverage(open_warehouse(spark, folder))

@@ -12,6 +12,7 @@ from jobloom.functions.dates import utc_date
 from jobloom.functions.pay import is_plausible
 from jobloom.operators.frames import count_by, row_count, union_all
 from jobloom.plans.analytics import demand, employers, skills
+from jobloom.plans.analytics.caveats import FRESH_DAYS
 from jobloom.plans.warehouse.model import Warehouse
 from jobloom.vocabulary import PAY, REMOTE, SENIORITY_LEVELS
 
@@ -20,9 +21,6 @@ FINDING, CAVEAT = "finding", "caveat"
 # A skill counts as widely used from this share of all jobs.
 WIDELY_USED = 0.05
 
-# A posting older than this when it was scraped had outlived most of those published with it.
-FRESH_DAYS = 28
-
 
 def insights(warehouse: Warehouse) -> DataFrame:
     """``(kind, topic, figure, statement)`` for the executive summary."""

@@ -131,8 +131,9 @@ class Merge:
         return grouped.select("job_url", "bridge", F.explode("names").alias("name"), "change")
 
     def _all_names(self, dimension: Dimension) -> DataFrame:
-        added = self.new_rows[dimension.table].select(dimension.id, dimension.name)
-        return self.stored.names(dimension).unionByName(added)
+        """One id per name. Should a stored name repeat, its lowest id is used, so that no job is multiplied."""
+        stored = self.stored.names(dimension).groupBy(dimension.name).agg(F.min(dimension.id).alias(dimension.id))
+        return self.new_rows[dimension.table].select(dimension.id, dimension.name).unionByName(stored)
 
     def _links(self, dimension: Dimension) -> DataFrame:
         named = self.keys.select("job_id", F.explode(dimension.list_column).alias(dimension.name))

@@ -11,12 +11,14 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from jobloom.session import run_together
 from jobloom.sources.files import FileStore, child
 
 ELEMENTS_PER_FILE = 250_000
@@ -57,12 +59,15 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     store = FileStore(lines.sparkSession, folder)
     staging = child(folder, f"_staging-{uuid.uuid4().hex}")
     ordered = lines.withColumn("file", name).sortWithinPartitions("file", "position").select("file", "line")
+
+    def give_name(partition: str) -> None:
+        (part,) = store.names(child(staging, partition))
+        store.rename(child(staging, partition, part), child(folder, unquote(partition.removeprefix("file="))))
+
     try:
         ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none").text(staging)
-        for partition in store.names(staging):
-            if partition.startswith("file="):
-                (part,) = store.names(child(staging, partition))
-                store.rename(child(staging, partition, part), child(folder, unquote(partition.removeprefix("file="))))
+        partitions = [entry for entry in store.names(staging) if entry.startswith("file=")]
+        run_together(lines.sparkSession, {partition: partial(give_name, partition) for partition in partitions})
     finally:
         store.remove_own_folder(staging)
 
