@@ -6,7 +6,7 @@ only those aggregates are rolled up into the wider filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.operators.frames import count_by
@@ -14,7 +14,7 @@ from jobloom.operators.joins import join_groups
 from jobloom.operators.quantiles import exact_quantiles
 from jobloom.operators.ranking import top_k_per_group
 from jobloom.plans.analytics.demand import by_postings
-from jobloom.plans.warehouse.model import LOCATION, Warehouse
+from jobloom.plans.warehouse.model import LOCATION, SKILL, Warehouse
 from jobloom.sources.scratch import keep
 from jobloom.vocabulary import PAY, REMOTE
 
@@ -23,7 +23,7 @@ FILTERS = ["experience_level", "work_setup", "country"]
 
 def headline_figures(warehouse: Warehouse) -> DataFrame:
     """Jobs, employers, pay and remote share under every filter that selects a job."""
-    jobs = keep(_jobs_by_country(warehouse).select(*FILTERS, "company_id", PAY))
+    jobs = keep(_by_country(warehouse, warehouse.jobs).select(*FILTERS, "company_id", PAY))
     cells = jobs.groupBy(*FILTERS).agg(
         F.count("*").alias("jobs"),
         F.count(PAY).alias("salaried"),
@@ -48,26 +48,25 @@ def headline_figures(warehouse: Warehouse) -> DataFrame:
 
 def top_skills(warehouse: Warehouse, k: int = 10) -> DataFrame:
     """The most wanted skills under every filter, with their share of the selected jobs."""
-    jobs = _jobs_by_country(warehouse)
-    wanted = _counts_per_filter(jobs.join(warehouse.job_skills, "job_id"), "skill_id").join(
-        warehouse.skills, "skill_id"
-    )
-    selected = _counts_per_filter(jobs).withColumnRenamed("postings", "selected")
-    return join_groups(top_k_per_group(wanted, FILTERS, k, by_postings("skill_name")), selected, FILTERS).select(
-        *FILTERS,
-        "rank",
-        F.col("skill_name").alias("skill"),
-        "postings",
-        (F.col("postings") / F.col("selected")).alias("share"),
+    # A null skill stands for the job itself, so one pass counts both the skills and the selected jobs.
+    jobs = _by_country(warehouse, warehouse.with_name_lists(warehouse.jobs, SKILL))
+    mentions = jobs.withColumn("skill", F.explode(F.array_append("skills", F.lit(None).cast("string"))))
+    cells = _rolled_up(count_by(mentions, *FILTERS, "skill"))
+    wanted = (
+        cells.groupBy(*FILTERS, "skill")
+        .agg(F.sum("postings").alias("postings"))
+        .withColumn("share", F.col("postings") / F.max("postings").over(Window.partitionBy(*FILTERS)))
+        .where(F.col("skill").isNotNull())
     )
+    ranked = top_k_per_group(wanted, FILTERS, k, by_postings("skill"))
+    return ranked.select(*FILTERS, "rank", "skill", "postings", "share")
 
 
-def _jobs_by_country(warehouse: Warehouse) -> DataFrame:
+def _by_country(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
     """Each job once with a null ``country``, and once more for each country that it is open to."""
     countries = warehouse.links(LOCATION).select("job_id", F.col("country_name").alias("country"))
     places = countries.unionByName(warehouse.jobs.select("job_id"), allowMissingColumns=True)
-    # One partitioning serves this join and a following one with the skills, and spreads the rows they multiply.
-    return places.repartition("job_id").join(warehouse.jobs, "job_id")
+    return places.repartition("job_id").distinct().join(jobs, "job_id")
 
 
 def _rolled_up(cells: DataFrame) -> DataFrame:
@@ -77,11 +76,6 @@ def _rolled_up(cells: DataFrame) -> DataFrame:
     return cells
 
 
-def _counts_per_filter(jobs: DataFrame, *keys: str) -> DataFrame:
-    cells = _rolled_up(count_by(jobs, *FILTERS, *keys))
-    return cells.groupBy(*FILTERS, *keys).agg(F.sum("postings").alias("postings"))
-
-
 def _employers(jobs: DataFrame) -> DataFrame:
     """Distinct employers per filter.
 

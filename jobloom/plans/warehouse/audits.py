@@ -29,7 +29,7 @@ def integrity_checks(warehouse: Warehouse) -> DataFrame:
 def repeated_keys(warehouse: Warehouse) -> DataFrame:
     """For each key that should be unique, how many of its values repeat and how many rows are too many.
 
-    Parquet enforces no key, and the reports take every bridge row for one job.
+    Parquet enforces no key, and most reports take every bridge row for one job.
     """
     keys = [("jobs", ["job_id"]), ("jobs", ["job_url"])]
     keys += [(dimension.table, [column]) for dimension in DIMENSIONS for column in (dimension.id, dimension.name)]
