@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from jobloom.operators.frames import union_all
 
 
-def overlay(layers: Sequence[DataFrame], key: str, owners: Sequence[DataFrame] | None = None) -> DataFrame:
+def overlay(layers: Sequence[DataFrame], key: str, replaced: Sequence[DataFrame] = ()) -> DataFrame:
     """The rows of all layers, oldest first, except those whose key a later layer replaces. Null is a key too.
 
-    A layer replaces the keys that it holds itself or, if ``owners`` is given, those of its owner. That is how a
-    reloaded job loses all its old links even when it brings no new ones.
+    A later layer replaces the keys that it holds, unless ``replaced`` lists the keys for each later layer. That is
+    how a reloaded job loses all its old links even when it brings no new ones.
     """
     if len(layers) == 1:
         return layers[0]
     older = union_all(layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers[:-1]))
-    replaced = union_all(
-        owner.select(F.col(key).alias("_replaced_key"), F.lit(age).alias("_replaced_by"))
-        for age, owner in enumerate((owners or layers)[1:], start=1)
+    replacements = union_all(
+        keys.select(F.col(key).alias("_replaced_key"), F.lit(age).alias("_replaced_by"))
+        for age, keys in enumerate(replaced or layers[1:], start=1)
     )
     outdated = F.col(key).eqNullSafe(F.col("_replaced_key")) & (F.col("_layer") < F.col("_replaced_by"))
-    return older.join(replaced, outdated, "left_anti").drop("_layer").unionByName(layers[-1])
+    return older.join(replacements, outdated, "left_anti").drop("_layer").unionByName(layers[-1])

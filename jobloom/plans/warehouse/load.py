@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobloom.plans.cleaning.jobs import read_cleaned
 from jobloom.plans.warehouse.merge import Merge, rejected
-from jobloom.plans.warehouse.store import starting_state, write_state
+from jobloom.plans.warehouse.store import starting_state
 from jobloom.session import run_together
 from jobloom.sources.schemas import CLEANED
 from jobloom.sources.scratch import Scratch
@@ -38,13 +38,13 @@ def load(
         postings = cleaned if isinstance(cleaned, DataFrame) else scratch.keep(read_cleaned(spark, cleaned))
         merge = Merge.plan(starting_state(spark, warehouse, seed), postings, scratch)
         change = F.when(F.col("is_new"), "inserted").otherwise("updated")
-        records = {
+        tables = {
+            **(merge.changes() if increment else merge.merged()).tables(),
             "loaded_jobs": merge.keys.select("job_id", change.alias("change")),
             "rejected": rejected(merge.cleaned).select("reason", *CLEANED["jobs_clean"].names),
         }
         actions = {
-            "tables": partial(write_state, version, merge.stored, merge.changes()),
-            "records": partial(write_tables, spark, version.folder, records),
+            "tables": partial(write_tables, spark, version.folder, tables),
             "statistics": merge.statistics().first,
         }
         version.facts["statistics"] = run_together(spark, actions)["statistics"].asDict()

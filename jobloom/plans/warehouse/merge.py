@@ -68,10 +68,10 @@ def new_dimension_rows(stored: Warehouse, incoming: DataFrame) -> dict[str, Data
 
 
 def job_keys(stored: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Each accepted URL with its stored or new ``job_id``, whether it ``is_new``, and its lists of names."""
+    """Each accepted URL with its stored or new ``job_id``, whether it ``is_new``, and the names it refers to."""
     references = [table.select("job_id") for table in (stored.jobs, stored.job_skills, stored.job_locations)]
     looked_up = (
-        incoming.select("job_url", "skills", "countries")
+        incoming.select("job_url", "company_clean", "primary_country", "skills", "countries")
         .join(narrowed_to(stored.jobs.select("job_url", "job_id"), incoming, "job_url"), "job_url", "left")
         .withColumn("is_new", F.col("job_id").isNull())
     )
@@ -105,6 +105,10 @@ class Merge:
 
         return Warehouse(self.stored.spark, changed)
 
+    def merged(self, **changed_tables: DataFrame) -> Warehouse:
+        """The stored state after the changes, some of which ``changed_tables`` may stand in for."""
+        return self.stored.after(self.changes().replacing(**changed_tables), replaced=[self._updated()])
+
     def statistics(self) -> DataFrame:
         """One row: jobs inserted, updated and rejected, and rows created in each dimension."""
         created = [row_count(self.new_rows[d.table]).alias(f"{d.table}_created") for d in DIMENSIONS]
@@ -114,7 +118,7 @@ class Merge:
     def link_changes(self) -> DataFrame:
         """For every incoming job, each skill and country that is ``added``, ``removed`` or ``unchanged``."""
         renamed = self.keys.withColumnsRenamed({d.list_column: f"new_{d.list_column}" for d in BRIDGED})
-        both = self.stored.restricted_to(self.keys.where(~F.col("is_new"))).with_name_lists(renamed, *BRIDGED)
+        both = self.stored.restricted_to(self._updated()).with_name_lists(renamed, *BRIDGED)
         groups = []
         for dimension in BRIDGED:
             old, new = dimension.list_column, f"new_{dimension.list_column}"
@@ -130,6 +134,9 @@ class Merge:
         grouped = both.select("job_url", F.inline(F.array(*groups)))
         return grouped.select("job_url", "bridge", F.explode("names").alias("name"), "change")
 
+    def _updated(self) -> DataFrame:
+        return self.keys.where(~F.col("is_new"))
+
     def _all_names(self, dimension: Dimension) -> DataFrame:
         """One id per name. Should a stored name repeat, its lowest id is used, so that no job is multiplied."""
         stored = self.stored.names(dimension).groupBy(dimension.name).agg(F.min(dimension.id).alias(dimension.id))
@@ -140,11 +147,17 @@ class Merge:
         return look_up(named, self._all_names(dimension), dimension.name).select("job_id", dimension.id)
 
     def _jobs(self) -> DataFrame:
-        blanks = {name: null_if_empty(name) for name in OPTIONAL_TEXTS}
-        jobs = accepted(self.cleaned).withColumns({"job_title": F.col("job_title_clean"), **blanks})
+        """Names are resolved on the narrow keys, so the wide postings pass through a single, evenly keyed join."""
+        ids = self.keys
         for dimension, name in ((COMPANY, "company_clean"), (LOCATION, "primary_country")):
-            jobs = look_up(jobs, self._all_names(dimension).toDF(dimension.job_column, name), name, "left", "job_url")
-        return jobs.join(self.keys.select("job_url", "job_id"), "job_url").select(*WAREHOUSE["jobs"].names)
+            ids = look_up(ids, self._all_names(dimension).toDF(dimension.job_column, name), name, "left")
+        blanks = {name: null_if_empty(name) for name in OPTIONAL_TEXTS}
+        return (
+            accepted(self.cleaned)
+            .withColumns({"job_title": F.col("job_title_clean"), **blanks})
+            .join(ids.select("job_url", "job_id", "company_id", "primary_location_id"), "job_url")
+            .select(*WAREHOUSE["jobs"].names)
+        )
 
 
 def _highest_id(references: list[DataFrame]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -92,17 +92,18 @@ class Warehouse:
         """This state without the rows of some tables, which are then never opened."""
         return self.replacing(**{name: empty_table(self.spark, WAREHOUSE[name]) for name in names})
 
-    def after(self, *changes: Warehouse) -> Warehouse:
+    def after(self, *changes: Warehouse, replaced: Sequence[DataFrame] = ()) -> Warehouse:
         """This state after sets of changes, oldest first.
 
-        A set of changes holds new dimension rows, inserted or updated jobs, and all links of those jobs.
+        A set of changes holds new dimension rows, inserted or updated jobs, and all links of those jobs. Where the
+        ids of the updated jobs are already at hand, ``replaced`` gives them for each set.
         """
         layers = [self, *changes]
 
         def merged(name: str) -> DataFrame:
             versions = [layer.table(name) for layer in layers]
             if "job_id" in WAREHOUSE[name].names:
-                return overlay(versions, "job_id", owners=[layer.jobs for layer in layers])
+                return overlay(versions, "job_id", replaced or [change.jobs for change in changes])
             return union_all(versions)
 
         return Warehouse(self.spark, merged) if changes else self

@@ -125,5 +125,4 @@ def _incoming_names(spark: SparkSession, folder: str, scratch: Scratch) -> DataF
 def _names_and_links_after(merge: Merge) -> Warehouse:
     """The merged warehouse, in which the incoming jobs have no attribute but their id and URL."""
     no_jobs = merge.stored.jobs.limit(0)
-    jobs = no_jobs.unionByName(merge.keys.select("job_id", "job_url"), allowMissingColumns=True)
-    return merge.stored.after(merge.changes().replacing(jobs=jobs))
+    return merge.merged(jobs=no_jobs.unionByName(merge.keys.select("job_id", "job_url"), allowMissingColumns=True))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.plans.warehouse.model import Warehouse
 from jobloom.sources.schemas import WAREHOUSE
-from jobloom.sources.tables import empty_table, has_table, read_for_parsing, read_table, write_tables
-from jobloom.sources.versions import Version, VersionedFolder
+from jobloom.sources.tables import empty_table, has_table, read_for_parsing, read_table
+from jobloom.sources.versions import VersionedFolder
 
 
 def open_warehouse(spark: SparkSession, location: str, for_parsing: str | None = None) -> Warehouse:
@@ -35,9 +35,3 @@ def starting_state(spark: SparkSession, location: str, seed: str | None = None)
     if has_warehouse(spark, location):
         return open_warehouse(spark, location)
     return open_warehouse(spark, seed) if seed else Warehouse(spark, lambda name: empty_table(spark, WAREHOUSE[name]))
-
-
-def write_state(version: Version, stored: Warehouse, changes: Warehouse) -> None:
-    """Fill a version with the six tables: only the changes if it is an increment, else the merged state."""
-    state = changes if version.is_increment else stored.after(changes)
-    write_tables(stored.spark, version.folder, state.tables())
