@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(date_trunc('month', min(posting_date)), last_day(max(posting_date)), INTERVAL 1 DAY))::DATE AS date
+    SELECT unnest(generate_series(date_trunc('month', min(posting_date)), last_day(max(posting_date)),
+        INTERVAL 1 DAY))::DATE AS date
     FROM jobs
 )
 SELECT strftime(date, '%Y%m%d')::INT AS date_key, date, year(date)::INT AS year, 'Q' || quarter(date) AS quarter,

@@ -3,7 +3,8 @@ WITH ranked AS (
     FROM job_locations JOIN locations USING (location_id)
     GROUP BY country_name
 )
-SELECT coalesce(sum(n), 0)::BIGINT AS mentions, count(*) AS countries, count(*) FILTER (n = 1) AS single_posting_countries,
+SELECT coalesce(sum(n), 0)::BIGINT AS mentions, count(*) AS countries,
+    count(*) FILTER (n = 1) AS single_posting_countries,
     (SELECT count(*) FROM locations) AS countries_covered, min(country_name) FILTER (place = 1) AS top_country,
     sum(n) FILTER (place = 1) / sum(n) AS top_share, sum(n) FILTER (place <= 5) / sum(n) AS top5_share
 FROM ranked

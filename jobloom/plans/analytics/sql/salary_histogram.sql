@@ -5,7 +5,8 @@ WITH amounts AS (
     FROM amounts
     GROUP BY n_bins
 ), binned AS (
-    SELECT n_bins, least(floor((amount - low) / width), n_bins - 1) AS bin, amount FROM amounts JOIN scales USING (n_bins)
+    SELECT n_bins, least(floor((amount - low) / width), n_bins - 1) AS bin,
+        amount FROM amounts JOIN scales USING (n_bins)
 )
 SELECT n_bins, bin::INT AS bin, low + bin * width AS lower_bound, count(amount) AS postings
 FROM (SELECT *, unnest(range(n_bins)) AS bin FROM scales) LEFT JOIN binned USING (n_bins, bin)

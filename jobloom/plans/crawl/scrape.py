@@ -19,12 +19,12 @@ from jobloom.plans.crawl.links import link_of, link_sightings
 from jobloom.plans.crawl.pages import NO_POSTING, SCRAPED, outcome_counts, parse_pages, with_record
 from jobloom.session import run_together
 from jobloom.sources.dumps import read_records, write_dumps
-from jobloom.sources.files import FileStore, child
+from jobloom.sources.files import child
 from jobloom.sources.json_files import ELEMENTS_PER_FILE, read_json_arrays, sharded_name, write_empty_array
 from jobloom.sources.keywords import read_keywords
-from jobloom.sources.schemas import POSTING_RECORD, TABLES, TEXT
+from jobloom.sources.schemas import POSTING_RECORD, TEXT
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import empty_table, has_table, read_for_parsing, read_table, table_location, write_tables
+from jobloom.sources.tables import has_table, read_for_parsing, read_table, table_location, write_tables
 from jobloom.sources.versions import Version, VersionedFolder
 from jobloom.vocabulary import BOARD_ADDRESS
 
@@ -37,9 +37,7 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The links that earlier crawls have finished with, from a table or a JSON list; none if there is neither."""
     if has_table(spark, folder, "seen_urls"):
         return read_table(spark, folder, "seen_urls")
-    if FileStore(spark, folder).exists(child(folder, JSON_LEDGER)):
-        return read_json_arrays(spark, [folder], JSON_LEDGER, TEXT).select(F.col("element").alias("link"))
-    return empty_table(spark, TABLES["seen_urls"])
+    return read_json_arrays(spark, [folder], JSON_LEDGER, TEXT).select(F.col("element").alias("link"))
 
 
 def decide_links(

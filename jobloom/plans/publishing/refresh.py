@@ -46,10 +46,13 @@ def refresh(spark: SparkSession, source: str, output: str, board: str = BOARD_AD
     number = last.facts["refresh"] + 1 if last else 1
 
     def stage(name: str, run: Callable[..., Version | None]) -> Version | None:
-        published = VersionedFolder(spark, child(output, name)).current()
-        if published and published.facts.get("refresh") == number:
-            return published
-        return run(child(output, name), refresh=number)
+        versions = VersionedFolder(spark, child(output, name))
+        published = versions.current()
+        if published is None or published.facts.get("refresh") != number:
+            return run(versions.root, refresh=number)
+        # The stop may have come between publishing the version and announcing it.
+        versions.announce(published)
+        return published
 
     seed = source if has_warehouse(spark, source) else None
     crawl = stage("crawl", partial(scrape, spark, source, board=board))

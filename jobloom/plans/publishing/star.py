@@ -19,6 +19,7 @@ from jobloom.sources.schemas import WAREHOUSE
 from jobloom.sources.versions import Version, VersionedFolder
 from jobloom.vocabulary import PAY
 
+# The job columns of the exported fact table, in the order that BI reports rely on.
 FACT_COLUMNS = (
     "job_id",
     "job_url",

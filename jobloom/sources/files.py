@@ -21,6 +21,10 @@ class FileStore:
     def exists(self, location: str) -> bool:
         return self._fs.exists(self._path(location))
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether anything matches a location with wildcards."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def file_size(self, location: str) -> int | None:
         """Bytes of the file at ``location``; None for a folder."""
         status = self._fs.getFileStatus(self._path(location))

@@ -78,7 +78,9 @@ def read_json_arrays(spark: SparkSession, folders: Sequence[str], pattern: str,
     Within a split, rows come in file order. A value of the wrong type reads as null; broken JSON is an error.
     """
     opener = "{" if isinstance(element_type, StructType) else ""
-    pieces = spark.read.options(pathGlobFilter=pattern, lineSep=f",\n  {opener}").text(list(folders))
+    wildcards = [child(folder, pattern) for folder in folders]
+    matching = [wildcard for wildcard in wildcards if FileStore(spark, wildcard).any_match(wildcard)]
+    pieces = spark.read.text(matching, lineSep=f",\n  {opener}")
     piece, path = F.col("value"), F.col("_metadata.file_path")
     as_array = F.concat(
         F.when(piece.rlike(r"\A\s*\["), "").otherwise(f"[{opener}"),

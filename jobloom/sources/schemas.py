@@ -31,6 +31,7 @@ def _schema(**types: DataType) -> StructType:
     return StructType(_fields(**types))
 
 
+# The fields of a scraped record, as dumps hold them.
 POSTING_RECORD = _schema(
     job_url=TEXT,
     job_title=TEXT,
@@ -52,6 +53,7 @@ POSTING_RECORD = _schema(
     scraped_at=TEXT,
 )
 
+# The three CSV tables that cleaning hands to the load, with their columns in file order.
 CLEANED = {
     "jobs_clean": _schema(
         job_url=TEXT,
@@ -83,6 +85,7 @@ CLEANED = {
     "job_skills": _schema(job_url=TEXT, skill=TEXT),
 }
 
+# The warehouse: jobs, three dimensions and two bridges.
 WAREHOUSE = {
     "jobs": _schema(
         job_id=LONG,
@@ -113,6 +116,7 @@ WAREHOUSE = {
     "job_locations": _schema(job_id=LONG, location_id=LONG),
 }
 
+# Every table that a source folder may hold.
 TABLES = {
     "search_pages": _schema(
         fetch_id=LONG, crawl_id=LONG, page_no=INT, url=TEXT, fetched_at=INSTANT, http_status=INT, html=TEXT

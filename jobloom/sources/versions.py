@@ -100,9 +100,13 @@ class VersionedFolder:
         unfinished = child(draft.folder, f"{MANIFEST}.unfinished")
         self._store.write_text(unfinished, json.dumps(draft.facts, indent=2, default=str))
         self._store.rename(unfinished, child(draft.folder, MANIFEST))
-        self._store.write_text(child(self.root, POINTER), _version_name(number))
+        self.announce(draft)
         log.info("published %s: %s", draft.folder, draft.facts)
 
+    def announce(self, version: Version) -> None:
+        """Point outside readers to a published version."""
+        self._store.write_text(child(self.root, POINTER), _version_name(version.number))
+
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._store.names(self.root) if re.fullmatch(r"v\d{6,}", name)]
 

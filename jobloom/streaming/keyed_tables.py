@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,16 +17,19 @@ from jobloom.sources.versions import VersionedFolder
 def has_batch(spark: SparkSession, location: str, batch_id: int) -> bool:
     """Whether an output already holds this batch, as it does when a restarted stream replays its last one."""
     stamps = (version.facts.get("batch") for version in VersionedFolder(spark, location).history())
-    return next((stamp for stamp in stamps if stamp is not None), -1) >= batch_id
+    latest = next((stamp for stamp in stamps if stamp is not None), -1)
+    if latest > batch_id:
+        raise RuntimeError(f"{location} holds batch {latest} but the stream is at {batch_id}; its checkpoint was reset")
+    return latest == batch_id
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """One row per ``key``. A batch writes only its own rows; now and then the table is written out in full."""
 
-    def __init__(self, location: str, key: str, columns: str):
-        self.location = location
-        self.key = key
-        self.columns = columns
+    location: str
+    key: str
+    columns: str
 
     def read(self, spark: SparkSession) -> DataFrame:
         layers = self._layers(spark)
@@ -38,9 +43,11 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
             return
         versions = VersionedFolder(spark, self.location)
-        earlier = [] if versions.accepts_increment() else self._layers(spark)
-        with versions.publish(batch=batch_id, increment=versions.accepts_increment()) as version:
+        increment = versions.accepts_increment()
+        earlier = [] if increment else self._layers(spark)
+        with versions.publish(batch=batch_id, increment=increment) as version:
             if earlier:
+                # Merging reads the batch twice, so it is stored first.
                 rows = overlay([*earlier, write_table(version.folder, "batch", rows)], self.key)
             write_table(version.folder, "rows", rows)
 

@@ -4,5 +4,6 @@ WITH seen AS (
     SELECT url, min(fetched_at) AS first_fetched_at FROM detail_pages WHERE http_status = 200 GROUP BY url
 )
 SELECT link, first_seen_at, first_fetched_at,
-    floor((epoch_us(first_fetched_at) - epoch_us(first_seen_at)) / 1000000)::BIGINT AS lag_seconds, url IS NULL AS pending
+    floor((epoch_us(first_fetched_at) - epoch_us(first_seen_at)) / 1000000)::BIGINT AS lag_seconds,
+    url IS NULL AS pending
 FROM seen LEFT JOIN fetched ON url = 'https://board.example' || link

@@ -94,11 +94,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
-def posting_page(posting: dict) -> str:
-    """A well-formed page that holds one posting."""
-    return f'<html><script type="application/ld+json">{json.dumps({"@type": "JobPosting", **posting})}</script></html>'
-
-
 def _warehouse(draw: random.Random) -> dict[str, list[dict]]:
     days = [None, date(2024, 12, 30), date(2025, 1, 1), date(2025, 6, 15), date(2026, 3, 31), date(2026, 4, 1)]
     jobs = [

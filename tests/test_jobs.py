@@ -243,6 +243,16 @@ def test_a_refresh_stopped_at_every_stage_runs_each_stage_once(spark, awkward_fo
         check_result("full_refresh", rows_of(exported_rows(spark, done.star)), awkward_folder)
 
 
+def test_a_refresh_needs_nothing_but_pages(spark, awkward_folder, tmp_path):
+    source = tmp_path / "source"
+    for table, partition in (("search_pages", "page_no"), ("detail_pages", "http_status")):
+        read_table(spark, awkward_folder, table).write.partitionBy(partition).parquet(f"{source}/{table}.parquet")
+    done = refresh_job.refresh(spark, str(source), str(tmp_path / "output"))
+    loaded = done.warehouse.facts["statistics"]
+    assert loaded["new_jobs"] + loaded["rejected_jobs"] == done.crawl.facts["outcomes"]["scraped"]
+    assert done.star.facts["rows"]["fact_jobs"] == loaded["new_jobs"] > 0
+
+
 def test_the_commands_chain_from_pages_to_sql(spark, awkward_folder, tmp_path, capsys):
     def run(*arguments):
         cli.main([str(argument) for argument in arguments])

@@ -14,7 +14,7 @@ from jobloom.operators import regression
 from jobloom.operators.baskets import frequent_itemsets
 from jobloom.operators.components import connected_components
 from jobloom.operators.identifiers import fill_ids
-from jobloom.operators.joins import look_up, salted_join
+from jobloom.operators.joins import look_up, narrowed_to, salted_join
 from jobloom.operators.keywords import tag_keywords
 from jobloom.operators.layers import overlay
 from jobloom.operators.name_sets import name_sets
@@ -63,6 +63,13 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 1.5 * 90_000 / 8
 
 
+def test_a_large_table_is_narrowed_only_to_a_small_batch(spark):
+    table = spark.range(100_000)
+    with overridden(spark, SHUFFLE_JOINS):
+        assert sorted(row.id for row in narrowed_to(table, spark.range(-2, 3), "id").collect()) == [0, 1, 2]
+        assert narrowed_to(table, spark.range(50_000), "id") is table
+
+
 def test_quantiles_are_exact(spark):
     draw = random.Random(2)
     groups = {

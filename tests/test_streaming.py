@@ -110,3 +110,12 @@ def test_a_crash_between_the_writes_of_one_batch_is_made_good(
             "missing_title",
             "missing_company",
         }
+
+
+def test_a_table_ignores_a_replay_but_refuses_a_stream_that_started_over(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "id", "id bigint, hits bigint")
+    for batch_id in (0, 1, 1):
+        table.add(spark.sql("SELECT 7L AS id, 1L AS hits"), batch_id)
+    assert rows_of(table.read(spark)) == [{"id": 7, "hits": 2}]
+    with pytest.raises(RuntimeError, match="checkpoint was reset"):
+        table.upsert(table.read(spark), 0)
