@@ -1,5 +1,6 @@
 WITH rates(currency, units_per_usd) AS (
-    VALUES ('USD', 1), ('EUR', 0.88), ('GBP', 0.75), ('CAD', 1.42), ('ZAR', 16.2), ('PLN', 3.76), ('PHP', 61.5), ('MXN', 17.5)
+    VALUES ('USD', 1), ('EUR', 0.88), ('GBP', 0.75), ('CAD', 1.42), ('ZAR', 16.2), ('PLN', 3.76), ('PHP', 61.5),
+        ('MXN', 17.5)
 )
 SELECT job_url, salary_currency,
     salary_min * coalesce(per_year, 1) AS salary_min_annual_local,

@@ -9,7 +9,8 @@ WITH accepted_times AS (
         if(valid_through NOT IN (FROM accepted_times), 'bad_valid_through', NULL),
         if(scraped_at NOT IN (FROM accepted_times), 'bad_scraped_at', NULL),
         if(coalesce(salary_min, salary_max) IS NOT NULL AND currency IS NULL, 'unknown_currency', NULL),
-        if(coalesce(salary_min, salary_max) IS NOT NULL AND salary_period <> '' AND period IS NULL, 'unknown_period', NULL),
+        if(coalesce(salary_min, salary_max) IS NOT NULL AND salary_period <> '' AND period IS NULL, 'unknown_period',
+            NULL),
         if(salary_min > salary_max, 'reversed_salary', NULL)
     ]) AS problem, job_url
     FROM raw_postings

@@ -20,7 +20,7 @@ from jobloom.plans.crawl.pages import NO_POSTING, SCRAPED, outcome_counts, parse
 from jobloom.session import run_together
 from jobloom.sources.dumps import read_records, write_dumps
 from jobloom.sources.files import child
-from jobloom.sources.json_files import ELEMENTS_PER_FILE, read_json_arrays, sharded_name, write_empty_array
+from jobloom.sources.json_files import LONGEST_SINGLE_FILE, read_json_arrays, sharded_name, write_empty_array
 from jobloom.sources.keywords import read_keywords
 from jobloom.sources.schemas import POSTING_RECORD, TEXT
 from jobloom.sources.scratch import Scratch
@@ -62,14 +62,14 @@ def scrape(
     source: str,
     output: str,
     board: str = BOARD_ADDRESS,
-    records_per_file: int = ELEMENTS_PER_FILE,
+    shard_above: int = LONGEST_SINGLE_FILE,
     **facts: Any,
 ) -> Version:
     """Dump the postings behind all unseen links in ``source`` and extend the ledger.
 
     The ledger is that of the last run in ``output`` or, for a first run, the one in ``source``. Links whose pages
-    failed or were never fetched stay out of it, so a later run tries them again. A run with more records than
-    one file should hold spreads its dump over several files.
+    failed or were never fetched stay out of it, so a later run tries them again. A run with more than
+    ``shard_above`` records spreads its dump over several files.
     """
     runs = VersionedFolder(spark, output)
     with Scratch(spark) as scratch, runs.publish(**facts) as version:
@@ -86,7 +86,7 @@ def scrape(
         run_together(
             spark,
             {
-                "dump": partial(_write_dump, scraped, counts.get(SCRAPED, 0), version.folder, records_per_file),
+                "dump": partial(_write_dump, scraped, counts.get(SCRAPED, 0), version.folder, shard_above),
                 "tables": partial(write_tables, spark, version.folder, tables),
             },
         )
@@ -104,7 +104,7 @@ def run_report(spark: SparkSession, run: Version, board: str = BOARD_ADDRESS) ->
     )
 
 
-def _write_dump(records: DataFrame, count: int, folder: str, records_per_file: int) -> None:
+def _write_dump(records: DataFrame, count: int, folder: str, shard_above: int) -> None:
     stem = datetime.now(timezone.utc).strftime("jobs_%Y%m%d_%H%M%S")
     if not count:
         write_empty_array(records.sparkSession, child(folder, f"{stem}.json"))
@@ -112,7 +112,7 @@ def _write_dump(records: DataFrame, count: int, folder: str, records_per_file: i
     placed = records.withColumns(
         {
             "scraped_at": iso_text("scraped_at"),
-            "dump_file": sharded_name(stem, "link", count, records_per_file),
+            "dump_file": sharded_name(stem, "link", count, shard_above),
             "dump_pos": F.col("fetch_id"),
         }
     )

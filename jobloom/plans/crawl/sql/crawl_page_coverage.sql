@@ -9,7 +9,8 @@ WITH first_pages AS (
     GROUP BY crawl_id
 ), counted AS (
     SELECT crawl_id, reported_pages, least(reported_pages, 30)::INT AS planned_pages,
-        count(DISTINCT page_no) FILTER (http_status = 200 AND page_no BETWEEN 1 AND least(reported_pages, 30))::INT AS fetched_pages
+        count(DISTINCT page_no) FILTER (http_status = 200 AND page_no BETWEEN 1 AND least(reported_pages, 30))::INT
+            AS fetched_pages
     FROM reported JOIN search_pages USING (crawl_id)
     GROUP BY crawl_id, reported_pages
 )

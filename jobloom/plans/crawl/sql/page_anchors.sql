@@ -6,7 +6,8 @@ WITH pages AS (
     WHERE http_status = 200
 ), anchors AS (
     SELECT fetch_id, fetched_at,
-        unnest(regexp_extract_all(markup, '(?is)<a(?:\s[^>]*?)??\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]+)', 1)) AS quoted
+        unnest(regexp_extract_all(markup, '(?is)<a(?:\s[^>]*?)??\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]+)', 1))
+            AS quoted
     FROM pages
 )
 SELECT fetch_id, fetched_at, replace(if(quoted[1] IN ('"', ''''), quoted[2:-2], quoted), '&amp;', '&') AS href

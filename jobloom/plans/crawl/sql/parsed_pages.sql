@@ -11,10 +11,12 @@ WITH elements AS (
     ], NULL) AS texts
     FROM elements
 ), placed AS (
-    SELECT *, list_position([if(json_valid(text), text, 'null') ->> '$."@type"' FOR text IN texts], 'JobPosting') AS place
+    SELECT *, list_position([if(json_valid(text), text, 'null') ->> '$."@type"' FOR text IN texts], 'JobPosting')
+        AS place
     FROM blocks
 ), postings AS (
-    SELECT * EXCLUDE (texts, place), len(texts)::INT AS blocks, place::INT AS posting_block, texts[place]::JSON AS posting
+    SELECT * EXCLUDE (texts, place), len(texts)::INT AS blocks, place::INT AS posting_block,
+        texts[place]::JSON AS posting
     FROM placed
 )
 SELECT *, CASE

@@ -2,7 +2,8 @@ WITH links AS (
     SELECT link FROM $link_sightings EXCEPT SELECT link FROM seen_urls
 ), deciding AS (
     SELECT url, coalesce(
-        first({outcome: outcome, id: fetch_id} ORDER BY fetched_at, fetch_id) FILTER (outcome IN ('scraped', 'no_posting')),
+        first({outcome: outcome, id: fetch_id} ORDER BY fetched_at, fetch_id)
+            FILTER (outcome IN ('scraped', 'no_posting')),
         last({outcome: outcome, id: fetch_id} ORDER BY fetched_at, fetch_id)
     ) AS verdict
     FROM $parsed_pages

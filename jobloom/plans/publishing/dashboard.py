@@ -22,7 +22,7 @@ from jobloom.plans.warehouse.model import LOCATION, Warehouse
 from jobloom.session import run_together
 from jobloom.sources.files import FileStore, child
 from jobloom.sources.json_files import (
-    ELEMENTS_PER_FILE,
+    LONGEST_SINGLE_FILE,
     as_json,
     file_name,
     read_json_arrays,
@@ -47,7 +47,7 @@ ARRAY_DOCUMENTS = (
 
 
 def export_dashboard(
-    warehouse: Warehouse, output: str, elements_per_file: int = ELEMENTS_PER_FILE, **facts: Any
+    warehouse: Warehouse, output: str, shard_above: int = LONGEST_SINGLE_FILE, **facts: Any
 ) -> Version:
     """Publish all documents. The manifest lists their ``files``."""
     spark = warehouse.spark
@@ -55,7 +55,7 @@ def export_dashboard(
         actions = {
             "objects": lambda: write_text_files(_objects(warehouse), version.folder),
             "charts": lambda: write_json_arrays(_chart_elements(warehouse), version.folder),
-            "rows": lambda: write_json_arrays(_row_elements(warehouse, elements_per_file), version.folder),
+            "rows": lambda: write_json_arrays(_row_elements(warehouse, shard_above), version.folder),
         }
         run_together(spark, actions)
         list_files = partial(FileStore(spark, version.folder).names, version.folder)
@@ -132,17 +132,17 @@ def _ordered(report: DataFrame, order: Sequence[Column | str], fields: Sequence[
     return numbered(report, order, "position").select("position", as_json(*fields).alias("json"))
 
 
-def _row_elements(warehouse: Warehouse, per_file: int) -> DataFrame:
+def _row_elements(warehouse: Warehouse, shard_above: int) -> DataFrame:
     """The arrays with an element per job."""
     total_jobs, salaried = warehouse.jobs.agg(F.count("*"), F.count(PAY)).first()
     jobs = browsing.browser_rows(warehouse).drop("first_skills")
     job_rows = jobs.select(
-        sharded_name("jobs", "job_url", total_jobs, per_file).alias("file"),
+        sharded_name("jobs", "job_url", total_jobs, shard_above).alias("file"),
         F.xxhash64("job_url").alias("position"),
         as_json("*").alias("json"),
     )
     amounts = pay.whole_dollar_pay(warehouse).select(
-        sharded_name("salary_distribution", "job_id", salaried, per_file).alias("file"),
+        sharded_name("salary_distribution", "job_id", salaried, shard_above).alias("file"),
         F.col("job_id").alias("position"),
         F.coalesce(F.col("salary").cast("string"), F.lit("null")).alias("json"),
     )

@@ -6,5 +6,6 @@ FROM $accepted_records AS incoming
 JOIN $clean_postings AS cleaned USING (job_url)
 LEFT JOIN jobs USING (job_url)
 UNION ALL
-SELECT job_url, job_id, 'kept', job_title, company_name, primary_country, salary_avg_usd_annual, posting_date, skills, countries
+SELECT job_url, job_id, 'kept', job_title, company_name, primary_country, salary_avg_usd_annual, posting_date, skills,
+    countries
 FROM $named_jobs ANTI JOIN $accepted_records USING (job_url)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobloom.operators.joins import look_up
 from jobloom.sources.json_files import as_json, file_name, read_json_arrays, write_json_arrays
 from jobloom.sources.schemas import POSTING_RECORD
 from jobloom.sources.scratch import Scratch
@@ -43,7 +44,7 @@ def read_dumps(spark: SparkSession, folders: Sequence[str], scratch: Scratch) ->
         .agg(F.count("*").alias("records"), F.min("serial").alias("first_serial"))
         .select("path", "split", (earlier_records - F.col("first_serial")).alias("shift"))
     )
-    return counted.join(scratch.keep(shifts), ["path", "split"]).select(
+    return look_up(counted, scratch.keep(shifts), ["path", "split"], spread_by="serial").select(
         "element.*",
         F.col("path").alias("dump_path"),
         file_name("path").alias("dump_file"),

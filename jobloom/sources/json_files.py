@@ -21,14 +21,17 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from jobloom.session import run_together
 from jobloom.sources.files import FileStore, child
 
-ELEMENTS_PER_FILE = 250_000
+# An array up to this long stays one file. A longer one is spread over files that are written in parallel.
+LONGEST_SINGLE_FILE = 20_000
+FEWEST_SHARDS = 32
+ELEMENTS_PER_SHARD = 250_000
 
 
-def sharded_name(stem: str, key: Column | str, elements: int, per_file: int = ELEMENTS_PER_FILE) -> Column:
-    """The file for each element of a long array: ``STEM.json`` if one file is enough, else ``STEM_00000.json``, ..."""
-    shards = math.ceil(elements / per_file)
-    if shards <= 1:
+def sharded_name(stem: str, key: Column | str, elements: int, shard_above: int = LONGEST_SINGLE_FILE) -> Column:
+    """The file for each element of an array: ``STEM.json`` if one file is enough, else ``STEM_00000.json``, ..."""
+    if elements <= shard_above:
         return F.lit(f"{stem}.json")
+    shards = max(FEWEST_SHARDS, math.ceil(elements / ELEMENTS_PER_SHARD))
     return F.format_string(f"{stem}_%05d.json", F.pmod(F.xxhash64(key), F.lit(shards)))
 
 

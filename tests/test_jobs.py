@@ -63,7 +63,7 @@ def test_a_crawl_dumps_each_record_once_and_retries_failures(spark, awkward_fold
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr("jobloom.plans.crawl.scrape.write_dumps", stop)
         scrape(spark, awkward_folder, str(tmp_path))
-    first, second = (scrape(spark, awkward_folder, str(tmp_path), records_per_file=10) for _ in range(2))
+    first, second = (scrape(spark, awkward_folder, str(tmp_path), shard_above=10) for _ in range(2))
 
     links = run_sql(awkward_folder, "scrape_new_postings")
     dumped = {link["fetch_id"] for link in links if link["in_dump"]}
@@ -190,7 +190,7 @@ def test_the_star_schema_holds_the_stored_rows(spark, awkward_folder, tmp_path):
 
 
 def test_dashboard_documents_hold_the_figures_in_order(spark, awkward_folder, tmp_path):
-    export = export_dashboard(open_warehouse(spark, awkward_folder), str(tmp_path), elements_per_file=64)
+    export = export_dashboard(open_warehouse(spark, awkward_folder), str(tmp_path), shard_above=64)
     assert_same_rows(exported_entries(spark, export), run_sql(awkward_folder, "export_dashboard_json"))
     assert read_json(export.folder, "summary.json") == as_exported(run_sql(awkward_folder, "dashboard_summary"))
     charts = {
