@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import collapse_spaces
 
+# An attribute with a double-quoted, single-quoted, bare or no value; the rest of a tag; a comment, even if unclosed.
 _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+(?:>|\z)"
 _COMMENT = r"<!(?=--)(?:[^-]++|-(?!->))*+(?:-->)?+"
 
 
 def _content_of(element: str) -> str:
+    """Matches raw text up to the element's closing tag or the end of the page."""
     return rf"(?:[^<]++|<(?!/(?i:{element})[\s/>]))*+"
 
 
@@ -36,11 +38,13 @@ def _next_element(opening: str) -> str:
     return rf"\G(?:[^<]++|</|(?!{opening})(?:{_COMMENT}|{raw_text}|<[A-Za-z][^\s/>]*+{_TAG_END}|<))*+"
 
 
+# The next anchor, capturing its href without the quotes.
 _ANCHOR = _up_to_value("a", "href")
 _HREF = rf"""{_next_element(_ANCHOR)}{_ANCHOR}["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+{_TAG_END}"""
 
+# The next structured-data script, capturing its content. These usually stand in the head, so a quick look ahead
+# saves walking the body after the last one.
 _JSON_LD = _up_to_value("script", "type") + r"""(?:"{0}"|'{0}'|{0}(?=[\s>]))""".format(r"application/ld\+json")
-# The blocks usually stand in the head. A quick look ahead saves walking the body after the last one.
 _JSON_AHEAD = r"\G(?=(?:[^+]++|\+(?!json))*+\+)"
 _JSON_LD_BLOCK = rf"{_JSON_AHEAD}{_next_element(_JSON_LD)}{_JSON_LD}{_TAG_END}({_content_of('script')})"
 
@@ -48,6 +52,7 @@ _JSON_LD_BLOCK = rf"{_JSON_AHEAD}{_next_element(_JSON_LD)}{_JSON_LD}{_TAG_END}({
 _NAMED_REFERENCES = {
     f"&{name}": html5[name] for name in sorted(html5, key=lambda n: (n[:-1] not in name2codepoint, len(n)))
 }
+# The old names that need no semicolon, longest first.
 _BARE_REFERENCE = "^&(?:{})".format("|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True)))
 
 # HTML reads the numbers 128 to 159 as Windows-1252 and replaces numbers that are no character.

@@ -1,7 +1,7 @@
 """Figures for every combination of the level, setup and country filters, so that a dashboard only looks them up.
 
-A null in a filter column means that the filter is not set. Jobs are aggregated by their own values first, and
-only those aggregates are rolled up into the wider filters.
+A null in a filter column means that the filter is not set. Counts and sums are taken by the jobs' own values
+first, and only those aggregates are rolled up into the wider filters.
 """
 
 from __future__ import annotations

@@ -136,11 +136,9 @@ def top_skills(warehouse: Warehouse, k: int = 10) -> DataFrame:
 
 def cooccurrence_matrix(warehouse: Warehouse) -> DataFrame:
     """Every off-diagonal cell of the skill heat map, empty ones included. Its size depends on the vocabulary alone."""
-    vocabulary = overall(warehouse.skills, F.collect_list("skill_name"))
+    others = F.array_remove(overall(warehouse.skills, F.collect_list("skill_name")), F.col("skill_name"))
     rows = warehouse.skills.join(postings_by(warehouse, SKILL), "skill_name", "left").select(
-        F.col("skill_name").alias("skill_a"), "postings", F.array_remove(vocabulary, F.col("skill_name")).alias(
-            "others"
-        )
+        F.col("skill_name").alias("skill_a"), "postings", others.alias("others")
     )
     cells = rows.withColumn("skill_b", F.explode("others")).withColumns(
         {"first": F.least("skill_a", "skill_b"), "second": F.greatest("skill_a", "skill_b")}

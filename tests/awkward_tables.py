@@ -205,12 +205,11 @@ def _search_pages(draw: random.Random, links: list[str]) -> list[dict]:
 
 
 def _detail_pages(draw: random.Random, links: list[str]) -> list[dict]:
+    hosts = [BOARD_ADDRESS] * 20 + ["https://other.example"]
     fetches = [
         {
             "fetch_id": fetch_id,
-            "url": draw.choice([BOARD_ADDRESS] * 20 + ["https://other.example"]) + draw.choice(
-                links[:1] * 9 + links[:50]
-            ),
+            "url": draw.choice(hosts) + draw.choice(links[:1] * 9 + links[:50]),
             "fetched_at": START + timedelta(seconds=draw.randint(0, 12) * 900.5),
             "http_status": draw.choice([200] * 8 + [404, 503, None]),
             "html": None if fetch_id % 25 == 0 else "<p>".join(_block(draw) for _ in range(draw.randint(0, 4))),

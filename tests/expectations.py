@@ -160,9 +160,8 @@ def stream_pages_to_warehouse(rows, folder):
     usable = [
         record
         for record in page_records(folder)
-        if record["readable"] and record["job_url"] not in seen and record["job_title"].strip() and record[
-            "company"
-        ].strip()
+        if record["readable"] and record["job_url"] not in seen
+        if record["job_title"].strip() and record["company"].strip()
     ]
     tables = {"raw_postings": as_dump(usable, "stream"), "fx_rates": read_rows(folder, "fx_rates")}
     jobs, cleaned = _after_load(tables, "jobs_after_load", "clean_postings")

@@ -124,9 +124,8 @@ def test_a_very_long_page_is_read_to_its_end(spark):
     filler = '<p class="x">1 + 2 < 4</p><!-- - -->' * 50_000
     page = f'{filler}<script type="application/ld+json">{filler}</script><a href="/last"'
     frame = spark.createDataFrame([(page,)], "page string")
-    assert tuple(frame.select(markup.json_ld_blocks("page"), markup.anchor_hrefs("page")).first()) == (
-        [filler], ["/last"]
-    )
+    blocks, hrefs = frame.select(markup.json_ld_blocks("page"), markup.anchor_hrefs("page")).first()
+    assert blocks == [filler] and hrefs == ["/last"]
 
 
 def test_only_whole_json_documents_parse(spark):
