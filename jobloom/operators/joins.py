@@ -12,24 +12,24 @@ from jobloom.operators.frames import count_by, overall
 # A table up to this many bytes is broadcast even where automatic broadcasting is switched off.
 ALWAYS_SMALL = 128 * 1024
 
-# The most frequent keys are salted, as far as they have enough rows to hold up a task.
-MOST_HOT_KEYS = 256
+# Fewer rows than this cannot hold up a task, whatever their share.
 FEWEST_HOT_ROWS = 10_000
 FEWEST_SALTS = 256
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: str = "job_id"
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: str | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner, left or left_semi.
 
     A table whose size passes the check is broadcast, and the rows stay where they are. Any other is joined by a
-    shuffle in which the hot keys are salted with ``spread_by``, a column that varies within a key.
+    shuffle, whose oversized partitions Spark's adaptive skew join splits. Given ``spread_by``, a column that varies
+    within a key, hot keys are salted instead, which costs one more pass over ``rows`` and suits stored ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
+    if spread_by is None or rows.isStreaming:
         return rows.join(table, keys, how)
     return salted_join(rows, table, keys, how, spread_by)
 
@@ -57,13 +57,17 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key, null included, over all partitions.
 
-    One extra pass over the key columns finds the hot keys. Only their rows of ``table`` are copied per salt.
+    A key is hot if it has more rows than an average partition, so there are fewer hot keys than partitions. One
+    pass over the key columns finds them all, here and now. Only their rows of ``table`` are copied per salt.
     """
-    salts = max(FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
-    frequent = count_by(rows, key_hash.alias("key_hash"), name="rows").where(F.col("rows") >= fewest_hot_rows)
-    hot_keys = overall(frequent.orderBy(F.desc("rows"), "key_hash").limit(MOST_HOT_KEYS), F.collect_list("key_hash"))
-    copies = F.when(F.array_contains(hot_keys, key_hash), salts).otherwise(1)
+    counts = count_by(rows, key_hash.alias("key_hash"), name="rows")
+    is_hot = (F.col("rows") >= fewest_hot_rows) & (F.col("rows") * partitions > overall(counts, F.sum("rows")))
+    hot_keys = [row.key_hash for row in counts.where(is_hot).collect()]
+    if not hot_keys:
+        return rows.join(table, keys, how)
+    copies = F.when(key_hash.isin(hot_keys), max(FEWEST_SALTS, partitions)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
     copied = table.withColumn("_copies", copies).withColumn("_salt", every_salt)

@@ -57,7 +57,7 @@ def has_salary() -> Column:
 def with_rate(postings: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``units_per_usd`` for the exact ``salary_currency``; null if it has no rate."""
     by_currency = rates.select(F.col("currency").alias("salary_currency"), "units_per_usd")
-    return look_up(postings, by_currency, "salary_currency", "left", spread_by="job_url")
+    return look_up(postings, by_currency, "salary_currency", "left")
 
 
 def with_usd_pay(postings: DataFrame, rates: DataFrame) -> DataFrame:
