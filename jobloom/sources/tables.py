@@ -36,14 +36,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table whose texts are about to be parsed, dealt out to all cores if it came as one file.
+    """One of the known tables, for costly work on its texts."""
+    return spread_single_file(read_table(spark, folder, name), table_location(folder, name))
+
+
+def spread_single_file(table: DataFrame, location: str) -> DataFrame:
+    """The table read from ``location``, dealt out to all cores if it came as one file.
 
     A single file may be a single row group, which one task would have to parse alone. A folder of parts is
     already parallel and is not shuffled.
     """
-    table = read_table(spark, folder, name)
-    size = FileStore(spark, folder).file_size(table_location(folder, name))
-    cores = spark.sparkContext.defaultParallelism
+    size = FileStore(table.sparkSession, location).file_size(location)
+    cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if size and SMALLEST_FILE_TO_SPREAD <= size < cores * BYTES_PER_CORE else table
 
 
