@@ -54,9 +54,11 @@ class Fragments:
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The safe places and the ends of the texts. White space that ends a text is not ahead of a word."""
     cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(_SPACE.take(data[:-1]))
     cut[spaces] = ~_MAYBE_SPACE.take(data[spaces + 1])
+    cut[np.maximum(offsets - 1, 0)] = False
     marks = np.flatnonzero(_PUNCTUATION.take(data[1:])) + 1
     cut[marks] = _LETTER.take(data[marks - 1])
     cut[offsets] = True

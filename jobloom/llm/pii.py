@@ -7,6 +7,7 @@ and constant stack on any text.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -189,7 +190,7 @@ def _masked(text: Column, spans: Column) -> Column:
 
     def swept(edges: Column, wide: Column) -> Column:
         def between(start: Column, stop: Column) -> Column:
-            return F.decode(F.substring(wide, 4 * start + 1, 4 * (stop - start)), "UTF-32")
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (stop - start))), "UTF-32")
 
         def piece(depth: Column, at: Column) -> Column:
             kept = between(edges[at]["at"], F.coalesce(F.get(edges, at + 1)["at"], F.length(text)))
