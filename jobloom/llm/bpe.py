@@ -3,13 +3,18 @@
 A task reduces each slab of its texts to their distinct words. ``aggregate`` folds the ranked merges over the bytes
 of each such word, looking ranks up in a literal map, and the documents are then spelled from the encoded words.
 Nothing is shuffled, so frequent words cannot skew anything and a lost task is simply run again.
+
+The fold takes time in the square of a word's length. The rare word of hundreds of bytes, such as a gene sequence, is
+therefore first cut at the places that no merge will cross, which changes no id.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +30,7 @@ from jobloom.operators.frames import constant
 
 SLAB_BYTES = 32 << 20
 FRAGMENTS_AT_ONCE = 1 << 15
+LONGEST_WHOLE_WORD = 256
 RANKS_PER_BUCKET = 4
 NO_MERGE = 2**31 - 1
 
@@ -32,7 +38,7 @@ _SLAB_SCHEMA = "words array<binary>, parts array<array<struct<doc_id: long, word
 
 
 class BytePairEncoding:
-    """A vocabulary in which a token's id is also its rank: of all adjacent pieces, those with the lowest merge first."""
+    """A vocabulary in which a token's id is its rank: the adjacent pieces that form the lowest merge first."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -44,7 +50,7 @@ class BytePairEncoding:
         for piece, rank in ranks.items():
             buckets[zlib.crc32(piece) % self._buckets][piece.hex().upper()] = rank
             self._pieces[rank] = piece
-        self._ranks = constant(buckets, "array<map<string, int>>")
+        self._ranks, self._rank_map = dict(ranks), constant(buckets, "array<map<string, int>>")
 
     @classmethod
     def from_file(cls, path: str) -> BytePairEncoding:
@@ -55,10 +61,10 @@ class BytePairEncoding:
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id, ids`` for every row, repeated ones and null ids included. Other columns are ignored.
 
-        A null or empty text has no ids, and there are no special tokens. The time for one word grows with the
-        square of its length.
+        A null or empty text has no ids, and there are no special tokens.
         """
-        slabs = docs.select(F.col("doc_id").cast("long"), text_or_empty()).mapInArrow(_slabs, _SLAB_SCHEMA)
+        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+        slabs = texts.mapInArrow(partial(_slabs, ranks=self._ranks), _SLAB_SCHEMA)
         encoded = slabs.select(F.transform("words", self.encode_word).alias("encoded"), "parts")
         parts = encoded.select("encoded", F.explode("parts").alias("part"))
 
@@ -112,7 +118,7 @@ class BytePairEncoding:
         return _concatenated(ids, [token.to_bytes(4, "little") for token in range(len(self._pieces))])
 
     def _rank(self, piece: Column) -> Column:
-        bucket = self._ranks[(F.crc32(piece) % self._buckets).cast("int")]
+        bucket = self._rank_map[(F.crc32(piece) % self._buckets).cast("int")]
         return F.coalesce(bucket[F.hex(piece)], F.lit(NO_MERGE))
 
 
@@ -122,9 +128,15 @@ def _concatenated(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
     return F.array_join(F.transform(ids, lambda token: F.get(table, token).cast("string")), "").cast("binary")
 
 
-def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slabs(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
     """One row per slab: its distinct words, and its documents, in small parts, as places in that list."""
-    split = regex.compile(SPLIT_PATTERN).findall
+    find_words = regex.compile(SPLIT_PATTERN).findall
+
+    def split(text: str) -> list[str] | list[bytes]:
+        if len(text) <= LONGEST_WHOLE_WORD:
+            return find_words(text)
+        return [piece for word in find_words(text) for piece in _cut_between_merges(word.encode(), ranks)]
+
     for slab in slices(batches, SLAB_BYTES):
         fragments = Fragments(slab)
         texts, matches = fragments.distinct.cast(pa.string()), []
@@ -138,5 +150,27 @@ def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"words": _one_list(words.dictionary), "parts": _one_list(pa.concat_arrays(parts))})
 
 
+def _cut_between_merges(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """Follow the merges with a heap, in n log n steps, to find the cuts that survive them."""
+    if word in ranks:
+        return [word]
+    after, before = {cut: cut + 1 for cut in range(len(word))}, list(range(-1, len(word)))
+    heap: list[tuple[int, int, int]] = []
+
+    def offer(start: int) -> None:
+        if (stop := after.get(after.get(start))) and word[start:stop] in ranks:
+            heapq.heappush(heap, (ranks[word[start:stop]], start, stop))
+
+    for cut in range(len(word)):
+        offer(cut)
+    while heap:
+        _, start, stop = heapq.heappop(heap)
+        if after.get(after.get(start)) == stop:
+            after[start], before[stop] = after.pop(after[start]), start
+            offer(before[start])
+            offer(start)
+    return [word[start:stop] for start, stop in after.items()]
+
+
 def _one_list(values: pa.Array) -> pa.ListArray:
     return lists(np.array([0, len(values)]), values)
