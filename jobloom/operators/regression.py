@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.frames import count_by
+log = logging.getLogger(__name__)
 
 # Up to this many features the normal equations are solved in one pass; beyond it the fit iterates.
 MOST_FEATURES_SOLVED_DIRECTLY = 2_048
 
-# The model lives in one process, so its size is checked before it is built.
-MOST_FEATURES = 1_000_000
+# A model lives in one process, so it has at most this many weights for each class.
+SLOTS = 1 << 20
 
-CLASSIFIER_ITERATIONS = 25
+# Fits stop when they have settled. This only ends one that never does, and is reported.
+MOST_ITERATIONS = 1_000
+SETTLED_LOSS = 1e-4
+
+
+def hashed(features: Column) -> Column:
+    """Features from an open vocabulary, such as words, each replaced by its slot. None is left out."""
+    return F.transform(features, lambda name: F.pmod(F.hash(name), F.lit(SLOTS)).cast("string"))
+
+
+def report_if_unsettled(fit: str, iterations: int) -> None:
+    if iterations >= MOST_ITERATIONS:
+        log.warning("the %s had not settled after %d iterations", fit, iterations)
 
 
 @dataclass(frozen=True)
@@ -40,13 +53,12 @@ class Ridge:
         return self.fit.transform(_vectorised(rows, self.features)).drop("vector")
 
 
-def fit_ridge(examples: DataFrame, penalty: float, commonest: int | None = None) -> Ridge:
+def fit_ridge(examples: DataFrame, penalty: float) -> Ridge:
     """Minimise the squared errors of ``label`` plus ``penalty`` times the squared weights of ``features``.
 
-    The intercept is free and nothing is rescaled. ``commonest`` keeps only that many of the most frequent
-    features. ``examples`` is read several times, so it should be a stored table.
+    The intercept is free and nothing is rescaled. ``examples`` is read several times, so it should be stored.
     """
-    features = _commonest_features(examples, commonest)
+    features = _all_features(examples)
     rows, mean, spread, sample_spread, varies = examples.agg(
         F.count("*"), F.avg("label"), F.stddev_pop("label"), F.stddev_samp("label"), F.min("label") < F.max("label")
     ).first()
@@ -60,10 +72,12 @@ def fit_ridge(examples: DataFrame, penalty: float, commonest: int | None = None)
         regParam=penalty * (spread if direct else sample_spread) / rows,
         standardization=False,
         solver="normal" if direct else "l-bfgs",
-        maxIter=1_000,
+        maxIter=MOST_ITERATIONS,
         tol=1e-12,
     )
-    return Ridge(features, mean, regression.fit(_vectorised(examples, features)))
+    fit = regression.fit(_vectorised(examples, features))
+    report_if_unsettled("ridge regression", fit.summary.totalIterations)
+    return Ridge(features, mean, fit)
 
 
 @dataclass(frozen=True)
@@ -78,13 +92,13 @@ class Classifier:
         return self.fit.transform(_vectorised(rows, self.features)).drop("vector")
 
 
-def fit_classifier(examples: DataFrame, penalty: float, commonest: int) -> Classifier:
-    """Learn ``label``, a class number from 0, from the ``commonest`` of the ``features`` of a stored table.
+def fit_classifier(examples: DataFrame, penalty: float) -> Classifier:
+    """Learn ``label``, a class number from 0, from the ``features`` of a stored table.
 
     The fit minimises the summed log loss plus half of ``penalty`` times the squared weights.
     """
     # Without any feature only the intercepts are fitted, but Spark still wants a vocabulary.
-    features = _commonest_features(examples, commonest) or [""]
+    features = _all_features(examples) or [""]
     regression = LogisticRegression(
         featuresCol="vector",
         rawPredictionCol="",
@@ -92,17 +106,19 @@ def fit_classifier(examples: DataFrame, penalty: float, commonest: int) -> Class
         family="multinomial",
         regParam=penalty / examples.count(),
         standardization=False,
-        maxIter=CLASSIFIER_ITERATIONS,
+        maxIter=MOST_ITERATIONS,
+        tol=SETTLED_LOSS,
     )
-    return Classifier(features, regression.fit(_vectorised(examples, features)))
+    fit = regression.fit(_vectorised(examples, features))
+    report_if_unsettled("logistic regression", fit.summary.totalIterations)
+    return Classifier(features, fit)
 
 
-def _commonest_features(examples: DataFrame, commonest: int | None) -> list[str]:
-    frequencies = count_by(examples.select(F.explode("features").alias("feature")), "feature", name="rows")
-    ranked = frequencies.orderBy(F.desc("rows"), "feature").limit(commonest or MOST_FEATURES + 1)
-    features = [row.feature for row in ranked.collect()]
-    if len(features) > MOST_FEATURES:
-        raise ValueError(f"more than {MOST_FEATURES} features; choose the commonest")
+def _all_features(examples: DataFrame) -> list[str]:
+    names = examples.select(F.explode("features").alias("name")).distinct()
+    features = sorted(row.name for row in names.limit(SLOTS + 1).collect())
+    if len(features) > SLOTS:
+        raise ValueError(f"more than {SLOTS} features; pass them through hashed()")
     return features
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.pay import is_plausible
 from jobloom.operators.frames import constant_rows, count_by
 from jobloom.operators.quantiles import overall_quantiles
-from jobloom.operators.regression import fit_ridge
+from jobloom.operators.regression import fit_ridge, hashed
 from jobloom.plans.analytics.skills import FEWEST_JOBS
 from jobloom.plans.models.holdout import (
     HOLDOUT_START,
@@ -29,7 +29,6 @@ from jobloom.sources.scratch import Scratch, keep
 from jobloom.vocabulary import HIGHEST_PLAUSIBLE_PAY, LOWEST_PLAUSIBLE_PAY, PAY
 
 PENALTY = 1.0
-ESTIMATOR_FEATURES = 512
 
 
 def adjusted_premiums(warehouse: Warehouse, fewest_jobs: int = FEWEST_JOBS) -> DataFrame:
@@ -49,24 +48,26 @@ def adjusted_premiums(warehouse: Warehouse, fewest_jobs: int = FEWEST_JOBS) -> D
 
 
 def estimate_pay(warehouse: Warehouse, holdout_start: date = HOLDOUT_START) -> Predictions:
-    """Estimate every job's pay from its level, country, terms, skills and title, never from a salary column.
+    """Estimate every job's pay from its level, countries, terms, skills and title, never from a salary column.
 
     Only plausible pay of jobs posted before ``holdout_start`` is learnt from. The evaluation gives the mean
     absolute error on the later ones, beside that of always guessing the median.
     """
     scratch = Scratch(warehouse.spark)
     features = F.concat(
-        features_of_columns("experience_level", "primary_location_id", "employment_type", "work_setup"),
-        features_of_list("skill", "skills"),
+        features_of_columns("experience_level", "primary_location_id", "employment_type", "work_setup", "reach"),
+        features_of_list("skill", "skill_ids"),
         features_of_list("title", words("job_title")),
     )
-    jobs = scratch.keep(
-        warehouse.with_name_lists(warehouse.jobs, SKILL).select(
-            "job_id", PAY, role(is_plausible(F.col(PAY)), holdout_start).alias("role"), features.alias("features")
-        )
+    skills = warehouse.job_skills.groupBy("job_id").agg(F.collect_set("skill_id").alias("skill_ids"))
+    reach = warehouse.job_locations.groupBy("job_id").agg(
+        F.floor(F.log2(F.count_distinct("location_id"))).alias("reach")
     )
+    described = warehouse.jobs.join(skills, "job_id", "left").join(reach, "job_id", "left")
+    assigned = role(is_plausible(F.col(PAY)), holdout_start).alias("role")
+    jobs = scratch.keep(described.select("job_id", PAY, assigned, hashed(features).alias("features")))
     training = jobs.where(has_role(TRAIN))
-    model = fit_ridge(training.withColumn("label", F.log(PAY)), PENALTY, ESTIMATOR_FEATURES)
+    model = fit_ridge(training.withColumn("label", F.log(PAY)), PENALTY)
     bounded = F.least(F.greatest(F.exp("prediction"), F.lit(LOWEST_PLAUSIBLE_PAY)), F.lit(HIGHEST_PLAUSIBLE_PAY))
     estimates = model.predict(jobs).withColumn("estimated_pay", F.when(F.col("prediction").isNotNull(), bounded))
 

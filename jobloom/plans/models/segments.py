@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import numbered
+from jobloom.operators.regression import MOST_ITERATIONS, report_if_unsettled
 from jobloom.plans.warehouse.model import SKILL, Warehouse
 from jobloom.sources.scratch import Scratch
 
-MOST_ITERATIONS = 50
 MOST_STARTS = 20
 
 # The clustering stops once no centre moves further than this; one whole skill is a distance of 1.
@@ -48,7 +48,9 @@ def _k_means(profiles: DataFrame, k: int, scratch: Scratch) -> DataFrame:
         k_means = KMeans(
             k=k, weightCol="weight", predictionCol="cluster", maxIter=MOST_ITERATIONS, tol=SETTLED_DISTANCE, seed=seed
         )
-        clustered = scratch.keep(k_means.fit(vectors).transform(vectors).select(*profiles.columns, "cluster"))
+        fit = k_means.fit(vectors)
+        report_if_unsettled("clustering", fit.summary.numIter)
+        clustered = scratch.keep(fit.transform(vectors).select(*profiles.columns, "cluster"))
         if clustered.select("cluster").distinct().count() == k:
             return clustered
     raise RuntimeError(f"no start out of {MOST_STARTS} filled all {k} segments")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.classification import level_number
 from jobloom.operators.frames import count_by
-from jobloom.operators.regression import fit_classifier
+from jobloom.operators.regression import fit_classifier, hashed
 from jobloom.plans.analytics.demand import by_postings
 from jobloom.plans.models.holdout import (
     HOLDOUT_START,
@@ -24,8 +24,7 @@ from jobloom.plans.models.holdout import (
 from jobloom.sources.scratch import Scratch, keep
 from jobloom.vocabulary import SENIORITY_LEVELS
 
-# The model knows this many of the commonest words. Rarer ones are mostly names, from which it would only learn noise.
-KNOWN_WORDS = 1_000
+# Every word counts; the penalty keeps those that occur too rarely to tell from weighing much.
 PENALTY = 10.0
 
 
@@ -37,9 +36,9 @@ def infer_levels(jobs: DataFrame, holdout_start: date = HOLDOUT_START) -> Predic
     """
     level = F.col("experience_level")
     assigned = role(level.isin(*SENIORITY_LEVELS), holdout_start).alias("role")
-    wording = F.concat(features_of_list("title", words("job_title")), words("job_description")).alias("features")
+    wording = hashed(F.concat(features_of_list("title", words("job_title")), words("job_description")))
     with Scratch(jobs.sparkSession) as scratch:
-        worded = scratch.keep(jobs.select("job_id", assigned, level, wording))
+        worded = scratch.keep(jobs.select("job_id", assigned, level, wording.alias("features")))
         counts = count_by(worded.where(has_role(TRAIN)), level).orderBy(*by_postings("experience_level"))
         levels = [row.experience_level for row in counts.take(len(SENIORITY_LEVELS))]
         inferred = keep(_with_inferred_level(worded, levels).select("job_id", "role", "inferred_level", level))
@@ -56,5 +55,5 @@ def _with_inferred_level(jobs: DataFrame, levels: list[str]) -> DataFrame:
     if len(levels) < 2:
         return jobs.withColumn("inferred_level", F.lit(levels[0] if levels else None).cast("string"))
     examples = jobs.where(has_role(TRAIN)).withColumn("label", level_number(F.col("experience_level"), levels) - 1)
-    predicted = fit_classifier(examples, PENALTY, KNOWN_WORDS).predict(jobs)
+    predicted = fit_classifier(examples, PENALTY).predict(jobs)
     return predicted.withColumn("inferred_level", F.lit(levels)[F.col("prediction").cast("int")])

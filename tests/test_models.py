@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from jobloom.catalog import QUERIES
+from jobloom.operators import regression
 from jobloom.plans.models.holdout import HOLDOUT_START
 from jobloom.plans.models.pay import estimate_pay
 from jobloom.plans.models.segments import skill_segments
@@ -14,7 +17,7 @@ from jobloom.plans.models.seniority import infer_levels
 from jobloom.plans.warehouse.store import open_warehouse
 from jobloom.vocabulary import PAY
 from tests.expectations import check_result
-from tests.support import assert_same_rows, rows_of, write_folder
+from tests.support import assert_same_rows, read_rows, rows_of, write_folder
 
 
 def with_held_out_value(jobs, column, value):
@@ -61,3 +64,32 @@ def test_wordless_jobs_get_the_commonest_level(spark, tmp_path):
     jobs = [{"job_id": id_, "job_title": "?", "experience_level": level} for id_, level in enumerate(levels)]
     inferred = infer_levels(open_warehouse(spark, write_folder(tmp_path, jobs=jobs)).jobs).jobs
     assert {row.inferred_level for row in inferred.collect()} == {"Senior Level"}
+
+
+def test_a_rare_word_decides_among_thousands_of_commoner_ones(spark, tmp_path):
+    def job(number: int) -> dict:
+        common = " ".join(f"w{word}" for word in range(number % 4, 2_400, 4))
+        title, level, pay = ("maestro", "Lead/Principal", 2e5) if number < 40 else ("", "Entry Level", 4e4)
+        return {"job_id": number, "job_title": f"{title} {common}", "experience_level": level, PAY: pay}
+
+    warehouse = open_warehouse(spark, write_folder(tmp_path, jobs=[job(number) for number in range(168)]))
+    levels = {row.job_id for row in infer_levels(warehouse.jobs).jobs.collect() if row.inferred_level != "Entry Level"}
+    assert levels == {row.job_id for row in estimate_pay(warehouse).jobs.collect() if row.estimated_pay > 1e5}
+    assert levels == set(range(40))
+
+
+def test_a_fit_that_does_not_settle_is_reported(spark, awkward_folder, monkeypatch, caplog):
+    monkeypatch.setattr(regression, "MOST_ITERATIONS", 1)
+    infer_levels(open_warehouse(spark, awkward_folder).jobs)
+    assert "had not settled after 1 iterations" in caplog.text
+
+
+def test_held_out_figures_and_table_sizes_are_logged(spark, awkward_folder, caplog):
+    with caplog.at_level(logging.INFO, "jobloom"):
+        for name in ("estimate_undisclosed_pay", "infer_experience_level", "exploration_report"):
+            QUERIES[name](spark, awkward_folder)
+    reports = dict(record.args for record in caplog.records if "held-out" in record.msg)
+    assert list(reports["pay"]) == ["test_jobs", "model_error", "median_guess_error"]
+    assert list(reports["level"]) == ["test_jobs", "model_accuracy", "commonest_guess_accuracy"]
+    assert all(figure > 0 for report in reports.values() for figure in report.values())
+    assert f"jobs: {len(read_rows(awkward_folder, 'jobs'))} rows, 20 columns" in caplog.text
