@@ -3,9 +3,10 @@
 Two names are near if one starts with the other or if at most two edits turn one into the other.
 
 Names meet on shared keys. If two edits suffice, deleting at most two characters from each name leaves the same
-text, so every name files itself under those remainders; it also asks for each of its own beginnings. Every
-near pair shares a key, and names that share a key are nearly always near. Groups of a few names, which is
-nearly all of them, use one common key instead, because that costs fewer rows than their remainders would.
+text, so every name files itself under all those remainders; it also asks for each of its own beginnings. Every
+near pair shares a key, and names that share a key are at most four edits apart or begin one another, however long
+a start or end they have in common. Where only a few names could match, which is nearly everywhere, they use one
+common key instead, because that costs fewer rows than their remainders would.
 """
 
 from __future__ import annotations
@@ -15,65 +16,81 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.frames import count_by
 from jobloom.operators.joins import look_up
+from jobloom.operators.pairing import join_in_blocks
+from jobloom.sources.scratch import Scratch
 
 MOST_EDITS = 2
 
-# A name has some 200 keys, so in a group up to this size it is cheaper to let it meet every other name.
+# A name has some 200 remainders, so among this many names it is cheaper to let it meet every other one.
 SMALL_GROUP = 128
 
-# Characters that deletion keys are drawn from. Near names share a key for any width, and the verdict always
-# reads the whole names; the width only bounds the number of keys of a very long name.
-KEY_WIDTH = 48
 
-
-def near_name_pairs(names: DataFrame, group: str, name: str, node: str, small_group: int = SMALL_GROUP) -> DataFrame:
+def near_name_pairs(
+    names: DataFrame, group: str, name: str, node: str, scratch: Scratch, small_group: int = SMALL_GROUP
+) -> DataFrame:
     """``(node_a, node_b, distance)`` for each two near names of one group, the lower node first.
 
     ``names`` holds one row per group and non-empty name, identified by ``node``. ``distance`` is the edit distance.
     """
     sizes = count_by(names, group, name="size").where(F.col("size") > 1)
-    members = (
-        look_up(names, sizes, group, spread_by=node)
-        .select(group, name, node, F.col("size") <= small_group)
-        .toDF(group, "name", "node", "small")
-        .repartition("node")
-    )
-    text, large = F.col("name"), members.where(~F.col("small"))
-    by_remainder = _filed(members, group, F.when(F.col("small"), F.array(F.lit(0))).otherwise(_remainders(text)))
-    whole, begun = _filed(large, group, F.array(F.xxhash64(text))), _filed(large, group, _beginnings(text))
-    return _verified(by_remainder, by_remainder).union(_verified(whole, begun)).distinct()
-
-
-def _filed(members: DataFrame, group: str, hashes: Column) -> DataFrame:
-    return members.withColumn("hash", F.explode(hashes)).select(F.xxhash64(group, "hash").alias("key"), "name", "node")
-
-
-def _verified(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The near pairs among names that share a key."""
-    a, b = F.col("name_a"), F.col("name_b")
-    # Size estimates ignore how many keys a name has, so the optimizer must not be left to choose a broadcast.
-    met = left.toDF("key", "name_a", "node_a").hint("merge").join(right.toDF("key", "name_b", "node_b"), "key")
-    return met.where((a < b) & (b.startswith(a) | (F.levenshtein(a, b, MOST_EDITS) >= 0))).select(
-        F.least("node_a", "node_b").alias("node_a"),
-        F.greatest("node_a", "node_b").alias("node_b"),
+    named = F.struct(F.col(name).alias("name"), F.col(node).alias("node")).alias("named")
+    members = scratch.keep(look_up(names, sizes, group).select(F.col(group).alias("group"), named, "size"))
+    small, large = members.where(F.col("size") <= small_group), members.where(F.col("size") > small_group)
+    met = _all_meet(small, "group")
+    if not large.isEmpty():
+        met = met.union(_meet_on_keys(large, small_group, scratch)).distinct()
+    a, b = F.col("a.name"), F.col("b.name")
+    return met.where(b.startswith(a) | (F.levenshtein(a, b, MOST_EDITS) >= 0)).select(
+        F.least("a.node", "b.node").alias("node_a"),
+        F.greatest("a.node", "b.node").alias("node_b"),
         F.levenshtein(a, b).alias("distance"),
     )
 
 
-def _remainders(name: Column) -> Column:
-    """Hashes of what is left after deleting up to two characters; deleting past the end deletes nothing."""
-    text = F.substring(name, 1, KEY_WIDTH)
-
-    def without(rest: Column, place: Column) -> Column:
-        return F.overlay(rest, F.lit(""), place, F.lit(1))
-
-    def deleting_one_more(rest: Column, kept_before: Column) -> Column:
-        later = F.sequence(kept_before + 1, F.length(rest) + 1)
-        return F.transform(later, lambda place: F.xxhash64(without(rest, place)))
+def _all_meet(few: DataFrame, *keys: str) -> DataFrame:
+    a, b = (few.select(*keys, F.col("named").alias(side)) for side in "ab")
+    return a.join(b, list(keys)).where(F.col("a") < F.col("b")).select("a", "b")
 
-    one_deleted = F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: without(text, place))
-    return F.array_distinct(F.flatten(F.transform(one_deleted, deleting_one_more)))
 
+def _meet_on_keys(members: DataFrame, small_group: int, scratch: Scratch) -> DataFrame:
+    """Candidates in large groups. Remainders are spent only on names with many others of about their length.
 
-def _beginnings(name: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.length(name)), lambda length: F.xxhash64(F.left(name, length)))
+    Lengths that differ by two at most share a band. Keys travel with a number in place of the name, and a pair that
+    shares many keys is left once before the names are fetched.
+    """
+    text, length = F.col("named.name"), F.length("named.name")
+    members = scratch.keep(members.withColumn("id", F.monotonically_increasing_id()))
+    bands = F.array_distinct(F.array(*[F.floor((length + shift) / (2 * MOST_EDITS)) for shift in (0, MOST_EDITS)]))
+    banded = members.withColumn("band", F.explode(bands))
+    banded = look_up(banded, count_by(banded, "group", "band", name="peers"), ["group", "band"])
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = banded.where(F.col("peers") > small_group).repartition(tasks, "id").dropDuplicates(["id"])
+
+    remainders = scratch.keep(_remainders(crowded))
+    shared = remainders.join(count_by(remainders, "key", name="names").where("names > 1"), "key", "left_semi")
+    shared = scratch.keep(shared)
+    begun = members.withColumn("kept", F.explode(F.sequence(F.lit(0), length - 1)))
+    filed = members.select(F.xxhash64("group", text, F.lit("start")).alias("key"), "id")
+    asked = begun.select(F.xxhash64("group", F.left(text, "kept"), F.lit("start")).alias("key"), "id")
+    met = join_in_blocks(shared.union(filed).toDF("key", "x"), shared.union(asked).toDF("key", "y"), "key", scratch)
+    pairs = met.where("x != y").select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    for side in "xy":
+        pairs = pairs.join(members.select("id", "group", "named").toDF(side, f"group_{side}", f"named_{side}"), side)
+    keyed = pairs.where("group_x = group_y").select(F.least("named_x", "named_y"), F.greatest("named_x", "named_y"))
+    return _all_meet(banded.where(F.col("peers") <= small_group), "group", "band").union(keyed)
+
+
+def _remainders(members: DataFrame) -> DataFrame:
+    """``key, id`` for what is left after deleting up to two characters; deleting past the end deletes nothing."""
+    text, rest = F.col("named.name"), F.col("rest")
+
+    def without(whole: Column, place: Column) -> Column:
+        return F.overlay(whole, F.lit(""), place, F.lit(1))
+
+    return (
+        members.withColumn("first", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        .withColumn("rest", without(text, F.col("first")))
+        .withColumn("second", F.explode(F.sequence("first", F.length(rest) + 1)))
+        .select(F.xxhash64("group", without(rest, F.col("second"))).alias("key"), "id")
+        .distinct()
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.frames import count_by, union_all
 from jobloom.operators.joins import look_up
+from jobloom.operators.pairing import join_in_blocks
 from jobloom.sources.scratch import Scratch
 
 TOKENS_PER_KEY = 3
@@ -44,10 +45,8 @@ def similar_sets(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFra
         F.bit_count(F.col(f"sketch{word}_a").bitwiseXOR(F.col(f"sketch{word}_b"))) for word in range(SKETCH_WORDS)
     )
     most_differences = size_a + size_b - 2 * _ceil_share(size_a + size_b, least / (1 + least))
-    # Size estimates ignore how many keys a set has, so the optimizer must not be left to choose a broadcast.
     candidates = (
-        smaller.hint("merge")
-        .join(larger, "key")
+        join_in_blocks(smaller, larger, "key", scratch)
         .where(in_order & (differing_bits <= most_differences))
         .select("set_a", "set_b")
         .distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import name_stem
 from jobloom.operators.frames import computed_once
 from jobloom.operators.joins import look_up
+from jobloom.operators.pairing import join_in_blocks
 from jobloom.operators.set_similarity import similar_sets
 from jobloom.sources.scratch import Scratch
 
@@ -24,15 +25,13 @@ def similar_companies(companies: DataFrame, threshold: float = 0.7) -> DataFrame
     sets = scratch.keep(
         members.groupBy("spelling").agg(F.min("company_id").alias("set_id"), F.count("*").alias("size"))
     )
-    shared_sets = sets.where(F.col("size") > 1)
-    twins = look_up(members, shared_sets, "spelling", spread_by="company_id").select("set_id", "company_id")
-
+    holders = look_up(members, sets, "spelling").select("set_id", "company_id")
     different = similar_sets(sets.select("set_id", F.split("spelling", " ").alias("tokens")), threshold, scratch)
-    a, b = F.coalesce("twin_a", "set_a"), F.coalesce("twin_b", "set_b")
-    return (
-        different.union(shared_sets.select("set_id", "set_id", F.lit(1.0)))
-        .join(twins.toDF("set_a", "twin_a"), "set_a", "left")
-        .join(twins.toDF("set_b", "twin_b"), "set_b", "left")
-        .where((F.col("set_a") != F.col("set_b")) | (a < b))
-        .select(F.least(a, b).alias("company_id_a"), F.greatest(a, b).alias("company_id_b"), "similarity")
+    equal = sets.where(F.col("size") > 1).select("set_id", "set_id", F.lit(1.0))
+    pairs, holders = scratch.keep_all({"pairs": different.union(equal), "holders": holders}).values()
+    for side in "ab":
+        pairs = join_in_blocks(pairs, holders.toDF(f"set_{side}", side), f"set_{side}", scratch)
+    once = pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
+    return once.select(
+        F.least("a", "b").alias("company_id_a"), F.greatest("a", "b").alias("company_id_b"), "similarity"
     )

@@ -17,6 +17,7 @@ from jobloom.operators.components import connected_components
 from jobloom.operators.frames import count_by, zero_if_null
 from jobloom.operators.joins import look_up
 from jobloom.operators.near_names import near_name_pairs
+from jobloom.operators.pairing import join_in_blocks
 from jobloom.plans.cleaning.rates import has_salary
 from jobloom.plans.warehouse.model import COMPANY, Warehouse
 from jobloom.sources.scratch import Scratch
@@ -40,14 +41,13 @@ def repost_pairs(warehouse: Warehouse) -> DataFrame:
     """
     offers = _match_offers(warehouse)
     same_stem = count_by(offers.posters, "variant", name="companies").where(F.col("companies") > 1)
-    posters = offers.posters.select("variant", F.struct("postings", "variant", "company_id"))
-    pairs = offers.scratch.keep(
-        offers.near.union(same_stem.select("variant", "variant", F.lit(0)))
-        .join(posters.toDF("node_a", "a"), "node_a")
-        .join(posters.toDF("node_b", "b"), "node_b")
-        .where((F.col("node_a") != F.col("node_b")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
-    )
+    variants = offers.near.union(same_stem.select("variant", "variant", F.lit(0)))
+    posters = offers.posters.select("variant", F.struct("postings", "variant", "company_id").alias("poster"))
+    pairs, posters = offers.scratch.keep_all({"pairs": variants, "posters": posters}).values()
+    for side in "ab":
+        pairs = join_in_blocks(pairs, posters.toDF(f"node_{side}", side), f"node_{side}", offers.scratch)
+    once = pairs.where((F.col("node_a") != F.col("node_b")) | (F.col("a") < F.col("b")))
+    pairs = offers.scratch.keep(once.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance"))
     poster = ["variant", "company_id"]
     for side in "ab":
         jobs = offers.listings.select(*poster, F.struct("job_id", "company_name").alias(f"job_{side}"))
@@ -126,7 +126,7 @@ def _match_offers(warehouse: Warehouse) -> _Offers:
         .select("job_id", "company_id", "company_name", stem, _digest(**terms).alias("offer"), variant.alias("variant"))
     )
     named = listings.where(stem != "")
-    near = near_name_pairs(named.select("offer", "stem", "variant").distinct(), "offer", "stem", "variant")
+    near = near_name_pairs(named.select("offer", "stem", "variant").distinct(), "offer", "stem", "variant", scratch)
     return _Offers(listings, count_by(named, "variant", "company_id"), near, scratch)
 
 

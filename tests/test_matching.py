@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobloom.catalog import QUERIES
 from jobloom.operators.near_names import SMALL_GROUP
@@ -30,3 +32,27 @@ def hot_offer_folder(tmp_path_factory):
 @pytest.mark.parametrize("name", ["repost_pairs", "repost_clusters", "employer_alias_groups"])
 def test_a_hot_offer_loses_no_link(spark, hot_offer_folder, name):
     assert_same_rows(QUERIES[name](spark, hot_offer_folder), run_sql(hot_offer_folder, name))
+
+
+@pytest.mark.parametrize("direction", [1, -1], ids=["start", "end"])
+def test_thousands_of_names_with_a_long_common_part_meet_only_their_variants(spark, tmp_path, direction):
+    draw = random.Random(12)
+    common = "".join(draw.choices(string.ascii_lowercase, k=48))
+    names = [common + "".join(draw.choices(string.ascii_lowercase, k=10)) for _ in range(5_000)]
+    names += ["12" + names[0], names[1][:20] + names[1][21:-1] + "3", names[2] + "holdings"]
+    offer = {"job_title": "Analyst", "primary_location_id": 1, "salary_min": 50_000.0}
+    folder = write_folder(
+        tmp_path,
+        companies=[{"company_id": id_, "company_name": name[::direction]} for id_, name in enumerate(names)],
+        jobs=[offer | {"job_id": id_, "company_id": id_} for id_ in range(len(names))],
+    )
+    pairs = {(row.job_id_a, row.job_id_b) for row in QUERIES["repost_pairs"](spark, folder).collect()}
+    assert pairs == {(0, 5_000), (1, 5_001)} | ({(2, 5_002)} if direction == 1 else set())
+
+
+def test_the_pairs_of_many_equal_stems_are_made_by_many_tasks(spark, tmp_path):
+    companies = [{"company_id": id_, "company_name": "Acme Data" + "!" * id_} for id_ in range(1_500)]
+    pairs = QUERIES["similar_employer_names"](spark, write_folder(tmp_path, companies=companies))
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 1_500 * 1_499 // 2
+    assert len(sizes) >= 6 and max(sizes) < sum(sizes) / 3

@@ -63,6 +63,12 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 1.5 * 90_000 / 8
 
 
+def test_a_plain_look_up_reads_its_rows_once(spark):
+    with overridden(spark, SHUFFLE_JOINS):
+        joined = look_up(spark.range(77_777), spark.range(90_000), "id", "left")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("77777") == 1
+
+
 def test_a_large_table_is_narrowed_only_to_a_small_batch(spark):
     table = spark.range(100_000)
     with overridden(spark, SHUFFLE_JOINS):
@@ -139,8 +145,8 @@ def test_keywords_match_whole_words(spark, most_inline):
     assert dict(tagged.collect()) == {text: named_keywords(text or "", [*KEYWORDS, "\\E"]) for text in texts}
 
 
-@pytest.mark.parametrize("small_group", [1_000, 1], ids=["compared", "keyed"])
-def test_near_names_are_all_found(spark, small_group):
+@pytest.mark.parametrize("small_group", [1_000, 40, 1], ids=["compared", "by_length", "keyed"])
+def test_near_names_are_all_found(spark, scratch, small_group):
     draw = random.Random(4)
     long_name = "".join(draw.choices("abcdé", k=60))
 
@@ -158,7 +164,7 @@ def test_near_names_are_all_found(spark, small_group):
         if g == h and ((distance := edit_distance(a, b)) <= 2 or a.startswith(b) or b.startswith(a))
     ]
     frame = spark.createDataFrame(rows, "offer string, stem string, id bigint")
-    assert_same_rows(near_name_pairs(frame, "offer", "stem", "id", small_group), expected)
+    assert_same_rows(near_name_pairs(frame, "offer", "stem", "id", scratch, small_group), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.7])
