@@ -38,21 +38,28 @@ def monthly_postings_by_level(warehouse: Warehouse) -> DataFrame:
     return monthly_postings(warehouse, "experience_level").withColumn("share_of_month", F.col("postings") / in_month)
 
 
-def month_over_month(warehouse: Warehouse) -> DataFrame:
-    """Every calendar month, empty ones included, with its change on the month before and the running total."""
-    counts, in_order = _per_month(warehouse), Window.orderBy("month")
-    months = calendar_spine(counts, F.min("month"), F.max("month"), "month", unit="month")
-    previous = F.lag("postings").over(in_order)
-    return (
-        months.join(counts, "month", "left")
-        .fillna(0)
-        .select(
-            year_month("month").alias("posting_month"),
-            "postings",
-            previous.alias("previous_postings"),
-            F.try_divide(F.col("postings") - previous, previous).alias("mom_change"),
-            F.sum("postings").over(in_order).alias("cumulative_postings"),
-        )
+def month_over_month(warehouse: Warehouse, at_any_date: Warehouse | None = None) -> DataFrame:
+    """Every calendar month, empty ones included, with its change on the month before and the running total.
+
+    If ``warehouse`` is sliced by date, ``at_any_date`` is the same without that slicer. The whole month before is
+    then counted there, so that the first selected month has one too.
+    """
+
+    def every_month(counted: Warehouse) -> DataFrame:
+        counts = _per_month(counted)
+        months = calendar_spine(counts, F.min("month"), F.max("month"), "month", unit="month")
+        return months.join(counts, "month", "left").fillna(0)
+
+    in_order, previous = Window.orderBy("month"), F.col("previous_postings")
+    months = every_month(at_any_date or warehouse).withColumn("previous_postings", F.lag("postings").over(in_order))
+    if at_any_date:
+        months = every_month(warehouse).join(months.drop("postings"), "month")
+    return months.select(
+        year_month("month").alias("posting_month"),
+        "postings",
+        previous,
+        F.try_divide(F.col("postings") - previous, previous).alias("mom_change"),
+        F.sum("postings").over(in_order).alias("cumulative_postings"),
     )
 
 

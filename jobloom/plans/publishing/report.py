@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,17 +72,20 @@ def _visuals(warehouse: Warehouse, selection: Selection, scratch: Scratch) -> di
     listed = sliced.replacing(
         skills=_chosen(warehouse, SKILL, selection.skills), locations=_chosen(warehouse, LOCATION, selection.countries)
     )
+    at_any_date = replace(selection, posted_from=None, posted_to=None).apply(warehouse)
     aggregates = {
         "cards": partial(slicers.measures, sliced, {"report": Selection()}),
         "skill_shares": partial(slicers.skill_shares, warehouse, selection),
         "skill_pay": partial(skills.demand_versus_pay, listed),
         "countries": partial(demand.country_demand, listed),
-        "months": partial(trends.month_over_month, sliced),
-        "companies": partial(employers.scorecards, sliced),
+        "months": partial(trends.month_over_month, sliced, at_any_date),
+        "companies": partial(employers.scorecards, listed),
     }
     shared = scratch.keep_all(run_together(warehouse.spark, aggregates))
     cards, shares, months = shared["cards"], shared["skill_shares"], shared["months"]
     by_demand = [F.desc("skill_postings"), "skill"]
+    # As in the shares, the skill slicer is lifted from the denominator.
+    percent = F.bround(F.col("postings") * 100 / overall(shares, F.max("base_jobs")), 1)
     return {
         "executive_summary/cards": cards.select(
             "total_jobs",
@@ -117,7 +120,7 @@ def _visuals(warehouse: Warehouse, selection: Selection, scratch: Scratch) -> di
         ),
         "skills/demand": shares,
         "skills/heat_map": skills.cooccurrence_matrix(listed),
-        "skills/demand_versus_pay": shared["skill_pay"],
+        "skills/demand_versus_pay": shared["skill_pay"].withColumn("pct", percent),
         "geography/cards": cards.select("multi_country_share"),
         "geography/countries": shared["countries"],
         "geography/top_countries": top_k(shared["countries"], LIST_LENGTH, demand.by_postings("country_name")),
