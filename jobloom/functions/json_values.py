@@ -24,7 +24,8 @@ def parse_document(text: Column) -> Column:
 
     def if_complete(pair: Column) -> Column:
         reached_end = F.try_variant_get(pair, "$[1]", "string") == _END_MARKER
-        return F.when(reached_end, F.try_variant_get(pair, "$[0]", "variant"))
+        is_one_value = F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(reached_end & is_one_value, F.try_variant_get(pair, "$[0]", "variant"))
 
     return F.transform(F.array(marked), if_complete)[0]
 

@@ -22,21 +22,26 @@ from jobloom.plans.cleaning.rates import applicable_rates
 from jobloom.session import run_together
 from jobloom.sources.csv_tables import read_csv, write_csv_tables
 from jobloom.sources.dumps import read_dumps
-from jobloom.sources.schemas import CLEANED, TABLES
+from jobloom.sources.schemas import CLEANED
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import has_table, read_table
+from jobloom.sources.tables import has_table, read_table, read_tables, table_location, write_table
 from jobloom.sources.versions import Version, VersionedFolder, publish_table
 
 log = logging.getLogger(__name__)
 
+# Beside the CSV tables, whose rows are in no order: where each job's record stood in the dumps.
+ARRIVALS = "arrivals"
+
 
 def read_raw(spark: SparkSession, source: str, scratch: Scratch) -> DataFrame:
-    """The raw records in ``source``: its ``raw_postings`` table if it has one, else its ``jobs_*.json`` dumps."""
-    folder = VersionedFolder(spark, source).current_folder()
+    """The raw records in ``source``: those of all its crawls, else its ``raw_postings`` table, else its dumps."""
+    versions = VersionedFolder(spark, source)
+    folder = versions.current_folder()
+    if folder != versions.root and has_table(spark, folder, "seen_urls"):
+        return read_tables(spark, [run.folder for run in versions.history()], "raw_postings")
     if has_table(spark, folder, "raw_postings"):
         return read_table(spark, folder, "raw_postings")
-    crawl_runs = [run.folder for run in VersionedFolder(spark, source).history()]
-    return read_dumps(spark, [source, *crawl_runs], scratch).select(*TABLES["raw_postings"].names)
+    return read_dumps(spark, [source], scratch)
 
 
 def land(spark: SparkSession, dumps: str, output: str) -> DataFrame:
@@ -61,8 +66,7 @@ def clean(
             return None
         cleaned = scratch.keep(clean_records(first_records(records), rates))
         tables = {
-            # The order of the rows is what tells the load which job of a new company came first.
-            "jobs_clean": cleaned.orderBy(*RECORD_ORDER),
+            "jobs_clean": cleaned,
             "job_countries": countries_long(cleaned),
             "job_skills": skills_long(cleaned),
         }
@@ -70,6 +74,7 @@ def clean(
         with VersionedFolder(spark, output).publish(**facts) as version:
             actions = {
                 "tables": partial(write_csv_tables, spark, version.folder, declared),
+                ARRIVALS: partial(write_table, version.folder, ARRIVALS, cleaned.select("job_url", *RECORD_ORDER)),
                 "counters": quality_counters(records, cleaned).first,
             }
             version.facts["counters"] = run_together(spark, actions)["counters"].asDict()
@@ -82,10 +87,17 @@ def read_cleaned_table(spark: SparkSession, cleaned: str, name: str) -> DataFram
 
 
 def read_cleaned(spark: SparkSession, cleaned: str) -> DataFrame:
-    """The three cleaned tables as one row per job with ``countries``, ``skills`` and its order of ``arrival``."""
+    """The three cleaned tables as one row per job with ``countries``, ``skills`` and its order of ``arrival``.
+
+    That order tells the load which job of a new company came first. For CSV files of other tools it is row order.
+    """
     folder = VersionedFolder(spark, cleaned).current_folder()
-    arrival = F.struct(F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("serial"))
-    jobs = read_cleaned_table(spark, folder, "jobs_clean").withColumn("arrival", arrival)
+    jobs = read_cleaned_table(spark, folder, "jobs_clean")
+    if has_table(spark, folder, ARRIVALS):
+        arrivals = spark.read.parquet(table_location(folder, ARRIVALS))
+        jobs = jobs.join(arrivals.select("job_url", F.struct(*RECORD_ORDER).alias("arrival")), "job_url", "left")
+    else:
+        jobs = jobs.withColumn("arrival", F.struct("_metadata.file_name", F.monotonically_increasing_id().alias("row")))
     for table, name, names in (("job_countries", "country", "countries"), ("job_skills", "skill", "skills")):
         lists = read_cleaned_table(spark, folder, table).groupBy("job_url").agg(F.collect_set(name).alias(names))
         jobs = jobs.join(lists, "job_url", "left").withColumn(names, distinct_names(names))

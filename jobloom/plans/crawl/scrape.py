@@ -1,7 +1,8 @@
 """One resumable crawl over stored fetches.
 
 A run publishes its dump and the extended ledger as one version. A run that stops publishes neither, so the
-next one meets the same links again, and no record is lost or dumped twice.
+next one meets the same links again, and no record is lost or dumped twice. A dump is always numbered files, and its
+records are landed beside it as the table ``raw_postings``, so that no later job has to parse it.
 """
 
 from __future__ import annotations
@@ -10,21 +11,30 @@ from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import iso_text
+from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import first_per_key
 from jobloom.plans.crawl.links import link_of, link_sightings
 from jobloom.plans.crawl.pages import NO_POSTING, SCRAPED, outcome_counts, parse_pages, with_record
 from jobloom.session import run_together
-from jobloom.sources.dumps import read_records, write_dumps
-from jobloom.sources.files import child
-from jobloom.sources.json_files import LONGEST_SINGLE_FILE, read_json_arrays, sharded_name, write_empty_array
+from jobloom.sources.dumps import DUMP_PATTERN, write_dumps
+from jobloom.sources.files import FileStore, child
+from jobloom.sources.json_arrays import read_elements, require_intact
+from jobloom.sources.json_files import first_part_name, part_name, read_written_arrays, write_empty_array
 from jobloom.sources.keywords import read_keywords
-from jobloom.sources.schemas import POSTING_RECORD, TEXT
+from jobloom.sources.schemas import POSTING_RECORD, TABLES
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import has_table, read_for_parsing, read_table, table_location, write_tables
+from jobloom.sources.tables import (
+    has_table,
+    read_for_parsing,
+    read_tables,
+    table_location,
+    write_table,
+    write_tables,
+)
 from jobloom.sources.versions import Version, VersionedFolder
 from jobloom.vocabulary import BOARD_ADDRESS
 
@@ -35,58 +45,50 @@ JSON_LEDGER = "seen_urls.json"
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The links that earlier crawls have finished with, from a table or a JSON list; none if there is neither."""
-    if has_table(spark, folder, "seen_urls"):
-        return read_table(spark, folder, "seen_urls")
-    return read_json_arrays(spark, [folder], JSON_LEDGER, TEXT).select(F.col("element").alias("link"))
+    if has_table(spark, folder, "seen_urls") or not FileStore(spark, folder).exists(child(folder, JSON_LEDGER)):
+        return read_tables(spark, [folder], "seen_urls")
+    links = require_intact(read_elements(spark, [folder], [JSON_LEDGER], Scratch(spark), objects=False))
+    return links.select(F.parse_json("json").cast("string").alias("link"))
 
 
-def decide_links(
-    search_pages: DataFrame, detail_pages: DataFrame, ledger: DataFrame, keywords: DataFrame, board: str = BOARD_ADDRESS
-) -> DataFrame:
-    """One row per link that the ledger lacks, with the outcome and record of the fetch that decides it.
+def deciding_fetches(detail_pages: DataFrame, links: DataFrame, board: str, *columns: str) -> DataFrame:
+    """``link, fetch_id, outcome`` and other ``columns`` of the parsed fetch that decides each of ``links``.
 
-    That is its first fetch with a final outcome or, if all of them failed, its last.
+    That is its first fetch with a final outcome or, if all of them failed, its last. Pages of other links are dropped
+    before anything is parsed.
     """
-    new_links = link_sightings(search_pages).select("link").distinct().join(ledger, "link", "left_anti")
-    fetches = with_record(parse_pages(detail_pages), keywords).select(
-        link_of(F.col("url"), board).alias("link"), "fetch_id", "outcome", *POSTING_RECORD.names
-    )
+    linked = detail_pages.withColumn("link", link_of(F.col("url"), board))
+    parsed = parse_pages(look_up(linked, links.select("link"), "link", "left_semi"))
     final = F.col("outcome").isin(*FINAL_OUTCOMES)
-    sequence = [F.unix_micros("scraped_at"), F.col("fetch_id")]
+    sequence = [F.unix_micros("fetched_at"), F.col("fetch_id")]
     preference = [~final, *[F.when(final, step).otherwise(F.bitwise_not(step)) for step in sequence]]
-    return new_links.join(first_per_key(fetches, "link", preference), "link", "left").fillna({"outcome": NOT_FETCHED})
+    return first_per_key(parsed.select("link", "fetch_id", "outcome", "fetched_at", *columns), "link", preference)
 
 
-def scrape(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    board: str = BOARD_ADDRESS,
-    shard_above: int = LONGEST_SINGLE_FILE,
-    **facts: Any,
-) -> Version:
+def scrape(spark: SparkSession, source: str, output: str, board: str = BOARD_ADDRESS, **facts: Any) -> Version:
     """Dump the postings behind all unseen links in ``source`` and extend the ledger.
 
     The ledger is that of the last run in ``output`` or, for a first run, the one in ``source``. Links whose pages
-    failed or were never fetched stay out of it, so a later run tries them again. A run with more than
-    ``shard_above`` records spreads its dump over several files.
+    failed or were never fetched stay out of it, so a later run tries them again.
     """
     runs = VersionedFolder(spark, output)
     with Scratch(spark) as scratch, runs.publish(**facts) as version:
         last_run = runs.current()
         ledger = read_ledger(spark, last_run.folder if last_run else source)
-        pages = [read_for_parsing(spark, source, name) for name in ("search_pages", "detail_pages")]
-        decided = scratch.keep(decide_links(*pages, ledger, read_keywords(spark, source), board))
+        sighted = link_sightings(read_for_parsing(spark, source, "search_pages")).select("link").distinct()
+        new_links = scratch.keep(sighted.join(ledger, "link", "left_anti"))
+        fetches = deciding_fetches(read_for_parsing(spark, source, "detail_pages"), new_links, board, "url", "posting")
+        decided = scratch.keep(new_links.join(fetches, "link", "left").fillna({"outcome": NOT_FETCHED}))
         counts = version.facts["outcomes"] = outcome_counts(decided)
         tables = {
             "seen_urls": ledger.unionByName(decided.where(F.col("outcome").isin(*FINAL_OUTCOMES)).select("link")),
             "outcomes": decided.select("link", "outcome", "fetch_id"),
         }
-        scraped = decided.where(F.col("outcome") == SCRAPED)
+        records = with_record(decided.where(F.col("outcome") == SCRAPED), read_keywords(spark, source))
         run_together(
             spark,
             {
-                "dump": partial(_write_dump, scraped, counts.get(SCRAPED, 0), version.folder, shard_above),
+                "dump": partial(_write_dump, records, counts.get(SCRAPED, 0), version.folder),
                 "tables": partial(write_tables, spark, version.folder, tables),
             },
         )
@@ -95,7 +97,8 @@ def scrape(
 
 def run_report(spark: SparkSession, run: Version, board: str = BOARD_ADDRESS) -> DataFrame:
     """Each link of a run with its outcome and whether the files of that run really hold it."""
-    dumped = read_records(spark, [run.folder]).select(link_of(F.col("job_url"), board).alias("link"))
+    records = read_written_arrays(spark, run.folder, [DUMP_PATTERN], POSTING_RECORD)
+    dumped = records.select(link_of(F.col("element.job_url"), board).alias("link"))
     return (
         spark.read.parquet(table_location(run.folder, "outcomes"))
         .join(dumped.withColumn("in_dump", F.lit(True)), "link", "left")
@@ -104,16 +107,11 @@ def run_report(spark: SparkSession, run: Version, board: str = BOARD_ADDRESS) ->
     )
 
 
-def _write_dump(records: DataFrame, count: int, folder: str, shard_above: int) -> None:
-    stem = datetime.now(timezone.utc).strftime("jobs_%Y%m%d_%H%M%S")
+def _write_dump(records: DataFrame, count: int, folder: str) -> None:
+    prefix = datetime.now(timezone.utc).strftime("jobs_%Y%m%d_%H%M%S_")
+    place = F.row_number().over(Window.partitionBy("dump_file").orderBy("fetch_id")).cast("long") - 1
+    filed = records.withColumns({"scraped_at": iso_text("scraped_at"), "dump_file": part_name(prefix, "link", count)})
+    landed = filed.withColumn("dump_pos", place).select(*TABLES["raw_postings"].names)
+    write_dumps(write_table(folder, "raw_postings", landed), folder)
     if not count:
-        write_empty_array(records.sparkSession, child(folder, f"{stem}.json"))
-        return
-    placed = records.withColumns(
-        {
-            "scraped_at": iso_text("scraped_at"),
-            "dump_file": sharded_name(stem, "link", count, shard_above),
-            "dump_pos": F.col("fetch_id"),
-        }
-    )
-    write_dumps(placed, folder)
+        write_empty_array(records.sparkSession, child(folder, first_part_name(prefix)))

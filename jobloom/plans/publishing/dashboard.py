@@ -1,12 +1,13 @@
 """The ten precomputed JSON documents behind a static dashboard.
 
-Each document is ``NAME.json``. The two that grow with the data, ``jobs`` and ``salary_distribution``, are spread
-over ``NAME_00000.json``, ``NAME_00001.json``, ... once they outgrow a file. No row passes through the process
-that submits the job.
+Each document is ``NAME.json``, at any size. The two that grow with the data, ``jobs`` and ``salary_distribution``,
+are always folders of arrays named ``part-00000.json``, ..., which ``_parts.json`` lists for a browser; the others
+are always files. No row passes through the process that submits the job.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
 from typing import Any
@@ -15,18 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from jobloom.operators.frames import constant_rows, count_by, labelled_union, union_all
+from jobloom.operators.frames import constant_rows, labelled_union, union_all
 from jobloom.operators.ranking import numbered
 from jobloom.plans.analytics import browsing, demand, employers, pay, skills, trends
 from jobloom.plans.warehouse.model import LOCATION, Warehouse
 from jobloom.session import run_together
 from jobloom.sources.files import FileStore, child
 from jobloom.sources.json_files import (
-    LONGEST_SINGLE_FILE,
     as_json,
-    file_name,
-    read_json_arrays,
-    sharded_name,
+    first_part_name,
+    part_name,
+    read_written_arrays,
     write_empty_array,
     write_json_arrays,
     write_text_files,
@@ -34,43 +34,39 @@ from jobloom.sources.json_files import (
 from jobloom.sources.versions import Version, VersionedFolder
 from jobloom.vocabulary import PAY
 
-ARRAY_DOCUMENTS = (
-    "skills",
-    "companies",
-    "countries",
-    "salary_by_experience",
-    "monthly_trend",
-    "skill_pairs",
-    "salary_distribution",
-    "jobs",
-)
+CHART_DOCUMENTS = ("skills", "companies", "countries", "salary_by_experience", "monthly_trend", "skill_pairs")
+ARRAY_DOCUMENTS = (*CHART_DOCUMENTS, "salary_distribution", "jobs")
+PART, PART_LIST = "part-", "_parts.json"
 
 
-def export_dashboard(
-    warehouse: Warehouse, output: str, shard_above: int = LONGEST_SINGLE_FILE, **facts: Any
-) -> Version:
-    """Publish all documents. The manifest lists their ``files``."""
-    spark = warehouse.spark
-    with VersionedFolder(spark, output).publish(**facts) as version:
-        actions = {
-            "objects": lambda: write_text_files(_objects(warehouse), version.folder),
-            "charts": lambda: write_json_arrays(_chart_elements(warehouse), version.folder),
-            "rows": lambda: write_json_arrays(_row_elements(warehouse, shard_above), version.folder),
-        }
-        run_together(spark, actions)
-        list_files = partial(FileStore(spark, version.folder).names, version.folder)
-        written = {name.removesuffix(".json").rstrip("_0123456789") for name in list_files()}
-        for document in set(ARRAY_DOCUMENTS) - written:
-            write_empty_array(spark, child(version.folder, f"{document}.json"))
-        version.facts["files"] = list_files()
+def export_dashboard(warehouse: Warehouse, output: str, **facts: Any) -> Version:
+    """Publish all documents as the next version of ``output``."""
+    with VersionedFolder(warehouse.spark, output).publish(**facts) as version:
+        write_dashboard(warehouse, version.folder)
     return version
 
 
+def write_dashboard(warehouse: Warehouse, folder: str) -> None:
+    """Write all documents into a folder that has none of them yet."""
+    total_jobs, salaried = warehouse.jobs.agg(F.count("*"), F.count(PAY)).first()
+    jobs = browsing.browser_rows(warehouse).select(F.xxhash64("job_url"), as_json("*"))
+    amounts = pay.whole_dollar_pay(warehouse).select(
+        "job_id", F.coalesce(F.col("salary").cast("string"), F.lit("null"))
+    )
+    actions = {
+        "objects": lambda: write_text_files(_objects(warehouse), folder),
+        "charts": partial(_write_charts, warehouse, folder),
+        "jobs": partial(_write_parts, jobs, total_jobs, child(folder, "jobs.json")),
+        "amounts": partial(_write_parts, amounts, salaried, child(folder, "salary_distribution.json")),
+    }
+    run_together(warehouse.spark, actions)
+
+
 def exported_entries(spark: SparkSession, export: Version) -> DataFrame:
     """Each document with the number of entries that it gives when it is read back."""
-    arrays = read_json_arrays(spark, [export.folder], f"{{{','.join(ARRAY_DOCUMENTS)}}}*.json", VariantType())
-    document = F.regexp_replace(file_name("path"), r"(_\d+)?\.json\z", "")
-    in_arrays = count_by(arrays, "path", name="entries").select(document.alias("document"), "entries")
+    arrays = read_written_arrays(spark, export.folder, [f"{name}.json" for name in ARRAY_DOCUMENTS], VariantType())
+    document = F.regexp_extract("path", rf"/(\w+)\.json(/{PART}\d+\.json)?\z", 1).alias("document")
+    in_arrays = arrays.groupBy("path").agg(F.count("element").alias("entries")).select(document, "entries")
 
     def read_object(name: str, data_type: str) -> DataFrame:
         return spark.read.text(child(export.folder, f"{name}.json")).select(F.from_json("value", data_type).alias(name))
@@ -132,18 +128,21 @@ def _ordered(report: DataFrame, order: Sequence[Column | str], fields: Sequence[
     return numbered(report, order, "position").select("position", as_json(*fields).alias("json"))
 
 
-def _row_elements(warehouse: Warehouse, shard_above: int) -> DataFrame:
-    """The arrays with an element per job."""
-    total_jobs, salaried = warehouse.jobs.agg(F.count("*"), F.count(PAY)).first()
-    jobs = browsing.browser_rows(warehouse).drop("first_skills")
-    job_rows = jobs.select(
-        sharded_name("jobs", "job_url", total_jobs, shard_above).alias("file"),
-        F.xxhash64("job_url").alias("position"),
-        as_json("*").alias("json"),
-    )
-    amounts = pay.whole_dollar_pay(warehouse).select(
-        sharded_name("salary_distribution", "job_id", salaried, shard_above).alias("file"),
-        F.col("job_id").alias("position"),
-        F.coalesce(F.col("salary").cast("string"), F.lit("null")).alias("json"),
-    )
-    return job_rows.unionByName(amounts)
+def _write_charts(warehouse: Warehouse, folder: str) -> None:
+    write_json_arrays(_chart_elements(warehouse), folder)
+    for location in (child(folder, f"{name}.json") for name in CHART_DOCUMENTS):
+        if not FileStore(warehouse.spark, folder).exists(location):
+            write_empty_array(warehouse.spark, location)
+
+
+def _write_parts(elements: DataFrame, count: int, folder: str) -> None:
+    """Write a document from ``count`` rows of a position and an element."""
+    spark = elements.sparkSession
+    if count:
+        write_json_arrays(
+            elements.toDF("position", "json").withColumn("file", part_name(PART, "position", count)), folder
+        )
+    else:
+        write_empty_array(spark, child(folder, first_part_name(PART)))
+    store = FileStore(spark, folder)
+    store.write_text(child(folder, PART_LIST), json.dumps(store.names(folder)))

@@ -1,7 +1,8 @@
 """The scheduled refresh: scrape, clean, load, views and both exports under one output location.
 
 Every stage publishes all or nothing and stamps its version with the number of the refresh. A refresh that was
-stopped is taken up under the same number, so finished stages are skipped and the rest run once.
+stopped is taken up under the same number, so finished stages are skipped and the rest run once. A later refresh parses
+only new pages and new dumps, and writes to the warehouse only the postings that cleaning gives differently.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.plans.cleaning.jobs import clean, read_raw
+from jobloom.plans.cleaning.jobs import clean, read_cleaned
 from jobloom.plans.cleaning.rates import published_rates
 from jobloom.plans.crawl.scrape import scrape
 from jobloom.plans.publishing.dashboard import export_dashboard
@@ -21,9 +22,10 @@ from jobloom.plans.publishing.star import export_star
 from jobloom.plans.publishing.views import create_views
 from jobloom.plans.warehouse.load import load
 from jobloom.plans.warehouse.store import has_warehouse, starting_state
-from jobloom.sources.dumps import read_dumps
+from jobloom.sources.dumps import dump_names, read_dumps
 from jobloom.sources.files import child
 from jobloom.sources.scratch import Scratch
+from jobloom.sources.tables import has_table, read_tables, write_table
 from jobloom.sources.versions import Version, VersionedFolder
 from jobloom.vocabulary import BOARD_ADDRESS
 
@@ -56,25 +58,53 @@ def refresh(spark: SparkSession, source: str, output: str, board: str = BOARD_AD
 
     seed = source if has_warehouse(spark, source) else None
     crawl = stage("crawl", partial(scrape, spark, source, board=board))
-    cleaned = stage("cleaned", partial(_clean_all_records, spark, source, child(output, "crawl")))
-    loaded = stage("warehouse", partial(load, spark, cleaned.folder, seed=seed)) if cleaned else None
+    cleaned = stage("cleaned", partial(_clean_all_records, spark, source, output))
+    already_loaded = last.facts.get("cleaned") if last else None
+    loaded = cleaned and stage("warehouse", partial(_load_changes, spark, cleaned.folder, already_loaded, seed))
     warehouse = starting_state(spark, child(output, "warehouse"), seed=seed)
     create_views(warehouse)
     star = stage("star", partial(export_star, warehouse))
     dashboard = stage("dashboard", partial(export_dashboard, warehouse))
-    with finished.publish(refresh=number):
+    with finished.publish(refresh=number, cleaned=cleaned and cleaned.folder):
         return Refresh(crawl, cleaned, loaded, star, dashboard)
 
 
-def _clean_all_records(spark: SparkSession, source: str, crawls: str, output: str, refresh: int) -> Version | None:
-    with Scratch(spark) as scratch:
-        records = _all_records(spark, source, crawls, scratch)
-        return clean(spark, records, output, published_rates(spark, source), refresh=refresh)
-
+def _clean_all_records(spark: SparkSession, source: str, root: str, output: str, refresh: int) -> Version | None:
+    """Clean the source's raw records followed by those of every crawl, in an order that no clock can upset."""
+    runs = [run.folder for run in VersionedFolder(spark, child(root, "crawl")).history()]
+    run = F.regexp_extract("_metadata.file_path", r"/v(\d+)/raw_postings\.parquet/[^/]+\z", 1)
+    crawled = read_tables(spark, runs, "raw_postings").withColumn("run", run)
+    landed = _landed(spark, source, child(root, "landed"))
+    earlier = read_tables(spark, landed, "raw_postings").withColumn("run", F.lit(""))
+    records = earlier.unionByName(crawled).withColumn("dump_file", F.concat(F.lpad("run", 12, "0"), "dump_file"))
+    return clean(spark, records.drop("run"), output, published_rates(spark, source), refresh=refresh)
+
+
+def _landed(spark: SparkSession, source: str, output: str) -> list[str]:
+    """The folders that hold the source's records as a table. Dumps that were not landed yet are landed now."""
+    if has_table(spark, folder := VersionedFolder(spark, source).current_folder(), "raw_postings"):
+        return [folder]
+    landings = VersionedFolder(spark, output)
+    done = {name for landing in landings.history() for name in landing.facts["dumps"]}
+    if new := [name for name in dump_names(spark, source) if name not in done]:
+        with Scratch(spark) as scratch, landings.publish(dumps=new) as landing:
+            write_table(landing.folder, "raw_postings", read_dumps(spark, [source], scratch, new))
+    return [landing.folder for landing in landings.history()]
+
+
+def _load_changes(
+    spark: SparkSession, cleaned: str, already_loaded: str | None, seed: str | None, warehouse: str, refresh: int
+) -> Version:
+    if not already_loaded:
+        return load(spark, cleaned, warehouse, seed, refresh=refresh)
+
+    def with_digest(postings: DataFrame) -> DataFrame:
+        settled = postings.withColumns({names: F.sort_array(names) for names in ("skills", "countries")})
+        content = settled.withColumn("microseconds", F.unix_micros("scraped_at"))
+        digest = F.sha2(F.to_json(F.struct(*content.drop("arrival").columns)), 256)
+        return content.withColumn("digest", digest).drop("microseconds")
 
-def _all_records(spark: SparkSession, source: str, crawls: str, scratch: Scratch) -> DataFrame:
-    """The source's raw records followed by those of every crawl, in an order that no clock can upset."""
-    runs = [run.folder for run in VersionedFolder(spark, crawls).history()]
-    crawled = read_dumps(spark, runs, scratch).withColumn("dump_file", F.concat(F.lit("2/"), "dump_path"))
-    earlier = read_raw(spark, source, scratch).withColumn("dump_file", F.concat(F.lit("1/"), "dump_file"))
-    return earlier.unionByName(crawled.drop("dump_path"))
+    with Scratch(spark) as scratch:
+        unchanged = scratch.keep(with_digest(read_cleaned(spark, already_loaded)).select("job_url", "digest"))
+        changed = with_digest(read_cleaned(spark, cleaned)).join(unchanged, ["job_url", "digest"], "left_anti")
+        return load(spark, scratch.keep(changed.drop("digest")), warehouse, seed, incremental=True, refresh=refresh)

@@ -58,14 +58,21 @@ def star_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def export_star(warehouse: Warehouse, output: str, **facts: Any) -> Version:
     """Publish the seven tables. The manifest lists each table's rows and the types of its columns."""
-    spark, tables = warehouse.spark, star_tables(warehouse)
-    columns = {name: table.schema.toNullable().toDDL() for name, table in tables.items()}
-    with VersionedFolder(spark, output).publish(columns=columns, **facts) as version:
-        actions = {"files": partial(write_csv_tables, spark, version.folder, tables), "rows": _sizes(tables).collect}
-        version.facts["rows"] = dict(run_together(spark, actions)["rows"])
+    with VersionedFolder(warehouse.spark, output).publish(**facts) as version:
+        version.facts.update(write_star(warehouse, version.folder))
     return version
 
 
+def write_star(warehouse: Warehouse, folder: str) -> dict[str, dict]:
+    """Write the tables into a folder that has none of them yet, and return their ``columns`` and ``rows``."""
+    spark, tables = warehouse.spark, star_tables(warehouse)
+    actions = {"files": partial(write_csv_tables, spark, folder, tables), "rows": _sizes(tables).collect}
+    return {
+        "columns": {name: table.schema.toNullable().toDDL() for name, table in tables.items()},
+        "rows": dict(run_together(spark, actions)["rows"]),
+    }
+
+
 def read_star_table(spark: SparkSession, export: Version, name: str) -> DataFrame:
     """One exported table as a BI tool would read it."""
     return read_csv(spark, export.folder, name, StructType.fromDDL(export.facts["columns"][name]))

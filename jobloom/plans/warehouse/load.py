@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.plans.cleaning.jobs import read_cleaned
+from jobloom.plans.cleaning.postings import RECORD_ORDER, clean_records, first_records
+from jobloom.plans.cleaning.rates import latest_rates
 from jobloom.plans.warehouse.merge import Merge, rejected
-from jobloom.plans.warehouse.store import starting_state
+from jobloom.plans.warehouse.store import open_layer, starting_state, write_warehouse
 from jobloom.session import run_together
 from jobloom.sources.schemas import CLEANED
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import write_tables
-from jobloom.sources.versions import Version, VersionedFolder
+from jobloom.sources.tables import read_table
+from jobloom.sources.versions import NextLayer, Version, VersionedFolder
 
 
 def load(
@@ -30,22 +32,38 @@ def load(
 
     ``cleaned`` is the location of the three cleaned CSV tables, or a stored table as :class:`Merge` takes it.
     A warehouse that does not exist yet starts from the one at ``seed``, or empty. An ``incremental`` load writes
-    only its changes, so it costs what the batch costs; such versions are read through ``open_warehouse``.
+    only its changes; such versions are read through ``open_warehouse``. It scans the stored URLs and names to match
+    them, but no bridge: each manifest hands the highest ids on to the next load.
     """
     versions = VersionedFolder(spark, warehouse)
-    increment = incremental and versions.accepts_increment()
-    with Scratch(spark) as scratch, versions.publish(increment=increment, **facts) as version:
+    layer = versions.next_layer() if incremental else NextLayer([], [])
+    with Scratch(spark) as scratch, versions.publish(**layer.facts, **facts) as version:
+        previous = versions.current()
+        known = previous.facts.get("highest_ids") if previous else None
         postings = cleaned if isinstance(cleaned, DataFrame) else scratch.keep(read_cleaned(spark, cleaned))
-        merge = Merge.plan(starting_state(spark, warehouse, seed), postings, scratch)
+        merge = Merge.plan(starting_state(spark, warehouse, seed), postings, scratch, known=known)
+        oldest, *newer = *(open_layer(spark, absorbed) for absorbed in layer.absorbs), merge.changes()
+        tables = oldest.after(*newer) if layer.beneath else merge.merged()
         change = F.when(F.col("is_new"), "inserted").otherwise("updated")
-        tables = {
-            **(merge.changes() if increment else merge.merged()).tables(),
+        beside = {
             "loaded_jobs": merge.keys.select("job_id", change.alias("change")),
             "rejected": rejected(merge.cleaned).select("reason", *CLEANED["jobs_clean"].names),
         }
         actions = {
-            "tables": partial(write_tables, spark, version.folder, tables),
-            "statistics": merge.statistics().first,
+            "tables": partial(write_warehouse, version, tables, layer.beneath, **beside),
+            "statistics": lambda: merge.statistics().first().asDict(),
+            "highest_ids": lambda: merge.highest_ids(known).first().asDict(),
         }
-        version.facts["statistics"] = run_together(spark, actions)["statistics"].asDict()
+        done = run_together(spark, actions)
+        version.facts.update(statistics=done["statistics"], highest_ids=done["highest_ids"])
     return version
+
+
+def load_raw(
+    spark: SparkSession, source: str, warehouse: str, seed: str | None = None, incremental: bool = False
+) -> Version:
+    """Clean the table ``raw_postings`` in ``source`` at its ``fx_rates`` and load it, without CSV tables between."""
+    records = first_records(read_table(spark, source, "raw_postings")).withColumn("arrival", F.struct(*RECORD_ORDER))
+    with Scratch(spark) as scratch:
+        cleaned = scratch.keep(clean_records(records, latest_rates(read_table(spark, source, "fx_rates"))))
+        return load(spark, cleaned, warehouse, seed, incremental)

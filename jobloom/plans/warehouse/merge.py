@@ -5,6 +5,7 @@ Cleaned postings carry ``skills`` and ``countries`` as arrays of distinct names,
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,20 +41,35 @@ def rejected(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
-def missing_rows(stored: Warehouse, dimension: Dimension, candidates: DataFrame) -> DataFrame:
+def highest_id(stored: Warehouse, id_column: str, known: Mapping[str, int] | None = None) -> Column:
+    """The highest id of a kind in use, scanned for unless ``known`` from an earlier load.
+
+    Dangling references count too, or a new row could inherit one of them.
+    """
+    if known:
+        return F.lit(known[id_column]).cast("long")
+    references = [stored.table(name).select(id_column) for name in WAREHOUSE if id_column in WAREHOUSE[name].names]
+    if id_column == LOCATION.id:
+        references.append(stored.jobs.select(LOCATION.job_column))
+    return overall(union_all(ids.toDF("id") for ids in references), zero_if_null(F.max("id")))
+
+
+def missing_rows(
+    stored: Warehouse, dimension: Dimension, candidates: DataFrame, known: Mapping[str, int] | None = None
+) -> DataFrame:
     """The candidates, one per name, that a dimension lacks, as rows with new ids."""
-    references = [stored.table(dimension.table).select(dimension.id)]
-    if dimension.job_column:
-        references.append(stored.jobs.select(dimension.job_column))
-    if dimension.bridge:
-        references.append(stored.table(dimension.bridge).select(dimension.id))
     unknown = candidates.join(stored.names(dimension), dimension.name, "left_anti")
     unnumbered = unknown.withColumn(dimension.id, F.lit(None).cast("long"))
-    numbered = fill_ids(unnumbered, dimension.id, dimension.name, _highest_id(references))
+    numbered = fill_ids(unnumbered, dimension.id, dimension.name, highest_id(stored, dimension.id, known))
     return numbered.select(*WAREHOUSE[dimension.table].names)
 
 
-def new_dimension_rows(stored: Warehouse, incoming: DataFrame) -> dict[str, DataFrame]:
+def new_dimension_rows(
+    stored: Warehouse,
+    incoming: DataFrame,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    known: Mapping[str, int] | None = None,
+) -> dict[str, DataFrame]:
     """By table, the rows that accepted postings add. A new company takes the URL of its first posting."""
     employers = incoming.select(
         F.col("company_clean").alias(COMPANY.name), null_if_empty("company_url").alias("company_url"), "arrival"
@@ -64,18 +80,17 @@ def new_dimension_rows(stored: Warehouse, incoming: DataFrame) -> dict[str, Data
         SKILL: incoming.select(F.explode("skills").alias(SKILL.name)).distinct(),
         LOCATION: incoming.select(F.explode(countries).alias(LOCATION.name)).distinct(),
     }
-    return {dimension.table: missing_rows(stored, dimension, names) for dimension, names in candidates.items()}
+    return {d.table: missing_rows(stored, d, candidates[d], known) for d in dimensions}
 
 
-def job_keys(stored: Warehouse, incoming: DataFrame) -> DataFrame:
+def job_keys(stored: Warehouse, incoming: DataFrame, known: Mapping[str, int] | None = None) -> DataFrame:
     """Each accepted URL with its stored or new ``job_id``, whether it ``is_new``, and the names it refers to."""
-    references = [table.select("job_id") for table in (stored.jobs, stored.job_skills, stored.job_locations)]
     looked_up = (
         incoming.select("job_url", "company_clean", "primary_country", "skills", "countries")
         .join(narrowed_to(stored.jobs.select("job_url", "job_id"), incoming, "job_url"), "job_url", "left")
         .withColumn("is_new", F.col("job_id").isNull())
     )
-    return fill_ids(looked_up, "job_id", "job_url", _highest_id(references))
+    return fill_ids(looked_up, "job_id", "job_url", highest_id(stored, "job_id", known))
 
 
 @dataclass(frozen=True)
@@ -88,12 +103,29 @@ class Merge:
     new_rows: dict[str, DataFrame]
 
     @classmethod
-    def plan(cls, stored: Warehouse, cleaned: DataFrame, scratch: Scratch) -> Merge:
-        """Settle the ids. ``cleaned`` is read several times, so it should be a stored table."""
+    def plan(
+        cls,
+        stored: Warehouse,
+        cleaned: DataFrame,
+        scratch: Scratch,
+        dimensions: Sequence[Dimension] = DIMENSIONS,
+        known: Mapping[str, int] | None = None,
+    ) -> Merge:
+        """Settle the ids of jobs and ``dimensions``. ``cleaned`` is read several times, so it should be stored."""
         incoming = accepted(cleaned)
-        kept = scratch.keep_all({"keys": job_keys(stored, incoming), **new_dimension_rows(stored, incoming)})
+        new_rows = new_dimension_rows(stored, incoming, dimensions, known)
+        kept = scratch.keep_all({"keys": job_keys(stored, incoming, known), **new_rows})
         return cls(stored, cleaned, kept.pop("keys"), kept)
 
+    def highest_ids(self, known: Mapping[str, int] | None = None) -> DataFrame:
+        """One row: the highest id of each kind after the merge, for the next one to start from."""
+        given = {"job_id": self.keys} | {dimension.id: self.new_rows[dimension.table] for dimension in DIMENSIONS}
+        highest = [
+            F.greatest(highest_id(self.stored, name, known), overall(rows, F.max(name))).alias(name)
+            for name, rows in given.items()
+        ]
+        return self.stored.spark.range(0, 1, 1, 1).select(*highest)
+
     def changes(self) -> Warehouse:
         """The new dimension rows, the incoming jobs with their ids, and all links of those jobs."""
         by_bridge = {dimension.bridge: dimension for dimension in BRIDGED}
@@ -158,8 +190,3 @@ class Merge:
             .join(ids.select("job_url", "job_id", "company_id", "primary_location_id"), "job_url")
             .select(*WAREHOUSE["jobs"].names)
         )
-
-
-def _highest_id(references: list[DataFrame]) -> Column:
-    """The highest id in use. Dangling references count too, or a new row could inherit one of them."""
-    return overall(union_all(ids.toDF("id") for ids in references), zero_if_null(F.max("id")))

@@ -13,9 +13,9 @@ from jobloom.operators.joins import look_up
 from jobloom.operators.keywords import tag_keywords
 from jobloom.plans.warehouse.merge import missing_rows
 from jobloom.plans.warehouse.model import SKILL, Warehouse
-from jobloom.plans.warehouse.store import starting_state
+from jobloom.plans.warehouse.store import starting_state, write_warehouse
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import write_tables
+from jobloom.sources.tables import write_table
 from jobloom.sources.versions import Version, VersionedFolder
 
 
@@ -49,7 +49,7 @@ def retag(spark: SparkSession, warehouse: str, keywords: DataFrame, seed: str |
     with Scratch(spark) as scratch, VersionedFolder(spark, warehouse).publish() as version:
         stored = starting_state(spark, warehouse, seed)
         retagging = plan_retagging(stored, keywords, scratch)
-        tables = {**stored.replacing(**retagging.tables).tables(), "tag_changes": retagging.changes}
-        changes = write_tables(spark, version.folder, tables)["tag_changes"]
+        changes = write_table(version.folder, "tag_changes", retagging.changes)
+        write_warehouse(version, stored.replacing(**retagging.tables))
         version.facts["tags"] = dict(count_by(changes, "change").collect())
     return version

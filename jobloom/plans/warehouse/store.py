@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.plans.warehouse.model import Warehouse
+from jobloom.sources.files import FileStore, child
 from jobloom.sources.schemas import WAREHOUSE
-from jobloom.sources.tables import empty_table, has_table, read_for_parsing, read_table
-from jobloom.sources.versions import VersionedFolder
+from jobloom.sources.tables import empty_table, has_table, read_for_parsing, read_table, table_location, write_tables
+from jobloom.sources.versions import POINTER, Version, VersionedFolder
+
+# In every version: for each table, the SQL statement that makes it a view.
+DEFINITIONS = "tables.json"
 
 
 def open_warehouse(spark: SparkSession, location: str, for_parsing: str | None = None) -> Warehouse:
@@ -21,7 +27,7 @@ def open_warehouse(spark: SparkSession, location: str, for_parsing: str | None =
     def read(folder: str, name: str) -> DataFrame:
         return (read_for_parsing if name == for_parsing else read_table)(spark, folder, name)
 
-    folders = [version.folder for version in VersionedFolder(spark, location).since_last_full()] or [location]
+    folders = [version.folder for version in VersionedFolder(spark, location).layers()] or [location]
     base, *increments = [Warehouse(spark, partial(read, folder)) for folder in folders]
     return base.after(*increments)
 
@@ -35,3 +41,50 @@ def starting_state(spark: SparkSession, location: str, seed: str | None = None)
     if has_warehouse(spark, location):
         return open_warehouse(spark, location)
     return open_warehouse(spark, seed) if seed else Warehouse(spark, lambda name: empty_table(spark, WAREHOUSE[name]))
+
+
+def open_layer(spark: SparkSession, version: Version) -> Warehouse:
+    """The tables of one version alone: a complete state, or a set of changes."""
+    return Warehouse(spark, partial(read_table, spark, version.folder))
+
+
+def write_warehouse(version: Version, tables: Warehouse, beneath: Sequence[Version] = (), **beside: DataFrame) -> None:
+    """Fill a version with the six tables, or with changes to the layers ``beneath``, and any tables ``beside``."""
+    write_tables(tables.spark, version.folder, tables.tables() | beside)
+    store = FileStore(tables.spark, version.folder)
+    folders = [store.qualified(layer.folder) for layer in (*beneath, version)]
+    store.write_text(child(version.folder, DEFINITIONS), json.dumps(_table_definitions(folders)))
+
+
+def tables_script(spark: SparkSession, location: str) -> str:
+    """Spark SQL that makes views of the six tables, from the version that is current whenever it is run."""
+    root = FileStore(spark, location).qualified(location)
+    if VersionedFolder(spark, location).current() is None:
+        statements = list(_table_definitions([root]).values())
+    else:
+        opening = f"CREATE OR REPLACE TEMPORARY VIEW warehouse_tables AS FROM json.{_quoted(root)[:-1]}/"
+        text = opening.replace("\\", "\\\\").replace("'", "\\'")
+        found = [f"SELECT '{text}' || value || '/{DEFINITIONS}`' FROM text.{_quoted(child(root, POINTER))}"]
+        found += [f"SELECT {name} FROM warehouse_tables" for name in WAREHOUSE]
+        statements = ["DECLARE OR REPLACE VARIABLE table_definition STRING"]
+        for query in found:
+            statements += [f"SET VARIABLE table_definition = ({query})", "EXECUTE IMMEDIATE table_definition"]
+    return "".join(f"{statement};\n" for statement in statements)
+
+
+def _table_definitions(folders: Sequence[str]) -> dict[str, str]:
+    def stored(folder: str, name: str) -> str:
+        return f"parquet.{_quoted(table_location(folder, name))}"
+
+    def current_rows(age: int, name: str) -> str:
+        rows = f"SELECT {', '.join(WAREHOUSE[name].names)} FROM {stored(folders[age], name)}"
+        reloaded = " UNION ALL ".join(f"SELECT job_id FROM {stored(later, 'jobs')}" for later in folders[age + 1 :])
+        is_replaced = reloaded and "job_id" in WAREHOUSE[name].names
+        return f"{rows} LEFT ANTI JOIN ({reloaded}) USING (job_id)" if is_replaced else rows
+
+    layered = {name: " UNION ALL ".join(current_rows(age, name) for age in range(len(folders))) for name in WAREHOUSE}
+    return {name: f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {rows}" for name, rows in layered.items()}
+
+
+def _quoted(location: str) -> str:
+    return f"`{location.replace('`', '``')}`"

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import fnmatch
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from jobloom.operators.joins import look_up
-from jobloom.sources.json_files import as_json, file_name, read_json_arrays, write_json_arrays
+from jobloom.functions.json_values import json_type
+from jobloom.operators.frames import computed_once
+from jobloom.sources.files import FileStore
+from jobloom.sources.json_arrays import read_elements, require_intact
+from jobloom.sources.json_files import as_json, file_name, write_json_arrays
 from jobloom.sources.schemas import POSTING_RECORD
 from jobloom.sources.scratch import Scratch
 
 DUMP_PATTERN = "jobs_*.json"
+AMOUNTS = ("salary_min", "salary_max")
+DECIMAL_NUMBER = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
+
+_AS_GIVEN = StructType([StructField(f.name, VariantType()) if f.name in AMOUNTS else f for f in POSTING_RECORD])
 
 
 def write_dumps(records: DataFrame, folder: str) -> None:
@@ -25,28 +35,38 @@ def write_dumps(records: DataFrame, folder: str) -> None:
     write_json_arrays(elements, folder)
 
 
-def read_records(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The records of all dumps in ``folders``, without their places."""
-    return read_json_arrays(spark, folders, DUMP_PATTERN, POSTING_RECORD).select("element.*")
+def dump_names(spark: SparkSession, folder: str) -> list[str]:
+    return fnmatch.filter(FileStore(spark, folder).names(folder), DUMP_PATTERN)
 
 
-def read_dumps(spark: SparkSession, folders: Sequence[str], scratch: Scratch) -> DataFrame:
-    """The records of all dumps in ``folders`` with ``dump_path``, ``dump_file`` and the gap-free ``dump_pos``.
+def read_dumps(
+    spark: SparkSession, folders: Sequence[str], scratch: Scratch, names: Sequence[str] | None = None
+) -> DataFrame:
+    """The records of all dumps in ``folders``, or of the named ones, with ``dump_file`` and the gap-free ``dump_pos``.
 
-    Each split of a file counts its own records. Only those counts are added up per file, so a large dump is
-    never sorted by one task.
+    A file that is not one complete array of records is an error.
     """
-    elements = read_json_arrays(spark, folders, DUMP_PATTERN, POSTING_RECORD)
-    counted = scratch.keep(elements.withColumn("serial", F.monotonically_increasing_id()))
-    earlier_records = F.sum("records").over(Window.partitionBy("path").orderBy("split")) - F.col("records")
-    shifts = (
-        counted.groupBy("path", "split")
-        .agg(F.count("*").alias("records"), F.min("serial").alias("first_serial"))
-        .select("path", "split", (earlier_records - F.col("first_serial")).alias("shift"))
-    )
-    return look_up(counted, scratch.keep(shifts), ["path", "split"], spread_by="serial").select(
-        "element.*",
-        F.col("path").alias("dump_path"),
+    patterns = [DUMP_PATTERN] if names is None else [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", name) for name in names]
+    records = typed_records(require_intact(read_elements(spark, folders, patterns, scratch)))
+    return records.select(*POSTING_RECORD.names, "dump_file", "dump_pos")
+
+
+def typed_records(elements: DataFrame) -> DataFrame:
+    """The elements of dumps as records, each amount also as ``given_NAME``, a variant.
+
+    An amount may be a number or a text that holds one. Any other value of the wrong type costs only its own field.
+    """
+    record = F.col("record")
+    fields = {name: _amount(record[name]) if name in AMOUNTS else record[name] for name in POSTING_RECORD.names}
+    return computed_once(elements, record=F.from_json("json", _AS_GIVEN)).select(
+        *[value.alias(name) for name, value in fields.items()],
         file_name("path").alias("dump_file"),
-        (F.col("serial") + F.col("shift")).alias("dump_pos"),
+        F.col("place").alias("dump_pos"),
+        *[record[name].alias(f"given_{name}") for name in AMOUNTS],
     )
+
+
+def _amount(given: Column) -> Column:
+    text = F.when(json_type(given).isin("number", "string"), given.cast("string"))
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

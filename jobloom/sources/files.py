@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +17,7 @@ class FileStore:
     """The file system that holds ``location``. Meant for listings and small control files, never for table data."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,6 +33,14 @@ class FileStore:
         status = self._fs.getFileStatus(self._path(location))
         return status.getLen() if status.isFile() else None
 
+    def folder_size(self, folder: str) -> int:
+        """Bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def qualified(self, location: str) -> str:
+        """The location with its scheme and from the root, so that it means the same to any session."""
+        return self._fs.makeQualified(self._path(str(location))).toString()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of the folder's entries; none if it does not exist."""
         if not self.exists(folder):
@@ -52,11 +63,19 @@ class FileStore:
             stream.close()
 
     def write_text(self, location: str, text: str) -> None:
-        stream = self._fs.create(self._path(location))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        _write(self._fs.create(self._path(location)), text)
+
+    def swap_text(self, location: str, text: str) -> None:
+        """Give a file new content in one step: a reader finds the old text or the new, never a part."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        draft, target = self._path(f"{location}.{uuid.uuid4().hex}"), self._path(location)
+        # The local file system keeps checksums in a second file, which could not change in the same step.
+        fs = self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+        _write(fs.create(draft), text)
+        if not fs.rename(draft, target):
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(draft, target, options)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file a name that must still be free."""
@@ -68,3 +87,10 @@ class FileStore:
     def remove_own_folder(self, folder: str) -> None:
         """Remove a folder that the caller created under a fresh name during this run."""
         self._fs.delete(self._path(folder), True)
+
+
+def _write(stream: JavaObject, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

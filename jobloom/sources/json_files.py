@@ -1,10 +1,4 @@
-"""Named files that each hold one JSON array, written and read by executors.
-
-Elements are written one per line, indented by two spaces. JSON text cannot hold a raw line break, so the
-separator between two such lines never occurs inside an element, and a large file can be cut there and read by
-many tasks. Arrays of objects that other tools pretty-print with an indent of two are cut the same way. A file
-in any other layout is still read correctly, by one task.
-"""
+"""Named files that each hold one JSON array, written by executors with one element per line."""
 
 from __future__ import annotations
 
@@ -16,23 +10,23 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import DataType
 
 from jobloom.session import run_together
 from jobloom.sources.files import FileStore, child
 
-# An array up to this long stays one file. A longer one is spread over files that are written in parallel.
-LONGEST_SINGLE_FILE = 20_000
-FEWEST_SHARDS = 32
-ELEMENTS_PER_SHARD = 250_000
+FEWEST_PARTS = 8
+ELEMENTS_PER_PART = 250_000
+
 
+def part_name(prefix: str, key: Column | str, elements: int) -> Column:
+    """The numbered file for each element of an array that is written in parallel: ``PREFIX00000.json``, ..."""
+    parts = max(FEWEST_PARTS, math.ceil(elements / ELEMENTS_PER_PART))
+    return F.format_string(f"{prefix}%05d.json", F.pmod(F.xxhash64(key), F.lit(parts)))
 
-def sharded_name(stem: str, key: Column | str, elements: int, shard_above: int = LONGEST_SINGLE_FILE) -> Column:
-    """The file for each element of an array: ``STEM.json`` if one file is enough, else ``STEM_00000.json``, ..."""
-    if elements <= shard_above:
-        return F.lit(f"{stem}.json")
-    shards = max(FEWEST_SHARDS, math.ceil(elements / ELEMENTS_PER_SHARD))
-    return F.format_string(f"{stem}_%05d.json", F.pmod(F.xxhash64(key), F.lit(shards)))
+
+def first_part_name(prefix: str) -> str:
+    return f"{prefix}00000.json"
 
 
 def as_json(*columns: Column | str) -> Column:
@@ -43,16 +37,18 @@ def as_json(*columns: Column | str) -> Column:
 def write_json_arrays(elements: DataFrame, folder: str) -> None:
     """Write rows of ``file``, ``position`` and ``json`` as arrays in position order."""
     in_file = Window.partitionBy("file").orderBy("position")
-    opening = F.when(F.row_number().over(in_file) == 1, "[\n  ").otherwise("  ")
+    place = F.row_number().over(in_file)
+    opening = F.when(place == 1, "[\n  ").otherwise("  ")
     closing = F.when(F.lead("position").over(in_file).isNull(), "\n]").otherwise(",")
-    write_text_files(elements.select("file", "position", F.concat(opening, "json", closing).alias("line")), folder)
+    lines = elements.select("file", place.alias("position"), F.concat(opening, "json", closing).alias("line"))
+    write_text_files(lines, folder)
 
 
 def write_empty_array(spark: SparkSession, location: str) -> None:
     FileStore(spark, location).write_text(location, "[]\n")
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
+def write_text_files(lines: DataFrame, folder: str, line_end: str = "\n") -> None:
     """Write rows of ``file``, ``position`` and ``line``; the rows of one file must share a partition.
 
     Spark chooses its own file names, so the files are written to a staging folder and then given theirs.
@@ -68,34 +64,29 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
         store.rename(child(staging, partition, part), child(folder, unquote(partition.removeprefix("file="))))
 
     try:
-        ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none").text(staging)
+        ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none").text(
+            staging, lineSep=line_end
+        )
         partitions = [entry for entry in store.names(staging) if entry.startswith("file=")]
         run_together(lines.sparkSession, {partition: partial(give_name, partition) for partition in partitions})
     finally:
         store.remove_own_folder(staging)
 
 
-def read_json_arrays(spark: SparkSession, folders: Sequence[str], pattern: str, element_type: DataType) -> DataFrame:
-    """One row per ``element`` of the files that match ``pattern``, with its ``path`` and file ``split``.
-
-    Within a split, rows come in file order. A value of the wrong type reads as null; broken JSON is an error.
-    """
-    opener = "{" if isinstance(element_type, StructType) else ""
-    wildcards = [child(folder, pattern) for folder in folders]
+def read_text_pieces(spark: SparkSession, folders: Sequence[str], patterns: Sequence[str], cut: str) -> DataFrame:
+    """``path, split, file_size, text``: the matching files cut at every ``cut``, in file order within a split."""
+    wildcards = [child(folder, pattern) for folder in folders for pattern in patterns]
     matching = [wildcard for wildcard in wildcards if FileStore(spark, wildcard).any_match(wildcard)]
-    pieces = spark.read.text(matching, lineSep=f",\n  {opener}")
-    piece, path = F.col("value"), F.col("_metadata.file_path")
-    as_array = F.concat(
-        F.when(piece.rlike(r"\A\s*\["), "").otherwise(f"[{opener}"),
-        piece,
-        F.when(F.rtrim(piece, F.lit(" \t\r\n")).endswith("]"), "").otherwise("]"),
-    )
-    elements = F.coalesce(
-        F.from_json(as_array, ArrayType(element_type)), F.raise_error(F.concat(F.lit("not a JSON array: "), path))
-    )
-    return pieces.select(
-        path.alias("path"), F.col("_metadata.file_block_start").alias("split"), F.explode(elements).alias("element")
-    )
+    pieces = spark.read.text(matching, lineSep=cut)
+    described = pieces.select("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size", "value")
+    return described.toDF("path", "split", "file_size", "text")
+
+
+def read_written_arrays(spark: SparkSession, folder: str, patterns: Sequence[str], element_type: DataType) -> DataFrame:
+    """``path, element`` from files as :func:`write_json_arrays` leaves them. A line that is broken is an error."""
+    lines = read_text_pieces(spark, [folder], patterns, "\n").where(~F.col("text").isin("[", "]", "[]"))
+    element = F.from_json(F.rtrim("text", F.lit(",")), element_type, {"mode": "FAILFAST"})
+    return lines.select("path", element.alias("element"))
 
 
 def file_name(path: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_location(folder, name))
 
 
+def read_tables(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
+    """The rows of a known table from all of the folders that have it."""
+    locations = [table_location(folder, name) for folder in folders if has_table(spark, folder, name)]
+    return spark.read.schema(schemas.TABLES[name]).parquet(*locations)
+
+
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return FileStore(spark, folder).exists(table_location(folder, name))
 

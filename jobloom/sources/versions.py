@@ -8,6 +8,10 @@ Every run writes into a new numbered folder and finishes by placing a manifest i
     warehouse/CURRENT                       "v000003", for BI tools and web servers
 
 A rerun therefore replaces an output in one step, may read the version that it replaces, and deletes nothing.
+
+A version may be an *increment*: only the changes to an earlier version, which its manifest names. A layer is merged
+with those above it once they are together as large as it is. There are thus only logarithmically many layers, a row
+is rewritten only that often, and small batches leave a large base alone.
 """
 
 from __future__ import annotations
@@ -30,8 +34,8 @@ log = logging.getLogger(__name__)
 MANIFEST = "_MANIFEST.json"
 POINTER = "CURRENT"
 
-# After this many increments an output is written in full again, which keeps reading it cheap.
-MOST_INCREMENTS = 16
+# Fewer layers than this are not worth merging, whatever their sizes.
+FEWEST_MERGED = 4
 
 
 class ConcurrentPublication(RuntimeError):
@@ -48,10 +52,22 @@ class Version:
 
     @property
     def is_increment(self) -> bool:
-        """Whether it holds only the changes to the version before it."""
+        """Whether it holds only the changes to an earlier version."""
         return self.facts.get("increment", False)
 
 
+@dataclass(frozen=True)
+class NextLayer:
+    """The layers that stay ``beneath`` the next version, and those whose rows it ``absorbs``, oldest first."""
+
+    beneath: list[Version]
+    absorbs: list[Version]
+
+    @property
+    def facts(self) -> dict[str, Any]:
+        return {"increment": True, "over": self.beneath[-1].number} if self.beneath else {"increment": False}
+
+
 class VersionedFolder:
     """An output location with one writer at a time and any number of readers."""
 
@@ -61,10 +77,7 @@ class VersionedFolder:
 
     def history(self) -> Iterator[Version]:
         """Published versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            manifest = child(self._folder(number), MANIFEST)
-            if self._store.exists(manifest):
-                yield Version(number, self._folder(number), json.loads(self._store.read_text(manifest)))
+        return filter(None, map(self._published, sorted(self._numbers(), reverse=True)))
 
     def current(self) -> Version | None:
         return next(self.history(), None)
@@ -74,29 +87,42 @@ class VersionedFolder:
         current = self.current()
         return current.folder if current else self.root
 
-    def since_last_full(self) -> list[Version]:
-        """The newest complete version followed by the increments on top of it."""
+    def layers(self) -> list[Version]:
+        """What makes up the current state: a complete version followed by the increments on top of it."""
         needed = []
-        for version in self.history():
-            needed.append(version)
-            if not version.is_increment:
-                break
+        for number in sorted(self._numbers(), reverse=True):
+            is_merged = needed and number > needed[-1].facts.get("over", number)
+            if not is_merged and (version := self._published(number)):
+                needed.append(version)
+                if not version.is_increment:
+                    break
         return needed[::-1]
 
-    def accepts_increment(self) -> bool:
-        """Whether the next version may hold only changes, or a complete one is due."""
-        return 0 < len(self.since_last_full()) <= MOST_INCREMENTS
+    def next_layer(self) -> NextLayer:
+        """How to write the next set of changes."""
+        layers = self.layers()
+        if len(layers) >= FEWEST_MERGED:
+            sizes = [layer.facts.get("bytes") or self._store.folder_size(layer.folder) for layer in layers]
+            for depth in range(len(layers) - FEWEST_MERGED + 1):
+                if sum(sizes[depth + 1 :]) >= sizes[depth]:
+                    return NextLayer(layers[:depth], layers[depth:])
+        return NextLayer(layers, [])
 
     @contextmanager
     def publish(self, **facts: Any) -> Iterator[Version]:
         """Yield an empty version to fill. It becomes current only if the block ends without an error."""
         replaced = self.current()
+        if replaced:
+            # The last run may have stopped between its manifest and the pointer.
+            self.announce(replaced)
         number = max(self._numbers(), default=0) + 1
         draft = Version(number, self._folder(number), facts)
         self._store.make_folder(draft.folder)
         yield draft
         if self.current() != replaced:
             raise ConcurrentPublication(self.root)
+        if "increment" in facts:
+            draft.facts["bytes"] = self._store.folder_size(draft.folder)
         unfinished = child(draft.folder, f"{MANIFEST}.unfinished")
         self._store.write_text(unfinished, json.dumps(draft.facts, indent=2, default=str))
         self._store.rename(unfinished, child(draft.folder, MANIFEST))
@@ -105,7 +131,13 @@ class VersionedFolder:
 
     def announce(self, version: Version) -> None:
         """Point outside readers to a published version."""
-        self._store.write_text(child(self.root, POINTER), _version_name(version.number))
+        self._store.swap_text(child(self.root, POINTER), _version_name(version.number))
+
+    def _published(self, number: int) -> Version | None:
+        manifest = child(self._folder(number), MANIFEST)
+        if not self._store.exists(manifest):
+            return None
+        return Version(number, self._folder(number), json.loads(self._store.read_text(manifest)))
 
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._store.names(self.root) if re.fullmatch(r"v\d{6,}", name)]

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from jobloom.operators.joins import join_groups
 from jobloom.operators.layers import overlay
+from jobloom.sources.scratch import Scratch
 from jobloom.sources.tables import empty_table, table_location, write_table
-from jobloom.sources.versions import VersionedFolder
+from jobloom.sources.versions import Version, VersionedFolder
 
 
 def has_batch(spark: SparkSession, location: str, batch_id: int) -> bool:
@@ -25,14 +26,14 @@ def has_batch(spark: SparkSession, location: str, batch_id: int) -> bool:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``. A batch writes only its own rows; now and then the table is written out in full."""
+    """One row per ``key``. A batch writes only its own rows; now and then small layers are merged with it."""
 
     location: str
     key: str
     columns: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        layers = self._layers(spark)
+        layers = self._rows_of(spark, VersionedFolder(spark, self.location).layers())
         return overlay(layers, self.key) if layers else empty_table(spark, StructType.fromDDL(self.columns))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -43,12 +44,12 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
             return
         versions = VersionedFolder(spark, self.location)
-        increment = versions.accepts_increment()
-        earlier = [] if increment else self._layers(spark)
-        with versions.publish(batch=batch_id, increment=increment) as version:
+        layer = versions.next_layer()
+        earlier = self._rows_of(spark, layer.absorbs)
+        with versions.publish(batch=batch_id, **layer.facts) as version, Scratch(spark) as scratch:
             if earlier:
                 # Merging reads the batch twice, so it is stored first.
-                rows = overlay([*earlier, write_table(version.folder, "batch", rows)], self.key)
+                rows = overlay([*earlier, scratch.keep(rows)], self.key)
             write_table(version.folder, "rows", rows)
 
     def add(self, terms: DataFrame, batch_id: int) -> None:
@@ -57,6 +58,5 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in touched.columns if name != self.key]
         self.upsert(touched.unionByName(terms).groupBy(self.key).agg(*sums), batch_id)
 
-    def _layers(self, spark: SparkSession) -> list[DataFrame]:
-        versions = VersionedFolder(spark, self.location).since_last_full()
+    def _rows_of(self, spark: SparkSession, versions: list[Version]) -> list[DataFrame]:
         return [spark.read.schema(self.columns).parquet(table_location(version.folder, "rows")) for version in versions]

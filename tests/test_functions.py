@@ -131,6 +131,7 @@ def test_a_very_long_page_is_read_to_its_end(spark):
 def test_only_whole_json_documents_parse(spark):
     json_values.allow_repeated_names(spark)
     broken = ["", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1}}', '{"a": 1}, "b": 2', '{"a": 1},', "{'a': 1}"]
+    broken.append('{"a": 1},"end of document"')
     cases = {' {"a": 1, "a": 2}\n': '{"a":2}', "[1]": "[1]"} | dict.fromkeys(broken)
     assert_maps(spark, lambda value: F.to_json(json_values.parse_document(value)), cases)
 

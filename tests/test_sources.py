@@ -71,7 +71,10 @@ def test_written_dumps_are_plain_json_arrays(spark, awkward_folder, tmp_path):
 
 def test_dumps_of_any_layout_keep_their_order_across_splits(spark, awkward_folder, tmp_path):
     records = only(read_rows(awkward_folder, "raw_postings"), *POSTING_RECORD.names)
+    records[3]["job_description"] = 'braces },{"job_url": "inside"}] and a backslash \\'
+    nested = [record | {"extra": [{"a": {}}, {"b": "}"}]} for record in records]
     layouts = {
+        "jobs_nested.json": json.dumps(nested, indent=1),
         "jobs_compact.json": json.dumps(records),
         "jobs_two spaces+%20é.json": json.dumps(records, indent=2, ensure_ascii=False),
         "jobs_four.json": json.dumps(records, indent=4),
@@ -88,13 +91,20 @@ def test_dumps_of_any_layout_keep_their_order_across_splits(spark, awkward_folde
 
 def test_a_mistyped_field_costs_only_that_field(spark, tmp_path):
     (tmp_path / "jobs_1.json").write_text(
-        '[{"job_url": "a", "salary_min": "negotiable", "city": "b"}, {"job_url": "c"}]'
+        '[{"job_url": "a", "salary_min": "negotiable", "city": "b"}, {"job_url": "c", "salary_min": "50000"}]'
     )
-    expected = [{"job_url": "a", "salary_min": None, "city": "b"}, {"job_url": "c", "salary_min": None, "city": None}]
+    expected = [{"job_url": "a", "salary_min": None, "city": "b"}, {"job_url": "c", "salary_min": 5e4, "city": None}]
     assert_same_rows(only(landed(spark, tmp_path), "job_url", "salary_min", "city"), expected)
 
 
-@pytest.mark.parametrize("content", ['[{"job_url": "a"}, {"job_url": "b', '[\n  {"job_url": "a"},\n  {"job_url": '])
+@pytest.mark.parametrize(
+    "content",
+    [
+        '[{"job_url": "a"}, {"job_url": "b',
+        '[\n  {"job_url": "a"},\n  {"job_url": ',
+        '[\n  {"city": "a"},\n  {"city": "b"}',
+    ],
+)
 def test_a_cut_off_dump_is_an_error(spark, tmp_path, content):
     (tmp_path / "jobs_1.json").write_text(content)
     with pytest.raises(Exception, match="not a JSON array.*jobs_1.json"):

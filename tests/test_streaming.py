@@ -67,7 +67,7 @@ class Deployment:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_restarts_and_a_replayed_batch_change_nothing(spark, awkward_folder, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(versions, "MOST_INCREMENTS", 1)
+    monkeypatch.setattr(versions, "FEWEST_MERGED", 2)
     job = Deployment(spark, name, awkward_folder, tmp_path)
     job.deliver(2)
     job.deliver(0)
@@ -119,3 +119,14 @@ def test_a_table_ignores_a_replay_but_refuses_a_stream_that_started_over(spark,
     assert rows_of(table.read(spark)) == [{"id": 7, "hits": 2}]
     with pytest.raises(RuntimeError, match="checkpoint was reset"):
         table.upsert(table.read(spark), 0)
+
+
+def test_forty_small_batches_leave_a_large_base_alone(spark, tmp_path):
+    table, output = KeyedTable(str(tmp_path), "id", "id bigint, hits bigint"), versions.VersionedFolder(spark, tmp_path)
+    table.upsert(spark.range(100_000).selectExpr("id", "0L AS hits"), 0)
+    for batch_id in range(1, 41):
+        table.upsert(spark.sql(f"SELECT {batch_id % 30}L AS id, {batch_id}L AS hits"), batch_id)
+        assert output.layers()[0].number == 1 and len(output.layers()) <= 8
+    expected = [{"id": batch_id % 30, "hits": batch_id} for batch_id in range(11, 41)]
+    assert sorted(rows_of(table.read(spark).where("hits > 0")), key=lambda row: row["hits"]) == expected
+    assert table.read(spark).count() == 100_000
