@@ -20,7 +20,7 @@ from jobloom.operators.frames import constant
 # A list up to this long is compiled into the plan. A longer one stays a table and is joined.
 MOST_INLINE_KEYWORDS = 2_000
 
-_WORD = r"[\p{L}\p{N}_]"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _NOT_WORD = r"[^\p{L}\p{N}_]"
 
 
@@ -47,7 +47,7 @@ def _match_inline(upper_text: Column, listed: Sequence[Row]) -> Column:
         term: [place for start in _whole_word_starts(term) for place in places.get(start, [])] for term in places
     }
 
-    pattern = f"{_NOT_WORD}(?=({_longest_first(places)})(?!{_WORD}))"
+    pattern = f"{_NOT_WORD}(?=({_longest_first(places)})(?!{WORD_CHARACTER}))"
     found = F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), upper_text), F.lit(pattern), 1))
     places_of = constant(implied, "map<string,array<int>>")
     spellings = constant([row.keyword for row in listed], "array<string>")
@@ -76,9 +76,11 @@ def _literal(text: str) -> str:
 
 def _match_by_join(frame: DataFrame, upper_text: Column, terms: DataFrame, output: str) -> DataFrame:
     """Cut each distinct text into the phrases that are as many tokens long as some term, and look those up."""
-    token = f"(?:{_WORD}++|{_NOT_WORD})"
+    token = f"(?:{WORD_CHARACTER}++|{_NOT_WORD})"
     lengths = terms.agg(F.collect_set(F.regexp_count("term", F.lit(token)))).first()[0]
-    phrases = [F.regexp_extract_all("_text", F.lit(f"{_NOT_WORD}(?=({token}{{{n}}})(?!{_WORD}))"), 1) for n in lengths]
+    phrases = [
+        F.regexp_extract_all("_text", F.lit(f"{_NOT_WORD}(?=({token}{{{n}}})(?!{WORD_CHARACTER}))"), 1) for n in lengths
+    ]
     spaced = F.concat(F.lit(" "), upper_text)
     matches = (
         frame.select(spaced.alias("_text"))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators.frames import labelled_union, union_all
-from jobloom.plans.cleaning.postings import RECORD_ORDER, clean_records, first_records, with_clean_names
-from jobloom.plans.cleaning.rates import latest_rates
-from jobloom.plans.warehouse import audits
-from jobloom.plans.warehouse.load import load
+from jobloom.plans.cleaning.postings import RECORD_ORDER, first_records, with_clean_names
+from jobloom.plans.warehouse import audits, suggestions
+from jobloom.plans.warehouse.load import load_raw
 from jobloom.plans.warehouse.merge import Merge, accepted, new_dimension_rows
 from jobloom.plans.warehouse.model import BRIDGED, COMPANY, DIMENSIONS, Dimension, Warehouse
 from jobloom.plans.warehouse.retag import plan_retagging
@@ -22,10 +21,8 @@ from jobloom.vocabulary import PAY
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and load the raw postings, and show every job afterwards as inserted, updated or kept."""
-    rates = latest_rates(read_table(spark, folder, "fx_rates"))
     output = Scratch(spark).folder
-    with Scratch(spark) as scratch:
-        version = load(spark, scratch.keep(clean_records(_first_records(spark, folder), rates)), output, seed=folder)
+    version = load_raw(spark, folder, output, seed=folder)
     loaded = spark.read.parquet(table_location(version.folder, "loaded_jobs"))
     jobs = open_warehouse(spark, output).named_jobs().join(loaded, "job_id", "left").fillna({"change": "kept"})
     return jobs.select(
@@ -66,11 +63,16 @@ def merge_dimensions(spark: SparkSession, folder: str, output: str | None = None
 
 
 def replace_bridge_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write both bridges as a load leaves them, and show which links of the incoming jobs come and go."""
+    """Write both bridges as a load leaves them, and show which links of the incoming jobs come and go.
+
+    The jobs, skills and countries that their ids refer to are published with them; a new job has only its URL.
+    """
     scratch = Scratch(spark)
-    merge = Merge.plan(open_warehouse(spark, folder), _incoming_names(spark, folder, scratch), scratch)
-    merged = _names_and_links_after(merge)
-    publish_tables(spark, output or scratch.location("merged"), {d.bridge: merged.table(d.bridge) for d in BRIDGED})
+    merge = Merge.plan(open_warehouse(spark, folder), _incoming_names(spark, folder, scratch), scratch, BRIDGED)
+    new_jobs = merge.keys.where("is_new").select("job_id", "job_url")
+    tables = {name: merge.merged().table(name) for d in BRIDGED for name in (d.table, d.bridge)}
+    tables["jobs"] = merge.stored.jobs.unionByName(new_jobs, allowMissingColumns=True)
+    publish_tables(spark, output or scratch.location("merged"), tables)
     return merge.link_changes()
 
 
@@ -96,6 +98,11 @@ def retag_skills_backfill(spark: SparkSession, folder: str, output: str | None =
     return retagging.changes
 
 
+def suggest_skill_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that descriptions list beside known skills, as candidates for the keyword list."""
+    return suggestions.suggest_keywords(open_warehouse(spark, folder, for_parsing="jobs"))
+
+
 def warehouse_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many references of each kind lead nowhere."""
     return audits.integrity_checks(open_warehouse(spark, folder))

@@ -12,6 +12,7 @@ import pytest
 from jobloom import cli
 from jobloom.plans.analytics.slicers import Selection
 from jobloom.plans.cleaning.jobs import clean, read_cleaned_table
+from jobloom.plans.crawl.pages import parse_pages
 from jobloom.plans.crawl.scrape import read_ledger, scrape
 from jobloom.plans.publishing import refresh as refresh_job
 from jobloom.plans.publishing.dashboard import export_dashboard, exported_entries
@@ -19,17 +20,21 @@ from jobloom.plans.publishing.report import read_visual, write_report
 from jobloom.plans.publishing.star import COPIED_TABLES, export_star, exported_rows, read_star_table
 from jobloom.plans.publishing.views import create_views
 from jobloom.plans.warehouse import load as load_job
+from jobloom.plans.warehouse import store
 from jobloom.plans.warehouse.audits import integrity_checks
-from jobloom.plans.warehouse.load import load
+from jobloom.plans.warehouse.load import load, load_raw
+from jobloom.plans.warehouse.merge import highest_id
+from jobloom.plans.warehouse.queries import replace_bridge_rows
 from jobloom.plans.warehouse.retag import retag
 from jobloom.plans.warehouse.store import open_warehouse
 from jobloom.session import run_together
 from jobloom.sources import versions
+from jobloom.sources.files import FileStore
 from jobloom.sources.tables import read_table
 from jobloom.sources.versions import VersionedFolder
 from tests.expectations import check_result
 from tests.page_model import page_records
-from tests.support import assert_same_rows, only, read_rows, rows_of, run_sql, write_folder
+from tests.support import STATEMENTS, assert_same_rows, only, read_rows, rows_of, run_sql, write_folder
 
 
 def stop(*args, **kwargs):
@@ -63,9 +68,14 @@ def test_a_crawl_dumps_each_record_once_and_retries_failures(spark, awkward_fold
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr("jobloom.plans.crawl.scrape.write_dumps", stop)
         scrape(spark, awkward_folder, str(tmp_path))
-    first, second = (scrape(spark, awkward_folder, str(tmp_path), shard_above=10) for _ in range(2))
+    first, parsed = scrape(spark, awkward_folder, str(tmp_path)), []
+    monkeypatch.setattr(
+        "jobloom.plans.crawl.scrape.parse_pages", lambda pages: parsed.extend(pages.collect()) or parse_pages(pages)
+    )
+    second = scrape(spark, awkward_folder, str(tmp_path))
 
     links = run_sql(awkward_folder, "scrape_new_postings")
+    assert {page.link for page in parsed} == {link["link"] for link in links if link["outcome"].endswith("failed")}
     dumped = {link["fetch_id"] for link in links if link["in_dump"]}
     fields = ("job_url", "job_title", "salary_min", "required_skills", "job_description")
     shards = read_json(first.folder, "jobs_*.json")
@@ -81,9 +91,9 @@ def test_a_crawl_dumps_each_record_once_and_retries_failures(spark, awkward_fold
 
 
 def test_cleaning_writes_the_long_tables_and_reports_its_counters(spark, awkward_folder, cleaned):
-    for table, statement in (("job_countries", "posting_countries_long"), ("job_skills", "posting_skills_long")):
-        written = read_cleaned_table(spark, cleaned.folder, table)
-        assert_same_rows(written, only(run_sql(awkward_folder, statement), *written.columns))
+    for plural, column in (("countries", "country"), ("skills", "skill")):
+        written = read_cleaned_table(spark, cleaned.folder, f"job_{plural}")
+        assert_same_rows(written, only(run_sql(awkward_folder, f"posting_{plural}_long"), "job_url", column))
     assert [cleaned.facts["counters"]] == run_sql(awkward_folder, "cleaning_summary")
 
 
@@ -120,9 +130,14 @@ def test_a_load_from_csv_is_complete_and_a_second_one_changes_no_row(spark, awkw
 
 
 def test_increments_add_up_to_a_full_load_and_a_stop_leaves_the_old_state(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "MOST_INCREMENTS", 1)
+    # Sizes under which the fourth load merges two increments and the fifth rewrites the base.
+    sizes = {"v000001": 10, "v000002": 1, "v000003": 1}
+    monkeypatch.setattr(versions, "FEWEST_MERGED", 2)
+    monkeypatch.setattr(FileStore, "folder_size", lambda _, folder: sizes.get(Path(folder).name, 10))
     whole, layered = str(tmp_path / "whole"), str(tmp_path / "layered")
-    batches = [{"a": ["SQL"], "b": ["R"]}, {"a": [], "c": ["SQL", "dbt"]}, {"c": ["R"]}]
+    batches = [
+        {"a": ["SQL"], "b": ["R"]}, {"a": [], "c": ["SQL", "dbt"]}, {"c": ["R"]}, {"a": ["R"], "d": []}, {"b": []}
+    ]
     for number, batch in enumerate(batches):
         records = [
             {
@@ -139,14 +154,44 @@ def test_increments_add_up_to_a_full_load_and_a_stop_leaves_the_old_state(spark,
             spark, write_folder(tmp_path / str(number), raw_postings=records), str(tmp_path / "csv")
         ).folder
         load(spark, batch_folder, whole)
-        assert load(spark, batch_folder, layered, incremental=True).is_increment == (number == 1)
+        load(spark, batch_folder, layered, incremental=True)
+        layers = [layer.number for layer in VersionedFolder(spark, layered).layers()]
+        assert layers == [[1], [1, 2], [1, 2, 3], [1, 4], [5]][number]
         assert_same_warehouse(open_warehouse(spark, layered), open_warehouse(spark, whole))
-    monkeypatch.setattr(load_job, "write_tables", stop)
+    monkeypatch.setattr(load_job, "write_warehouse", stop)
     with pytest.raises(InterruptedError):
         load(spark, str(tmp_path / "csv" / "v000001"), layered)
     assert_same_warehouse(open_warehouse(spark, layered), open_warehouse(spark, whole))
 
 
+def test_an_incremental_load_opens_neither_stored_bridge(spark, empty_folder, awkward_folder, tmp_path, monkeypatch):
+    load_raw(spark, empty_folder, str(tmp_path), seed=awkward_folder)
+    opened = set()
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "read_table", lambda *where: opened.add(where[-1]) or read_table(*where))
+        increment = load_raw(spark, awkward_folder, str(tmp_path), incremental=True)
+    assert opened == {"jobs", "companies", "skills", "locations"}
+    loaded, carried = open_warehouse(spark, str(tmp_path)), increment.facts["highest_ids"]
+    assert [carried] == rows_of(spark.range(1).select(*[highest_id(loaded, name).alias(name) for name in carried]))
+
+
+def test_replaced_bridges_come_with_their_ids_and_a_second_run_changes_no_row(spark, awkward_folder, tmp_path):
+    written = ("jobs", "skills", "locations", "job_skills", "job_locations")
+    replace_bridge_rows(spark, awkward_folder, str(tmp_path / "first"))
+    first = {name: read_rows(f"{tmp_path}/first/v000001", name) for name in written}
+    again = write_folder(tmp_path / "again", **first, raw_postings=read_rows(awkward_folder, "raw_postings"))
+    links = [
+        only(run_sql(*of), "job_url", "skills", "countries")
+        for of in ((again, "named_jobs"), (awkward_folder, "jobs_after_load"))
+    ]
+    assert_same_rows(*links)
+    assert {
+        row.change for row in replace_bridge_rows(spark, again, str(tmp_path / "second")).collect()
+    } == {"unchanged"}
+    for name in written:
+        assert_same_rows(read_rows(f"{tmp_path}/second/v000001", name), first[name])
+
+
 def test_new_rows_do_not_inherit_dangling_references(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("jobloom.operators.identifiers.LANES", 1)
     record = {"job_url": "new", "job_title": "T", "company": "C", "country": "X", "required_skills": ["S"]}
@@ -190,36 +235,55 @@ def test_the_star_schema_holds_the_stored_rows(spark, awkward_folder, tmp_path):
 
 
 def test_dashboard_documents_hold_the_figures_in_order(spark, awkward_folder, tmp_path):
-    export = export_dashboard(open_warehouse(spark, awkward_folder), str(tmp_path), shard_above=64)
+    export = export_dashboard(open_warehouse(spark, awkward_folder), str(tmp_path))
     assert_same_rows(exported_entries(spark, export), run_sql(awkward_folder, "export_dashboard_json"))
     assert read_json(export.folder, "summary.json") == as_exported(run_sql(awkward_folder, "dashboard_summary"))
     charts = {
-        "skills": ("skill_demand_vs_pay", lambda row: (-row["postings"], row["skill"])),
-        "companies": ("top_companies_with_pay", lambda row: row["volume_rank"]),
-        "salary_by_experience": ("level_pay_ladder", lambda row: row["level_no"]),
-        "monthly_trend": ("monthly_trend", lambda row: row["posting_month"]),
-        "skill_pairs": ("top_skill_pairs", lambda row: row["rank"]),
+        "skills": ("skill, postings, pct, avg_salary, n_salaried", "skill_demand_vs_pay", "postings DESC, skill"),
+        "companies": ("company, postings, avg_salary, n_salaried", "top_companies_with_pay", "volume_rank"),
+        "countries": ("country_name AS country, postings", "country_demand", "postings DESC, country"),
+        "salary_by_experience": (
+            "experience_level, avg_salary, min_salary, max_salary, n_salaried",
+            "level_pay_ladder",
+            "level_no",
+        ),
+        "monthly_trend": ("posting_month, postings", "monthly_trend", "posting_month"),
+        "skill_pairs": ("skill_a, skill_b, co_occurrences", "top_skill_pairs", "rank"),
     }
-    for name, (statement, order) in charts.items():
-        (document,) = read_json(export.folder, f"{name}.json")
-        assert document == only(sorted(run_sql(awkward_folder, statement), key=order), *document[0])
+    for name, (columns, statement, order) in charts.items():
+        expected = run_sql(awkward_folder, f"SELECT {columns} FROM ({STATEMENTS[statement]}) ORDER BY {order}")
+        assert read_json(export.folder, f"{name}.json") == [expected]
 
     (distributions,) = read_json(export.folder, "distributions.json")
     for row in run_sql(awkward_folder, "category_distributions"):
         assert row["value"] is None or distributions[row["attribute"]][row["value"]] == row["postings"]
-    jobs = sum(read_json(export.folder, "jobs_*.json"), [])
-    assert_same_rows(jobs, only(as_exported(run_sql(awkward_folder, "job_browser_rows")), *jobs[0]))
-    amounts = sum(read_json(export.folder, "salary_distribution_*.json"), [])
+    jobs = sum(read_json(export.folder, "jobs.json/part-*"), [])
+    assert_same_rows(jobs, as_exported(run_sql(awkward_folder, "job_browser_rows")))
+    amounts = sum(read_json(export.folder, "salary_distribution.json/part-*"), [])
     assert sorted(amounts) == sorted(row["salary"] for row in run_sql(awkward_folder, "salary_distribution"))
 
 
+def test_the_dashboard_has_one_layout_at_every_size(spark, empty_folder, sample_folder, tmp_path):
+    files = "summary distributions skills companies countries salary_by_experience monthly_trend skill_pairs".split()
+    layout = {f"{name}.json": name not in files for name in (*files, "jobs", "salary_distribution")}
+    for folder, parts in ((empty_folder, 1), (sample_folder, 8)):
+        export = Path(export_dashboard(open_warehouse(spark, folder), str(tmp_path)).folder)
+        assert {path.name: path.is_dir() for path in export.glob("[a-z]*")} == layout
+        listed = sorted(path.name for path in export.glob("jobs.json/part-*"))
+        assert read_json(export, "jobs.json/_parts.json") == [listed] and len(listed) == parts
+
+
 def test_all_pages_of_the_report_share_the_selection(spark, awkward_folder, tmp_path):
     selection = Selection(companies=["Brightquill Staffing"])
     report = write_report(open_warehouse(spark, awkward_folder), selection, str(tmp_path))
     expected = [row for row in run_sql(awkward_folder, "sliced_report_measures") if row["selection"] == "company"]
-    for page in ("market_overview", "salaries", "geography"):
-        cards = read_visual(spark, report, f"{page}/cards")
-        assert_same_rows(cards, only(expected, *cards.columns))
+    cards = {
+        "market_overview": ("total_jobs", "full_time_share", "median_salary", "hybrid_jobs"),
+        "salaries": ("avg_salary", "median_salary", "min_salary", "max_salary", "salary_coverage"),
+        "geography": ("multi_country_share",),
+    }
+    for page, columns in cards.items():
+        assert_same_rows(read_visual(spark, report, f"{page}/cards"), only(expected, *columns))
     for visual in ("executive_summary/work_setups", "market_overview/types_by_level", "companies/scorecards"):
         assert sum(row.postings for row in read_visual(spark, report, visual).collect()) == expected[0]["total_jobs"]
 
@@ -241,9 +305,10 @@ def test_a_refresh_stopped_at_every_stage_runs_each_stage_once(spark, awkward_fo
         done = refresh_job.refresh(spark, awkward_folder, str(tmp_path))
         assert published() == [count] * 5
         check_result("full_refresh", rows_of(exported_rows(spark, done.star)), awkward_folder)
+    assert done.warehouse.is_increment and not read_rows(done.warehouse.folder, "jobs")
 
 
-def test_a_refresh_needs_nothing_but_pages(spark, awkward_folder, tmp_path):
+def test_a_refresh_needs_nothing_but_pages_and_parses_each_dump_once(spark, awkward_folder, tmp_path):
     source = tmp_path / "source"
     for table, partition in (("search_pages", "page_no"), ("detail_pages", "http_status")):
         read_table(spark, awkward_folder, table).write.partitionBy(partition).parquet(f"{source}/{table}.parquet")
@@ -252,6 +317,16 @@ def test_a_refresh_needs_nothing_but_pages(spark, awkward_folder, tmp_path):
     assert loaded["new_jobs"] + loaded["rejected_jobs"] == done.crawl.facts["outcomes"]["scraped"]
     assert done.star.facts["rows"]["fact_jobs"] == loaded["new_jobs"] > 0
 
+    for number in (1, 2):
+        # Old dumps are ruined on purpose: parsing one of them again would fail.
+        for old in tmp_path.rglob("jobs_*.json"):
+            old.write_text("ruined")
+        record = {"job_url": f"elsewhere/{number}", "job_title": "T", "company": "C"}
+        (source / f"jobs_[{number}].json").write_text(json.dumps([record]))
+        done = refresh_job.refresh(spark, str(source), str(tmp_path / "output"))
+        assert [job["job_url"] for job in read_rows(done.warehouse.folder, "jobs")] == [record["job_url"]]
+        assert done.star.facts["rows"]["fact_jobs"] == loaded["new_jobs"] + number
+
 
 def test_the_commands_chain_from_pages_to_sql(spark, awkward_folder, tmp_path, capsys):
     def run(*arguments):
