@@ -7,11 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.operators.frames import constant_rows
 from jobloom.plans.analytics.slicers import Selection
-from jobloom.plans.publishing import dashboard, exploration, insights, refresh, report, star, views
+from jobloom.plans.publishing import dashboard, exploration, insights, refresh, report, serving, star, views
 from jobloom.plans.warehouse.audits import table_sizes
-from jobloom.plans.warehouse.store import open_warehouse
+from jobloom.plans.warehouse.load import load_raw
+from jobloom.plans.warehouse.store import open_warehouse, write_warehouse
 from jobloom.sources.scratch import Scratch
+from jobloom.sources.versions import VersionedFolder
 from jobloom.vocabulary import HYBRID, REMOTE
 
 log = logging.getLogger(__name__)
@@ -38,6 +41,23 @@ def export_dashboard_json(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.exported_entries(spark, export)
 
 
+def publish_serving_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Release the warehouse under fixed names before and after a load, and report what a new session reads there."""
+    scratch = Scratch(spark)
+    warehouse, location = scratch.location("warehouse"), scratch.location("served")
+
+    def released() -> list[dict]:
+        number = serving.release(spark, warehouse, location).number
+        read = serving.served_contents(spark.newSession(), location).collect()
+        return [{"release_no": number, **row.asDict()} for row in read]
+
+    with VersionedFolder(spark, warehouse).publish() as version:
+        write_warehouse(version, open_warehouse(spark, folder))
+    before = released()
+    load_raw(spark, folder, warehouse, incremental=True)
+    return constant_rows(spark, before + released(), "release_no: int, name: string, entries: bigint, total: bigint")
+
+
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked tables of the exploratory report. The sizes of the tables read are logged."""
     warehouse = open_warehouse(spark, folder)

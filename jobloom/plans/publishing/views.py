@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,11 @@ def create_views(warehouse: Warehouse) -> None:
         view.build(warehouse).createOrReplaceTempView(name)
 
 
+def views_script() -> str:
+    """The same views as Spark SQL over six tables of the warehouse's names, for sessions without this library."""
+    return Path(__file__).with_suffix(".sql").read_text(encoding="utf-8")
+
+
 def view_totals(spark: SparkSession) -> DataFrame:
     """Each view of the session with its number of rows and the sum of its count column."""
     totals = {

@@ -6,16 +6,20 @@ A query with plain SQL must equal it. Every other query has a brute-force check
 from __future__ import annotations
 
 import math
+import re
 import statistics
 import tempfile
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 
-from jobloom.sources.schemas import POSTING_RECORD, TABLES
+from jobloom.plans.publishing.star import COPIED_TABLES
+from jobloom.plans.warehouse.model import BRIDGED, COMPANY, DIMENSIONS
+from jobloom.sources.schemas import POSTING_RECORD, TABLES, WAREHOUSE
 from jobloom.vocabulary import BOARD_ADDRESS, PAY, SENIORITY_LEVELS
 from tests.page_model import as_dump, named_keywords, page_records
 from tests.support import STATEMENTS, Rows, assert_same_rows, only, read_rows, run_sql, write_folder
@@ -115,14 +119,84 @@ def executive_insights(rows, folder):
     figures = {row["topic"]: row["figure"] for row in rows}
     assert len(figures) == len(rows) and all(row["statement"] and "null" not in row["statement"] for row in rows)
     (everything,) = [row for row in run_sql(folder, "sliced_report_measures") if row["selection"] == "all"]
+    jobs = read_rows(folder, "jobs")
+
+    def mean(values: list) -> float | None:
+        return statistics.fmean(values) if values else None
+
+    def mean_pay(among: Callable[[dict], bool]) -> float | None:
+        return mean([job[PAY] for job in jobs if job[PAY] is not None and among(job)])
+
+    def highest_share(statement: str, column: str) -> float | None:
+        return max((row[column] / len(jobs) for row in run_sql(folder, statement)), default=None)
+
+    dated = [job for job in jobs if job["scraped_at"] and job["posting_date"]]
+    premiums = [row["premium"] for row in run_sql(folder, "skill_pay_premium") if row["market_share"] >= 0.05]
+    entry, *_, lead = (mean_pay(lambda job: job["experience_level"] == level) for level in SENIORITY_LEVELS)
     expected = {
         "remote_work": everything["remote_share"],
         "pay_disclosure": everything["salary_coverage"],
         "several_countries": everything["multi_country_share"],
         "employers": run_sql(folder, "employer_concentration")[0]["top10_share"],
         "geography": run_sql(folder, "geographic_concentration")[0]["top_share"],
+        "entry_level": mean([job["experience_level"] == "Entry Level" for job in jobs]),
+        "unstated_levels": mean([job["experience_level"] not in SENIORITY_LEVELS for job in jobs]),
+        "seniority_pay": entry and lead and lead / entry,
+        "implausible_pay": mean_pay(bool) and mean_pay(bool) - mean_pay(_has_plausible_pay),
+        "survivorship": mean([(job["scraped_at"].date() - job["posting_date"]).days <= 28 for job in dated]),
+        "top_skill": highest_share("skill_demand", "postings"),
+        "top_pair": highest_share("skill_cooccurrence", "co_occurrences"),
+        "skill_premium": max(premiums, default=None),
     }
-    assert_same_rows([{topic: figures.get(topic) for topic in expected}], [expected])
+    assert_same_rows([dict.fromkeys(expected) | figures], [expected])
+
+
+@_check
+def suggest_skill_keywords(rows, folder):
+    names = {row["skill_name"]: row["skill_name"].upper() for row in read_rows(folder, "skills") if row["skill_name"]}
+    taken = {"AND", "OR", *re.findall(r"\w+", " ".join(names.values()))}
+    using, listing, neighbours = Counter(), defaultdict(set), defaultdict(set)
+    separator = "(?: *[,/] *| AND | OR )"
+    for job in read_rows(folder, "jobs"):
+        text = (job["job_description"] or "").upper()
+        using.update(set(re.findall(r"\w+", text)))
+        for skill, name in names.items():
+            for mention in re.finditer(rf"(?<!\w)(?={re.escape(name)}(?!\w))", text) if name in text else ():
+                before, after = text[max(mention.start() - 200, 0) : mention.start()], text[
+                    mention.start() + len(name) :
+                ]
+                for term in re.findall(rf"\b(\w+){separator}\Z", before) + re.findall(
+                    rf"\A{separator}(\w+)", after[:200]
+                ):
+                    listing[term].add(job["job_id"])
+                    neighbours[term].add(skill)
+    expected = [
+        {
+            "term": term,
+            "listed_postings": len(jobs),
+            "postings": using[term],
+            "listed_share": len(jobs) / using[term],
+            "neighbour_skills": len(neighbours[term]),
+        }
+        for term, jobs in listing.items()
+        if len(jobs) >= 3 and term not in taken
+    ]
+    assert_same_rows(rows, expected)
+
+
+@_check
+def publish_serving_layer(rows, folder):
+    stored, expected = {name: read_rows(folder, name) for name in WAREHOUSE}, []
+    for number, tables in enumerate((stored, _loaded(folder, stored)), start=1):
+        views, documents, days = _after_load(tables, "create_analytic_views", "export_dashboard_json", "date_dimension")
+        star = {"fact_jobs": tables["jobs"], "dim_date": days} | {
+            csv: tables[name] for csv, name in COPIED_TABLES.items()
+        }
+        read = [(view["view_name"], view["row_count"], view["total"]) for view in views]
+        read += [(f"{document['document']}.json", document["entries"], None) for document in documents]
+        read += [(f"{name}.csv", len(table), None) for name, table in star.items()]
+        expected += [dict(zip(("name", "entries", "total"), figures), release_no=number) for figures in read]
+    assert_same_rows(rows, expected)
 
 
 @_check
@@ -308,6 +382,29 @@ def ridge_weights(features: list[set], labels: list[float]) -> dict:
     return dict(zip(names, np.linalg.solve(design.T @ design + np.eye(len(names)), design.T @ np.array(labels))))
 
 
+def _loaded(folder: str, stored: dict[str, Rows]) -> dict[str, Rows]:
+    """The warehouse after loading the folder's raw postings, with new ids far from all stored ones."""
+    fresh, tables, ids = count(10**15), {}, {}
+    names = run_sql(folder, "dimensions_after_load")
+    for dimension in DIMENSIONS:
+        own = [row for row in names if row["dimension"] == dimension.label]
+        ids[dimension] = {row["name"]: next(fresh) if row["created"] else row["id"] for row in own}
+        tables[dimension.table] = [{dimension.name: name, dimension.id: id_} for name, id_ in ids[dimension].items()]
+    cleaned = {posting["job_url"]: posting for posting in run_sql(folder, "clean_postings")}
+    incoming = [cleaned[job["job_url"]] | job for job in run_sql(folder, "jobs_after_load") if job["change"] != "kept"]
+    for job in incoming:
+        job["job_id"] = next(fresh) if job["change"] == "inserted" else job["job_id"]
+        job["company_id"] = ids[COMPANY][job["company_name"]]
+    reloaded, added = {job["job_id"] for job in incoming}, {"jobs": incoming}
+    for d in BRIDGED:
+        added[d.bridge] = [
+            {"job_id": job["job_id"], d.id: ids[d][name]} for job in incoming for name in job[d.list_column]
+        ]
+    return tables | {
+        name: [row for row in stored[name] if row["job_id"] not in reloaded] + added[name] for name in added
+    }
+
+
 def _after_load(tables: dict[str, Rows], *statements: str) -> list[Rows]:
     with tempfile.TemporaryDirectory() as scratch:
         folder = write_folder(Path(scratch), **tables)
