@@ -16,11 +16,15 @@ from jobloom.catalog import QUERIES
 from jobloom.plans.analytics.slicers import Selection
 from jobloom.plans.cleaning.jobs import clean, land
 from jobloom.plans.cleaning.rates import applicable_rates, published_rates
+from jobloom.plans.cleaning.screening import screen_dumps
+from jobloom.plans.crawl.ledger import reconcile_ledger
 from jobloom.plans.crawl.pages import audit_fetches
 from jobloom.plans.crawl.scrape import read_ledger, scrape
+from jobloom.plans.matching.curation import curate
 from jobloom.plans.publishing.dashboard import export_dashboard
 from jobloom.plans.publishing.refresh import Refresh, refresh
 from jobloom.plans.publishing.report import write_report
+from jobloom.plans.publishing.serving import release
 from jobloom.plans.publishing.star import export_star
 from jobloom.plans.publishing.views import create_views
 from jobloom.plans.warehouse.load import load
@@ -64,6 +68,16 @@ def _audit_fetches(spark: SparkSession, given: Namespace) -> Outcome:
     return VersionedFolder(spark, given.output).current()
 
 
+def _reconcile_ledger(spark: SparkSession, given: Namespace) -> Outcome:
+    """Repair the ledger of finished links; a crawl into the same output starts from the repair."""
+    return reconcile_ledger(spark, given.source, given.output, given.board)
+
+
+def _screen(spark: SparkSession, given: Namespace) -> Outcome:
+    """Land the complete files among some dumps and list the damaged files and unreadable amounts."""
+    return screen_dumps(spark, given.dumps, given.output)
+
+
 def _land(spark: SparkSession, given: Namespace) -> Outcome:
     """Turn a folder of jobs_*.json dumps into the table raw_postings."""
     land(spark, given.dumps, given.output)
@@ -85,6 +99,16 @@ def _retag(spark: SparkSession, given: Namespace) -> Outcome:
     return retag(spark, given.warehouse, read_table(spark, given.source, "skill_keywords"))
 
 
+def _curate(spark: SparkSession, given: Namespace) -> Outcome:
+    """Write a copy of the warehouse without reposts, employer aliases, implausible pay and dangling references."""
+    return curate(open_warehouse(spark, given.warehouse), given.output)
+
+
+def _release(spark: SparkSession, given: Namespace) -> Outcome:
+    """Publish the script of the views, the star tables and the dashboard documents under fixed names."""
+    return release(spark, given.warehouse, given.output)
+
+
 def _export_star(spark: SparkSession, given: Namespace) -> Outcome:
     """Export the warehouse as the CSV tables of a star schema."""
     return export_star(open_warehouse(spark, given.warehouse), given.output)
@@ -180,12 +204,16 @@ def _parser() -> ArgumentParser:
 
     command(_scrape, "source", "output", options=[board])
     command(_audit_fetches, "source", "output")
+    command(_reconcile_ledger, "source", "output", options=[board])
+    command(_screen, "dumps", "output")
     command(_land, "dumps", "output")
     command(_clean, "raw", "output").add_argument("--rates", help="folder of fx_rates; without it, fixed rates apply")
     loading = command(_load, "cleaned", "warehouse")
     loading.add_argument("--seed", help="warehouse to start from if this one does not exist yet")
     loading.add_argument("--incremental", action="store_true", help="write only the changes")
     command(_retag, "source", "warehouse")
+    command(_curate, "warehouse", "output")
+    command(_release, "warehouse", "output")
     command(_export_star, "warehouse", "output")
     command(_export_dashboard, "warehouse", "output")
     command(_report, "warehouse", "output", options=[slicers])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.plans.crawl import links, pages, scrape
+from jobloom.plans.crawl import ledger, links, pages, scrape
 from jobloom.sources.keywords import read_keywords
 from jobloom.sources.scratch import Scratch
-from jobloom.sources.tables import read_for_parsing, read_table
+from jobloom.sources.tables import read_for_parsing, read_table, table_location
 
 
 def scrape_new_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,6 +15,12 @@ def scrape_new_postings(spark: SparkSession, folder: str) -> DataFrame:
     return scrape.run_report(spark, scrape.scrape(spark, folder, Scratch(spark).folder))
 
 
+def reconcile_crawl_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the ledger and show, for every known link, how far it came and what the repair does with it."""
+    repair = ledger.reconcile_ledger(spark, folder, Scratch(spark).folder)
+    return spark.read.parquet(table_location(repair.folder, "actions"))
+
+
 def discover_posting_links(spark: SparkSession, folder: str) -> DataFrame:
     """The posting links on all search result pages and whether each is new."""
     return links.discovered_links(read_for_parsing(spark, folder, "search_pages"), scrape.read_ledger(spark, folder))

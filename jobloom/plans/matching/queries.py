@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.plans.matching import names, reposts
+from jobloom.plans.matching import curation, names, reposts
 from jobloom.plans.warehouse.store import open_warehouse
+from jobloom.sources.scratch import Scratch
 
 
 def repost_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +27,8 @@ def employer_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
 def similar_employer_names(spark: SparkSession, folder: str) -> DataFrame:
     """Company rows whose names are so alike that they may be one employer."""
     return names.similar_companies(open_warehouse(spark, folder, for_parsing="companies").companies)
+
+
+def curate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the warehouse with reposts merged, aliases united and implausible pay withheld, and list its jobs."""
+    return curation.curated_jobs(spark, curation.curate(open_warehouse(spark, folder), Scratch(spark).folder))
