@@ -54,7 +54,9 @@ class ContextTree:
         """From the roots down: ``context, decision, zeros, ones, weighted`` and the shares ``own`` and ``passed``."""
         zeros, ones, estimate, below = F.col("zeros"), F.col("ones"), F.col("estimate"), F.col("below")
         leaves = decisions.groupBy("context", "decision").agg(
-            F.sum(F.col("count") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("count") * F.col("bit")).alias("ones")
+            F.sum(
+                F.col("count") * (1 - F.col("bit"))
+            ).alias("zeros"), F.sum(F.col("count") * F.col("bit")).alias("ones")
         )
         at_leaves = {"weighted": log_kt_probability(zeros, ones), "own": F.lit(1.0), "passed": F.lit(0.0)}
         levels = [steps.keep(leaves.withColumns(at_leaves))]
@@ -65,7 +67,9 @@ class ContextTree:
         }
         for depth in reversed(range(self._depth)):
             parents = levels[0].groupBy(_nearest(depth).alias("context"), "decision")
-            summed = parents.agg(F.sum(zeros).alias("zeros"), F.sum(ones).alias("ones"), F.sum("weighted").alias("below"))
+            summed = parents.agg(
+                F.sum(zeros).alias("zeros"), F.sum(ones).alias("ones"), F.sum("weighted").alias("below")
+            )
             mixed = summed.withColumn("estimate", log_kt_probability(zeros, ones)).withColumns(mixture)
             levels.insert(0, steps.keep(mixed.drop("estimate", "below")))
         return levels

@@ -39,15 +39,21 @@ def split_quotas(quotas: DataFrame, total: int, shards: int, seed: int) -> DataF
     def node(*fields: Column) -> Column:
         return F.struct(*[field.alias(name) for name, field in zip(nodes.columns, fields)])
 
-    drawn = multivariate_hypergeometric(counts, slots_before(middle) - slots_before(low), F.xxhash64(F.lit(seed), low, high))
-    right = node(middle, high, F.zip_with(firsts, left, lambda a, b: a + b), F.zip_with(counts, left, lambda a, b: a - b))
+    drawn = multivariate_hypergeometric(
+        counts, slots_before(middle) - slots_before(low), F.xxhash64(F.lit(seed), low, high)
+    )
+    right = node(
+        middle, high, F.zip_with(firsts, left, lambda a, b: a + b), F.zip_with(counts, left, lambda a, b: a - b)
+    )
     children = F.inline(F.array(node(low, middle, firsts, left), right))
     for level in range((shards - 1).bit_length()):
         if level and level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(min(2**level, quotas.sparkSession.sparkContext.defaultParallelism), "low")
         nodes = nodes.withColumn("left", drawn).select(children).where(low < high)
     leaves = nodes.select(low.alias("shard"), F.posexplode(F.arrays_zip(firsts, counts)).alias("source_no", "slots"))
-    return leaves.select("shard", "source_no", F.col("slots.firsts").alias("first"), F.col("slots.counts").alias("count"))
+    return leaves.select(
+        "shard", "source_no", F.col("slots.firsts").alias("first"), F.col("slots.counts").alias("count")
+    )
 
 
 def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> Column:

@@ -63,7 +63,9 @@ class MinHash:
                 columns = {
                     "doc_id": part["doc_id"].combine_chunks(),
                     "size": np.diff(bounds),
-                    "set_key": [xxh3_128_digest(shingles[start:stop].tobytes()) for start, stop in zip(bounds, bounds[1:])],
+                    "set_key": [
+                        xxh3_128_digest(shingles[start:stop].tobytes()) for start, stop in zip(bounds, bounds[1:])
+                    ],
                     "signature": lists(np.arange(len(bounds)) * minima.shape[1], minima.ravel().view(np.int32)),
                 }
                 yield pa.record_batch(columns | ({"shingles": lists(bounds, shingles)} if with_sets else {}))
@@ -170,7 +172,9 @@ class _Groups:
         """Merge the groups of the pairs whose signatures, and then whose sets, are similar enough."""
         signed = self._with_both(pairs.toDF("a", "b").distinct(), "signature")
         equal = F.filter("signature_a", lambda minimum, at: minimum == F.col("signature_b")[at])
-        likely = computed_once(signed, agreeing=F.size(equal)).where(F.col("agreeing") >= self._method.fewest_agreeing())
+        likely = computed_once(signed, agreeing=F.size(equal)).where(
+            F.col("agreeing") >= self._method.fewest_agreeing()
+        )
         full = self._with_both(likely.select("a", "b"), "shingles")
         sized = computed_once(
             full,
@@ -226,7 +230,8 @@ class _Groups:
         tokens = count_by(shared, "doc_id", "component", "size", "holders", "bucket", name="shingles")
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
         percent, size, room = self._method.percent, F.col("size"), F.col("room")
-        prefixes = tokens.withColumn("room", F.sum("shingles").over(commonest_first)).where(100 * room >= percent * size)
+        ordered = tokens.withColumn("room", F.sum("shingles").over(commonest_first))
+        prefixes = ordered.where(100 * room >= percent * size)
         is_host = (100 + percent) * room >= 2 * percent * size
         return prefixes.select("bucket", "doc_id", "component", size, room, is_host.alias("host"))
 
@@ -244,4 +249,5 @@ class _Groups:
         percent = self._method.percent
         roomy = (100 + percent) * F.least("a.room", "b.room") >= percent * (F.col("a.size") + F.col("b.size"))
         smaller = F.struct("a.size", "a.doc_id") < F.struct("b.size", "b.doc_id")
-        return pairs.where((F.col("a.component") != F.col("b.component")) & roomy & smaller).select("a.doc_id", "b.doc_id")
+        apart = F.col("a.component") != F.col("b.component")
+        return pairs.where(apart & roomy & smaller).select("a.doc_id", "b.doc_id")

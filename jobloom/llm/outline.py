@@ -14,13 +14,16 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "footer form header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
 UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object option script select style svg template textarea title video".split()
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 # Words by which a class or an id announces something other than the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "

@@ -40,7 +40,8 @@ def is_card_number(match: Column) -> Column:
     def doubled(digit: Column, at: Column) -> Column:
         return F.when(at % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-    return F.length(_digits(match)).between(13, 19) & (_weighted_digit_sum(F.reverse(_digits(match)), doubled) % 10 == 0)
+    digits = _digits(match)
+    return F.length(digits).between(13, 19) & (_weighted_digit_sum(F.reverse(digits), doubled) % 10 == 0)
 
 
 def is_iban(match: Column) -> Column:
@@ -87,7 +88,9 @@ class Recognizer:
 
         def located(matches: Column, gaps: Column) -> Column:
             def span(end: Column, at: Column) -> Column:
-                found = F.struct(F.lit(self.kind), end - F.length(matches[at]), end, self._score(gaps[at], gaps[at + 1]))
+                found = F.struct(
+                    F.lit(self.kind), end - F.length(matches[at]), end, self._score(gaps[at], gaps[at + 1])
+                )
                 return F.when(self.confirm(matches[at]), found) if self.confirm else found
 
             steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
@@ -118,7 +121,9 @@ _SECRET_WORDS = ("token", "secret", "key", "apikey", "password", "bearer", "auth
 # Their scores reach LOWEST_SCORE in any context.
 BASE_RECOGNIZERS = (
     Recognizer(
-        "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.9, None, ("mail", "email")
+        "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.9, None, (
+            "mail", "email"
+        )
     ),
     Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.7, is_ip_address, ("ip", "address", "host")),
     Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, is_card_number, _CARD_WORDS),
@@ -135,7 +140,11 @@ RECOGNIZERS = (
     ),
     # A card number next to other digits, such as its expiry date, which the pattern of "card" would swallow.
     Recognizer(
-        "card_in_digits", r"[0-9](?<!\w.)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?!\w)", 0.5, is_card_number, _CARD_WORDS
+        "card_in_digits",
+        r"[0-9](?<!\w.)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?!\w)",
+        0.5,
+        is_card_number,
+        _CARD_WORDS,
     ),
     Recognizer(
         "ssn",
@@ -185,12 +194,16 @@ def _masked(text: Column, spans: Column) -> Column:
     def edges_of(span: Column, order: Column) -> Column:
         mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         ends = (span["start"], 1), (span["end"], -1)
-        fields = [(at.alias("at"), F.lit(step).alias("step"), order.alias("order"), mark.alias("mark")) for at, step in ends]
+        fields = [
+            (at.alias("at"), F.lit(step).alias("step"), order.alias("order"), mark.alias("mark")) for at, step in ends
+        ]
         return F.array(*[F.struct(*edge) for edge in fields])
 
     def swept(edges: Column, wide: Column) -> Column:
         def between(start: Column, stop: Column) -> Column:
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (stop - start))), "UTF-32")
+            return F.decode(
+                F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (stop - start))), "UTF-32"
+            )
 
         def piece(depth: Column, at: Column) -> Column:
             kept = between(edges[at]["at"], F.coalesce(F.get(edges, at + 1)["at"], F.length(text)))

@@ -48,7 +48,9 @@ def learn_templates(pages: DataFrame, fewest_pages: int = 5, least_share: float
         uses = count_by(distinct.select("host", F.explode("subtrees").alias("subtree")), "host", "subtree", name="uses")
         frequent = uses.where(F.col("uses") >= fewest_pages).join(count_by(distinct, "host", name="pages"), "host")
         recurring = frequent.where(F.col("uses") >= least_share * F.col("pages"))
-        return Steps(pages.sparkSession).keep(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
+        return Steps(pages.sparkSession).keep(
+            recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+        )
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -65,7 +67,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
             yield from part.select(["page_id", "url"]).append_column("text", texts).to_batches()
 
     rows = pages.select(F.col("page_id").cast("long"), "url", _host(), text_or_empty("html").alias("text"))
-    return look_up(rows, templates, "host", "left", "page_id").mapInArrow(extract, "page_id long, url string, text string")
+    return look_up(rows, templates, "host", "left", "page_id").mapInArrow(
+        extract, "page_id long, url string, text string"
+    )
 
 
 def _host() -> Column:

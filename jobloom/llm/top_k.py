@@ -39,7 +39,9 @@ def search_top_k(
     component is null or not finite. A shorter vector counts as padded with zeros. Repeated rows of the corpus are
     separate candidates, and of queries with one id the least vector is asked. Without candidates there are no rows.
     """
-    integers = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, corpus))
+    integers = all(
+        isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, corpus)
+    )
     number = "long" if integers else "double"
     asked = _usable(queries, number).groupBy("id").agg(F.min("vector").alias("vector"))
     query_blocks, rows = _packed(asked, query_block)
@@ -62,7 +64,9 @@ def search_top_k(
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(f"array<{number}>").alias("vector"))
+    rows = vectors.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(f"array<{number}>").alias("vector")
+    )
     return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
 
 

@@ -35,7 +35,9 @@ def test_fragments_split_like_their_whole_text(texts):
     itself = lists(np.arange(len(fragments.distinct) + 1), fragments.distinct.cast(pa.string()))
     spelled = [pieces for _, some in fragments.spell(itself) for pieces in some.to_pylist()]
     split = regex.compile(SPLIT_PATTERN).findall
-    assert [[word for piece in pieces for word in split(piece)] for pieces in spelled] == [split(text) for text in texts]
+    assert [[word for piece in pieces for word in split(piece)] for pieces in spelled] == [
+        split(text) for text in texts
+    ]
 
 
 def test_slices_keep_all_rows_in_order_and_stay_near_their_size():

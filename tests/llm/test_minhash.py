@@ -76,7 +76,9 @@ def test_links_that_miss_every_pivot_are_still_found(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second = prose(1, 60), prose(2, 60)
-    rows = documents([first, first.upper().replace("É", "é"), second, second, first, None, ""], [4, 2, 7, 7, None, 8, 9])
+    rows = documents(
+        [first, first.upper().replace("É", "é"), second, second, first, None, ""], [4, 2, 7, 7, None, 8, 9]
+    )
     kept = drop_near_duplicates(with_clashing_columns(frame_of(spark, rows)))
     assert_same_rows(kept, with_clashing_columns(frame_of(spark, [rows[at] for at in (1, 2, 4, 5, 6)])))
 

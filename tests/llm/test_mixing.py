@@ -21,7 +21,9 @@ def reshared(sizes: dict, weights: dict, total: float, epochs: int) -> dict:
     capped = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in capped}
-        shares = {source: (total - sum(capped.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        shares = {
+            source: (total - sum(capped.values())) * weight / sum(rest.values()) for source, weight in rest.items()
+        }
         above = {source: epochs * sizes[source] for source in shares if shares[source] > epochs * sizes[source]}
         if not above:
             return capped | shares

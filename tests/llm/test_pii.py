@@ -38,7 +38,9 @@ def base_spans(text: str | None) -> list[str]:
 
 def test_base_spans_equal_plain_matching(spark, sample_folder, tmp_path):
     rng = random.Random(1)
-    pieces = ["a", "@", "b.c", ".", ".", "1", "25", "0", "256", " ", "-", "+1", "(555)", "😀", "4111111111111111", "1.2.3"]
+    pieces = [
+        "a", "@", "b.c", ".", ".", "1", "25", "0", "256", " ", "-", "+1", "(555)", "😀", "4111111111111111", "1.2.3"
+    ]
     noise = ["".join(rng.choices(pieces, k=40)) for _ in range(600)]
     edges = ["a@b.c+d@e.f", "1.2.3.4.5.6.7.8", "000255.0.00.099", "999.1.2.3.4", "a@b.c", "+123456789"]
     rows = documents([*ODD_TEXTS, *edges, *noise, *(row["text"] for row in read_rows(sample_folder, "documents"))])

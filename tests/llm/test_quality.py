@@ -48,7 +48,9 @@ def test_each_histogram_rejects_on_its_own_and_an_unknown_language_gets_the_base
     good = [prose(seed, 60 + 20 * seed) for seed in range(30)]
     shouting = " ".join(word if len(word) < 5 else word.upper() for word in good[20].split())
     keywords = " ".join(word for word in good[29].split() if len(word) > 4)
-    rows = documents([*good, good[0], shouting, keywords, shouting], [*range(30), 0, 31, 32, None], lang=[None] * 33 + ["xx"])
+    rows = documents(
+        [*good, good[0], shouting, keywords, shouting], [*range(30), 0, 31, 32, None], lang=[None] * 33 + ["xx"]
+    )
     docs = with_clashing_columns(frame_of(spark, rows))
     judged = rows_of(judge_quality(docs, learn_references(docs)))
     assert sorted(row["doc_id"] for row in judged if not row["kept"]) == [31, 32]
@@ -59,7 +61,9 @@ def test_each_histogram_rejects_on_its_own_and_an_unknown_language_gets_the_base
     assert len(judged) == 34 and {(row["words"], row["row"]) for row in judged} == {("extra", "extra")}
 
 
-@pytest.mark.parametrize(("other", "distance"), [([1.0, 0.0], 0.0), ([0.0, 1.0], 1.0), ([0.5, 0.5], 0.5579230452841438)])
+@pytest.mark.parametrize(
+    ("other", "distance"), [([1.0, 0.0], 0.0), ([0.0, 1.0], 1.0), ([0.5, 0.5], 0.5579230452841438)]
+)
 def test_the_distance_has_its_known_values(spark, other, distance):
     found = spark.range(1).select(jensen_shannon_distance(F.lit([1.0, 0.0]), F.lit(other))).first()[0]
     assert found == pytest.approx(distance)

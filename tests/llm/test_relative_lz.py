@@ -59,7 +59,8 @@ def test_layout_survives_and_odd_ids_have_a_defined_result(spark):
     texts = ["a b c d", "x\ny a\tb  c d\nz  a b c", "p q r", "p q r", "n a b c", "a b c", "p q r s", None]
     docs = with_clashing_columns(frame_of(spark, documents(texts, [-5, 2, 3, 3, 3, None, 4, 5])))
     cleaned = rows_of(remove_repeated_passages(docs, window=3))
-    assert sorted((str(row["doc_id"]), row["text"], [tuple(span.values()) for span in row["spans"]]) for row in cleaned) == [
+    found = [(str(row["doc_id"]), row["text"], [tuple(span.values()) for span in row["spans"]]) for row in cleaned]
+    assert sorted(found) == [
         ("-5", "a b c d", []),
         ("2", "x\ny z  ", [(2, 6), (7, 10)]),
         ("3", "n ", [(1, 4)]),

@@ -48,7 +48,9 @@ def test_a_bit_costs_what_it_would_add_to_the_weighted_code_of_the_training_text
         trees[decision].append(event)
 
     def score(text: str | None) -> float:
-        added = (log_weighted([*trees[tree], event]) - log_weighted(trees[tree]) for tree, event in events_of(text, depth))
+        added = (
+            log_weighted([*trees[tree], event]) - log_weighted(trees[tree]) for tree, event in events_of(text, depth)
+        )
         return sum(added) / math.log(10)
 
     rows = documents(["abab", "abab", "The kalo", "😀 zz", "", None], [1, 1, 1, None, None, 2])

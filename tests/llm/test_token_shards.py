@@ -46,7 +46,9 @@ def test_the_files_hold_what_the_tokenizer_gives(spark, sample_folder, tmp_path)
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_shards_are_searched_without_unpacking(spark, tmp_path, name):
-    rows = documents(["b", "a", "same", "same", *(prose(seed, 300) for seed in range(8))], [None, 1, 1, 1, *range(2, 10)])
+    rows = documents(
+        ["b", "a", "same", "same", *(prose(seed, 300) for seed in range(8))], [None, 1, 1, 1, *range(2, 10)]
+    )
     docs = with_clashing_columns(frame_of(spark, rows))
     shards = write_token_shards(docs, str(tmp_path / "out"), queries.vocabulary_path(name), end_id=7)
     encoded = encode_all(rows, 7, name)

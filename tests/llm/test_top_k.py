@@ -47,7 +47,10 @@ def test_ties_and_repeated_rows_survive_many_tiles_and_merge_levels(spark):
     rng = random.Random(1)
     corpus = [(vec_id, [float(rng.randint(-1, 1)) for _ in range(3)]) for vec_id in rng.sample(range(999), 200)]
     corpus += corpus[:30]
-    frames = [frame_of(spark, vectors_of([*side, (None, [1.0])]), schema_of(pa.float64())) for side in (corpus[:40] * 2, corpus)]
+    frames = [
+        frame_of(spark, vectors_of([*side, (None, [1.0])]), schema_of(pa.float64()))
+        for side in (corpus[:40] * 2, corpus)
+    ]
     found = search_top_k(*map(with_clashing_columns, frames), k=7, query_block=16, corpus_block=20, fan_in=3)
     assert_same_rows(found, best_of_all(corpus[:40], corpus, 7, skip_own_id=False))
 
