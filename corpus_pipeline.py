@@ -30,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and recount ``n_chars``. Rows without any, null texts included, are unchanged."""
+    """Replace personal data by its kind and recount ``n_chars``. Other rows, null texts included, stay."""
     masked = mask_personal_data(boxed(docs, "text"))
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
     return unboxed(masked, text=F.col("text"), n_chars=n_chars)
