@@ -40,6 +40,8 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits; its first eight already show that it is no code point.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
@@ -61,7 +63,7 @@ class Outline(HTMLParser):
         self._open = [Element("", 0, False, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._block = self._open_articles = 0
-        self.feed(html)
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
         while len(self._open) > 1:
             self._end_innermost()
@@ -89,7 +91,7 @@ class Outline(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self._block += 1
-            self._end({"p"})
+            self._end({"p"}, UNREAD_TAGS)
             if tag in IMPLIED_ENDS:
                 self._end(*IMPLIED_ENDS[tag])
         if tag == "br":

@@ -113,6 +113,7 @@ class Recognizer:
 
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_REST_OF_CARD = "[0-9]{3}(?:[ -]?[0-9]{4}){3}"
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "credit", "debit", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "call", "fax", "telefon", "téléphone", "teléfono")
 _BANK_WORDS = ("iban", "routing", "aba", "bank", "account", "konto", "compte", "cuenta")
@@ -141,7 +142,7 @@ RECOGNIZERS = (
     # A card number next to other digits, such as its expiry date, which the pattern of "card" would swallow.
     Recognizer(
         "card_in_digits",
-        r"[0-9](?<!\w.)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?!\w)",
+        rf"[0-9](?<!\w.)(?:(?<=[0-9][ -].){_REST_OF_CARD}(?!\w)|{_REST_OF_CARD}(?=[ -][0-9]))",
         0.5,
         is_card_number,
         _CARD_WORDS,

@@ -70,7 +70,7 @@ def test_links_that_miss_every_pivot_are_still_found(spark):
     texts = [*strangers, *(edited(text, rng, 1) for text in strangers[100:120]), *chain]
     rng.shuffle(texts)
     expected = groups_from_all_pairs(documents(texts), 5, 80)
-    assert 10 < sum(row["kept"] for row in expected) < 300
+    assert sum(row["kept"] for row in expected) == len(strangers) + 1
     assert_same_rows(near_duplicate_groups(frame_of(spark, documents(texts))), expected)
 
 

@@ -68,6 +68,7 @@ def test_checksums_confirm_and_context_decides(spark):
         "serial 123-45-6789": None,
         "ssn 000-45-6789": None,
         "4111 1111 1111 1111 0131": "[CARD_IN_DIGITS] 0131",
+        "0131 4111111111111111": "0131 [CARD_IN_DIGITS]",
         'token = "0a1b2c3d4e5f60718293a4b5"': 'token = "[SECRET]"',
         "commit 0a1b2c3d4e5f60718293a4b5": None,
         "﻿😀 é a@192.0.2.1,b@example.com﻿😀 version 192.0.2.7": "﻿😀 é [EMAIL],[EMAIL]﻿😀 version [IP]",

@@ -30,6 +30,7 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
         ('<div>a</div><div class="comment-list"><article>first!</article></div>', "a"),
         ('<ul><li class="menu">home<li>a</ul><div role="dialog">cookies?</div><aside>more</aside>', "a"),
         ('<form><div class="with-sidebar"><article>a<p class="ad">b</article><nav>c</nav></div></form>', "a"),
+        ("<p>a<noscript><p>no</p></noscript>&#" + "0" * 5_000 + "98;&#" + "9" * 5_000 + ";", "a\n\nb\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
