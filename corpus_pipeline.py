@@ -2,10 +2,14 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all rows that the one before it kept. All but the last
 return the columns they were given, whatever their names, and an empty table passes through as an empty table.
+
+As a script, ``corpus_pipeline.py SOURCE OUTPUT`` keeps every stage's result and resumes a run that was stopped.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from jobloom.llm.pii import mask_personal_data
 from jobloom.llm.quality import judge_quality, learn_references
 from jobloom.llm.queries import RANK_FILE, RECIPE, SOURCE_WEIGHTS, read_corpus_table, vocabulary_path
 from jobloom.llm.steps import Steps
+from jobloom.session import build_session
+from jobloom.sources.files import child
+from jobloom.sources.versions import VersionedFolder, publish_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +70,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = steps.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Like :func:`run`, but into a folder for each stage below ``output``. A stage found there is not run again."""
+    docs = read_corpus_table(spark, source)
+    for name, stage in STAGES:
+        results = VersionedFolder(spark, child(output, name))
+        if results.current() is None:
+            publish_table(results.root, "documents", stage(spark, docs, source))
+        docs = read_corpus_table(spark, results.current_folder())
+    return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output")
+    given = parser.parse_args()
+    publish(build_session(), given.source, given.output)
