@@ -51,6 +51,22 @@ def test_the_decisions_of_every_stage_reach_the_token_ids(spark):
     assert_same_rows(after["byte_pair_encoding"], expected)
 
 
+def test_a_stopped_run_is_resumed_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_lowest(session, docs, folder):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_lowest), ("second", drop_lowest)])
+    locations = folder_of(tmp_path, documents("abc")), str(tmp_path / "out")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, *locations)
+    assert [row.text for row in corpus_pipeline.publish(spark, *locations).collect()] == ["c"] and calls == [3, 2, 2]
+
+
 @pytest.mark.parametrize(
     "query",
     [
