@@ -20,8 +20,8 @@ from jobloom.plans.warehouse.model import BRIDGED, COMPANY, DIMENSIONS, LOCATION
 from jobloom.sources.schemas import WAREHOUSE
 from jobloom.sources.scratch import Scratch
 
-# Posted fields that are stored as null when they are empty.
-OPTIONAL_TEXTS = ("city", "salary_currency", "salary_period", "employment_type")
+# Posted fields that are stored as null when they are empty. The categories that reports group by stay as posted.
+OPTIONAL_TEXTS = ("city", "salary_currency", "salary_period")
 
 
 def rejection_reason() -> Column:

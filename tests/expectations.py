@@ -395,7 +395,6 @@ def _loaded(folder: str, stored: dict[str, Rows]) -> dict[str, Rows]:
     for job in incoming:
         job["job_id"] = next(fresh) if job["change"] == "inserted" else job["job_id"]
         job["company_id"] = ids[COMPANY][job["company_name"]]
-        job["employment_type"] = job["employment_type"] or None
     reloaded, added = {job["job_id"] for job in incoming}, {"jobs": incoming}
     for d in BRIDGED:
         added[d.bridge] = [
