@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
-A task reduces each slab of its texts to their distinct words. ``aggregate`` folds the ranked merges over the bytes
-of each such word, looking ranks up in a literal map, and the documents are then spelled from the encoded words.
-Nothing is shuffled, so frequent words cannot skew anything and a lost task is simply run again.
+``aggregate`` folds the ranked merges over the bytes of a word, looking ranks up in a literal map. It runs on distinct
+words only. A task reduces each slab of its texts to those; the ones that most slabs have are folded once for the whole
+corpus and broadcast, up to a fixed number, and the others are folded within the slab. The documents are then spelled
+from the encoded words. Texts are never shuffled, so nothing can be skewed and a lost task is simply run again.
 
 The fold takes time in the square of a word's length. The rare word of hundreds of bytes, such as a gene sequence, is
 therefore first cut at the places that no merge will cross, which changes no id.
@@ -12,45 +13,56 @@ from __future__ import annotations
 
 import base64
 import heapq
-import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.batches import lists, slices
+from jobloom.llm.batches import lists, slices, text_bytes
 from jobloom.llm.columns import let, text_or_empty
 from jobloom.llm.fragments import SPLIT_PATTERN, Fragments
-from jobloom.operators.frames import constant
+from jobloom.llm.steps import Steps
+from jobloom.operators.frames import constant, count_by, overall
 
-SLAB_BYTES = 32 << 20
+# A slab travels as one row, and its ids take some ten times its size while Spark evaluates that row.
+SLAB_BYTES = 10 << 20
+COUNTED_SLAB_BYTES = 20 << 20
 FRAGMENTS_AT_ONCE = 1 << 15
 LONGEST_WHOLE_WORD = 256
-RANKS_PER_BUCKET = 4
-NO_MERGE = 2**31 - 1
+# The shared words and their ids take 90 MB at the very most, and some 15 MB for prose.
+MOST_SHARED_WORDS, LONGEST_SHARED_WORD = 1 << 19, 32
+RANKS_PER_BUCKET = 3
 
-_SLAB_SCHEMA = "words array<binary>, parts array<array<struct<doc_id: long, words: array<int>>>>"
+# A *cell* is one long for two adjacent pieces: from the top, the rank of their merge, the left id and the right id.
+ID_BITS = 20
+NO_ID = (1 << ID_BITS) - 1
+NO_MERGE = NO_ID << 2 * ID_BITS
+
+_SLAB_SCHEMA = "words array<array<byte>>, shared array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>"
 
 
 class BytePairEncoding:
     """A vocabulary in which a token's id is its rank: the adjacent pieces that form the lowest merge first."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        # Spark searches a map entry by entry, so the rank map is an array of small maps, chosen by checksum.
-        self._buckets = len(ranks) // RANKS_PER_BUCKET
-        buckets = [{} for _ in range(self._buckets)]
-        self._pieces = [None] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            buckets[zlib.crc32(piece) % self._buckets][piece.hex().upper()] = rank
-            self._pieces[rank] = piece
-        self._ranks, self._rank_map = dict(ranks), constant(buckets, "array<map<string, int>>")
+        if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= NO_ID:
+            raise ValueError(f"a byte-level vocabulary needs a token for each of the 256 bytes, and ids below {NO_ID}")
+        self._ranks = dict(ranks)
+        # Wherever a token arises, it does so from the same two pieces as when its own bytes are merged.
+        self._merges, self._only_whole = {}, {}
+        for token, rank in ranks.items():
+            pieces = _merged_pieces(token, ranks, fewest=2)
+            if len(pieces) == 2:
+                self._merges[ranks[pieces[0]], ranks[pieces[1]]] = rank
+            elif len(pieces) > 2:
+                self._only_whole[token] = rank
 
     @classmethod
     def from_file(cls, path: str) -> BytePairEncoding:
@@ -58,84 +70,126 @@ class BytePairEncoding:
         entries = [line.split() for line in Path(path).read_bytes().splitlines() if line]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, most_shared: int = MOST_SHARED_WORDS) -> DataFrame:
         """``doc_id, ids`` for every row, repeated ones and null ids included. Other columns are ignored.
 
         A null or empty text has no ids, and there are no special tokens.
         """
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-        slabs = texts.mapInArrow(partial(_slabs, ranks=self._ranks), _SLAB_SCHEMA)
-        encoded = slabs.select(F.transform("words", self.encode_word).alias("encoded"), "parts")
-        parts = encoded.select("encoded", F.explode("parts").alias("part"))
+        shared = docs.sparkSession.sparkContext.broadcast(self._shared_words(texts, most_shared))
+        slabs = texts.mapInArrow(partial(_slabs, ranks=self._ranks, shared=shared), _SLAB_SCHEMA)
+        encoded = slabs.select(F.concat(F.transform("words", self.encode_word), "shared").alias("encoded"), "docs")
 
         def spelled(doc: Column) -> Column:
             ids = F.flatten(F.transform(doc["words"], lambda word: F.col("encoded")[word]))
             return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
-        return parts.select(F.inline(F.transform("part", spelled)))
+        return encoded.select(F.inline(F.transform("docs", spelled)))
 
     def encode_word(self, word: Column) -> Column:
-        """The ids of one word, given as bytes.
+        """The ids of one word, given as an array of bytes. A word that is itself a token is that token.
 
-        The fold carries the ``cuts`` between the word's pieces and the ``ranks`` of all adjacent pairs. A step
-        removes the cut inside the leftmost lowest pair and looks up only the two pairs that this changes.
+        The fold carries a cell for each two adjacent pieces and for both ends of the word. A step drops the lowest
+        cell, the leftmost of equal ones, and enters the merged id into the cells on either side.
         """
-        length = F.octet_length(word)
-
-        def rank_between(start: Column, stop: Column) -> Column:
-            return self._rank(F.substring(word, start + 1, stop - start))
-
-        def merged(state: Column, inner: Column) -> Column:
-            cuts, ranks = state["cuts"], state["ranks"]
-
-            def rank_of_pair(following: Column, at: Column) -> Column:
-                changed = rank_between(cuts[at], cuts[at + 3])
-                return F.when(at >= inner, following).when(at < inner - 2, ranks[at]).otherwise(changed)
-
-            remaining = F.transform(F.slice(ranks, 2, length), rank_of_pair)
-            return F.struct(F.array_remove(cuts, cuts[inner]).alias("cuts"), remaining.alias("ranks"))
-
-        def step(state: Column, _: Column) -> Column:
-            lowest = F.array_min(state["ranks"])
-            inner = F.array_position(state["ranks"], lowest).cast("int")
-            return F.when(lowest < NO_MERGE, let(inner, lambda cut: merged(state, cut))).otherwise(state)
-
-        def ids(state: Column) -> Column:
-            cuts = state["cuts"]
-            return F.transform(F.slice(cuts, 2, length), lambda stop, at: rank_between(cuts[at], stop))
-
-        pairs = F.transform(F.array_repeat(F.lit(0), length - 1), lambda _, at: rank_between(at, at + 2))
-        single_bytes = F.struct(F.sequence(F.lit(0), length).alias("cuts"), pairs.alias("ranks"))
-        folded = F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, step, ids)
-        return let(self._rank(word), lambda whole: F.when(whole < NO_MERGE, F.array(whole)).otherwise(folded))
+        byte_ids = [self._ranks[bytes([byte])] for byte in range(256)]
+        ranked = _rank_map(self._merges)
+        ranked_bytes = _rank_map(
+            {(a, b): self._merges[a, b] for a in byte_ids for b in byte_ids if (a, b) in self._merges}
+        )
+
+        def first_cells(ids: Column) -> Column:
+            def cell(right: Column, at: Column) -> Column:
+                return F.shiftleft(F.coalesce(F.get(ids, at - 1), F.lit(NO_ID)), ID_BITS).bitwiseOR(right)
+
+            return F.transform(F.transform(F.concat(ids, F.array(F.lit(NO_ID))), cell), ranked_bytes)
+
+        def merged(cells: Column, at: Column) -> Column:
+            token = F.shiftright(cells[at], 2 * ID_BITS)
+            before = cells[at - 1].bitwiseAND(NO_ID << ID_BITS).bitwiseOR(token)
+            after = F.shiftleft(token, ID_BITS).bitwiseOR(cells[at + 1].bitwiseAND(NO_ID))
+            changed = F.transform(F.array(before, after), ranked)
+            return F.concat(F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, F.size(cells)))
+
+        def step(cells: Column, _: Column) -> Column:
+            def from_lowest(lowest: Column) -> Column:
+                at = (F.array_position(cells, lowest) - 1).cast("int")
+                return F.when(lowest < NO_MERGE, let(at, partial(merged, cells))).otherwise(cells)
+
+            return let(F.array_min(cells), from_lowest)
+
+        def left_ids(cells: Column) -> Column:
+            inner = F.slice(cells, 2, F.size(cells))
+            return F.transform(inner, lambda cell: F.shiftright(cell, ID_BITS).bitwiseAND(NO_ID).cast("int"))
+
+        by_signed_byte = constant(byte_ids[128:] + byte_ids[:128], "array<long>")
+        cells = let(F.transform(word, lambda byte: by_signed_byte[byte + 128]), first_cells)
+        folded = F.aggregate(word, cells.cast("array<long>"), step, left_ids)
+        if not self._only_whole:
+            return folded
+        spellings = [
+            {"bytes": np.frombuffer(token, np.int8).tolist(), "ids": [rank]} for token, rank in self._only_whole.items()
+        ]
+        whole = F.map_from_entries(constant(spellings, "array<struct<bytes: array<byte>, ids: array<int>>>"))
+        return F.coalesce(whole[word], folded)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. Null gives null, and an id outside the vocabulary stands for nothing."""
-        return _concatenated(ids, self._pieces)
+        pieces = {rank: token for token, rank in self._ranks.items()}
+        return _concatenated(ids, [pieces.get(token, b"") for token in range(max(pieces) + 1)])
 
     def packed(self, ids: Column | str) -> Column:
         """The ids as little-endian unsigned 32-bit integers."""
-        return _concatenated(ids, [token.to_bytes(4, "little") for token in range(len(self._pieces))])
-
-    def _rank(self, piece: Column) -> Column:
-        bucket = self._rank_map[(F.crc32(piece) % self._buckets).cast("int")]
-        return F.coalesce(bucket[F.hex(piece)], F.lit(NO_MERGE))
-
-
-def _concatenated(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
+        return _concatenated(ids, [token.to_bytes(4, "little") for token in range(max(self._ranks.values()) + 1)])
+
+    def _shared_words(self, texts: DataFrame, most: int) -> pa.Table:
+        """``word, ids`` for at most ``most`` of the words that the most slabs have."""
+
+        def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slab in slices(batches, COUNTED_SLAB_BYTES):
+                yield pa.record_batch({"word": Fragments(slab).distinct})
+
+        short = texts.mapInArrow(distinct, "word binary").where(F.length("word") <= LONGEST_SHARED_WORD)
+        with Steps(texts.sparkSession) as steps:
+            counts = steps.keep(count_by(short, "word", name="slabs").where(F.col("slabs") > 1))
+            as_frequent = F.sum("words").over(Window.orderBy(F.desc("slabs")))
+            histogram = count_by(counts, "slabs", name="words").withColumn("as_frequent", as_frequent)
+            chosen = counts.where(
+                F.col("slabs") >= overall(histogram.where(F.col("as_frequent") <= most), F.min("slabs"))
+            )
+            letters = F.split(F.decode("word", "ISO-8859-1"), "")
+            signed = F.transform(letters, lambda letter: (F.ascii(letter).bitwiseXOR(128) - 128).cast("byte"))
+            spread = chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+            return spread.select("word", let(signed, self.encode_word).alias("ids")).toArrow().combine_chunks()
+
+
+def _rank_map(merges: Mapping[tuple[int, int], int]) -> Callable[[Column], Column]:
+    """Completes a cell from its two ids. Spark searches a map entry by entry, so this is an array of small maps."""
+    buckets = [{} for _ in range(len(merges) // RANKS_PER_BUCKET | 1)]
+    for (left, right), rank in merges.items():
+        pair = left << ID_BITS | right
+        buckets[pair % len(buckets)][pair] = rank << 2 * ID_BITS | pair
+    cells = constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+    return lambda pair: F.coalesce(cells[pair % len(buckets)][pair], pair.bitwiseOR(NO_MERGE))
+
+
+def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     """Casts between binary and string keep the bytes as they are, which lets ``array_join`` join them in one pass."""
-    table = constant([base64.b64encode(piece or b"").decode() for piece in pieces], "array<binary>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token).cast("string")), "").cast("binary")
+    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
-def _slabs(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """One row per slab: its distinct words, and its documents, in small parts, as places in that list."""
+def _slabs(
+    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], shared: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """One row per slab: its own distinct words, then the ids of its shared ones, and documents as places in both."""
     find_words = regex.compile(SPLIT_PATTERN).findall
 
     def split(text: str) -> list[str] | list[bytes]:
         if len(text) <= LONGEST_WHOLE_WORD:
             return find_words(text)
-        return [piece for word in find_words(text) for piece in _cut_between_merges(word.encode(), ranks)]
+        words = map(str.encode, find_words(text))
+        return [piece for word in words for piece in ([word] if word in ranks else _merged_pieces(word, ranks))]
 
     for slab in slices(batches, SLAB_BYTES):
         fragments = Fragments(slab)
@@ -145,15 +199,21 @@ def _slabs(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Ite
             matches.append(pa.array([split(text) for text in some], pa.list_(pa.binary())))
         matched = pa.concat_arrays(matches)
         words = matched.values.dictionary_encode()
-        spelled = fragments.spell(lists(matched.offsets.to_numpy(), words.indices))
-        parts = [_one_list(pa.StructArray.from_arrays(part, ["doc_id", "words"])) for part in spelled]
-        yield pa.record_batch({"words": _one_list(words.dictionary), "parts": _one_list(pa.concat_arrays(parts))})
-
-
-def _cut_between_merges(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """Follow the merges with a heap, in n log n steps, to find the cuts that survive them."""
-    if word in ranks:
-        return [word]
+        found = pc.index_in(words.dictionary, shared.value["word"])
+        places = pc.rank(found.is_valid(), tiebreaker="first").to_numpy().astype(np.int32) - 1
+        spelled = fragments.spell(lists(matched.offsets.to_numpy(), places[words.indices]))
+        docs = [pa.StructArray.from_arrays(some, ["doc_id", "words"]) for some in spelled]
+        data, offsets = text_bytes(pa.chunked_array([words.dictionary.filter(found.is_null())]))
+        columns = {
+            "words": lists(offsets, data.view(np.int8)),
+            "shared": shared.value["ids"].take(found.drop_null()).combine_chunks(),
+            "docs": pa.concat_arrays(docs),
+        }
+        yield pa.record_batch({name: _one_list(column) for name, column in columns.items()})
+
+
+def _merged_pieces(word: bytes, ranks: Mapping[bytes, int], fewest: int = 1) -> list[bytes]:
+    """Follow the merges with a heap, in n log n steps, until none applies or ``fewest`` pieces are left."""
     after, before = {cut: cut + 1 for cut in range(len(word))}, list(range(-1, len(word)))
     heap: list[tuple[int, int, int]] = []
 
@@ -163,7 +223,7 @@ def _cut_between_merges(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
 
     for cut in range(len(word)):
         offer(cut)
-    while heap:
+    while heap and len(after) > fewest:
         _, start, stop = heapq.heappop(heap)
         if after.get(after.get(start)) == stop:
             after[start], before[stop] = after.pop(after[start]), start
