@@ -64,9 +64,8 @@ def write_text_files(lines: DataFrame, folder: str, line_end: str = "\n") -> Non
         store.rename(child(staging, partition, part), child(folder, unquote(partition.removeprefix("file="))))
 
     try:
-        ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none").text(
-            staging, lineSep=line_end
-        )
+        writer = ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none")
+        writer.text(staging, lineSep=line_end)
         partitions = [entry for entry in store.names(staging) if entry.startswith("file=")]
         run_together(lines.sparkSession, {partition: partial(give_name, partition) for partition in partitions})
     finally:

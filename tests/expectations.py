@@ -162,12 +162,9 @@ def suggest_skill_keywords(rows, folder):
         using.update(set(re.findall(r"\w+", text)))
         for skill, name in names.items():
             for mention in re.finditer(rf"(?<!\w)(?={re.escape(name)}(?!\w))", text) if name in text else ():
-                before, after = text[max(mention.start() - 200, 0) : mention.start()], text[
-                    mention.start() + len(name) :
-                ]
-                for term in re.findall(rf"\b(\w+){separator}\Z", before) + re.findall(
-                    rf"\A{separator}(\w+)", after[:200]
-                ):
+                start, end = mention.start(), mention.start() + len(name)
+                before = re.findall(rf"\b(\w+){separator}\Z", text[max(start - 200, 0) : start])
+                for term in before + re.findall(rf"\A{separator}(\w+)", text[end : end + 200]):
                     listing[term].add(job["job_id"])
                     neighbours[term].add(skill)
     expected = [

@@ -185,9 +185,8 @@ def test_replaced_bridges_come_with_their_ids_and_a_second_run_changes_no_row(sp
         for of in ((again, "named_jobs"), (awkward_folder, "jobs_after_load"))
     ]
     assert_same_rows(*links)
-    assert {
-        row.change for row in replace_bridge_rows(spark, again, str(tmp_path / "second")).collect()
-    } == {"unchanged"}
+    changes = replace_bridge_rows(spark, again, str(tmp_path / "second"))
+    assert {row.change for row in changes.collect()} == {"unchanged"}
     for name in written:
         assert_same_rows(read_rows(f"{tmp_path}/second/v000001", name), first[name])
 
