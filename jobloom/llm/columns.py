@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -7,6 +7,7 @@ and text in another language in the second. Texts too short to judge, or mostly
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,10 @@ from jobloom.operators.ranking import top_k_per_group
 SYMBOLS = "[#*$%&|<>]"
 # Beside these come plain letters, white space and all the rest. A number counts once, so that a single phone
 # number does not outweigh a short text.
-CHARACTER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}+", r"""[.,;:?¿'"()、。，\p{Pd}\p{Pi}\p{Pf}]""")
-PLAIN_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}+", r"""[.,;:?¿'"()«»\-‐-‟、。，]""")
+# Listed one by one, Latin-1 characters are a single table look-up in Java, many times faster than a category.
+LATIN_LETTERS_AND_SPACE = f"[{''.join(filter(str.islower, map(chr, range(256))))}{string.whitespace}]+"
+OTHER_PLAIN_LETTERS = r"(?:(?=[^\x00-\xFF])[\p{Ll}\p{Lo}\p{Lm}\p{M}])++"
 
 # Shares are summed as whole multiples of 1 / UNIT, which makes them independent of the order of rows.
 UNIT = 1 << 24
@@ -39,7 +42,8 @@ class Limits:
     noise: float = 3.0
 
     def allows(self, distance: Column, limit: float, observations: Column) -> Column:
-        return distance.isNull() | (distance * distance <= limit * limit + self.noise / F.greatest(observations, F.lit(1)))
+        allowance = self.noise / F.greatest(observations, F.lit(1))
+        return distance.isNull() | (distance * distance <= limit * limit + allowance)
 
 
 def learn_references(
@@ -51,15 +55,18 @@ def learn_references(
     same. The last word share is that of all other words. A null ``lang`` counts as the language ``''``, and a
     language with fewer than ``fewest_documents`` gets no reference.
     """
-    texts = computed_once(docs.select(_language(), text_or_empty()), words=words_of("text"))
-    texts = texts.where(F.size("words") >= max(limits.fewest_words, 1))
-    measured = computed_once(texts, shares=_shares(_class_counts(F.col("text"), _unusual(F.col("text")), _word_chars())))
+    long_enough = F.size("words") >= max(limits.fewest_words, 1)
+    texts = docs.select(_language(), text_or_empty())
+    measured = computed_once(_split(texts).where(long_enough), shares=_shares(_class_counts()))
     medians = [F.median(F.round(F.col("shares")[at], 3)) for at in range(len(CHARACTER_CLASSES) + 3)]
     classes = measured.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("class_shares"))
 
-    uses = texts.select("lang", (UNIT / F.size("words")).cast("long").alias("weight"), "words")
+    worded = computed_once(texts, words=words_of("text")).where(long_enough)
+    uses = worded.select("lang", (UNIT / F.size("words")).cast("long").alias("weight"), "words")
     weights = uses.select("lang", "weight", F.explode("words").alias("word")).groupBy("lang", "word")
-    weighted = computed_once(weights.agg(F.sum("weight").alias("weight")), spelled=F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    weighted = computed_once(
+        weights.agg(F.sum("weight").alias("weight")), spelled=F.col("word").rlike(r"^[\p{L}\p{M}]+$")
+    )
     leading = top_k_per_group(weighted.where("spelled"), ["lang"], common_words, [F.desc("weight"), "word"])
     common = leading.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("top"))
 
@@ -84,17 +91,15 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     """
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
     rows = look_up(boxed(docs, _language(), text_or_empty()), references, "lang", "left")
-    split = computed_once(rows, words=words_of(text), unusual=_unusual(text))
-    split = split.withColumns({"word_chars": _word_chars(), "windows": _sorted_windows(words)})
+    split = _split(rows).withColumn("windows", _sorted_windows(words))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    class_counts = _class_counts(text, F.col("unusual"), F.col("word_chars"))
     measures = {
         "n_words": F.size(words).cast("long"),
         "n_symbols": F.regexp_count("unusual", F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": let(lines, lambda held: F.size(held) - F.size(F.array_distinct(held))).cast("long"),
         "n_repeat_words": _words_in_repeated(F.col("windows")).cast("long"),
-        "character_distance": jensen_shannon_distance(_shares(class_counts), F.col("class_shares")),
-        "word_distance": jensen_shannon_distance(_shares(_word_counts(words)), F.col("word_shares")),
+        "character_distance": jensen_shannon_distance(_shares(_class_counts()), F.col("class_shares")),
+        "word_distance": jensen_shannon_distance(_shares(_word_counts()), F.col("word_shares")),
     }
     repetitive = 100 * F.col("n_repeat_words") > limits.most_repeated_percent * n_words
     base_failed = (n_words < limits.fewest_words) | repetitive
@@ -122,29 +127,40 @@ def _language() -> Column:
     return F.coalesce("lang", F.lit("")).alias("lang")
 
 
-def _word_chars() -> Column:
-    return F.length(F.array_join("words", "")).cast("long")
+def _split(rows: DataFrame) -> DataFrame:
+    """Add ``words``, ``word_chars`` and the few ``unusual`` characters that are neither plain letters nor space."""
+    unusual = F.regexp_replace(F.regexp_replace("text", LATIN_LETTERS_AND_SPACE, " "), OTHER_PLAIN_LETTERS, " ")
+    split = computed_once(rows, words=words_of("text"), unusual=unusual)
+    return split.withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
 
 
-def _unusual(text: Column) -> Column:
-    """The few characters that are neither plain letters nor white space; all other classes are counted in them."""
-    return F.regexp_replace(text, PLAIN_LETTERS_AND_SPACE, " ")
+def _class_counts() -> Column:
+    unusual, word_chars = F.col("unusual"), F.col("word_chars")
+    capitals, numbers, marks = (F.regexp_extract_all(unusual, F.lit(pattern), 0) for pattern in CHARACTER_CLASSES)
 
+    def counted(found: Column) -> Column:
+        n_unusual = F.length(F.replace(unusual, F.lit(" ")))
+        rest = n_unusual - F.size(found[0]) - F.length(F.array_join(found[1], "")) - F.size(found[2])
+        return F.array(
+            word_chars - n_unusual, F.length("text") - word_chars, *[F.size(found[at]) for at in range(3)], rest
+        )
 
-def _class_counts(text: Column, unusual: Column, word_chars: Column) -> Column:
-    named = [F.regexp_count(unusual, F.lit(pattern)) for pattern in CHARACTER_CLASSES]
-    rest = F.length(F.regexp_replace(unusual, "|".join([" ", *CHARACTER_CLASSES]), ""))
-    return F.array(word_chars - F.length(F.replace(unusual, F.lit(" "))), F.length(text) - word_chars, *named, rest)
+    return let(F.array(capitals, numbers, marks), counted)
 
 
-def _word_counts(words: Column) -> Column:
-    common = F.col("common_words")
+def _word_counts() -> Column:
+    """Common words consist of letters, so they can stand in a pattern as they are."""
 
     def counted(hits: Column) -> Column:
-        return F.transform(common, lambda _, at: F.size(hits) - F.size(F.array_remove(hits, (at + 1).cast("long"))))
+        def uses(word: Column) -> Column:
+            without = F.replace(hits, F.concat(F.lit("<"), word, F.lit(">")))
+            return (F.octet_length(hits) - F.octet_length(without)) / (F.octet_length(word) + 2)
+
+        return F.transform("common_words", uses)
 
-    places = F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), F.lit(0).cast("long"))
-    return _with_rest(let(places, counted), F.size(words))
+    pattern = F.concat(F.lit(" ("), F.array_join("common_words", "|"), F.lit(")(?= )"))
+    hits = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), "words", F.lit("")), pattern, 1)
+    return _with_rest(let(F.concat(F.lit("<"), F.array_join(hits, "><"), F.lit(">")), counted), F.size("words"))
 
 
 def _sorted_windows(words: Column) -> Column:
