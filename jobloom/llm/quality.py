@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.columns import WORD, boxed, let, text_or_empty, unboxed, words_of
 from jobloom.llm.steps import Steps
-from jobloom.operators.frames import computed_once
+from jobloom.operators.frames import computed_once, count_by
 from jobloom.operators.joins import look_up
 from jobloom.operators.ranking import top_k_per_group
 
@@ -29,6 +29,7 @@ OTHER_PLAIN_LETTERS = r"(?:(?=[^\x00-\xFF])[\p{Ll}\p{Lo}\p{Lm}\p{M}])++"
 
 # Shares are summed as whole multiples of 1 / UNIT, which makes them independent of the order of rows.
 UNIT = 1 << 24
+FEWEST_MASS_COPIES = 10
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,13 @@ def learn_references(
 ) -> DataFrame:
     """``lang, class_shares, common_words, word_shares`` from all documents that are long enough to judge.
 
-    Junk cannot move a reference far: class shares are medians, and in the word shares every document weighs the
-    same. The last word share is that of all other words. A null ``lang`` counts as the language ``''``, and a
-    language with fewer than ``fewest_documents`` gets no reference.
+    To keep junk from moving a reference, class shares are medians, every document weighs the same in the word shares,
+    and a text whose copies make up over a hundredth of its language is no evidence of it. The last word share is that
+    of all other words. A null ``lang`` counts as the language ``''``, and a language with fewer than
+    ``fewest_documents`` gets no reference.
     """
     long_enough = F.size("words") >= max(limits.fewest_words, 1)
-    texts = docs.select(_language(), text_or_empty())
+    texts = _without_mass_copies(docs.select(_language(), text_or_empty()))
     measured = computed_once(_split(texts).where(long_enough), shares=_shares(_class_counts()))
     medians = [F.median(F.round(F.col("shares")[at], 3)) for at in range(len(CHARACTER_CLASSES) + 3)]
     classes = measured.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("class_shares"))
@@ -127,6 +129,15 @@ def _language() -> Column:
     return F.coalesce("lang", F.lit("")).alias("lang")
 
 
+def _without_mass_copies(texts: DataFrame) -> DataFrame:
+    """A language has fewer than a hundred such texts, so their hashes fit into the plan."""
+    digest = F.xxhash64("lang", "text")
+    counts = count_by(texts, "lang", digest.alias("digest"), name="copies")
+    totals = counts.groupBy("lang").agg(F.sum("copies").alias("documents"))
+    copied = counts.where(F.col("copies") >= FEWEST_MASS_COPIES).join(totals, "lang").where("100 * copies > documents")
+    return texts.where(~digest.isin([row.digest for row in copied.collect()]))
+
+
 def _split(rows: DataFrame) -> DataFrame:
     """Add ``words``, ``word_chars`` and the few ``unusual`` characters that are neither plain letters nor space."""
     unusual = F.regexp_replace(F.regexp_replace("text", LATIN_LETTERS_AND_SPACE, " "), OTHER_PLAIN_LETTERS, " ")

@@ -61,6 +61,12 @@ def test_each_histogram_rejects_on_its_own_and_an_unknown_language_gets_the_base
     assert len(judged) == 34 and {(row["words"], row["row"]) for row in judged} == {("extra", "extra")}
 
 
+def test_a_majority_of_copies_does_not_become_the_reference(spark):
+    docs = frame_of(spark, documents([*(prose(seed, 400) for seed in range(20)), *["BUY NOW " * 40] * 30]))
+    kept = judge_quality(docs, learn_references(docs)).where("kept")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 @pytest.mark.parametrize(
     ("other", "distance"), [([1.0, 0.0], 0.0), ([0.0, 1.0], 1.0), ([0.5, 0.5], 0.5579230452841438)]
 )
