@@ -53,11 +53,8 @@ class ContextTree:
     def _levels(self, decisions: DataFrame, steps: Steps) -> list[DataFrame]:
         """From the roots down: ``context, decision, zeros, ones, weighted`` and the shares ``own`` and ``passed``."""
         zeros, ones, estimate, below = F.col("zeros"), F.col("ones"), F.col("estimate"), F.col("below")
-        leaves = decisions.groupBy("context", "decision").agg(
-            F.sum(
-                F.col("count") * (1 - F.col("bit"))
-            ).alias("zeros"), F.sum(F.col("count") * F.col("bit")).alias("ones")
-        )
+        tallies = [F.sum(F.col("count") * (F.col("bit") == bit).cast("int")) for bit in (0, 1)]
+        leaves = decisions.groupBy("context", "decision").agg(tallies[0].alias("zeros"), tallies[1].alias("ones"))
         at_leaves = {"weighted": log_kt_probability(zeros, ones), "own": F.lit(1.0), "passed": F.lit(0.0)}
         levels = [steps.keep(leaves.withColumns(at_leaves))]
         mixture = {

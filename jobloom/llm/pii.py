@@ -122,9 +122,10 @@ _SECRET_WORDS = ("token", "secret", "key", "apikey", "password", "bearer", "auth
 # Their scores reach LOWEST_SCORE in any context.
 BASE_RECOGNIZERS = (
     Recognizer(
-        "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.9, None, (
-            "mail", "email"
-        )
+        "email",
+        rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        0.9,
+        supporting_words=("mail", "email"),
     ),
     Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.7, is_ip_address, ("ip", "address", "host")),
     Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, is_card_number, _CARD_WORDS),

@@ -39,9 +39,8 @@ def search_top_k(
     component is null or not finite. A shorter vector counts as padded with zeros. Repeated rows of the corpus are
     separate candidates, and of queries with one id the least vector is asked. Without candidates there are no rows.
     """
-    integers = all(
-        isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, corpus)
-    )
+    kinds = [side.schema["embedding"].dataType.elementType for side in (queries, corpus)]
+    integers = all(isinstance(kind, IntegralType) for kind in kinds)
     number = "long" if integers else "double"
     asked = _usable(queries, number).groupBy("id").agg(F.min("vector").alias("vector"))
     query_blocks, rows = _packed(asked, query_block)
