@@ -60,7 +60,7 @@ class BytePairEncoding:
         for token, rank in ranks.items():
             pieces = _merged_pieces(token, ranks, fewest=2)
             if len(pieces) == 2:
-                self._merges[ranks[pieces[0]], ranks[pieces[1]]] = rank
+                self._merges[ranks[pieces[0]] << ID_BITS | ranks[pieces[1]]] = rank
             elif len(pieces) > 2:
                 self._only_whole[token] = rank
 
@@ -87,44 +87,17 @@ class BytePairEncoding:
         return encoded.select(F.inline(F.transform("docs", spelled)))
 
     def encode_word(self, word: Column) -> Column:
-        """The ids of one word, given as an array of bytes. A word that is itself a token is that token.
-
-        The fold carries a cell for each two adjacent pieces and for both ends of the word. A step drops the lowest
-        cell, the leftmost of equal ones, and enters the merged id into the cells on either side.
-        """
+        """The ids of one word, given as an array of bytes. A word that is itself a token is that token."""
         byte_ids = [self._ranks[bytes([byte])] for byte in range(256)]
-        ranked = _rank_map(self._merges)
-        ranked_bytes = _rank_map(
-            {(a, b): self._merges[a, b] for a in byte_ids for b in byte_ids if (a, b) in self._merges}
-        )
-
-        def first_cells(ids: Column) -> Column:
-            def cell(right: Column, at: Column) -> Column:
-                return F.shiftleft(F.coalesce(F.get(ids, at - 1), F.lit(NO_ID)), ID_BITS).bitwiseOR(right)
-
-            return F.transform(F.transform(F.concat(ids, F.array(F.lit(NO_ID))), cell), ranked_bytes)
-
-        def merged(cells: Column, at: Column) -> Column:
-            token = F.shiftright(cells[at], 2 * ID_BITS)
-            before = cells[at - 1].bitwiseAND(NO_ID << ID_BITS).bitwiseOR(token)
-            after = F.shiftleft(token, ID_BITS).bitwiseOR(cells[at + 1].bitwiseAND(NO_ID))
-            changed = F.transform(F.array(before, after), ranked)
-            return F.concat(F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, F.size(cells)))
-
-        def step(cells: Column, _: Column) -> Column:
-            def from_lowest(lowest: Column) -> Column:
-                at = (F.array_position(cells, lowest) - 1).cast("int")
-                return F.when(lowest < NO_MERGE, let(at, partial(merged, cells))).otherwise(cells)
-
-            return let(F.array_min(cells), from_lowest)
-
-        def left_ids(cells: Column) -> Column:
-            inner = F.slice(cells, 2, F.size(cells))
-            return F.transform(inner, lambda cell: F.shiftright(cell, ID_BITS).bitwiseAND(NO_ID).cast("int"))
-
         by_signed_byte = constant(byte_ids[128:] + byte_ids[:128], "array<long>")
-        cells = let(F.transform(word, lambda byte: by_signed_byte[byte + 128]), first_cells)
-        folded = F.aggregate(word, cells.cast("array<long>"), step, left_ids)
+        # Spark searches a map entry by entry, so the rank map is an array of small maps.
+        buckets = [{} for _ in range(len(self._merges) // RANKS_PER_BUCKET | 1)]
+        for pair, rank in self._merges.items():
+            buckets[pair % len(buckets)][pair] = rank
+        rank_map = constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+        # Bound at the top, the literal is copied a few times whenever Spark describes the plan, not once per level.
+        ids = F.transform(word, lambda byte: by_signed_byte[byte + 128])
+        folded = let(rank_map, lambda ranks: _folded(ids, lambda pair: ranks[pair % len(buckets)][pair]))
         if not self._only_whole:
             return folded
         spellings = [
@@ -159,18 +132,45 @@ class BytePairEncoding:
             )
             letters = F.split(F.decode("word", "ISO-8859-1"), "")
             signed = F.transform(letters, lambda letter: (F.ascii(letter).bitwiseXOR(128) - 128).cast("byte"))
-            spread = chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-            return spread.select("word", let(signed, self.encode_word).alias("ids")).toArrow().combine_chunks()
-
-
-def _rank_map(merges: Mapping[tuple[int, int], int]) -> Callable[[Column], Column]:
-    """Completes a cell from its two ids. Spark searches a map entry by entry, so this is an array of small maps."""
-    buckets = [{} for _ in range(len(merges) // RANKS_PER_BUCKET | 1)]
-    for (left, right), rank in merges.items():
-        pair = left << ID_BITS | right
-        buckets[pair % len(buckets)][pair] = rank << 2 * ID_BITS | pair
-    cells = constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
-    return lambda pair: F.coalesce(cells[pair % len(buckets)][pair], pair.bitwiseOR(NO_MERGE))
+            spread = steps.keep(chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism))
+            return spread.select("word", self.encode_word(signed).alias("ids")).toArrow().combine_chunks()
+
+
+def _folded(byte_ids: Column, rank_of: Callable[[Column], Column]) -> Column:
+    """The ids after all merges.
+
+    The fold carries a cell for each two adjacent pieces and for both ends of the word. A step drops the lowest cell,
+    the leftmost of equal ones, and enters the merged id into the cells on either side.
+    """
+
+    def ranked(pair: Column) -> Column:
+        return F.shiftleft(F.coalesce(rank_of(pair), F.lit(NO_ID)), 2 * ID_BITS).bitwiseOR(pair)
+
+    def merged(cells: Column, at: Column) -> Column:
+        token = F.shiftright(cells[at], 2 * ID_BITS)
+        before = cells[at - 1].bitwiseAND(NO_ID << ID_BITS).bitwiseOR(token)
+        after = F.shiftleft(token, ID_BITS).bitwiseOR(cells[at + 1].bitwiseAND(NO_ID))
+        changed = F.transform(F.array(before, after), ranked)
+        return F.concat(F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, F.size(cells)))
+
+    def step(cells: Column, _: Column) -> Column:
+        def from_lowest(lowest: Column) -> Column:
+            at = (F.array_position(cells, lowest) - 1).cast("int")
+            return F.when(lowest < NO_MERGE, let(at, partial(merged, cells))).otherwise(cells)
+
+        return let(F.array_min(cells), from_lowest)
+
+    def right_ids(cells: Column) -> Column:
+        return F.array_remove(F.transform(cells, lambda cell: cell.bitwiseAND(NO_ID).cast("int")), NO_ID)
+
+    def fold(ids: Column) -> Column:
+        def pair(right: Column, at: Column) -> Column:
+            return F.shiftleft(F.coalesce(F.get(ids, at - 1), F.lit(NO_ID)), ID_BITS).bitwiseOR(right)
+
+        cells = F.transform(F.transform(F.concat(ids, F.array(F.lit(NO_ID))), pair), ranked)
+        return F.aggregate(ids, cells.cast("array<long>"), step, right_ids)
+
+    return let(byte_ids, fold)
 
 
 def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
