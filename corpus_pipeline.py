@@ -9,6 +9,8 @@ As a script, ``corpus_pipeline.py SOURCE OUTPUT`` keeps every stage's result and
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +23,42 @@ from jobloom.llm.pii import mask_personal_data
 from jobloom.llm.quality import judge_quality, learn_references
 from jobloom.llm.queries import RANK_FILE, RECIPE, SOURCE_WEIGHTS, read_corpus_table, vocabulary_path
 from jobloom.llm.steps import Steps
-from jobloom.session import build_session
+from jobloom.session import build_session, overridden
 from jobloom.sources.files import child
 from jobloom.sources.versions import VersionedFolder, publish_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# One application runs all stages, so what each leaves behind adds up: Arrow's buffers, which lie outside the heap,
+# and the descriptions of a hundred plans, some of which spell out a whole vocabulary.
+SESSION_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.maxPlanStringLength": "16k"}
+
+
+def configured(stage: Stage) -> Stage:
+    """Apply ``SESSION_SETTINGS`` first. They stay, because a stage's result is computed only when it is written."""
+
+    @wraps(stage)
+    def with_settings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for name, value in SESSION_SETTINGS.items():
+            spark.conf.set(name, value)
+        return stage(spark, docs, sf_dir)
+
+    return with_settings
+
+
+@configured
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts and those unlike the rest of their language."""
     return unboxed(judge_quality(boxed(docs, "text", "lang"), learn_references(docs)).where("kept"))
 
 
+@configured
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80 percent of their five-word shingles, and of repeated rows, keep the lowest id once."""
     return drop_near_duplicates(docs)
 
 
+@configured
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and recount ``n_chars``. Other rows, null texts included, stay."""
     masked = mask_personal_data(boxed(docs, "text"))
@@ -43,12 +66,14 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unboxed(masked, text=F.col("text"), n_chars=n_chars)
 
 
+@configured
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the sources to their weights: a document comes out twice, once or not at all, in shuffled shards."""
     mix = Mix(boxed(docs, "doc_id", "text", "source"), cyclic_weights(docs, SOURCE_WEIGHTS), RECIPE)
     return unboxed(mix.documents())
 
 
+@configured
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids, n_tokens`` for every row of the mix; a null or empty text has no ids."""
     encoded = BytePairEncoding.from_file(vocabulary_path(RANK_FILE)).encode(docs)
@@ -67,8 +92,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, each written as Parquet in the shared folder and read again."""
     docs, steps = read_corpus_table(spark, sf_dir), Steps(spark)
-    for _, stage in STAGES:
-        docs = steps.keep(stage(spark, docs, sf_dir))
+    with overridden(spark, SESSION_SETTINGS):
+        for _, stage in STAGES:
+            docs = steps.keep(stage(spark, docs, sf_dir))
     return docs
 
 
