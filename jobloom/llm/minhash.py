@@ -19,7 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -28,6 +28,7 @@ from jobloom.llm.columns import boxed, text_or_empty, unboxed
 from jobloom.llm.stars import star_components
 from jobloom.llm.steps import Steps
 from jobloom.operators.frames import computed_once, count_by
+from jobloom.operators.joins import look_up
 
 # The signature check turns down a pair at the threshold with at most this probability.
 SIGNATURE_MISS = 1e-9
@@ -152,8 +153,12 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     return entries.join(buckets.where(F.col("members") > 1), "bucket").drop("members")
 
 
+def _is_mixed() -> Column:
+    return (F.min("component") != F.max("component")).alias("mixed")
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    mixed = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed"))
+    mixed = members.groupBy("bucket").agg(_is_mixed())
     return members.join(mixed.where("mixed"), "bucket", "left_semi")
 
 
@@ -191,18 +196,17 @@ class _Groups:
         members, quota = self._steps.keep(self._prefixes(self._steps.keep(unsettled))), FIRST_PIVOTS
         turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
         while True:
-            buckets = members.groupBy("bucket").agg(
-                (F.min("component") != F.max("component")).alias("mixed"),
-                F.count_if("host").alias("hosts"),
-                F.min_by("component", turn).alias("main"),
+            described = members.groupBy("bucket").agg(
+                _is_mixed(), F.count_if("host").alias("hosts"), F.min_by("component", turn).alias("main")
             )
-            is_pivot = F.col("host") & (turn * F.col("hosts") < quota)
-            still_open = members.join(buckets.where(F.col("mixed") & (F.col("hosts") > 0)), "bucket")
-            members = self._steps.keep(still_open.select(*members.columns, "main", is_pivot.alias("pivot")))
-            rows, waiting = members.agg(F.count("*"), F.count_if(F.col("host") & ~F.col("pivot"))).first()
-            if rows:
-                self.link(self._across_groups(members))
-            if not waiting:
+            buckets = self._steps.keep(described.where(F.col("mixed") & (F.col("hosts") > 0)))
+            most_hosts = buckets.agg(F.max("hosts")).first()[0]
+            if most_hosts is None:
+                return
+            is_pivot = (F.col("host") & (turn * F.col("hosts") < quota)).alias("pivot")
+            members = self._steps.keep(look_up(members, buckets, "bucket").select(*members.columns, "main", is_pivot))
+            self.link(self._across_groups(members))
+            if most_hosts <= quota:
                 return
             members = self.label(members.withColumn("host", F.col("host") & ~F.col("pivot")).drop("main", "pivot"))
             quota *= PIVOT_GROWTH
@@ -222,7 +226,7 @@ class _Groups:
         held = self._candidates.join(unsettled, "doc_id")
         uses = self._steps.keep(held.select("doc_id", "component", "size", F.explode("shingles").alias("shingle")))
         spread = uses.groupBy("shingle").agg(
-            (F.min("component") != F.max("component")).alias("mixed"),
+            _is_mixed(),
             F.count("*").alias("holders"),
             F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
         )
