@@ -76,11 +76,15 @@ def _factors(shards: Shards, docs: DataFrame, window: int, crowded: int) -> Data
 
     with Steps(docs.sparkSession) as steps:
         counted = shards.apply(count_anchors, "shard long, anchor long, count long")
-        totals = counted.withColumn("count", F.sum("count").over(Window.partitionBy("anchor"))).where(F.col("count") > 1)
+        totals = counted.withColumn("count", F.sum("count").over(Window.partitionBy("anchor"))).where("count > 1")
         shared = steps.keep(totals.select("shard", "anchor", (F.col("count") > crowded).alias("crowded")))
-        segments = shards.apply_with(shared, send, f"block long, text binary, {_FACTOR_SCHEMA}")
+        with_repeats = f"{_FACTOR_SCHEMA}, repeats array<int>"
+        segments = shards.apply_with(shared, send, f"block long, text binary, {with_repeats}")
         blocks = segments.repartition("block").sortWithinPartitions("block", "doc_id", "start")
-        return Steps(docs.sparkSession).keep(blocks.mapInArrow(partial(_parse_blocks, window=window), _FACTOR_SCHEMA))
+        factors = blocks.mapInArrow(partial(_parse_blocks, window=window), with_repeats)
+        everywhere = factors.withColumn("shift", F.explode(F.array_prepend("repeats", 0)))
+        shifted = everywhere.withColumn("start", F.col("start") + F.col("shift"))
+        return Steps(docs.sparkSession).keep(shifted.select(*_FACTOR))
 
 
 class _Texts:
@@ -113,7 +117,11 @@ class _Segments(_Texts):
         self.anchors = lowest[self._starts]
 
     def to_send(self, shared: pa.Table) -> pa.Table:
-        """The segments with shared anchors. One that repeats an earlier document's goes as a finished factor."""
+        """The segments with shared anchors, each text once.
+
+        Its first place lists how many words later the same document ``repeats`` it. Those in later documents go as
+        finished factors.
+        """
         is_shared = pc.is_in(self.anchors, shared["anchor"]).to_numpy(zero_copy_only=False)
         is_crowded = np.isin(self.anchors, shared["anchor"].filter(shared["crowded"]).to_numpy())
         whole, singles = is_shared & ~is_crowded, ranges(self._starts[is_crowded], self._windows[is_crowded])
@@ -127,6 +135,9 @@ class _Segments(_Texts):
         places, earliest = starts - self.first_word(ids), first_places(texts)
         unresolved = ids[earliest] == ids
         anywhere = scramble(scramble(ids.view(np.uint64)) + places.view(np.uint64)).view(np.int64)
+        is_repeat = unresolved & (places != places[earliest])
+        repeats = np.flatnonzero(is_repeat)[np.argsort(earliest[is_repeat])]
+        per_segment = offsets_of(np.bincount(earliest[repeats], minlength=len(starts)))
         return pa.table(
             {
                 "block": np.where(unresolved, blocks, anywhere),
@@ -136,8 +147,9 @@ class _Segments(_Texts):
                 "length": lengths,
                 "source_id": pa.array(ids[earliest], mask=unresolved),
                 "source_start": pa.array(places[earliest], mask=unresolved),
+                "repeats": lists(per_segment, (places - places[earliest])[repeats].astype(np.int32)),
             }
-        )
+        ).filter(~is_repeat)
 
 
 def _parse_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -145,7 +157,7 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     carried: list[pa.Table] = []
     for part in slices(batches):
         finished = part["source_id"].is_valid()
-        yield from part.filter(finished).select(_FACTOR).to_batches()
+        yield from part.filter(finished).select([*_FACTOR, "repeats"]).to_batches()
         segments = pa.concat_tables([*carried, part.filter(pc.invert(finished))])
         yield from _greedy_factors(segments, sum(map(len, carried)), window).to_batches()
         unfinished = segments.filter(pc.equal(segments["block"], part["block"][-1]))
@@ -164,7 +176,9 @@ def _greedy_factors(segments: pa.Table, skipped: int, window: int) -> pa.Table:
     stop = words.bounds[owner + 1]
     windows = ranges(words.bounds[:-1], words.counts - window + 1)
     earliest = np.zeros(len(codes), np.int64)
-    earliest[windows] = windows[first_places(pa.array(sequence_hashes(scramble(codes.astype(np.uint64)), window)[windows]))]
+    earliest[windows] = windows[
+        first_places(pa.array(sequence_hashes(scramble(codes.astype(np.uint64)), window)[windows]))
+    ]
 
     cursors, found = words.bounds[skipped:-1], [np.zeros((3, 0), np.int64)]
     while len(cursors):
@@ -183,7 +197,7 @@ def _greedy_factors(segments: pa.Table, skipped: int, window: int) -> pa.Table:
     at, source, length = np.concatenate(found, axis=1)
     shift = starts - words.bounds[:-1]
     columns = ids[owner[at]], at + shift[owner[at]], length, ids[owner[source]], source + shift[owner[source]]
-    return pa.table(list(columns), _FACTOR)
+    return pa.table(list(columns), _FACTOR).append_column("repeats", segments["repeats"].take(owner[at]))
 
 
 def _cut_out(shard: pa.Table, factors: pa.Table) -> pa.Table:
@@ -208,6 +222,8 @@ def _cut_out(shard: pa.Table, factors: pa.Table) -> pa.Table:
             "text": byte_strings(words.text_offsets - offsets_of(cut_bytes)[span_bounds], kept).view(pa.string()),
             "n_words": words.counts,
             "n_removed": np.diff(offsets_of(ends - begins)[span_bounds]),
-            "spans": lists(span_bounds, pa.StructArray.from_arrays([begins - first_words, ends - first_words], ["start", "end"])),
+            "spans": lists(
+                span_bounds, pa.StructArray.from_arrays([begins - first_words, ends - first_words], ["start", "end"])
+            ),
         }
     )
