@@ -46,8 +46,9 @@ def learn_templates(pages: DataFrame, fewest_pages: int = 5, least_share: float
     with Steps(pages.sparkSession) as steps:
         distinct = steps.keep(hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
         uses = count_by(distinct.select("host", F.explode("subtrees").alias("subtree")), "host", "subtree", name="uses")
-        frequent = uses.where(F.col("uses") >= fewest_pages).join(count_by(distinct, "host", name="pages"), "host")
-        recurring = frequent.where(F.col("uses") >= least_share * F.col("pages"))
+        hosts = steps.keep(count_by(distinct, "host", name="pages"))
+        frequent = look_up(uses.where(F.col("uses") >= fewest_pages), hosts, "host")
+        recurring = steps.keep(frequent.where(F.col("uses") >= least_share * F.col("pages")))
         return Steps(pages.sparkSession).keep(
             recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
         )
