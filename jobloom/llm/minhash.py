@@ -113,14 +113,14 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
         sketches = steps.keep(method.sketch(texts, with_sets=False))
         linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
         sets = steps.keep(_distinct_sets(sketches.where(linkable), method))
-        members = steps.keep(_shared_buckets(sets))
+        members = steps.keep(_shared_buckets(sets, steps))
         compared = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         candidates = compared.groupBy("doc_id").agg(F.min("text").alias("text"))
         groups = _Groups(steps.keep(method.sketch(candidates, with_sets=True)), method, steps)
 
         others = members.where(F.col("doc_id") != F.col("pivot"))
         groups.link(others.select("pivot", "doc_id"))
-        groups.settle(_in_mixed_buckets(groups.label(others)).select("doc_id", "component").distinct())
+        groups.settle(_in_mixed_buckets(groups.label(others), steps).select("doc_id", "component").distinct())
 
         by_set = groups.label(sets).select("set_key", "component")
         linked = sketches.where(linkable).join(by_set, "set_key")
@@ -146,20 +146,20 @@ def _distinct_sets(sketches: DataFrame, method: MinHash) -> DataFrame:
     return banded.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
+def _shared_buckets(sets: DataFrame, steps: Steps) -> DataFrame:
     """``bucket, doc_id, pivot`` for the buckets with more than one member; the pivot is the lowest."""
     entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
-    return entries.join(buckets.where(F.col("members") > 1), "bucket").drop("members")
+    return entries.join(steps.keep(buckets.where(F.col("members") > 1)), "bucket").drop("members")
 
 
 def _is_mixed() -> Column:
     return (F.min("component") != F.max("component")).alias("mixed")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, steps: Steps) -> DataFrame:
     mixed = members.groupBy("bucket").agg(_is_mixed())
-    return members.join(mixed.where("mixed"), "bucket", "left_semi")
+    return members.join(steps.keep(mixed.where("mixed")), "bucket", "left_semi")
 
 
 class _Groups:
@@ -230,7 +230,7 @@ class _Groups:
             F.count("*").alias("holders"),
             F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
         )
-        shared = uses.join(spread.where("mixed"), "shingle")
+        shared = uses.join(self._steps.keep(spread.where("mixed")), "shingle")
         tokens = count_by(shared, "doc_id", "component", "size", "holders", "bucket", name="shingles")
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
         percent, size, room = self._method.percent, F.col("size"), F.col("room")

@@ -17,23 +17,23 @@ def star_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     pairs = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = scratch.keep(pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
     while not _only_stars(edges):
-        edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))))
+        edges = scratch.keep(_small_star(scratch.keep(_large_star(edges, scratch)), scratch))
     return edges.toDF("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
+def _lowest_neighbours(edges: DataFrame, node: str, scratch: Scratch) -> DataFrame:
+    return scratch.keep(edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node hands its higher neighbours to its lowest one, if it has a lower one."""
-    handed = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    handed = edges.join(_lowest_neighbours(edges, "low", scratch), "low", "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node keeps the edge to its lowest neighbour and hands that its other lower ones."""
-    handed = edges.join(_lowest_neighbours(edges, "high"), "high")
+    handed = edges.join(_lowest_neighbours(edges, "high", scratch), "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return handed.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 

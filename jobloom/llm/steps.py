@@ -14,7 +14,10 @@ STEP_SETTINGS = {
 
 
 class Steps(Scratch):
-    """Scratch space in which skewed joins are always split and a step's shuffle files go once its result is stored."""
+    """Scratch space in which skewed joins are always split and a step's shuffle files go once its result is stored.
+
+    Spark cannot split a join with an aggregate on the same key, so such an aggregate is stored first.
+    """
 
     def keep(self, frame: DataFrame) -> DataFrame:
         with overridden(frame.sparkSession, STEP_SETTINGS):
