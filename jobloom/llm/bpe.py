@@ -199,16 +199,19 @@ def _slabs(
             matches.append(pa.array([split(text) for text in some], pa.list_(pa.binary())))
         matched = pa.concat_arrays(matches)
         words = matched.values.dictionary_encode()
-        found = pc.index_in(words.dictionary, shared.value["word"])
-        places = pc.rank(found.is_valid(), tiebreaker="first").to_numpy().astype(np.int32) - 1
+        found = pc.index_in(shared.value["word"], words.dictionary)
+        known = found.drop_null().to_numpy()
+        own = np.delete(np.arange(len(words.dictionary)), known)
+        places = np.argsort(np.concatenate([own, known])).astype(np.int32)
         spelled = fragments.spell(lists(matched.offsets.to_numpy(), places[words.indices]))
         docs = [pa.StructArray.from_arrays(some, ["doc_id", "words"]) for some in spelled]
-        data, offsets = text_bytes(pa.chunked_array([words.dictionary.filter(found.is_null())]))
+        data, offsets = text_bytes(pa.chunked_array([words.dictionary.take(own)]))
         columns = {
             "words": lists(offsets, data.view(np.int8)),
-            "shared": shared.value["ids"].take(found.drop_null()).combine_chunks(),
+            "shared": shared.value["ids"].filter(found.is_valid()).combine_chunks(),
             "docs": pa.concat_arrays(docs),
         }
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch({name: _one_list(column) for name, column in columns.items()})
 
 
