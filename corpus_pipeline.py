@@ -32,6 +32,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 # One application runs all stages, so what each leaves behind adds up: Arrow's buffers, which lie outside the heap,
 # and the descriptions of a hundred plans, some of which spell out a whole vocabulary.
 SESSION_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.maxPlanStringLength": "16k"}
+# By the last stage the heap has grown to its limit, which leaves the Python workers less than when they encode alone.
+ENCODING_SLAB_BYTES = 3 << 20
 
 
 def configured(stage: Stage) -> Stage:
@@ -76,7 +78,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 @configured
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids, n_tokens`` for every row of the mix; a null or empty text has no ids."""
-    encoded = BytePairEncoding.from_file(vocabulary_path(RANK_FILE)).encode(docs)
+    encoded = BytePairEncoding.from_file(vocabulary_path(RANK_FILE)).encode(docs, slab_bytes=ENCODING_SLAB_BYTES)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -33,7 +33,7 @@ from jobloom.operators.frames import constant, count_by, overall
 
 # A slab travels as one row, and its ids take some ten times its size while Spark evaluates that row.
 SLAB_BYTES = 10 << 20
-COUNTED_SLAB_BYTES = 20 << 20
+SLABS_COUNTED_TOGETHER = 2
 FRAGMENTS_AT_ONCE = 1 << 15
 LONGEST_WHOLE_WORD = 256
 # The shared words and their ids take 90 MB at the very most, and some 15 MB for prose.
@@ -70,14 +70,15 @@ class BytePairEncoding:
         entries = [line.split() for line in Path(path).read_bytes().splitlines() if line]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def encode(self, docs: DataFrame, most_shared: int = MOST_SHARED_WORDS) -> DataFrame:
+    def encode(self, docs: DataFrame, most_shared: int = MOST_SHARED_WORDS, slab_bytes: int = SLAB_BYTES) -> DataFrame:
         """``doc_id, ids`` for every row, repeated ones and null ids included. Other columns are ignored.
 
-        A null or empty text has no ids, and there are no special tokens.
+        A null or empty text has no ids, and there are no special tokens. Fewer shared words and smaller slabs take
+        less memory and more time; neither changes an id.
         """
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-        shared = docs.sparkSession.sparkContext.broadcast(self._shared_words(texts, most_shared))
-        slabs = texts.mapInArrow(partial(_slabs, ranks=self._ranks, shared=shared), _SLAB_SCHEMA)
+        shared = docs.sparkSession.sparkContext.broadcast(self._shared_words(texts, most_shared, slab_bytes))
+        slabs = texts.mapInArrow(partial(_slabs, ranks=self._ranks, shared=shared, size=slab_bytes), _SLAB_SCHEMA)
         encoded = slabs.select(F.concat(F.transform("words", self.encode_word), "shared").alias("encoded"), "docs")
 
         def spelled(doc: Column) -> Column:
@@ -115,11 +116,11 @@ class BytePairEncoding:
         """The ids as little-endian unsigned 32-bit integers."""
         return _concatenated(ids, [token.to_bytes(4, "little") for token in range(max(self._ranks.values()) + 1)])
 
-    def _shared_words(self, texts: DataFrame, most: int) -> pa.Table:
+    def _shared_words(self, texts: DataFrame, most: int, slab_bytes: int) -> pa.Table:
         """``word, ids`` for at most ``most`` of the words that the most slabs have."""
 
         def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for slab in slices(batches, COUNTED_SLAB_BYTES):
+            for slab in slices(batches, SLABS_COUNTED_TOGETHER * slab_bytes):
                 yield pa.record_batch({"word": Fragments(slab).distinct})
 
         short = texts.mapInArrow(distinct, "word binary").where(F.length("word") <= LONGEST_SHARED_WORD)
@@ -180,7 +181,7 @@ def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
 
 
 def _slabs(
-    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], shared: Broadcast
+    batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], shared: Broadcast, size: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per slab: its own distinct words, then the ids of its shared ones, and documents as places in both."""
     find_words = regex.compile(SPLIT_PATTERN).findall
@@ -191,7 +192,7 @@ def _slabs(
         words = map(str.encode, find_words(text))
         return [piece for word in words for piece in ([word] if word in ranks else _merged_pieces(word, ranks))]
 
-    for slab in slices(batches, SLAB_BYTES):
+    for slab in slices(batches, size):
         fragments = Fragments(slab)
         texts, matches = fragments.distinct.cast(pa.string()), []
         for start in range(0, len(texts) + 1, FRAGMENTS_AT_ONCE):
