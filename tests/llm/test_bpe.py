@@ -44,6 +44,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, sample_folder, tmp_
     assert_same_rows(queries.byte_pair_round_trip(spark, folder_of(tmp_path, rows)), expected)
 
 
+@pytest.mark.parametrize("most_shared", [0, 200])
+def test_ids_depend_neither_on_slabs_nor_on_shared_words(spark, most_shared):
+    rows, library = documents([*ODD_TEXTS, *(prose(seed, 150) for seed in range(30))]), library_encoding()
+    expected = [{"doc_id": row["doc_id"], "ids": library.encode_ordinary(row["text"] or "")} for row in rows]
+    encoding = BytePairEncoding.from_file(queries.vocabulary_path(queries.RANK_FILE))
+    assert_same_rows(encoding.encode(frame_of(spark, rows), most_shared, slab_bytes=500), expected)
+
+
 def test_ties_merge_leftmost_and_a_whole_word_beats_its_merges(spark):
     ranks = SINGLE_BYTES | {b"aaa": 256, b"aa": 257, b"ab": 258, b"bab": 259, b"xyz": 260, b"aaab": 300}
     rng = random.Random(5)
