@@ -5,23 +5,34 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.operators.frames import count_by
+from jobloom.operators.sharded_fit import Objective, ShardedFit, fit_sharded, log_loss, squared_loss
+
 log = logging.getLogger(__name__)
 
-# Up to this many features the normal equations are solved in one pass; beyond it the fit iterates.
+# Up to this many features the normal equations are solved in one pass; beyond it the fit iterates on the executors.
 MOST_FEATURES_SOLVED_DIRECTLY = 2_048
 
+# Spark's classifier collects a whole gradient in every step. Beyond this many features they stay on the executors.
+MOST_FEATURES_COLLECTED = 16_384
+
+# Common features, such as the values of one column, depend on each other, which would cost a fit hundreds of steps.
+DECORRELATED_FEATURES = 512
+
 # A model lives in one process, so it has at most this many weights for each class.
 SLOTS = 1 << 20
 
 # Fits stop when they have settled. This only ends one that never does, and is reported.
 MOST_ITERATIONS = 1_000
 SETTLED_LOSS = 1e-4
+SETTLED_SQUARES = 1e-12
 
 
 def hashed(features: Column) -> Column:
@@ -40,9 +51,11 @@ class Ridge:
 
     features: list[str]
     mean: float | None
-    fit: LinearRegressionModel | None
+    fit: LinearRegressionModel | ShardedFit | None
 
     def weights(self) -> dict[str, float]:
+        if isinstance(self.fit, ShardedFit):
+            return {name: self.fit.weights[self.fit.places[name]].item() for name in self.features}
         values = self.fit.coefficients.toArray().tolist() if self.fit else [0.0] * len(self.features)
         return dict(zip(self.features, values))
 
@@ -50,7 +63,7 @@ class Ridge:
         """Add ``prediction``. Unknown features add nothing."""
         if self.fit is None:
             return rows.withColumn("prediction", F.lit(self.mean).cast("double"))
-        return self.fit.transform(_vectorised(rows, self.features)).drop("vector")
+        return _predicted(self.fit, rows, self.features)
 
 
 def fit_ridge(examples: DataFrame, penalty: float) -> Ridge:
@@ -58,22 +71,27 @@ def fit_ridge(examples: DataFrame, penalty: float) -> Ridge:
 
     The intercept is free and nothing is rescaled. ``examples`` is read several times, so it should be stored.
     """
-    features = _all_features(examples)
-    rows, mean, spread, sample_spread, varies = examples.agg(
-        F.count("*"), F.avg("label"), F.stddev_pop("label"), F.stddev_samp("label"), F.min("label") < F.max("label")
+    counts = _feature_counts(examples)
+    features = sorted(counts)
+    rows, mean, spread, varies = examples.agg(
+        F.count("*"), F.avg("label"), F.stddev_pop("label"), F.min("label") < F.max("label")
     ).first()
     if not features or not varies:
         return Ridge(features, mean, None)
+    if len(features) > MOST_FEATURES_SOLVED_DIRECTLY:
+        objective = Objective(squared_loss, np.array([mean]), penalty, SETTLED_SQUARES)
+        fit = fit_sharded(examples, counts, objective, MOST_ITERATIONS, DECORRELATED_FEATURES)
+        report_if_unsettled("ridge regression", fit.iterations)
+        return Ridge(features, mean, fit)
 
-    # Spark averages the errors and divides its penalty by the label's spread, which each solver measures its own way.
-    direct = len(features) <= MOST_FEATURES_SOLVED_DIRECTLY
+    # Spark averages the errors and divides its penalty by the label's spread.
     regression = LinearRegression(
         featuresCol="vector",
-        regParam=penalty * (spread if direct else sample_spread) / rows,
+        regParam=penalty * spread / rows,
         standardization=False,
-        solver="normal" if direct else "l-bfgs",
+        solver="normal",
         maxIter=MOST_ITERATIONS,
-        tol=1e-12,
+        tol=SETTLED_SQUARES,
     )
     fit = regression.fit(_vectorised(examples, features))
     report_if_unsettled("ridge regression", fit.summary.totalIterations)
@@ -89,7 +107,7 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the number of the likeliest class. Unknown features add nothing."""
-        return self.fit.transform(_vectorised(rows, self.features)).drop("vector")
+        return _predicted(self.fit, rows, self.features)
 
 
 def fit_classifier(examples: DataFrame, penalty: float) -> Classifier:
@@ -97,8 +115,15 @@ def fit_classifier(examples: DataFrame, penalty: float) -> Classifier:
 
     The fit minimises the summed log loss plus half of ``penalty`` times the squared weights.
     """
+    counts = _feature_counts(examples)
     # Without any feature only the intercepts are fitted, but Spark still wants a vocabulary.
-    features = _all_features(examples) or [""]
+    features = sorted(counts) or [""]
+    if len(counts) > MOST_FEATURES_COLLECTED:
+        objective = Objective(log_loss, _log_priors(examples), penalty, SETTLED_LOSS)
+        fit = fit_sharded(examples, counts, objective, MOST_ITERATIONS)
+        report_if_unsettled("logistic regression", fit.iterations)
+        return Classifier(features, fit)
+
     regression = LogisticRegression(
         featuresCol="vector",
         rawPredictionCol="",
@@ -114,12 +139,28 @@ def fit_classifier(examples: DataFrame, penalty: float) -> Classifier:
     return Classifier(features, fit)
 
 
-def _all_features(examples: DataFrame) -> list[str]:
-    names = examples.select(F.explode("features").alias("name")).distinct()
-    features = sorted(row.name for row in names.limit(SLOTS + 1).collect())
-    if len(features) > SLOTS:
+def _log_priors(examples: DataFrame) -> np.ndarray:
+    """The centred intercepts that give each class its smoothed share of the rows."""
+    sizes = dict(count_by(examples, F.col("label").cast("int")).collect())
+    logs = np.log1p([sizes.get(label, 0) for label in range(max(sizes) + 1)])
+    return logs - logs.mean()
+
+
+def _feature_counts(examples: DataFrame) -> dict[str, int]:
+    """Every feature with the number of rows that have it."""
+    names = examples.select(F.explode(F.array_distinct("features")).alias("name"))
+    counts = dict(count_by(names, "name").limit(SLOTS + 1).collect())
+    if len(counts) > SLOTS:
         raise ValueError(f"more than {SLOTS} features; pass them through hashed()")
-    return features
+    return counts
+
+
+def _predicted(
+    fit: LinearRegressionModel | LogisticRegressionModel | ShardedFit, rows: DataFrame, features: list[str]
+) -> DataFrame:
+    if isinstance(fit, ShardedFit):
+        return fit.predict(rows)
+    return fit.transform(_vectorised(rows, features)).drop("vector")
 
 
 def _vectorised(rows: DataFrame, features: list[str]) -> DataFrame:
