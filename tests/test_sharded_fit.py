@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark import RDD, cloudpickle
 from pyspark.ml import Estimator
 
-from jobloom.operators import regression
+from jobloom.operators import regression, sharded_fit
 from jobloom.plans.models.holdout import HOLDOUT_START
 from jobloom.plans.models.queries import model_holdout_report
+from jobloom.sources.scratch import keep
 from jobloom.vocabulary import PAY
+from tests.expectations import ridge_weights
 from tests.support import rows_of, write_folder
 
 
@@ -38,3 +42,29 @@ def test_the_holdout_report_collects_the_weights_of_each_model_once(spark, tmp_p
     report = rows_of(model_holdout_report(spark, folder).orderBy("measure"))
     assert report == [pytest.approx(row, rel=1e-4) for row in expected]
     assert sum(size >= 1_490 * 8 for size in sizes) == 2
+
+
+def in_small_pieces(monkeypatch):
+    monkeypatch.setattr(sharded_fit, "FEATURES_PER_SHARD", 16)
+    monkeypatch.setattr(sharded_fit, "MOST_BLOCK_ENTRIES", 200)
+    monkeypatch.setattr(sharded_fit, "DENSE_ROWS_AT_ONCE", 7)
+    monkeypatch.setattr(sharded_fit, "STEPS_PER_LINEAGE", 8)
+
+
+def drawn_features(draw: random.Random) -> list[list[str]]:
+    names = [f"f{number}" for number in range(31)]
+    return [["always", *draw.choices(names, k=draw.randint(0, 5))] for _ in range(120)]
+
+
+def test_a_sharded_ridge_finds_the_exact_weights(spark, monkeypatch):
+    draw = random.Random(7)
+    features = drawn_features(draw)
+    labels = [len({"f1", "f2"} & set(present)) + draw.random() for present in features]
+    examples = keep(spark.createDataFrame(list(zip(features, labels)), "features array<string>, label double"))
+    unseen = spark.createDataFrame([([],), (["f1", "f1", "new"],), (["new"],)], "features array<string>")
+    expected = [row.prediction for row in regression.fit_ridge(examples, 1.0).predict(unseen).collect()]
+    refuse_collected_gradients(monkeypatch)
+    in_small_pieces(monkeypatch)
+    fitted = regression.fit_ridge(examples, 1.0)
+    assert fitted.weights() == pytest.approx(ridge_weights(list(map(set, features)), labels), abs=1e-6)
+    assert [row.prediction for row in fitted.predict(unseen).collect()] == pytest.approx(expected, abs=1e-6)
