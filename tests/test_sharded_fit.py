@@ -14,7 +14,7 @@ from jobloom.plans.models.queries import model_holdout_report
 from jobloom.sources.scratch import keep
 from jobloom.vocabulary import PAY
 from tests.expectations import ridge_weights
-from tests.support import rows_of, write_folder
+from tests.support import assert_same_rows, rows_of, write_folder
 
 
 def refuse_collected_gradients(monkeypatch):
@@ -68,3 +68,17 @@ def test_a_sharded_ridge_finds_the_exact_weights(spark, monkeypatch):
     fitted = regression.fit_ridge(examples, 1.0)
     assert fitted.weights() == pytest.approx(ridge_weights(list(map(set, features)), labels), abs=1e-6)
     assert [row.prediction for row in fitted.predict(unseen).collect()] == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_sharded_classifier_takes_the_same_steps_as_that_of_spark(spark, monkeypatch):
+    draw = random.Random(8)
+    rows = [(present, 2 if "f1" in present else draw.choice([0, 0, 1, 2])) for present in drawn_features(draw)]
+    examples = keep(spark.createDataFrame(rows, "features array<string>, label int"))
+    usual = regression.fit_classifier(examples, 1.0)
+    refuse_collected_gradients(monkeypatch)
+    in_small_pieces(monkeypatch)
+    sharded = regression.fit_classifier(examples, 1.0)
+    weights = sharded.fit.weights[[sharded.fit.places[name] for name in usual.features]]
+    assert sharded.fit.iterations == usual.fit.summary.totalIterations
+    assert weights.T == pytest.approx(usual.fit.coefficientMatrix.toArray(), abs=1e-8)
+    assert_same_rows(sharded.predict(examples), usual.predict(examples))
