@@ -20,7 +20,7 @@ from jobloom.operators.frames import constant_rows, labelled_union, union_all
 from jobloom.operators.ranking import numbered
 from jobloom.plans.analytics import browsing, demand, employers, pay, skills, trends
 from jobloom.plans.warehouse.model import LOCATION, Warehouse
-from jobloom.session import run_together
+from jobloom.session import overridden, run_together
 from jobloom.sources.files import FileStore, child
 from jobloom.sources.json_files import (
     as_json,
@@ -49,9 +49,10 @@ def export_dashboard(warehouse: Warehouse, output: str, **facts: Any) -> Version
 def write_dashboard(warehouse: Warehouse, folder: str) -> None:
     """Write all documents into a folder that has none of them yet."""
     total_jobs, salaried = warehouse.jobs.agg(F.count("*"), F.count(PAY)).first()
-    jobs = browsing.browser_rows(warehouse).select(F.xxhash64("job_url"), as_json("*"))
+    rows = browsing.browser_rows(warehouse, part=part_name(PART, "job_id", total_jobs))
+    jobs = rows.select("part", F.xxhash64("job_url"), as_json(*rows.drop("part").columns))
     amounts = pay.whole_dollar_pay(warehouse).select(
-        "job_id", F.coalesce(F.col("salary").cast("string"), F.lit("null"))
+        part_name(PART, "job_id", salaried), "job_id", F.coalesce(F.col("salary").cast("string"), F.lit("null"))
     )
     actions = {
         "objects": lambda: write_text_files(_objects(warehouse), folder),
@@ -59,7 +60,8 @@ def write_dashboard(warehouse: Warehouse, folder: str) -> None:
         "jobs": partial(_write_parts, jobs, total_jobs, child(folder, "jobs.json")),
         "amounts": partial(_write_parts, amounts, salaried, child(folder, "salary_distribution.json")),
     }
-    run_together(warehouse.spark, actions)
+    with overridden(warehouse.spark, browsing.JOIN_WITHIN_PARTS):
+        run_together(warehouse.spark, actions)
 
 
 def exported_entries(spark: SparkSession, export: Version) -> DataFrame:
@@ -136,12 +138,10 @@ def _write_charts(warehouse: Warehouse, folder: str) -> None:
 
 
 def _write_parts(elements: DataFrame, count: int, folder: str) -> None:
-    """Write a document from ``count`` rows of a position and an element."""
+    """Write a document from ``count`` rows of a file name, a position and an element."""
     spark = elements.sparkSession
     if count:
-        write_json_arrays(
-            elements.toDF("position", "json").withColumn("file", part_name(PART, "position", count)), folder
-        )
+        write_json_arrays(elements.toDF("file", "position", "json"), folder)
     else:
         write_empty_array(spark, child(folder, first_part_name(PART)))
     store = FileStore(spark, folder)

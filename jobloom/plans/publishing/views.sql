@@ -60,7 +60,6 @@ CREATE OR REPLACE TEMPORARY VIEW v_skill_cooccurrence AS
 FROM job_skills
 |> JOIN skills USING (skill_id)
 |> AGGREGATE sort_array(collect_set(skill_name)) AS names GROUP BY job_id
-|> AGGREGATE count(*) AS postings GROUP BY names
-|> SELECT postings, names, posexplode(names) AS (place, skill_a)
-|> SELECT postings, skill_a, explode(slice(names, place + 2, size(names))) AS skill_b
-|> AGGREGATE sum(postings) AS co_occurrences GROUP BY skill_a, skill_b;
+|> SELECT names, posexplode(names) AS (place, skill_a)
+|> SELECT skill_a, explode(slice(names, place + 2, size(names))) AS skill_b
+|> AGGREGATE count(*) AS co_occurrences GROUP BY skill_a, skill_b;

@@ -8,11 +8,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.operators.frames import union_all
 from jobloom.plans.cleaning.jobs import read_cleaned
 from jobloom.plans.cleaning.postings import RECORD_ORDER, clean_records, first_records
 from jobloom.plans.cleaning.rates import latest_rates
 from jobloom.plans.warehouse.merge import Merge, rejected
-from jobloom.plans.warehouse.store import open_layer, starting_state, write_warehouse
+from jobloom.plans.warehouse.store import UPDATED, open_layer, replacing_ids, starting_state, write_warehouse
 from jobloom.session import run_together
 from jobloom.sources.schemas import CLEANED
 from jobloom.sources.scratch import Scratch
@@ -49,6 +50,9 @@ def load(
             "loaded_jobs": merge.keys.select("job_id", change.alias("change")),
             "rejected": rejected(merge.cleaned).select("reason", *CLEANED["jobs_clean"].names),
         }
+        if layer.beneath:
+            earlier = [replacing_ids(spark, absorbed.folder) for absorbed in layer.absorbs]
+            beside[UPDATED] = union_all([*earlier, merge.keys.where(~F.col("is_new")).select("job_id")]).distinct()
         actions = {
             "tables": partial(write_warehouse, version, tables, layer.beneath, **beside),
             "statistics": lambda: merge.statistics().first().asDict(),
