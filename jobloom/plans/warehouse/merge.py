@@ -101,6 +101,7 @@ class Merge:
     cleaned: DataFrame
     keys: DataFrame
     new_rows: dict[str, DataFrame]
+    updated_ids: DataFrame
 
     @classmethod
     def plan(
@@ -115,7 +116,9 @@ class Merge:
         incoming = accepted(cleaned)
         new_rows = new_dimension_rows(stored, incoming, dimensions, known)
         kept = scratch.keep_all({"keys": job_keys(stored, incoming, known), **new_rows})
-        return cls(stored, cleaned, kept.pop("keys"), kept)
+        keys = kept.pop("keys")
+        # Stored apart, these ids show their true size, so that a broadcast can spare the stored jobs a shuffle.
+        return cls(stored, cleaned, keys, kept, scratch.keep(keys.where(~F.col("is_new")).select("job_id")))
 
     def highest_ids(self, known: Mapping[str, int] | None = None) -> DataFrame:
         """One row: the highest id of each kind after the merge, for the next one to start from."""
@@ -139,7 +142,7 @@ class Merge:
 
     def merged(self, **changed_tables: DataFrame) -> Warehouse:
         """The stored state after the changes, some of which ``changed_tables`` may stand in for."""
-        return self.stored.after(self.changes().replacing(**changed_tables), replaced=[self._updated()])
+        return self.stored.after(self.changes().replacing(**changed_tables), replaced=[self.updated_ids])
 
     def statistics(self) -> DataFrame:
         """One row: jobs inserted, updated and rejected, and rows created in each dimension."""

@@ -6,7 +6,7 @@ import hashlib
 
 from jobloom.plans.analytics import browsing
 from jobloom.plans.warehouse import load as load_job
-from jobloom.plans.warehouse.store import open_warehouse, replacing_ids
+from jobloom.plans.warehouse.store import open_warehouse, replacing_ids, write_warehouse
 from jobloom.session import overridden
 from jobloom.sources.json_files import part_name
 from tests.support import assert_same_rows, write_folder
@@ -46,3 +46,15 @@ def test_browser_rows_reach_their_part_in_one_shuffle(spark, awkward_folder):
         above_the_jobs = plan_of(parted.groupBy(*parted.columns).count()).partition("FileScan")[0]
         assert above_the_jobs.count("Exchange") == 1
         assert_same_rows(parted.drop("part"), browsing.browser_rows(warehouse))
+
+
+def test_a_large_load_with_few_updates_does_not_shuffle_the_stored_jobs(spark, tmp_path, monkeypatch):
+    def watched(version, tables, *beneath, **beside):
+        plans.append(plan_of(tables.jobs))
+        write_warehouse(version, tables, *beneath, **beside)
+
+    source, plans = one_update_among_many_inserts(tmp_path / "source"), []
+    monkeypatch.setattr(load_job, "write_warehouse", watched)
+    with overridden(spark, {BROADCAST_LIMIT: "2k"}):
+        load_job.load_raw(spark, source, str(tmp_path / "warehouse"), seed=source)
+    assert "Exchange" not in plans[0].partition("FileScan")[0]
