@@ -40,7 +40,7 @@ def test_the_holdout_report_collects_the_weights_of_each_model_once(spark, tmp_p
     monkeypatch.setattr(regression, "DECORRELATED_FEATURES", 4)
     monkeypatch.setattr(RDD, "collect", watched)
     report = rows_of(model_holdout_report(spark, folder).orderBy("measure"))
-    assert report == [pytest.approx(row, rel=1e-4) for row in expected]
+    assert report == [row | {"model": pytest.approx(row["model"], rel=1e-4)} for row in expected]
     assert sum(size >= 1_490 * 8 for size in sizes) == 2
 
 
