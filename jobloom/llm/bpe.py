@@ -31,8 +31,9 @@ from jobloom.llm.fragments import SPLIT_PATTERN, Fragments
 from jobloom.llm.steps import Steps
 from jobloom.operators.frames import constant, count_by, overall
 
-# A slab travels as one row, and its ids take some ten times its size while Spark evaluates that row.
+# A slab travels as one row. Ids take some ten times the size of their text in Spark, so it is spelled in portions.
 SLAB_BYTES = 10 << 20
+PORTIONS_PER_SLAB = 16
 SLABS_COUNTED_TOGETHER = 2
 FRAGMENTS_AT_ONCE = 1 << 15
 LONGEST_WHOLE_WORD = 256
@@ -45,6 +46,12 @@ ID_BITS = 20
 NO_ID = (1 << ID_BITS) - 1
 NO_MERGE = NO_ID << 2 * ID_BITS
 
+# Follows the signed bytes, and stands for what lies beyond either end of a word.
+WORD_END = 128
+
+# Most fragments look like this, and the split pattern would leave them whole.
+PLAIN_WORD = r"\A ?([A-Za-z]+|[0-9]+)\z"
+
 _SLAB_SCHEMA = "words array<array<byte>>, shared array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>"
 
 
@@ -85,20 +92,24 @@ class BytePairEncoding:
             ids = F.flatten(F.transform(doc["words"], lambda word: F.col("encoded")[word]))
             return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
-        return encoded.select(F.inline(F.transform("docs", spelled)))
+        length = F.ceil(F.size("docs") / PORTIONS_PER_SLAB).cast("int")
+        portions = F.transform(F.sequence(F.lit(1), F.size("docs"), length), lambda at: F.slice("docs", at, length))
+        portioned = encoded.select("encoded", F.explode(portions).alias("portion"))
+        return portioned.select(F.inline(F.transform("portion", spelled)))
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word, given as an array of bytes. A word that is itself a token is that token."""
         byte_ids = [self._ranks[bytes([byte])] for byte in range(256)]
-        by_signed_byte = constant(byte_ids[128:] + byte_ids[:128], "array<long>")
+        by_signed_byte = [*byte_ids[128:], *byte_ids[:128], NO_ID]
+        pairs = (left << ID_BITS | right for left in by_signed_byte for right in by_signed_byte)
+        first_cells = constant([self._merges.get(pair, NO_ID) << 2 * ID_BITS | pair for pair in pairs], "array<long>")
         # Spark searches a map entry by entry, so the rank map is an array of small maps.
         buckets = [{} for _ in range(len(self._merges) // RANKS_PER_BUCKET | 1)]
         for pair, rank in self._merges.items():
-            buckets[pair % len(buckets)][pair] = rank
+            buckets[pair % len(buckets)][pair] = rank << 2 * ID_BITS | pair
         rank_map = constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
         # Bound at the top, the literal is copied a few times whenever Spark describes the plan, not once per level.
-        ids = F.transform(word, lambda byte: by_signed_byte[byte + 128])
-        folded = let(rank_map, lambda ranks: _folded(ids, lambda pair: ranks[pair % len(buckets)][pair]))
+        folded = let(rank_map, lambda ranks: _folded(word, first_cells, lambda pair: ranks[pair % len(buckets)][pair]))
         if not self._only_whole:
             return folded
         spellings = [
@@ -137,47 +148,55 @@ class BytePairEncoding:
             return spread.select("word", self.encode_word(signed).alias("ids")).toArrow().combine_chunks()
 
 
-def _folded(byte_ids: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids after all merges.
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Like ``let``, as a fold over nothing, which neither wraps the value in an array nor copies the result."""
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
+
+
+def _folded(word: Column, first_cells: Column, cell_of: Callable[[Column], Column]) -> Column:
+    """The ids after all merges. ``cell_of`` gives the cell of two ids that merge, and null for any others.
 
     The fold carries a cell for each two adjacent pieces and for both ends of the word. A step drops the lowest cell,
     the leftmost of equal ones, and enters the merged id into the cells on either side.
     """
 
     def ranked(pair: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank_of(pair), F.lit(NO_ID)), 2 * ID_BITS).bitwiseOR(pair)
+        return F.coalesce(cell_of(pair), pair.bitwiseOR(NO_MERGE))
 
-    def merged(cells: Column, at: Column) -> Column:
-        token = F.shiftright(cells[at], 2 * ID_BITS)
+    def merged(cells: Column, lowest: Column, at: Column) -> Column:
+        token = F.shiftright(lowest, 2 * ID_BITS)
         before = cells[at - 1].bitwiseAND(NO_ID << ID_BITS).bitwiseOR(token)
         after = F.shiftleft(token, ID_BITS).bitwiseOR(cells[at + 1].bitwiseAND(NO_ID))
-        changed = F.transform(F.array(before, after), ranked)
-        return F.concat(F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, F.size(cells)))
+        changed = F.array(_bound(before, ranked), _bound(after, ranked))
+        return F.flatten(F.array(F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, F.size(cells))))
 
     def step(cells: Column, _: Column) -> Column:
         def from_lowest(lowest: Column) -> Column:
             at = (F.array_position(cells, lowest) - 1).cast("int")
-            return F.when(lowest < NO_MERGE, let(at, partial(merged, cells))).otherwise(cells)
+            return F.when(lowest < NO_MERGE, _bound(at, partial(merged, cells, lowest))).otherwise(cells)
 
-        return let(F.array_min(cells), from_lowest)
+        return _bound(F.array_min(cells), from_lowest)
 
     def right_ids(cells: Column) -> Column:
-        return F.array_remove(F.transform(cells, lambda cell: cell.bitwiseAND(NO_ID).cast("int")), NO_ID)
+        return F.transform(F.slice(cells, 1, F.size(cells) - 1), lambda cell: cell.bitwiseAND(NO_ID).cast("int"))
 
-    def fold(ids: Column) -> Column:
-        def pair(right: Column, at: Column) -> Column:
-            return F.shiftleft(F.coalesce(F.get(ids, at - 1), F.lit(NO_ID)), ID_BITS).bitwiseOR(right)
+    def fold(letters: Column) -> Column:
+        def first_cell(at: Column) -> Column:
+            left, right = (F.coalesce(F.get(letters, place).cast("int"), F.lit(WORD_END)) for place in (at - 1, at))
+            return first_cells[(left + 128) * 257 + right + 128]
 
-        cells = F.transform(F.transform(F.concat(ids, F.array(F.lit(NO_ID))), pair), ranked)
-        return F.aggregate(ids, cells.cast("array<long>"), step, right_ids)
+        return F.aggregate(letters, F.transform(F.sequence(F.lit(0), F.size(letters)), first_cell), step, right_ids)
 
-    return let(byte_ids, fold)
+    return _bound(word, fold)
 
 
 def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    """Casts between binary and string keep the bytes as they are, which lets ``array_join`` join them in one pass."""
-    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    """Casts between binary and string keep the bytes as they are, which lets ``array_join`` join them in one pass.
+
+    The pieces are looked up as binary, because ``transform`` would copy every string.
+    """
+    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)).cast("array<string>"), "").cast("binary")
 
 
 def _slabs(
@@ -194,11 +213,15 @@ def _slabs(
 
     for slab in slices(batches, size):
         fragments = Fragments(slab)
-        texts, matches = fragments.distinct.cast(pa.string()), []
+        distinct = fragments.distinct.cast(pa.string())
+        is_plain = pc.match_substring_regex(distinct, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, texts = fragments.distinct.filter(is_plain), distinct.filter(~is_plain)
+        matches = [lists(np.arange(len(plain) + 1), plain)]
         for start in range(0, len(texts) + 1, FRAGMENTS_AT_ONCE):
             some = texts.slice(start, FRAGMENTS_AT_ONCE).to_numpy(zero_copy_only=False)
             matches.append(pa.array([split(text) for text in some], pa.list_(pa.binary())))
-        matched = pa.concat_arrays(matches)
+        in_order = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        matched = pa.concat_arrays(matches).take(in_order)
         words = matched.values.dictionary_encode()
         found = pc.index_in(shared.value["word"], words.dictionary)
         known = found.drop_null().to_numpy()

@@ -5,13 +5,16 @@ from __future__ import annotations
 import base64
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from jobloom.llm import queries
+from jobloom.llm import bpe, queries
 from jobloom.llm.bpe import BytePairEncoding
 from jobloom.llm.fragments import SPLIT_PATTERN
 from tests.llm.corpus import ODD_TEXTS, documents, folder_of, frame_of, prose, sha256, with_clashing_columns
@@ -61,6 +64,18 @@ def test_ties_merge_leftmost_and_a_whole_word_beats_its_merges(spark):
     assert_same_rows(BytePairEncoding(ranks).encode(with_clashing_columns(frame_of(spark, rows))), expected)
 
 
+def test_plain_words_skip_the_split_pattern(monkeypatch):
+    split, find_words = [], regex.compile(SPLIT_PATTERN).findall
+    watched = SimpleNamespace(findall=lambda text: split.append(text) or find_words(text))
+    monkeypatch.setattr(regex, "compile", lambda _: watched)
+    nothing = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], pa.list_(pa.int32()))})
+    text = "Plain words and 42 don't need b2b splitting"
+    batch = pa.record_batch({"doc_id": [1], "text": [text]})
+    (slab,) = next(bpe._slabs([batch], SINGLE_BYTES, SimpleNamespace(value=nothing), 1_000)).to_pylist()
+    assert [bytes(slab["words"][place]).decode() for place in slab["docs"][0]["words"]] == find_words(text)
+    assert split == ["'t", " b2b"]
+
+
 def test_decoding_skips_unknown_ids_and_keeps_partial_characters(spark):
     lists = spark.createDataFrame([([104, 999, -1, 0xC3],), ([],), (None,)], "ids array<int>")
     decoded = lists.select(BytePairEncoding(SINGLE_BYTES).decode(F.col("ids"))).collect()
