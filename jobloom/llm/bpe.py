@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
-``aggregate`` folds the ranked merges over the bytes of a word, looking ranks up in a literal map. It runs on distinct
+``aggregate`` folds the ranked merges over the bytes of a word, looking ranks up in a constant map. It runs on distinct
 words only. A task reduces each slab of its texts to those; the ones that most slabs have are folded once for the whole
 corpus and broadcast, up to a fixed number, and the others are folded within the slab. The documents are then spelled
 from the encoded words. Texts are never shuffled, so nothing can be skewed and a lost task is simply run again.
@@ -22,11 +22,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import lists, slices, text_bytes
-from jobloom.llm.columns import let, text_or_empty
+from jobloom.llm.columns import text_or_empty
 from jobloom.llm.fragments import SPLIT_PATTERN, Fragments
 from jobloom.llm.steps import Steps
 from jobloom.operators.frames import constant, count_by, overall
@@ -53,6 +53,7 @@ WORD_END = 128
 PLAIN_WORD = r"\A ?([A-Za-z]+|[0-9]+)\z"
 
 _SLAB_SCHEMA = "words array<array<byte>>, shared array<array<int>>, docs array<struct<doc_id: long, words: array<int>>>"
+_RANK_MAP = pa.list_(pa.map_(pa.int64(), pa.int64()))
 
 
 class BytePairEncoding:
@@ -70,6 +71,7 @@ class BytePairEncoding:
                 self._merges[ranks[pieces[0]] << ID_BITS | ranks[pieces[1]]] = rank
             elif len(pieces) > 2:
                 self._only_whole[token] = rank
+        self._n_buckets = len(self._merges) // RANKS_PER_BUCKET | 1
 
     @classmethod
     def from_file(cls, path: str) -> BytePairEncoding:
@@ -84,9 +86,11 @@ class BytePairEncoding:
         less memory and more time; neither changes an id.
         """
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-        shared = docs.sparkSession.sparkContext.broadcast(self._shared_words(texts, most_shared, slab_bytes))
+        tables = self._tables_outside_the_plan(docs.sparkSession)
+        shared = docs.sparkSession.sparkContext.broadcast(self._shared_words(texts, tables, most_shared, slab_bytes))
         slabs = texts.mapInArrow(partial(_slabs, ranks=self._ranks, shared=shared, size=slab_bytes), _SLAB_SCHEMA)
-        encoded = slabs.select(F.concat(F.transform("words", self.encode_word), "shared").alias("encoded"), "docs")
+        own = F.transform("words", lambda word: self._ids_of(word, F.col("first_cells"), F.col("rank_map")))
+        encoded = slabs.withColumns(tables).select(F.concat(own, "shared").alias("encoded"), "docs")
 
         def spelled(doc: Column) -> Column:
             ids = F.flatten(F.transform(doc["words"], lambda word: F.col("encoded")[word]))
@@ -98,18 +102,48 @@ class BytePairEncoding:
         return portioned.select(F.inline(F.transform("portion", spelled)))
 
     def encode_word(self, word: Column) -> Column:
-        """The ids of one word, given as an array of bytes. A word that is itself a token is that token."""
+        """The ids of one word, given as an array of bytes. A word that is itself a token is that token.
+
+        The column holds the vocabulary as literals, which adds megabytes to its plan; :meth:`encode` does not.
+        """
+        first_cells, buckets = self._tables()
+        rank_map = constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+        return self._ids_of(word, constant(first_cells, "array<long>"), rank_map)
+
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that the ids stand for. Null gives null, and an id outside the vocabulary stands for nothing."""
+        pieces = {rank: token for token, rank in self._ranks.items()}
+        return _concatenated(ids, [pieces.get(token, b"") for token in range(max(pieces) + 1)])
+
+    def packed(self, ids: Column | str) -> Column:
+        """The ids as little-endian unsigned 32-bit integers."""
+        return _concatenated(ids, [token.to_bytes(4, "little") for token in range(max(self._ranks.values()) + 1)])
+
+    def _tables(self) -> tuple[list[int], list[dict[int, int]]]:
+        """The cell of every two signed bytes, and the rank map: the cell of every two ids that merge."""
         byte_ids = [self._ranks[bytes([byte])] for byte in range(256)]
         by_signed_byte = [*byte_ids[128:], *byte_ids[:128], NO_ID]
         pairs = (left << ID_BITS | right for left in by_signed_byte for right in by_signed_byte)
-        first_cells = constant([self._merges.get(pair, NO_ID) << 2 * ID_BITS | pair for pair in pairs], "array<long>")
         # Spark searches a map entry by entry, so the rank map is an array of small maps.
-        buckets = [{} for _ in range(len(self._merges) // RANKS_PER_BUCKET | 1)]
+        buckets = [{} for _ in range(self._n_buckets)]
         for pair, rank in self._merges.items():
-            buckets[pair % len(buckets)][pair] = rank << 2 * ID_BITS | pair
-        rank_map = constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
-        # Bound at the top, the literal is copied a few times whenever Spark describes the plan, not once per level.
-        folded = let(rank_map, lambda ranks: _folded(word, first_cells, lambda pair: ranks[pair % len(buckets)][pair]))
+            buckets[pair % self._n_buckets][pair] = rank << 2 * ID_BITS | pair
+        return [self._merges.get(pair, NO_ID) << 2 * ID_BITS | pair for pair in pairs], buckets
+
+    def _tables_outside_the_plan(self, spark: SparkSession) -> dict[str, Column]:
+        """The tables as scalar subqueries, which a higher-order function accepts only by way of a named column.
+
+        Spark spells a literal out whenever it describes a plan, and the session keeps those descriptions.
+        """
+        first_cells, buckets = self._tables()
+        rows = {"first_cells": pa.array([first_cells]), "rank_map": pa.array([buckets], _RANK_MAP)}
+        return {name: spark.createDataFrame(pa.table({name: row})).scalar() for name, row in rows.items()}
+
+    def _ids_of(self, word: Column, first_cells: Column, rank_map: Column) -> Column:
+        """Each table is named once, so Spark reads it in place and does not copy it into every row."""
+        folded = _bound(
+            rank_map, lambda ranks: _folded(word, first_cells, lambda pair: ranks[pair % self._n_buckets][pair])
+        )
         if not self._only_whole:
             return folded
         spellings = [
@@ -118,16 +152,7 @@ class BytePairEncoding:
         whole = F.map_from_entries(constant(spellings, "array<struct<bytes: array<byte>, ids: array<int>>>"))
         return F.coalesce(whole[word], folded)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that the ids stand for. Null gives null, and an id outside the vocabulary stands for nothing."""
-        pieces = {rank: token for token, rank in self._ranks.items()}
-        return _concatenated(ids, [pieces.get(token, b"") for token in range(max(pieces) + 1)])
-
-    def packed(self, ids: Column | str) -> Column:
-        """The ids as little-endian unsigned 32-bit integers."""
-        return _concatenated(ids, [token.to_bytes(4, "little") for token in range(max(self._ranks.values()) + 1)])
-
-    def _shared_words(self, texts: DataFrame, most: int, slab_bytes: int) -> pa.Table:
+    def _shared_words(self, texts: DataFrame, tables: dict[str, Column], most: int, slab_bytes: int) -> pa.Table:
         """``word, ids`` for at most ``most`` of the words that the most slabs have."""
 
         def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +170,8 @@ class BytePairEncoding:
             letters = F.split(F.decode("word", "ISO-8859-1"), "")
             signed = F.transform(letters, lambda letter: (F.ascii(letter).bitwiseXOR(128) - 128).cast("byte"))
             spread = steps.keep(chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism))
-            return spread.select("word", self.encode_word(signed).alias("ids")).toArrow().combine_chunks()
+            ids = self._ids_of(signed, F.col("first_cells"), F.col("rank_map"))
+            return spread.withColumns(tables).select("word", ids.alias("ids")).toArrow().combine_chunks()
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -64,6 +64,29 @@ def test_ties_merge_leftmost_and_a_whole_word_beats_its_merges(spark):
     assert_same_rows(BytePairEncoding(ranks).encode(with_clashing_columns(frame_of(spark, rows))), expected)
 
 
+def test_encoding_leaves_no_vocabulary_in_the_plans_that_the_session_keeps(spark):
+    def kept_plans() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList(max(store.executionsCount() - 20, 0), 20)
+        return {latest.apply(at).executionId() for at in range(latest.size())}
+
+    store = spark._jsparkSession.sharedState().statusStore()
+    earlier, docs = kept_plans(), frame_of(spark, documents([prose(seed, 150) for seed in range(5)]))
+    BytePairEncoding.from_file(queries.vocabulary_path(queries.RANK_FILE)).encode(docs, slab_bytes=500).collect()
+    plans = [store.planGraph(execution).allNodes() for execution in kept_plans() - earlier]
+    nodes = [plan.apply(at).desc() for plan in plans for at in range(plan.size())]
+    assert 0 < sum(map(len, nodes)) < 100_000
+    assert not any(regex.search(r"AS (first_cells|rank_map)#", node) for node in nodes)
+
+
+def test_a_column_of_words_is_encoded_like_the_library(spark):
+    words, library = [" the", " unheardof", "語日本", "x"], library_encoding()
+    signed = spark.createDataFrame([(np.frombuffer(w.encode(), np.int8).tolist(),) for w in words], "word array<byte>")
+    encoding = BytePairEncoding.from_file(queries.vocabulary_path(queries.RANK_FILE))
+    encoded = signed.select(encoding.encode_word(F.col("word"))).collect()
+    assert [row[0] for row in encoded] == [library.encode_ordinary(word) for word in words]
+
+
 def test_plain_words_skip_the_split_pattern(monkeypatch):
     split, find_words = [], regex.compile(SPLIT_PATTERN).findall
     watched = SimpleNamespace(findall=lambda text: split.append(text) or find_words(text))
